@@ -1,0 +1,124 @@
+"""Chains, components and spanning forests, each in a logarithmic number of join passes.
+
+An edge table names its ends ``source`` and ``target``. Every pass is written to shared storage,
+so a lost executor costs one pass at most.
+"""
+
+from collections.abc import Hashable, Iterator, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barwright.functions.numeric import ColumnOrName
+from barwright.operators.groups import keep_one
+from barwright.sources.scratch import materialize, materialize_counting
+
+# A graph that has shrunk to this many edges is finished by one task.
+TASK_EDGES = 100_000
+
+
+class DisjointSets:
+    """Union-find over the bounded piece of a graph that one task holds."""
+
+    def __init__(self) -> None:
+        self.parents: dict[Hashable, Hashable] = {}
+
+    def root(self, node: Hashable) -> Hashable:
+        """The smallest node connected with ``node``."""
+        parents = self.parents
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    def link(self, first: Hashable, second: Hashable) -> bool:
+        """Connect two nodes and tell whether they were apart."""
+        first, second = self.root(first), self.root(second)
+        if first != second:
+            self.parents[max(first, second)] = min(first, second)
+        return first != second
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Follow each source's single link to the end of its chain.
+
+    Returns ``source``, the final ``target`` and the ``hops`` to it; both are null if the chain runs
+    into a loop. Every pass doubles the distance covered, and a pass that finishes no chain proves
+    that only loops are left.
+    """
+    paths = links.select(
+        "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(True).alias("open")
+    )
+    extended = [
+        F.coalesce("next_target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+        F.coalesce("next_open", F.lit(False)).alias("open"),
+    ]
+    open_before = None
+    while True:
+        onward = paths.toDF("target", "next_target", "next_hops", "next_open")
+        longer = paths.join(onward, "target", "left").select("source", *extended)
+        paths, still_open = materialize_counting(longer, F.col("open"))
+        if still_open in (0, open_before):
+            break
+        open_before = still_open
+    ends = (F.when(~F.col("open"), F.col(name)).alias(name) for name in ("target", "hops"))
+    return paths.select("source", *ends)
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Map each text ``node`` to its ``component``, named after its smallest node.
+
+    That smallest node has no row. Each pass hooks every node onto its smallest neighbour and
+    contracts the resulting trees, until the remaining edges fit one task.
+    """
+    ends = ("source", "target")
+    downhill = edges.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
+    edges, size = materialize_counting(downhill.where("source != target").distinct())
+    if size <= task_edges:
+        return edges.coalesce(1).mapInArrow(_label_components, "node string, component string")
+
+    hooks = edges.groupBy("source").agg(F.min("target").alias("target"))
+    trees = follow_links(hooks).select("source", "target").toDF("node", "component")
+    between_trees = connected_components(_contract(edges, trees), task_edges)
+    return _relabel(trees, "component", between_trees).unionByName(between_trees)
+
+
+def spanning_forest(
+    edges: DataFrame, order: Sequence[ColumnOrName], task_edges: int = TASK_EDGES
+) -> DataFrame:
+    """The edges that join nodes not yet connected by edges earlier in the strict ``order``.
+
+    This is Borůvka's method: every component takes its first outgoing edge, which at least halves
+    the components in each pass. The result has all columns but ``source`` and ``target``.
+    """
+    chosen = [edges.limit(0)]
+    edges, remaining = materialize_counting(edges)
+    while remaining:
+        offers = edges.withColumn("_owner", F.explode(F.array("source", "target")))
+        best = materialize(keep_one(offers, ["_owner"], order, F.min_by).drop("_owner").distinct())
+        chosen.append(best)
+        components = connected_components(best, task_edges)
+        edges, remaining = materialize_counting(_contract(edges, components))
+    return reduce(DataFrame.unionByName, chosen).drop("source", "target")
+
+
+def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+    labelled = rows.join(components.select("node", "component").toDF(name, "_label"), name, "left")
+    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
+
+
+def _contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+    relabelled = _relabel(_relabel(edges, "source", components), "target", components)
+    return relabelled.where("source != target")
+
+
+def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets = DisjointSets()
+    for edges in batches:
+        for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+            sets.link(source, target)
+    if nodes := list(sets.parents):
+        yield pa.record_batch({"node": nodes, "component": [sets.root(node) for node in nodes]})

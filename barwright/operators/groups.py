@@ -1,0 +1,46 @@
+"""Measuring groups and reducing them without gathering a whole group in one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barwright.functions.numeric import ColumnOrName
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The keys and ``group_rows`` of the groups with more than ``limit`` rows."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    return sizes.where(F.col("group_rows") > limit)
+
+
+def has_crowded_group(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> bool:
+    """Whether any group has more than ``limit`` rows. This runs a job over the key columns."""
+    return crowded_groups(rows, keys, limit).count() > 0
+
+
+def keep_one(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    pick: Callable[[Column, Column], Column] = F.max_by,
+) -> DataFrame:
+    """Per key, the whole row that is greatest by ``order``, nulls lowest; least with ``min_by``.
+
+    Being an aggregate, it shrinks a hot key to one row per task before the shuffle.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    kept = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_kept"))
+    return kept.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """Each group's first ``count`` rows with their ``position`` from 1.
+
+    Spark applies the limit inside every task before the shuffle, for counts up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)

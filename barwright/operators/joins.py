@@ -1,0 +1,94 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barwright.operators.groups import crowded_groups
+from barwright.sources.scratch import materialize, scratch_folder
+
+ROWS_PER_SALT = 100_000
+
+# A key beyond this many holds under a ten-thousandth of the rows, so it needs no salt. The limit
+# also bounds the broadcast list of salted keys, at 12 bytes each.
+MAX_SALTED_KEYS = 10_000
+
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
+
+
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Inner or left join in which the frequent keys of ``many`` are spread over several tasks.
+
+    The keys of ``many`` are counted first. Only frequent ones have their row in ``one`` repeated,
+    and without any this is a plain join.
+    """
+    fingerprint = F.xxhash64(*keys).alias("_fingerprint")
+    frequent = (
+        crowded_groups(many, [fingerprint], rows_per_salt)
+        .orderBy(F.desc("group_rows"))
+        .limit(MAX_SALTED_KEYS)
+        .select("_fingerprint", F.ceil(F.col("group_rows") / rows_per_salt))
+        .collect()
+    )
+    if not frequent:
+        return many.join(one, list(keys), how)
+
+    salts = F.broadcast(many.sparkSession.createDataFrame(frequent, "_fingerprint long, _salts int"))
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        joined = rows.select("*", fingerprint).join(salts, "_fingerprint", "left")
+        return joined.fillna(1, "_salts").drop("_fingerprint")
+
+    # The salt comes from the row's content, so a retried task sends it to the same place.
+    own_salt = F.pmod(F.hash(*many.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    spread = with_salt_count(many).withColumn("_salt", own_salt).drop("_salts")
+    repeated = with_salt_count(one).withColumn("_salt", every_salt).drop("_salts")
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    many: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner or left join with a derived table that is usually, but not provably, small.
+
+    The lookup is computed and measured first. If it is small it is broadcast, and ``many`` is not
+    shuffled at all; otherwise the join is salted.
+    """
+    folder = scratch_folder(many.sparkSession, "lookup")
+    lookup = materialize(lookup, folder)
+    if folder.size() <= BROADCAST_BYTES and lookup.count() <= broadcast_rows:
+        return many.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(many, lookup, keys, how)
+
+
+def as_of_join(events: DataFrame, history: DataFrame, day: str, into: str) -> DataFrame:
+    """Give each event, as the struct ``into``, its ticker's last history row dated up to ``day``.
+
+    ``history`` has one row per ticker and date. Events are first reduced to their distinct tickers
+    and days, so the timeline of even the most requested ticker is bounded by the calendar.
+    """
+    asked = events.where(F.isnotnull(day)).select("ticker", day).distinct()
+    known = history.select("ticker", F.col("date").alias(day), F.struct("*").alias(into))
+    timeline = known.withColumn("_asked", F.lit(False)).unionByName(
+        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True
+    )
+    so_far = (
+        Window.partitionBy("ticker")
+        .orderBy(day, "_asked")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    answers = timeline.withColumn(into, F.last(into, ignorenulls=True).over(so_far))
+    return salted_join(events, answers.where("_asked").drop("_asked"), ["ticker", day], "left")

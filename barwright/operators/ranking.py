@@ -1,0 +1,131 @@
+"""Exact ranks and medians within groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barwright.functions.numeric import ColumnOrName
+from barwright.operators.groups import has_crowded_group
+from barwright.operators.joins import lookup_join
+from barwright.sources.scratch import materialize
+
+# The most rows of one group that a single task is asked to sort.
+WINDOW_ROWS = 250_000
+
+_SKETCH_ACCURACY = 10_000
+
+
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    window_rows: int = WINDOW_ROWS,
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``.
+
+    The rows are stored and their groups measured, to choose between the two functions below.
+    """
+    rows = materialize(rows)
+    crowded = has_crowded_group(rows, keys, window_rows)
+    return (number_large_groups if crowded else number_small_groups)(rows, keys, order)
+
+
+def number_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``number_rows`` for groups that are known to fit one task."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(ordered).cast("bigint"),
+            "group_rows": F.count("*").over(whole),
+        }
+    )
+
+
+def number_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``number_rows`` for groups of any size.
+
+    A range sort cuts the rows into balanced slices. A row's position is its place in its slice
+    plus its group's rows in earlier slices. The sort is stored because its cuts are sampled and
+    could differ on a retry.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    slices = sliced.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_slice_rows"), F.min("_serial").alias("_first")
+    )
+    position = F.col("_earlier") + F.col("_serial") - F.col("_first") + 1
+    return sliced.join(_with_offsets(slices, keys), [*keys, "_slice"]).select(
+        *rows.columns, position.alias("position"), "group_rows"
+    )
+
+
+def count_smaller(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+    """Add ``smaller``, the group's rows with a strictly smaller value, and ``group_rows``.
+
+    ``band`` must be a non-null expression that never falls as the value rises. Each band of a group
+    is ranked by a task of its own, and only the bands' sizes are brought together.
+    """
+    banded = rows.withColumn("_slice", band).repartition(*keys, "_slice")
+    within = Window.partitionBy(*keys, "_slice").orderBy(value)
+    # Counting whole rows keeps both branches on the same columns, so they share one shuffle.
+    size = F.count_if(F.hash(*rows.columns).between(-(2**31), 2**31)).alias("_slice_rows")
+    offsets = _with_offsets(banded.groupBy(*keys, "_slice").agg(size), keys)
+    return (
+        banded.withColumn("_rank", F.rank().over(within))
+        .join(offsets, [*keys, "_slice"])
+        .select(*rows.columns, (F.col("_earlier") + F.col("_rank") - 1).alias("smaller"), "group_rows")
+    )
+
+
+def _with_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy("_slice")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return slices.withColumns(
+        {
+            "_earlier": F.sum("_slice_rows").over(ordered) - F.col("_slice_rows"),
+            "group_rows": F.sum("_slice_rows").over(whole),
+        }
+    )
+
+
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = _SKETCH_ACCURACY
+) -> DataFrame:
+    """Each group's exact median, the middle two averaged; no row for a group without values.
+
+    Spark's ``median`` holds all of a group's values in one task. Here a quantile sketch first
+    brackets the middle, with a margin above its guaranteed rank error. A second pass only counts
+    the values below the bracket, and orders the few within it. ``rows`` is read twice, and its keys
+    must not be null.
+    """
+    number = F.col(value)
+    values = rows.select(*keys, value).where(number.isNotNull())
+    margin = 3 / accuracy
+    brackets = values.groupBy(*keys).agg(
+        F.count("*").alias("_size"),
+        F.percentile_approx(number, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket"),
+    )
+    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+    levels = (
+        lookup_join(values, brackets, keys)
+        .where(number <= high)
+        .groupBy(*keys, "_size", F.when(number >= low, number).alias("_level"))
+        .agg(F.count("*").alias("_rows"))
+    )
+    upwards = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_level"))
+    reached, half = F.col("_reached"), F.col("_size") / 2
+    return (
+        levels.withColumn("_reached", F.sum("_rows").over(upwards))
+        .where((reached >= half) & (reached - F.col("_rows") <= half))
+        .groupBy(*keys)
+        .agg(F.avg("_level").alias(name))
+    )

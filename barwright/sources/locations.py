@@ -1,0 +1,79 @@
+"""Paths on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, addressed through Hadoop so that HDFS and object stores work alike."""
+
+    spark: SparkSession = field(repr=False, compare=False)
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def children(self) -> list[Location]:
+        """The folder's entries by name; none if it is missing."""
+        system, path = self._resolve()
+        if not system.isDirectory(path):
+            return []
+        names = sorted(status.getPath().getName() for status in system.listStatus(path))
+        return [self / name for name in names]
+
+    def size(self) -> int:
+        """Bytes stored at and below the path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small new file so that it appears whole or not at all."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not system.rename(draft, path):
+            raise OSError(f"could not create {self.path}")
+
+    def temporary_child(self, label: str) -> Location:
+        """Make a new, uniquely named folder in this one, which goes when the application ends."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        system, path = child._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return child
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

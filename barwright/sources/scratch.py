@@ -1,0 +1,43 @@
+"""Working storage in the cluster's shared checkpoint folder."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from barwright.sources.locations import Location
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder that every executor can reach and that lasts as long as the application.
+
+    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="barwright-")
+        context.setCheckpointDir(shared)
+    return Location(spark, shared).temporary_child(f"barwright-{label}")
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Write rows to shared storage and read them back.
+
+    This cuts the lineage in a way that survives lost executors. Later steps also get column
+    pruning, and the optimizer gets the true size instead of an estimate.
+    """
+    spark = rows.sparkSession
+    path = ((folder or scratch_folder(spark, "step")) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows and count, in the same pass, those that meet a condition."""
+    seen = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    stored = materialize(rows.observe(seen, counted))
+    return stored, seen.get["rows"]
