@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.correlation.pairs import both_ways
 from barwright.correlation.tiles import list_members
 from barwright.functions.numeric import rounded
-from barwright.operators.groups import has_crowded_group
+from barwright.operators.groups import measure_groups
 from barwright.operators.ranking import WINDOW_ROWS, number_large_groups, number_small_groups
 
 MAX_WIDE_COLUMNS = 2_000
@@ -18,8 +18,8 @@ def ranked_correlations(
     correlations: DataFrame, universes: DataFrame, window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
     """Add each pair's ``position`` in its list: highest correlation first, nulls last."""
-    crowded = has_crowded_group(universes, ["universe_id"], math.isqrt(2 * window_rows))
-    number = number_large_groups if crowded else number_small_groups
+    most_pairs = math.comb(measure_groups(universes, ["universe_id"]).largest, 2)
+    number = number_large_groups if most_pairs > window_rows else number_small_groups
     order = [rounded("correlation").desc_nulls_last(), "ticker1", "ticker2"]
     return number(correlations, ["universe_id"], order).drop("group_rows")
 
@@ -28,8 +28,8 @@ def correlation_matrix(
     correlations: DataFrame, universes: DataFrame, window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
     """Every list's symmetric matrix, one row per cell, with both axes numbered in list order."""
-    crowded = has_crowded_group(universes, ["universe_id"], window_rows)
-    number = number_large_groups if crowded else number_small_groups
+    longest = measure_groups(universes, ["universe_id"]).largest
+    number = number_large_groups if longest > window_rows else number_small_groups
     members = list_members(universes).withColumnRenamed("position", "listed_at")
     axis = number(members, ["universe_id"], ["listed_at"]).select(
         "universe_id", "ticker", F.col("position").cast("int")

@@ -30,6 +30,10 @@ class Series:
         """All rows up to and including the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def whole(self) -> WindowSpec:
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def last(self, rows: int) -> WindowSpec:
         """The last ``rows`` rows, the current one included; fewer at the start."""
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)

@@ -4,13 +4,13 @@ import datetime
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.indicators import period_return
 from barwright.functions.numeric import finite_or_null
 from barwright.functions.vendor_text import field_name
-from barwright.operators.groups import has_crowded_group, keep_one
+from barwright.operators.groups import measure_groups, partition_for_work
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 from barwright.settings import LOOKBACK_DAYS
 
@@ -19,11 +19,10 @@ from barwright.settings import LOOKBACK_DAYS
 BAR_PRECEDENCE = ("volume", "close", "high", "low", "open")
 CLOSE_PRECEDENCE = BAR_PRECEDENCE[:2]
 
-# Of overlapping downloads the newest file wins, and within it the later line.
-DOWNLOAD_PRECEDENCE = ("fetched_at", "file_id", "line_no")
+# Forty years of sessions. A ticker with more rows than this is probably swollen by repeats.
+SERIES_ROWS = 10_000
 
-# Eighty years of sessions. A ticker with more rows than this is swollen by repeats.
-SERIES_ROWS = 20_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def normalize_columns(download: DataFrame) -> DataFrame:
@@ -61,35 +60,40 @@ def filter_lookback(rows: DataFrame, as_of: datetime.date, days: int = LOOKBACK_
     return rows.where((F.col("date") >= first) & (F.col("date") < as_of))
 
 
-def newest_download(lines: DataFrame) -> DataFrame:
-    """One bar per ticker and date, taken whole from the newest parsed line that has it."""
-    candidates = lines.select(*BARS.names, *DOWNLOAD_PRECEDENCE)
-    return keep_one(candidates, BAR_KEY, DOWNLOAD_PRECEDENCE).select(*BARS.names)
-
-
-def gather_by_ticker(bars: DataFrame, series_rows: int = SERIES_ROWS) -> DataFrame:
-    """Partition raw bars by ticker if a count of the ticker column shows that this is safe.
-
-    Removing repeats and all later windows then share that one shuffle. If some ticker is swollen,
-    the bars are left as they are, and Spark reduces the repeats before it shuffles them.
-    """
-    return bars if has_crowded_group(bars, ["ticker"], series_rows) else bars.repartition("ticker")
-
-
 def keep_fullest(bars: DataFrame, precedence: Sequence[str] = BAR_PRECEDENCE) -> DataFrame:
     """The key and the ``precedence`` columns of each ticker's and date's most complete bar."""
     fullest = bars.groupBy(*BAR_KEY).agg(F.max(F.struct(*precedence)).alias("_bar"))
     return fullest.select(*BAR_KEY, "_bar.*")
 
 
+def as_series(
+    bars: DataFrame, precedence: Sequence[str] = BAR_PRECEDENCE, series_rows: int = SERIES_ROWS
+) -> DataFrame:
+    """``keep_fullest``, partitioned by ticker and sorted by date for the windows that follow.
+
+    The ticker column is counted first. Normally no ticker is large, and one shuffle serves both to
+    drop the repeats and to run the windows. If one is, the repeats are aggregated away beforehand.
+    """
+    sizes = measure_groups(bars, ["ticker"])
+    if sizes.largest > series_rows:
+        bars = keep_fullest(bars, precedence)
+    fullest_last = Window.partitionBy("ticker").orderBy("date", *precedence)
+    return (
+        partition_for_work(bars, "ticker", sizes.total, _ROWS_PER_TASK)
+        .select(*BAR_KEY, *precedence, F.lead("date").over(fullest_last).alias("_next_date"))
+        .where("_next_date IS DISTINCT FROM date")
+        .drop("_next_date")
+    )
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One whole bar per ticker and date."""
-    return keep_fullest(gather_by_ticker(bars)).select(*BARS.names)
+    return as_series(bars).select(*BARS.names)
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """One ``volume`` and ``close`` per ticker and date; the other prices are never read."""
-    return keep_fullest(gather_by_ticker(bars), CLOSE_PRECEDENCE)
+    return as_series(bars, CLOSE_PRECEDENCE)
 
 
 def ticker_closes(bars: DataFrame, ticker: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.series import DAILY
-from barwright.operators.bars import gather_by_ticker
+from barwright.operators.bars import as_series
 from barwright.schemas import BAR_KEY
 
 
@@ -30,7 +30,7 @@ def date_bitmaps(bars: DataFrame) -> DataFrame:
 
 def calendar_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The runs of trading days that are missing between each ticker's first and last bar."""
-    dates = with_calendar_flag(gather_by_ticker(bars).select(*BAR_KEY).distinct(), trading_days)
+    dates = with_calendar_flag(as_series(bars, precedence=()), trading_days)
     # Only a bar on a trading day ends a gap, so the count of those so far identifies the gap.
     pauses = dates.select(
         "ticker",

@@ -1,6 +1,7 @@
 """Measuring groups and reducing them without gathering a whole group in one task."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,30 +9,49 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import ColumnOrName
 
 
+class GroupSizes(NamedTuple):
+    largest: int
+    total: int
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """The rows in the largest group and in all groups. This runs a job over the key columns."""
+    sizes = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return GroupSizes(*(size or 0 for size in sizes))
+
+
+def partition_for_work(rows: DataFrame, key: str, total: int, rows_per_task: int) -> DataFrame:
+    """Partition ``total`` rows by a key, ahead of work that is heavy for the bytes it reads.
+
+    Spark sizes tasks by bytes, which would leave most cores idle on a small input. That gets one
+    task per core instead; a large input follows the session's shuffle settings.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if total < cores * rows_per_task else rows.repartition(key)
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The keys and ``group_rows`` of the groups with more than ``limit`` rows."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     return sizes.where(F.col("group_rows") > limit)
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> bool:
-    """Whether any group has more than ``limit`` rows. This runs a job over the key columns."""
-    return crowded_groups(rows, keys, limit).count() > 0
-
-
 def keep_one(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     pick: Callable[[Column, Column], Column] = F.max_by,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per key, the whole row that is greatest by ``order``, nulls lowest; least with ``min_by``.
+    """Per key, the row that is greatest by ``order``, nulls lowest; the least with ``min_by``.
 
-    Being an aggregate, it shrinks a hot key to one row per task before the shuffle.
+    Being an aggregate, it shrinks a hot key to one row per task before the shuffle. The result has
+    the given ``columns``, or all.
     """
-    values = [name for name in rows.columns if name not in keys]
-    kept = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_kept"))
-    return kept.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns))
+    columns = columns or rows.columns
+    values = F.struct(*(name for name in columns if name not in keys))
+    kept = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_kept"))
+    return kept.select(*(name if name in keys else f"_kept.{name}" for name in columns))
 
 
 def top_per_group(

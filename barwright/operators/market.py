@@ -60,10 +60,10 @@ def sharpe_percentiles(closes: DataFrame, bands: int = 200) -> DataFrame:
     ``bands`` only sets how many tasks can share one date.
     """
     ratios = with_sharpe_ratio(closes).select(*BAR_KEY, "sharpe_ratio").dropna()
-    levels = ratios.withColumn("level", rounded("sharpe_ratio"))
-    band = F.floor(F.tanh("level") * (bands / 2))
+    level = rounded("sharpe_ratio")
+    band = F.floor(F.tanh(level) * (bands / 2))
     share = F.try_divide(100 * F.col("smaller"), F.col("group_rows") - 1)
-    return count_smaller(levels, ["date"], "level", band).select(
+    return count_smaller(ratios, ["date"], level, band).select(
         *ratios.columns, F.col("group_rows").alias("peers"), F.zeroifnull(share).alias("percentile")
     )
 

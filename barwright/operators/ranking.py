@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName
-from barwright.operators.groups import has_crowded_group
+from barwright.operators.groups import measure_groups
 from barwright.operators.joins import lookup_join
 from barwright.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def number_rows(
     The rows are stored and their groups measured, to choose between the two functions below.
     """
     rows = materialize(rows)
-    crowded = has_crowded_group(rows, keys, window_rows)
+    crowded = measure_groups(rows, keys).largest > window_rows
     return (number_large_groups if crowded else number_small_groups)(rows, keys, order)
 
 
@@ -68,17 +68,15 @@ def number_large_groups(
     )
 
 
-def count_smaller(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+def count_smaller(rows: DataFrame, keys: Sequence[str], value: Column, band: Column) -> DataFrame:
     """Add ``smaller``, the group's rows with a strictly smaller value, and ``group_rows``.
 
     ``band`` must be a non-null expression that never falls as the value rises. Each band of a group
     is ranked by a task of its own, and only the bands' sizes are brought together.
     """
-    banded = rows.withColumn("_slice", band).repartition(*keys, "_slice")
+    banded = materialize(rows).withColumn("_slice", band)
     within = Window.partitionBy(*keys, "_slice").orderBy(value)
-    # Counting whole rows keeps both branches on the same columns, so they share one shuffle.
-    size = F.count_if(F.hash(*rows.columns).between(-(2**31), 2**31)).alias("_slice_rows")
-    offsets = _with_offsets(banded.groupBy(*keys, "_slice").agg(size), keys)
+    offsets = _with_offsets(banded.groupBy(*keys, "_slice").agg(F.count("*").alias("_slice_rows")), keys)
     return (
         banded.withColumn("_rank", F.rank().over(within))
         .join(offsets, [*keys, "_slice"])

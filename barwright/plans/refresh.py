@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel
-from barwright.operators.bars import daily_bars, filter_lookback, filter_universe, newest_download
+from barwright.operators.bars import daily_bars, filter_universe
 from barwright.operators.indicators import with_indicators
 from barwright.operators.quality import key_problems, schema_problems
 from barwright.plans.journal import Journal
@@ -20,7 +20,7 @@ from barwright.session import concurrently
 from barwright.settings import DAILY_INDICATORS, LOOKBACK_DAYS, IndicatorSettings
 from barwright.sources import catalog
 from barwright.sources.landed_folders import LandedFolders
-from barwright.sources.vendor_files import accepted_lines, parse_vendor_files, rejected_lines
+from barwright.sources.vendor_files import downloaded_bars, parse_vendor_files, rejected_lines
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,9 @@ def extract(
 
     Lines that hold no bar are quarantined and do not stop the run.
     """
-    lines = parse_vendor_files(filter_universe(vendor_files, universes))
-    bars = newest_download(filter_lookback(accepted_lines(lines), as_of, lookback_days))
-    return _replace_raw_layer(bars, rejected_lines(lines), lake)
+    bars = downloaded_bars(vendor_files, universes, as_of, lookback_days)
+    rejected = rejected_lines(parse_vendor_files(vendor_files))
+    return _replace_raw_layer(bars, filter_universe(rejected, universes), lake)
 
 
 def ingest_folders(landing: str, lake: Lake) -> int:
@@ -85,13 +85,17 @@ def transform(
 
     Run alone, this stage has no check before it, so it keeps the fullest of any rival bars.
     """
-    kpis = lake.kpis.replace(with_indicators(daily_bars(bars), settings))
-    _replace_correlations(kpis, universes, lake)
-    return kpis
+    _replace_kpis(bars, lake, settings)
+    _replace_correlations(universes, lake)
+    return lake.kpis.read()
 
 
-def _replace_correlations(kpis: DataFrame, universes: DataFrame, lake: Lake) -> None:
-    lake.correlations.replace(pairwise_correlations(Panel.from_returns(kpis), universes))
+def _replace_kpis(bars: DataFrame, lake: Lake, settings: IndicatorSettings) -> None:
+    lake.kpis.replace(with_indicators(daily_bars(bars), settings))
+
+
+def _replace_correlations(universes: DataFrame, lake: Lake) -> None:
+    lake.correlations.replace(pairwise_correlations(Panel.from_returns(lake.kpis.read()), universes))
 
 
 def load(lake: Lake) -> DataFrame:
@@ -133,11 +137,8 @@ def refresh(
     stages = {
         "extract": (lake.raw, lambda: extract(vendor_files, universes, lake, as_of, lookback_days)),
         "check": (lake.key_report, lambda: check_raw_layer(lake.raw.read(), lake)),
-        "kpis": (lake.kpis, lambda: lake.kpis.replace(with_indicators(lake.raw.read(), settings))),
-        "correlations": (
-            lake.correlations,
-            lambda: _replace_correlations(lake.kpis.read(), universes, lake),
-        ),
+        "kpis": (lake.kpis, lambda: _replace_kpis(lake.raw.read(), lake, settings)),
+        "correlations": (lake.correlations, lambda: _replace_correlations(universes, lake)),
         "load": (None, lambda: published.update(load(lake).collect())),
     }
     journal = Journal.open(

@@ -16,6 +16,7 @@ from barwright.sources.tables import read_table
 from barwright.sources.vendor_files import (
     accepted_lines,
     data_lines,
+    downloaded_bars,
     header_names,
     parse_vendor_files,
 )
@@ -93,7 +94,7 @@ def union_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.union_bars(
         [
             read_table(spark, data_dir, "bars"),
-            _downloaded_bars(read_table(spark, data_dir, "vendor_files")).select(*BARS.names, "file_id"),
+            _accepted(read_table(spark, data_dir, "vendor_files")).select(*BARS.names, "file_id"),
             keyed_deliveries(read_table(spark, data_dir, "bar_feed")).select(*BARS.names, "delivery_id"),
         ]
     )
@@ -116,7 +117,7 @@ SELECT date, open, high, low, close, volume, ticker FROM lines WHERE {sql.IN_LOO
 
 def filter_lookback(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
     """The downloaded bars of the two years before ``as_of``, repeats kept."""
-    bars = _downloaded_bars(read_table(spark, data_dir, "vendor_files"))
+    bars = _accepted(read_table(spark, data_dir, "vendor_files"))
     return operators.filter_lookback(bars, as_of).select(*BARS.names)
 
 
@@ -125,11 +126,9 @@ INGEST_BARS_SQL = f"WITH {sql.KEPT_DOWNLOADS} SELECT * FROM kept"
 
 def ingest_bars(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
     """The bars that an extract for ``as_of`` would write; nothing is written."""
-    files = operators.filter_universe(
-        read_table(spark, data_dir, "vendor_files"), read_table(spark, data_dir, "universes")
-    )
-    return operators.newest_download(operators.filter_lookback(_downloaded_bars(files), as_of))
+    files = read_table(spark, data_dir, "vendor_files")
+    return downloaded_bars(files, read_table(spark, data_dir, "universes"), as_of)
 
 
-def _downloaded_bars(vendor_files: DataFrame) -> DataFrame:
+def _accepted(vendor_files: DataFrame) -> DataFrame:
     return accepted_lines(parse_vendor_files(vendor_files))

@@ -21,6 +21,8 @@ from barwright.sources.locations import Location
 _VERSION_NAME = re.compile(r"\d{8}-(full|changes)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class MissingDataset(FileNotFoundError):
     """No write to the dataset has ever finished."""
@@ -32,10 +34,11 @@ class Dataset:
     def __init__(self, root: Location, schema: StructType | None = None):
         self.root = root
         self.schema = schema
+        self._last_written: dict[Location, StructType] = {}
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the contents and return them as written."""
-        return self._scan(self._write(rows, "full", partition_by), self.schema or rows.schema)
+        return self._write(rows, "full", partition_by)
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -48,7 +51,7 @@ class Dataset:
         return live[-1]
 
     def read(self) -> DataFrame:
-        return self._scan(self.current(), self.schema)
+        return self._scan(self.current())
 
     def superseded(self) -> list[Location]:
         """Folders that the contents no longer depend on, for a retention job to remove."""
@@ -68,15 +71,16 @@ class Dataset:
                     break
         return live
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> Location:
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         last = max((int(version.name.partition("-")[0]) for version in self._versions()), default=0)
         version = self.root / f"{last + 1:08d}-{kind}"
         conformed = rows.to(self.schema) if self.schema else rows
         conformed.write.option(_MARK_SUCCESS, True).partitionBy(*partition_by).parquet(version.path)
-        return version
+        self._last_written = {version: conformed.schema}
+        return self._scan(version)
 
-    def _scan(self, version: Location, schema: StructType | None) -> DataFrame:
-        reader = self.root.spark.read
+    def _scan(self, version: Location) -> DataFrame:
+        reader, schema = self.root.spark.read, self.schema or self._last_written.get(version)
         return (reader.schema(schema) if schema else reader).parquet(version.path)
 
 
@@ -113,24 +117,41 @@ class KeyedDataset(Dataset):
         Keys may repeat among ``rows`` only if the dataset has precedence columns.
         """
         if self.precedence:
-            rows = keep_one(rows.select(*self.schema.names), self.keys, self.precedence, self.pick)
-        written = self._scan(self._write(rows, "changes"), self.schema)
+            rows = self._winners(rows)
+        written = self._write(rows, "changes")
         if len(self._live()) > self.fold_after:
             self.replace(self.read())
         return written
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The current rows; none before the first write.
 
         ``narrow`` may select or repartition rows by their keys. It runs before versions are
         compared, so that only the wanted keys are shuffled.
         """
-        versions = [self._scan(version, self.schema) for version in self._live()]
-        if not versions:
+        live = self._live()
+        if len(live) < 2:
+            return narrow(self.all_versions())
+        if self.precedence:
+            return self._winners(narrow(self.all_versions()))
+        # Any upsert beats the oldest version, so that one, usually the largest, needs no comparing.
+        oldest, *later = map(self._scan, live)
+        replaced = reduce(DataFrame.union, later).select(*self.keys)
+        unchanged = narrow(oldest).join(replaced, list(self.keys), "left_anti")
+        return self._merged(later, narrow).unionByName(unchanged)
+
+    def all_versions(self) -> DataFrame:
+        """The current rows and any not yet folded away that they replace. This needs no shuffle."""
+        paths = [version.path for version in self._live()]
+        if not paths:
             return self.root.spark.createDataFrame([], self.schema).limit(0)
+        return self.root.spark.read.schema(self.schema).parquet(*paths)
+
+    def _merged(self, versions: list[DataFrame], narrow: Narrowing) -> DataFrame:
         if len(versions) == 1:
             return narrow(versions[0])
         numbered = (rows.withColumn("_version", F.lit(no)) for no, rows in enumerate(versions))
-        stacked = narrow(reduce(DataFrame.union, numbered))
-        order = self.precedence or ["_version"]
-        return keep_one(stacked, self.keys, order, self.pick).select(*self.schema.names)
+        return self._winners(narrow(reduce(DataFrame.union, numbered)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_one(rows, self.keys, self.precedence or ["_version"], self.pick, self.schema.names)

@@ -12,10 +12,12 @@ from barwright.functions.numeric import finite_or_null
 from barwright.functions.vendor_text import field_name
 from barwright.operators.bars import union_bars
 from barwright.schemas import BARS, PRICES
+from barwright.session import temporary_setting
 from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files
 
 # Declaring the folder column as text keeps tickers such as 0700 from being read as numbers.
 _FILES = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class LandedFolders:
@@ -27,23 +29,23 @@ class LandedFolders:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._files = spark.read.format("binaryFile").schema(_FILES).load(root)
+        # By default Spark starts a task for every folder that it lists.
+        with temporary_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+            self._files = spark.read.format("binaryFile").schema(_FILES).load(root)
+        texts = self._with_suffix(".csv").withColumn("content", F.col("content").cast("string"))
+        self._csv_lines = parse_vendor_files(texts)
 
     def bars(self) -> DataFrame:
         """All readable bars, repeats kept, each with the ticker of its folder."""
         decoded = self._with_suffix(".parquet").mapInArrow(_decode_parquet, BARS)
         from_parquet = decoded.withColumns({name: finite_or_null(name) for name in PRICES})
-        return union_bars([accepted_lines(self._csv_lines()), from_parquet]).select(*BARS.names)
+        return union_bars([accepted_lines(self._csv_lines), from_parquet]).select(*BARS.names)
 
     def rejected_lines(self) -> DataFrame:
         """The CSV lines that hold no bar, with their file and the reason."""
-        rejected = self._csv_lines().where(F.col("status") != ACCEPTED)
+        rejected = self._csv_lines.where(F.col("status") != ACCEPTED)
         return rejected.select("path", "ticker", "line_no", "line", F.col("status").alias("reason"))
 
-    def _csv_lines(self) -> DataFrame:
-        files = self._with_suffix(".csv")
-        return parse_vendor_files(files.withColumn("content", F.col("content").cast("string")))
-
     def _with_suffix(self, suffix: str) -> DataFrame:
         wanted = F.lower("_metadata.file_name").endswith(suffix)
         return self._files.where(wanted).select("path", "ticker", "content")

@@ -4,17 +4,27 @@ Every file has its own header, which Spark's CSV reader cannot follow within one
 header is resolved to field positions once, and the positions ride along with the file's lines.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.vendor_text import field_names, finite_number, leading_date, whole_number
-from barwright.schemas import BAR_VALUES, PRICES
+from barwright.operators.bars import filter_lookback, filter_universe
+from barwright.operators.groups import keep_one, measure_groups, partition_for_work
+from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
+from barwright.settings import LOOKBACK_DAYS
 
 ACCEPTED = "ok"
 
 # The second and third line of a three-line header.
 _HEADER_CONTINUATION = "^(?:Ticker|Date),"
 
+# Of overlapping downloads the newest file wins, and within it the later line.
+DOWNLOAD_PRECEDENCE = ("fetched_at", "file_id", "line_no")
+
+FILES_PER_TASK = 500
+
 
 def header_names(content: str = "content") -> Column:
     """The normalised field names of a file."""
@@ -52,9 +62,9 @@ def parse_vendor_files(files: DataFrame) -> DataFrame:
         )
         .drop("_names")
     )
-    lines = data_lines(layouts).withColumns(
-        {"_fields": F.split("line", ","), "_day": leading_date(F.col("line"))}
-    )
+    # Coming from a generator, these are computed once instead of being copied into every filter.
+    parts = F.stack(F.lit(1), F.split("line", ","), leading_date(F.col("line")))
+    lines = data_lines(layouts).select("*", parts.alias("_fields", "_day"))
     status = (
         F.when(F.size("_fields") != F.col("_width"), "bad_width")
         .when(F.isnull("_day"), "bad_date")
@@ -85,3 +95,23 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") != ACCEPTED).select(
         "file_id", "ticker", "line_no", "line", F.col("status").alias("reason")
     )
+
+
+def downloaded_bars(
+    files: DataFrame,
+    universes: DataFrame,
+    as_of: datetime.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    files_per_task: int = FILES_PER_TASK,
+) -> DataFrame:
+    """One bar per tracked ticker and date in the look-back, whole from the newest line that has it.
+
+    Normally one shuffle of the files by ticker serves both the lookup and the choice among lines.
+    If some ticker has more files than one task should parse, the files are spread evenly instead,
+    and each task reduces its lines before they are shuffled.
+    """
+    sizes = measure_groups(files, ["ticker"])
+    key = "ticker" if sizes.largest <= files_per_task else "file_id"
+    tracked = partition_for_work(filter_universe(files, universes), key, sizes.total, files_per_task)
+    lines = filter_lookback(accepted_lines(parse_vendor_files(tracked)), as_of, lookback_days)
+    return keep_one(lines, BAR_KEY, DOWNLOAD_PRECEDENCE, columns=BARS.names)

@@ -4,18 +4,24 @@ A late correction can change any later row, and streams have no row windows. So
 upserted into the history, and the batch operators run again on the tickers that it touched.
 """
 
+from abc import abstractmethod
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel, market_calendar, pack_returns
-from barwright.operators.bars import CLOSE_PRECEDENCE, daily_closes, filter_universe
+from barwright.functions.series import DAILY
+from barwright.operators.bars import CLOSE_PRECEDENCE, daily_closes, filter_universe, union_bars
 from barwright.operators.feed import VERSION_ORDER, as_oldest_versions, keyed_deliveries
-from barwright.operators.indicators import indicator_names, latest_indicators, with_returns
+from barwright.operators.groups import keep_one
+from barwright.operators.indicators import indicator_names, with_indicators, with_returns
 from barwright.operators.signals import rsi_alerts
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
+from barwright.settings import DAILY_INDICATORS
 from barwright.sources.datasets import KeyedDataset
 from barwright.sources.locations import Location
 from barwright.streaming.job import StreamJob
@@ -23,15 +29,23 @@ from barwright.streaming.job import StreamJob
 _KEY = schema(ticker=TEXT, date=DATE)
 _DELIVERED_CLOSES = schema(*_KEY, close=DOUBLE, quoted_at=MOMENT, delivery_id=LONG)
 _RAW_CLOSES = schema(*_KEY, close=DOUBLE, volume=LONG)
-_SNAPSHOT = schema(*_KEY, close=DOUBLE, **dict.fromkeys(indicator_names(), DOUBLE))
+_SNAPSHOT = schema(
+    *_KEY,
+    **dict.fromkeys(["close", *indicator_names()], DOUBLE),
+    basis=ArrayType(_DELIVERED_CLOSES),
+    recent_from=DATE,
+)
 _CORRELATIONS = schema(universe_id=LONG, ticker1=TEXT, ticker2=TEXT, correlation=DOUBLE)
 _ALERTS = schema(*_KEY, action=TEXT, rsi=DOUBLE, standing=BooleanType())
 
 
+def _of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return filter_universe(rows, wanted.select("ticker").distinct())
+
+
 def _closes_of(history: KeyedDataset, wanted: DataFrame) -> DataFrame:
     """The whole series of the wanted tickers, in one shuffle that later windows share."""
-    tickers = wanted.select("ticker").distinct()
-    series = history.read(lambda rows: filter_universe(rows, tickers).repartition("ticker"))
+    series = history.read(lambda rows: _of_tickers(rows, wanted).repartition("ticker"))
     return series.select(*BAR_KEY, "close")
 
 
@@ -51,30 +65,58 @@ class _FeedOnHistory(StreamJob):
             lambda batch, _: self.update(self.history.upsert(batch))
         )
 
+    @abstractmethod
     def update(self, changed: DataFrame) -> None:
         """Bring the stored result in line with the history, of which these rows may have changed."""
-        raise NotImplementedError
 
 
 class KpiSnapshot(_FeedOnHistory):
-    """Keeps every ticker's latest close and indicators."""
+    """Keeps every ticker's latest close and indicators.
+
+    Those depend only on the last few rows and the highest earlier one, which are stored with them
+    as their ``basis``. The history is read just for tickers with a correction before those rows.
+    """
 
     def __init__(self, root: Location, bars: DataFrame):
         super().__init__(root, bars)
         self.snapshot = KeyedDataset(root / "snapshot", _SNAPSHOT, ["ticker"])
 
     def update(self, changed: DataFrame) -> None:
-        if self.snapshot.exists():
-            self.snapshot.upsert(latest_indicators(_closes_of(self.history, changed)))
-        else:
-            self.snapshot.replace(self._of_all_tickers())
+        if not self.snapshot.exists():
+            self.snapshot.replace(_snapshot_of(self.history.all_versions()))
+            return
+        stored = self.snapshot.read(lambda rows: _of_tickers(rows, changed))
+        starts = stored.select("ticker", "recent_from")
+        far_back = changed.join(starts, "ticker").where("date < recent_from")
+        versions = [
+            stored.select(F.inline("basis")),
+            changed,
+            _of_tickers(self.history.all_versions(), far_back),
+        ]
+        self.snapshot.upsert(_snapshot_of(union_bars(versions)))
 
     def result(self) -> DataFrame:
-        return self.snapshot.read() if self.snapshot.exists() else self._of_all_tickers()
-
-    def _of_all_tickers(self) -> DataFrame:
-        closes = self.history.read(lambda rows: rows.repartition("ticker"))
-        return latest_indicators(closes.select(*BAR_KEY, "close"))
+        stored = self.snapshot.exists()
+        rows = self.snapshot.read() if stored else _snapshot_of(self.history.all_versions())
+        return rows.drop("basis", "recent_from")
+
+
+def _snapshot_of(versions: DataFrame) -> DataFrame:
+    closes = keep_one(versions.repartition("ticker"), BAR_KEY, VERSION_ORDER)
+    # The oldest return of the longest frame needs one more close.
+    recent = closes.withColumn("recent", DAILY.among_last(DAILY_INDICATORS.longest_frame + 1))
+    earlier_peak = F.max(F.when(~F.col("recent"), F.struct("close", "date"))).over(DAILY.whole)
+    basis = recent.withColumn("peak", earlier_peak).where("recent OR date = peak.date")
+    return (
+        with_indicators(basis)
+        .groupBy("ticker")
+        .agg(
+            F.max(F.struct("date", "close", *indicator_names())).alias("latest"),
+            F.collect_list(F.struct(*_DELIVERED_CLOSES.names)).alias("basis"),
+            F.min(F.when(F.col("recent"), F.col("date"))).alias("recent_from"),
+        )
+        .select("ticker", "latest.*", "basis", "recent_from")
+    )
 
 
 class LiveCorrelations(_FeedOnHistory):
@@ -91,7 +133,7 @@ class LiveCorrelations(_FeedOnHistory):
         A new date joins every series. The calendar only grows, so its length identifies it, and a
         marker records each length for which all lists have been done.
         """
-        calendar = market_calendar(self.history.read())
+        calendar = market_calendar(self.history.all_versions())
         all_done = self.root / "calendars" / str(len(calendar))
         if all_done.exists():
             touched = filter_universe(self.universes, changed).select("universe_id")
@@ -104,9 +146,9 @@ class LiveCorrelations(_FeedOnHistory):
     def result(self) -> DataFrame:
         if self.correlations.exists():
             return self.correlations.read()
-        return self._of_lists(self.universes, market_calendar(self.history.read()))
+        return self._of_lists(self.universes, market_calendar(self.history.all_versions()))
 
-    def _of_lists(self, lists: DataFrame, calendar) -> DataFrame:
+    def _of_lists(self, lists: DataFrame, calendar: np.ndarray) -> DataFrame:
         series = pack_returns(with_returns(_closes_of(self.history, lists)))
         return pairwise_correlations(Panel(series, calendar), lists)
 

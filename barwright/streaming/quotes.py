@@ -62,17 +62,12 @@ class RequestQuotes(StreamJob):
     def update(self, arrived: DataFrame) -> None:
         """Answer again in the slots that the new events fall in; each request keeps its best answer."""
         first, last = arrived.agg(F.min("date"), F.max("date")).first()
-        # As fields of a struct, null tickers match too, so that their requests get an empty answer.
-        slot = F.struct(*_SLOT).alias("place")
-        touched = arrived.select(slot).distinct()
-        events = self.events.read(
-            lambda rows: rows.where(F.col("date").between(first, last)).join(
-                touched, slot == F.col("place"), "left_semi"
-            )
-        )
-        self.answers.upsert(self._partial_answers(events))
+        recent = self.events.all_versions().where(F.col("date").between(first, last))
+        asked = _in_slots_of(recent.where(F.col("kind") != "price"), arrived)
+        self.answers.upsert(self._partial_answers(asked, _in_slots_of(recent, asked)))
 
-    def _partial_answers(self, events: DataFrame) -> DataFrame:
+    def _partial_answers(self, asked: DataFrame, events: DataFrame) -> DataFrame:
+        """The best price in its slot for each end of a look-back. Windows see one row per instant."""
         is_price, is_since = F.col("kind") == "price", F.col("kind") == "since"
         price = F.when(is_price, F.struct("quoted_at", F.col("id").alias("delivery_id"), "close"))
         in_slot = Window.partitionBy(*_SLOT)
@@ -88,8 +83,7 @@ class RequestQuotes(StreamJob):
         )
         lookback = minutes(F.when(is_since, self.lookback_minutes).otherwise(0))
         return (
-            events.where(~is_price)
-            .join(instants, [*_SLOT, "at"], "left")
+            asked.join(instants, [*_SLOT, "at"], "left")
             .withColumn("best", F.when(is_since, F.col("best_since")).otherwise(F.col("best_until")))
             .select(
                 F.col("id").alias("request_id"),
@@ -101,3 +95,9 @@ class RequestQuotes(StreamJob):
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+
+def _in_slots_of(events: DataFrame, others: DataFrame) -> DataFrame:
+    # As fields of a struct, null tickers match too, so that their requests get an empty answer.
+    slot = F.struct(*_SLOT)
+    return events.join(others.select(slot.alias("wanted")).distinct(), slot == F.col("wanted"), "left_semi")
