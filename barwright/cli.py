@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.locations import Location
 from barwright.plans import refresh as stages
 from barwright.plans.feed import BarStore, monthly_batches
 from barwright.plans.lake import Lake
@@ -17,7 +18,6 @@ from barwright.schemas import BARS
 from barwright.session import build_session
 from barwright.settings import LOOKBACK_DAYS
 from barwright.sources.datasets import Dataset, MissingDataset
-from barwright.sources.locations import Location
 from barwright.sources.tables import read_table
 from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAlerts
 from barwright.streaming.ingest import LatestBars, VendorFileIngest

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from barwright.correlation.panel import Panel, to_vectors, unit_rows, vector_matrix, with_unit_vectors
 from barwright.correlation.tiles import BLOCK_SIZE, Holdings, Tile, among_highest, map_tiles, with_blocks
 from barwright.functions.numeric import rounded
-from barwright.operators.groups import crowded_groups
-from barwright.operators.ranking import number_rows
+from barwright.scaling.groups import crowded_groups
+from barwright.scaling.ranking import number_rows
+from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.settings import DECIMALS
-from barwright.sources.scratch import materialize, materialize_counting
 
 # The most groups that one task merges; their similarity matrix takes 128 MB.
 TASK_GROUPS = 4_000

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from barwright.correlation.panel import Panel, unit_rows
 from barwright.correlation.tiles import BLOCK_SIZE, Holdings, Tile, map_tiles
 from barwright.functions.numeric import rounded
-from barwright.operators.graphs import TASK_EDGES, DisjointSets, connected_components, spanning_forest
-from barwright.operators.joins import salted_join
+from barwright.scaling.graphs import TASK_EDGES, DisjointSets, connected_components, spanning_forest
+from barwright.scaling.joins import salted_join
+from barwright.scaling.scratch import materialize
 from barwright.settings import DECIMALS
-from barwright.sources.scratch import materialize
 
 
 def correlation_clusters(

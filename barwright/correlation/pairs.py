@@ -28,12 +28,12 @@ from barwright.correlation.tiles import (
 )
 from barwright.functions.numeric import rounded
 from barwright.operators.bars import daily_closes, daily_returns
-from barwright.operators.groups import top_per_group
 from barwright.operators.indicators import with_returns
 from barwright.operators.market import with_listing
-from barwright.operators.ranking import exact_medians
+from barwright.scaling.groups import top_per_group
+from barwright.scaling.ranking import exact_medians
+from barwright.scaling.scratch import materialize
 from barwright.session import concurrently
-from barwright.sources.scratch import materialize
 
 # Below this share of the sum of squares, a variance taken from raw sums has lost too many digits.
 _CANCELLATION = 1e-4

@@ -23,9 +23,9 @@ Rows = pa.Table | pa.RecordBatch
 class Panel:
     """All return series of a market.
 
-    ``series`` has a ``ticker``, parallel arrays of its ``days`` since the epoch and ``returns``, the
-    ``return_count`` without nulls, and whether it ``moves`` at all. ``calendar`` holds every day of
-    the market in order; it grows by at most 366 numbers a year, however many tickers there are.
+    ``series`` has a ``ticker``, parallel arrays of its ``days`` since the epoch and its ``returns``, and
+    the returns' ``return_count``, ``return_sum`` and ``square_sum``. ``calendar`` holds every day of the
+    market in order; it grows by at most 366 numbers a year, however many tickers there are.
     """
 
     series: DataFrame
@@ -45,7 +45,7 @@ class Panel:
 
     def moving(self) -> Panel:
         """Without the constant series. As a first row has no return, those are all zeros."""
-        return Panel(self.series.where("moves"), self.calendar)
+        return Panel(self.series.where("square_sum > 0"), self.calendar)
 
 
 def market_calendar(rows: DataFrame) -> np.ndarray:
@@ -56,15 +56,17 @@ def market_calendar(rows: DataFrame) -> np.ndarray:
 
 def pack_returns(returns: DataFrame) -> DataFrame:
     """The ``series`` of a panel. The arrays are in no particular order."""
-    point = F.struct(F.unix_date("date").alias("day"), "daily_return")
-    packed = returns.groupBy("ticker").agg(F.collect_list(point).alias("points"))
-    return packed.select(
-        "ticker", F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns")
-    ).withColumns(
-        {
-            "return_count": F.size(F.array_compact("returns")),
-            "moves": (F.array_min("returns") != 0) | (F.array_max("returns") != 0),
-        }
+    change = F.col("daily_return")
+    return (
+        returns.groupBy("ticker")
+        .agg(
+            F.collect_list(F.struct(F.unix_date("date").alias("day"), change)).alias("points"),
+            F.count(change).alias("return_count"),
+            F.sum(change).alias("return_sum"),
+            F.sum(change * change).alias("square_sum"),
+        )
+        .withColumns({"days": F.col("points.day"), "returns": F.col("points.daily_return")})
+        .drop("points")
     )
 
 

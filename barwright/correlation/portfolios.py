@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barwright.correlation.panel import Panel, pack_returns
 from barwright.correlation.tiles import BLOCK_SIZE, Holdings
 from barwright.functions.indicators import running_peak
-from barwright.functions.numeric import padded_variance, percent_change, snap_to_zero
+from barwright.functions.numeric import clamp, padded_variance, percent_change, snap_to_zero
 from barwright.functions.series import Series
 from barwright.operators.bars import positive_closes
 from barwright.operators.indicators import with_returns
@@ -53,16 +53,14 @@ def portfolio_diversification(
     sum of all their mutual correlations.
     """
     length = len(panel.calendar)
-    known = F.array_compact("returns")
-    total = F.aggregate(known, F.lit(0.0), lambda so_far, value: so_far + value)
-    squares = F.aggregate(known, F.lit(0.0), lambda so_far, value: so_far + value * value)
-    deviation = F.sqrt((squares - F.pow(total, 2) / length) / (length - 1))
-    members = _gathered(Holdings(universes, panel.moving().series, block_size))
+    spread = F.col("square_sum") - F.pow("return_sum", 2) / length
+    series = panel.moving().series.withColumn("deviation", F.sqrt(spread / (length - 1)))
+    members = _gathered(Holdings(universes, series, block_size, extra_columns=["deviation"]))
 
     # A member's own figures ride on its first point, so that one pass gives all sums.
     once = F.col("point_no") == 0
     days = (
-        _unpacked(members.withColumn("deviation", deviation))
+        _unpacked(members)
         .groupBy("universe_id", "day")
         .agg(
             F.count_if(once).alias("members"),
@@ -80,7 +78,8 @@ def portfolio_diversification(
         F.try_divide(mutual, size * (size - 1)).alias("mean_correlation"),
     )
     combined = F.col("portfolio_volatility")
-    ratio = F.when(combined >= TOLERANCE, F.col("mean_volatility") / combined)
+    quotient = F.when(F.col("members") > 1, F.col("mean_volatility") / combined)
+    ratio = F.when(combined >= TOLERANCE, F.greatest(quotient, F.lit(1.0)))
     return (
         universes.select("universe_id")
         .distinct()
@@ -91,7 +90,7 @@ def portfolio_diversification(
             "mean_volatility",
             combined,
             ratio.alias("diversification_ratio"),
-            "mean_correlation",
+            clamp("mean_correlation", -1.0, 1.0).alias("mean_correlation"),
         )
     )
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from barwright.correlation.panel import Panel, to_vectors, vector_matrix, with_unit_vectors
 from barwright.correlation.tiles import copy_to_tiles, with_blocks
-from barwright.operators.groups import crowded_groups
+from barwright.scaling.groups import crowded_groups
+from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.settings import DECIMALS
-from barwright.sources.scratch import materialize, materialize_counting
 
 _SIGNATURE_WORDS = 8
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.groups import crowded_groups
-from barwright.operators.joins import salted_join
+from barwright.scaling.groups import crowded_groups
+from barwright.scaling.joins import salted_join
 from barwright.session import concurrently
 from barwright.settings import DECIMALS
 
@@ -129,10 +129,16 @@ class Holdings:
     """
 
     def __init__(
-        self, universes: DataFrame, series: DataFrame, block_size: int = BLOCK_SIZE, how: str = "inner"
+        self,
+        universes: DataFrame,
+        series: DataFrame,
+        block_size: int = BLOCK_SIZE,
+        how: str = "inner",
+        extra_columns: Sequence[str] = (),
     ):
         self.long_lists = crowded_groups(universes, ["universe_id"], block_size)
-        members, packed = list_members(universes), series.select("ticker", "days", "returns")
+        members = list_members(universes)
+        packed = series.select("ticker", "days", "returns", *extra_columns)
         joined, long_count = concurrently(
             universes.sparkSession,
             lambda: salted_join(members, packed, ["ticker"], how, LISTS_PER_SALT),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barwright.correlation.pairs import both_ways
 from barwright.correlation.tiles import list_members
 from barwright.functions.numeric import rounded
-from barwright.operators.groups import measure_groups
-from barwright.operators.ranking import WINDOW_ROWS, number_large_groups, number_small_groups
+from barwright.scaling.groups import measure_groups
+from barwright.scaling.ranking import WINDOW_ROWS, number_large_groups, number_small_groups
 
 MAX_WIDE_COLUMNS = 2_000
 

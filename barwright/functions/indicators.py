@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName, column, percent_change, rounded
 from barwright.functions.series import DAILY, Series
-from barwright.settings import (
-    RISK_FREE_ANNUAL,
-    RSI_OVERBOUGHT,
-    RSI_OVERSOLD,
-    TRADING_DAYS_PER_YEAR,
-)
+from barwright.settings import RISK_FREE_ANNUAL, RSI_OVERBOUGHT, RSI_OVERSOLD, TRADING_DAYS_PER_YEAR
 
 
 def period_return(series: Series = DAILY) -> Column:

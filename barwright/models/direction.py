@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import clamp
 from barwright.functions.series import DAILY
+from barwright.locations import Location
 from barwright.models.supervised import Backtest, backtest, with_feature_vector
 from barwright.schemas import BAR_KEY
-from barwright.sources.locations import Location
 
 # Every feature lies between -1 and 1, so that a split or a mistyped close cannot dominate the fit.
 FEATURES = {

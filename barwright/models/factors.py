@@ -10,16 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import (
-    Panel,
-    sum_over_vectors,
-    to_vectors,
-    vector_matrix,
-    with_unit_vectors,
-)
+from barwright.correlation.panel import Panel, sum_over_vectors, to_vectors, vector_matrix, with_unit_vectors
+from barwright.locations import Location
+from barwright.scaling.scratch import materialize_counting
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import materialize_counting
 
 # Up to four years of dates are solved in one pass. Longer calendars iterate on this many directions.
 MAX_DIRECTIONS = 1_024

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import clamp
+from barwright.locations import Location
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
 
 # A move beyond this many percent is most likely a split or a bad tick, and counts as this much.
 _LARGEST_MOVE = 15.0

@@ -25,9 +25,9 @@ from barwright.correlation.panel import (
     with_unit_vectors,
 )
 from barwright.correlation.tiles import Holdings
+from barwright.locations import Location
+from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 

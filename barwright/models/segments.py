@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import sample_deviation
+from barwright.locations import Location
 from barwright.operators.indicators import with_drawdown
+from barwright.scaling.scratch import materialize
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import materialize
 
 # The coordinates of a ticker before they are standardized.
 AXES = {"log_volatility": "ln(volatility)", "reward": "reward", "worst_drawdown": "worst_drawdown"}

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.locations import Location
+from barwright.scaling.scratch import materialize_counting
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import clamp
 from barwright.functions.series import DAILY
+from barwright.locations import Location
 from barwright.models.supervised import Backtest, backtest, with_feature_vector
 from barwright.schemas import BAR_KEY
 from barwright.settings import DAILY_INDICATORS
-from barwright.sources.locations import Location
 
 HORIZON = DAILY_INDICATORS.risk_rows
 

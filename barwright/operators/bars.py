@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.functions.indicators import period_return
 from barwright.functions.numeric import finite_or_null
 from barwright.functions.vendor_text import field_name
-from barwright.operators.groups import measure_groups, partition_for_work
+from barwright.scaling.groups import measure_groups, partition_for_work
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 from barwright.settings import LOOKBACK_DAYS
 

@@ -18,14 +18,14 @@ def with_calendar_flag(rows: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 
 def date_bitmaps(bars: DataFrame) -> DataFrame:
-    """Each ticker's dates as the ``bits`` of one 64-day ``word`` per row.
+    """Each ticker's dates as the ``bits`` of one 64-day ``word`` per row, with its ``last_date``.
 
     Sets of dates can then be united and intersected with bitwise aggregates, on about a fortieth
     of the rows.
     """
     word = F.shiftright(F.unix_date("date"), 6).alias("word")
     bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
-    return bars.groupBy("ticker", word).agg(F.bit_or(bit).alias("bits"))
+    return bars.groupBy("ticker", word).agg(F.bit_or(bit).alias("bits"), F.max("date").alias("last_date"))
 
 
 def calendar_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:

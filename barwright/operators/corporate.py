@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import percent_change, snap_to_zero
 from barwright.operators.calendars import date_bitmaps
-from barwright.operators.graphs import follow_links
-from barwright.operators.joins import salted_join
+from barwright.scaling.graphs import follow_links
+from barwright.scaling.joins import salted_join
 from barwright.schemas import BAR_KEY
 
 

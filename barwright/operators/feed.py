@@ -7,11 +7,11 @@ from barwright.functions.numeric import finite_or_null, percent_change
 from barwright.functions.series import DAILY
 from barwright.functions.times import published_at
 from barwright.operators.bars import filter_universe, keep_fullest
-from barwright.operators.groups import crowded_groups, keep_one
 from barwright.operators.indicators import trailing_indicators
-from barwright.operators.ranking import WINDOW_ROWS, number_large_groups
+from barwright.scaling.groups import crowded_groups, keep_one
+from barwright.scaling.ranking import WINDOW_ROWS, number_large_groups
+from barwright.scaling.scratch import materialize_counting
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, LONG, MOMENT, PRICES, schema
-from barwright.sources.scratch import materialize_counting
 
 # The vendor's own time decides which version is newer, never the time of arrival.
 VERSION_ORDER = ("quoted_at", "delivery_id")

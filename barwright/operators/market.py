@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import percent_change, rounded
 from barwright.functions.times import month_start
 from barwright.operators.bars import daily_closes, positive_closes
-from barwright.operators.groups import top_per_group
 from barwright.operators.indicators import latest_indicators, with_sharpe_ratio
-from barwright.operators.ranking import count_smaller, exact_medians, number_rows
 from barwright.operators.signals import with_rsi_zone
+from barwright.scaling.groups import top_per_group
+from barwright.scaling.ranking import count_smaller, exact_medians, number_rows
+from barwright.scaling.scratch import materialize
 from barwright.schemas import BAR_KEY
-from barwright.sources.scratch import materialize
 
 # The listing columns that each grain of the sector report groups by.
 GRAINS = {

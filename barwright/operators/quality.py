@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barwright.functions.series import DAILY
 from barwright.functions.times import month_start
 from barwright.operators.calendars import date_bitmaps, with_calendar_flag
-from barwright.operators.joins import lookup_join, salted_join
+from barwright.scaling.joins import lookup_join, salted_join
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS
 from barwright.settings import TOLERANCE
 
@@ -17,7 +17,7 @@ FAULTS = {
     "bad_range": "high < greatest(low, open, close) OR low > least(open, close)",
     "bad_volume": "volume < 0",
     "off_calendar": "NOT on_calendar",
-    "unlisted": "listed IS NULL",
+    "unlisted": "unlisted",
 }
 
 # The least and greatest value that each column takes when all prices are valid.
@@ -74,9 +74,13 @@ def key_problems(bars: DataFrame) -> DataFrame:
 
 
 def with_faults(bars: DataFrame, trading_days: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``reasons``: the bar's faults joined by commas, empty for a sound bar."""
-    listed = listings.select("ticker", F.lit(True).alias("listed"))
-    checked = salted_join(bars, listed, ["ticker"], "left")
+    """Add ``reasons``: the bar's faults joined by commas, empty for a sound bar.
+
+    Unlisted tickers are found from the ticker column alone. As long as they are few, the bars
+    themselves are not shuffled.
+    """
+    unlisted = bars.select("ticker").distinct().join(listings, "ticker", "left_anti")
+    checked = lookup_join(bars, unlisted.withColumn("unlisted", F.lit(True)), ["ticker"], "left")
     reasons = F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in FAULTS.items()))
     return with_calendar_flag(checked, trading_days).select(*bars.columns, reasons.alias("reasons"))
 
@@ -109,14 +113,13 @@ def universe_coverage(universes: DataFrame, bars: DataFrame) -> DataFrame:
     lists = members.groupBy("universe_id").agg(
         F.sum("entries").alias("entries"), F.count("*").alias("tickers")
     )
-    bitmaps = date_bitmaps(bars)
-    last_dates = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    market_last = bars.agg(F.max("date")).scalar()
     histories = (
-        bitmaps.groupBy("ticker")
-        .agg(F.collect_list(F.struct("word", "bits")).alias("words"))
-        .join(last_dates.select("ticker", (F.col("last_date") < market_last).alias("old")), "ticker")
+        date_bitmaps(bars)
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct("word", "bits")).alias("words"), F.max("last_date").alias("last_date"))
+        .withColumn("old", F.col("last_date") < bars.agg(F.max("date")).scalar())
     )
+    # A ticker is counted with its first word only.
     first_word = F.col("word_no") == 0
     per_word = (
         salted_join(members, histories, ["ticker"])

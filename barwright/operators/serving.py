@@ -9,7 +9,7 @@ from barwright.functions.series import DAILY
 from barwright.functions.times import last_published_day
 from barwright.operators.bars import CLOSE_PRECEDENCE, filter_universe, keep_fullest
 from barwright.operators.indicators import latest_indicators, with_returns
-from barwright.operators.joins import as_of_join
+from barwright.scaling.joins import as_of_join
 
 HEADLINE_FIGURES = ("date", "close", "daily_return", "sharpe_ratio", "volatility_30d", "max_drawdown")
 
@@ -54,18 +54,12 @@ def returns_pivot(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     return dates.join(wide, "date", "left").toDF("date", *(ticker.lower() for ticker in tickers))
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request, although the log may repeat it."""
-    return requests.select("request_id", "requested_at", "ticker").distinct()
-
-
 def answer_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Each request with the headline figures that had been published when it was made."""
-    asked = distinct_requests(requests).withColumn("day", last_published_day("requested_at"))
-    answered = as_of_join(asked, kpis.select("ticker", *HEADLINE_FIGURES), "day", "shown")
-    return answered.select(
-        "request_id", "requested_at", "ticker", *(f"shown.{name}" for name in HEADLINE_FIGURES)
-    )
+    """Each request, once, with the headline figures that had been published when it was made."""
+    asked = requests.select("request_id", "requested_at", "ticker").distinct()
+    figures = kpis.select("ticker", *HEADLINE_FIGURES)
+    answered = as_of_join(asked, figures, "ticker", "date", last_published_day("requested_at"))
+    return answered.select(*asked.columns, *(f"known.{name}" for name in HEADLINE_FIGURES))
 
 
 def _of_ticker(kpis: DataFrame, ticker: str) -> DataFrame:

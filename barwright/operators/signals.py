@@ -11,10 +11,10 @@ from barwright.functions.numeric import percent_change
 from barwright.functions.series import DAILY
 from barwright.operators.bars import positive_closes
 from barwright.operators.indicators import with_moving_averages, with_rsi
-from barwright.operators.ranking import exact_medians
+from barwright.scaling.ranking import exact_medians
+from barwright.scaling.scratch import materialize
 from barwright.schemas import BAR_KEY
 from barwright.settings import DAILY_INDICATORS, TOLERANCE
-from barwright.sources.scratch import materialize
 
 
 def ma_crossovers(closes: DataFrame, short_rows: int = 7, long_rows: int = 30) -> DataFrame:
@@ -43,7 +43,7 @@ def crossover_backtest(
     grid = list(product(short_lengths, long_lengths))
     signals = F.array(*(_side(short, long).eqNullSafe("up") for short, long in grid))
     steps = (
-        with_moving_averages(positive_closes(closes), sorted({*short_lengths, *long_lengths}))
+        _with_many_averages(positive_closes(closes), sorted({*short_lengths, *long_lengths}))
         .withColumn("signals", signals)
         .select(
             *BAR_KEY,
@@ -71,6 +71,23 @@ def crossover_backtest(
     )
 
 
+def _with_many_averages(closes: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``with_moving_averages`` for non-null closes and many or long frames.
+
+    Spark adds up a frame anew for every row. So only the lengths that no other divides get a frame,
+    and the rest add a few of those sums, taken from earlier rows.
+    """
+    units = {rows: min(unit for unit in lengths if rows % unit == 0) for rows in lengths}
+    sums = {f"sum{unit}": F.sum("close").over(DAILY.last(unit)) for unit in units.values()}
+
+    def average(rows: int, unit: int) -> Column:
+        parts = (F.lag(f"sum{unit}", back, 0.0).over(DAILY.ordered) for back in range(unit, rows, unit))
+        return sum(parts, F.col(f"sum{unit}")) / F.least("row_no", F.lit(rows))
+
+    summed = closes.withColumns({**sums, "row_no": DAILY.row_number()})
+    return summed.withColumns({f"ma{rows}": average(rows, unit) for rows, unit in units.items()})
+
+
 def _side(short_rows: int, long_rows: int) -> Column:
     """Whether the short average is ``up`` or ``down``; null while the two touch."""
     gap = F.col(f"ma{short_rows}") - F.col(f"ma{long_rows}")

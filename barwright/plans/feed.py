@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.times import month_start
+from barwright.locations import Location
 from barwright.operators import feed as operators
 from barwright.operators.bars import daily_bars, keep_fullest
-from barwright.operators.groups import keep_one
 from barwright.operators.indicators import indicator_names, with_indicators
+from barwright.scaling.groups import keep_one
+from barwright.scaling.scratch import materialize, scratch_folder
 from barwright.schemas import BAR_FEED, BAR_KEY, BARS, DOUBLE, schema
 from barwright.session import concurrently
 from barwright.sources.datasets import Dataset, KeyedDataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import materialize, scratch_folder
 
 KPIS = schema(*BARS, **dict.fromkeys(indicator_names(), DOUBLE))
 

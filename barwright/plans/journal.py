@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from barwright.locations import Location
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
 
 _PARAMETERS = "parameters"
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.locations import Location
+from barwright.scaling.scratch import scratch_folder
 from barwright.schemas import BARS
 from barwright.sources.catalog import table_folder
 from barwright.sources.datasets import Dataset
-from barwright.sources.locations import Location
-from barwright.sources.scratch import scratch_folder
 
 
 class Lake:

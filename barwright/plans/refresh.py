@@ -6,6 +6,7 @@ its layers whole. ``plans.feed`` has the incremental jobs for a history that is
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -85,25 +86,27 @@ def transform(
 
     Run alone, this stage has no check before it, so it keeps the fullest of any rival bars.
     """
-    _replace_kpis(bars, lake, settings)
-    _replace_correlations(universes, lake)
+    replace_kpis(bars, lake, settings)
+    replace_correlations(universes, lake)
     return lake.kpis.read()
 
 
-def _replace_kpis(bars: DataFrame, lake: Lake, settings: IndicatorSettings) -> None:
+def replace_kpis(bars: DataFrame, lake: Lake, settings: IndicatorSettings = DAILY_INDICATORS) -> None:
+    """The first half of ``transform``."""
     lake.kpis.replace(with_indicators(daily_bars(bars), settings))
 
 
-def _replace_correlations(universes: DataFrame, lake: Lake) -> None:
+def replace_correlations(universes: DataFrame, lake: Lake) -> None:
+    """The second half of ``transform``, which reads its returns from what the first wrote."""
     lake.correlations.replace(pairwise_correlations(Panel.from_returns(lake.kpis.read()), universes))
 
 
-def load(lake: Lake) -> DataFrame:
-    """Publish the clean layer as the tables ``kpis`` and ``correlations``; return their row counts.
+def load(lake: Lake, tables: Sequence[str] = ("kpis", "correlations")) -> DataFrame:
+    """Publish clean datasets as tables of the same names, and return the tables' row counts.
 
-    Everything that could stop either table is checked before the first is touched.
+    Everything that could stop any table is checked before the first is touched.
     """
-    versions = {name: (data.current(), data.read().schema) for name, data in lake.clean.items()}
+    versions = {name: (lake.clean[name].current(), lake.clean[name].read().schema) for name in tables}
     for name in versions:
         catalog.require_replaceable(lake.spark, lake.table_name(name))
     catalog.create_database(lake.database, lake.root / "warehouse")
@@ -137,8 +140,8 @@ def refresh(
     stages = {
         "extract": (lake.raw, lambda: extract(vendor_files, universes, lake, as_of, lookback_days)),
         "check": (lake.key_report, lambda: check_raw_layer(lake.raw.read(), lake)),
-        "kpis": (lake.kpis, lambda: _replace_kpis(lake.raw.read(), lake, settings)),
-        "correlations": (lake.correlations, lambda: _replace_correlations(universes, lake)),
+        "kpis": (lake.kpis, lambda: replace_kpis(lake.raw.read(), lake, settings)),
+        "correlations": (lake.correlations, lambda: replace_correlations(universes, lake)),
         "load": (None, lambda: published.update(load(lake).collect())),
     }
     journal = Journal.open(

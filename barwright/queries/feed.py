@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.operators.feed import restated_bars, version_history
 from barwright.plans.feed import BarStore, KpiStore, monthly_batches, reconcile
 from barwright.queries import sql
+from barwright.scaling.scratch import scratch_folder
 from barwright.session import concurrently
 from barwright.sources.datasets import Dataset
-from barwright.sources.scratch import scratch_folder
 from barwright.sources.tables import read_table
 
 UPSERT_FEED_BARS_SQL = f"WITH {sql.KEPT_MERGED} SELECT * FROM kept"

@@ -11,7 +11,7 @@ import barwright.queries
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package that takes ``(spark, data_dir)`` to a DataFrame."""
+    """Every public function of this package that takes ``(spark, data_dir)``."""
     found = pkgutil.iter_modules(barwright.queries.__path__, f"{barwright.queries.__name__}.")
     return {
         name: function
@@ -27,9 +27,4 @@ def sql_definition(query: Callable[..., DataFrame]) -> str | None:
 
 
 def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and (
-        signature.return_annotation is DataFrame
-    )
+    return inspect.isfunction(member) and inspect.getfullargspec(member).args[:2] == ["spark", "data_dir"]

@@ -9,8 +9,8 @@ from barwright.models import direction, factors, garch, regimes, risk_parity, se
 from barwright.operators.bars import daily_closes, daily_returns
 from barwright.operators.indicators import with_indicators
 from barwright.queries.defaults import TEST_FROM
+from barwright.scaling.scratch import scratch_folder
 from barwright.sources.datasets import Dataset
-from barwright.sources.scratch import scratch_folder
 from barwright.sources.tables import read_table
 
 

@@ -7,8 +7,8 @@ from barwright.operators.bars import daily_closes
 from barwright.operators.indicators import with_indicators
 from barwright.plans.validation import validate
 from barwright.queries import sql
+from barwright.scaling.scratch import scratch_folder
 from barwright.sources.datasets import Dataset
-from barwright.sources.scratch import scratch_folder
 from barwright.sources.tables import read_table
 
 VALIDATE_BARS_SQL = """

@@ -8,26 +8,18 @@ from barwright.operators.quality import compare_refreshes
 from barwright.plans import refresh as job
 from barwright.plans.lake import Lake
 from barwright.queries import sql
-from barwright.queries.defaults import AS_OF
+from barwright.queries.defaults import AS_OF, HOUSE_LIST
 from barwright.settings import LOOKBACK_DAYS
 from barwright.sources.catalog import row_counts
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, ticker_list
 
 
-def transformed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose clean layer is made from the ``bars`` table."""
+def _transformed_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     job.transform(read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "universes"), lake)
     return lake
 
 
-def published_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """``transformed_lake`` with both tables published."""
-    lake = transformed_lake(spark, data_dir)
-    job.load(lake)
-    return lake
-
-
 def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Lake]:
     files, universes = (read_table(spark, data_dir, name) for name in ("vendor_files", "universes"))
     return files, universes, Lake.scratch(spark)
@@ -56,9 +48,8 @@ GROUP BY ticker, date HAVING sum(copies) > 1
 def refresh_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the bars to the refresh as its raw layer, and return the report on their keys."""
     lake = Lake.scratch(spark)
-    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
     try:
-        job.refresh_from_raw(bars, universes, lake)
+        job.refresh_from_raw(read_table(spark, data_dir, "bars"), ticker_list(spark, HOUSE_LIST), lake)
     except job.RawLayerRefused as refusal:
         return refusal.report
     return lake.key_report.read()
@@ -69,7 +60,7 @@ KPI_TABLE_SQL = f"WITH {sql.KEPT_BARS}, {sql.KPIS} SELECT * FROM kpis"
 
 def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform stage on the bars, and return every bar with its seven indicators."""
-    return transformed_lake(spark, data_dir).kpis.read()
+    return _transformed_lake(spark, data_dir).kpis.read()
 
 
 WRITE_CLEAN_LAYER_SQL = f"""
@@ -81,7 +72,7 @@ UNION ALL SELECT 'correlations', count(*) FROM pairs
 
 def write_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform stage on the bars, and return the row counts of both clean datasets."""
-    lake = transformed_lake(spark, data_dir)
+    lake = _transformed_lake(spark, data_dir)
     return row_counts({name: dataset.read() for name, dataset in lake.clean.items()})
 
 
@@ -90,7 +81,9 @@ PUBLISH_TABLES_SQL = WRITE_CLEAN_LAYER_SQL
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create both serving tables, replace them by loading again, and return their row counts."""
-    return job.load(published_lake(spark, data_dir))
+    lake = _transformed_lake(spark, data_dir)
+    job.load(lake)
+    return job.load(lake)
 
 
 DAILY_REFRESH_SQL = f"WITH {sql.KEPT_DOWNLOADS}, {sql.KPIS} SELECT * FROM kpis"

@@ -10,9 +10,10 @@ from barwright.correlation.panel import Panel
 from barwright.operators import serving
 from barwright.operators.bars import daily_closes, ticker_closes
 from barwright.operators.indicators import with_indicators
+from barwright.plans.lake import Lake
+from barwright.plans.refresh import load, replace_kpis
 from barwright.queries import sql
 from barwright.queries.defaults import BENCHMARK, HOUSE_LIST
-from barwright.queries.refresh import published_lake
 from barwright.sources.tables import read_table
 
 _KPIS = f"WITH {sql.KEPT_BARS}, {sql.KPIS}"
@@ -24,8 +25,11 @@ SELECT *, row_number() OVER (ORDER BY date)::INT AS position FROM kpis WHERE tic
 
 
 def ticker_history(spark: SparkSession, data_dir: str, ticker: str = BENCHMARK) -> DataFrame:
-    """Publish the tables, and serve one ticker's whole indicator history in date order."""
-    return serving.ticker_history(published_lake(spark, data_dir).table("kpis"), ticker)
+    """Publish ``kpis``, and serve one ticker's whole history from it in date order."""
+    lake = Lake.scratch(spark)
+    replace_kpis(read_table(spark, data_dir, "bars"), lake)
+    load(lake, ["kpis"])
+    return serving.ticker_history(lake.table("kpis"), ticker)
 
 
 PRICE_TREND_SQL = f"{_KPIS} SELECT date, close, ma7, ma30 FROM kpis WHERE ticker = '{BENCHMARK}'"
@@ -88,8 +92,11 @@ SCAN_CORRELATIONS_SQL = f"{_CORRELATIONS} SELECT * FROM correlations"
 
 
 def scan_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tables, and read ``correlations`` by name."""
-    return published_lake(spark, data_dir).table("correlations")
+    """Publish ``correlations``, and read the table by its name."""
+    lake = Lake.scratch(spark)
+    lake.correlations.replace(_correlations(spark, data_dir))
+    load(lake, ["correlations"])
+    return lake.table("correlations")
 
 
 CORRELATION_MATRIX_SQL = f"""{_CORRELATIONS},
@@ -103,8 +110,8 @@ LEFT JOIN correlations c ON c.universe_id = a.universe_id
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tables, and serve every list's full correlation matrix, one row per cell."""
-    correlations = published_lake(spark, data_dir).table("correlations")
+    """Publish ``correlations``, and serve every list's full matrix from it, one row per cell."""
+    correlations = scan_correlations(spark, data_dir)
     return views.correlation_matrix(correlations, read_table(spark, data_dir, "universes"))
 
 
@@ -118,5 +125,9 @@ FROM correlations
 def ranked_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's pairs, numbered from the most to the least correlated."""
     universes = read_table(spark, data_dir, "universes")
+    return views.ranked_correlations(_correlations(spark, data_dir), universes)
+
+
+def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
-    return views.ranked_correlations(pairwise_correlations(panel, universes), universes)
+    return pairwise_correlations(panel, read_table(spark, data_dir, "universes"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.queries import sql
-from barwright.sources.scratch import scratch_folder
+from barwright.scaling.scratch import scratch_folder
 from barwright.sources.tables import read_table
 from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAlerts
 from barwright.streaming.ingest import LatestBars, VendorFileIngest

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName
-from barwright.operators.groups import keep_one
-from barwright.sources.scratch import materialize, materialize_counting
+from barwright.scaling.groups import keep_one
+from barwright.scaling.scratch import materialize, materialize_counting
 
 # A graph that has shrunk to this many edges is finished by one task.
 TASK_EDGES = 100_000

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.groups import crowded_groups
-from barwright.sources.scratch import materialize, scratch_folder
+from barwright.scaling.groups import crowded_groups
+from barwright.scaling.scratch import materialize_counting, scratch_folder
 
 ROWS_PER_SALT = 100_000
 
@@ -68,27 +68,29 @@ def lookup_join(
     shuffled at all; otherwise the join is salted.
     """
     folder = scratch_folder(many.sparkSession, "lookup")
-    lookup = materialize(lookup, folder)
-    if folder.size() <= BROADCAST_BYTES and lookup.count() <= broadcast_rows:
+    lookup, lookup_rows = materialize_counting(lookup, folder=folder)
+    if lookup_rows <= broadcast_rows and folder.size() <= BROADCAST_BYTES:
         return many.join(F.broadcast(lookup), list(keys), how)
     return salted_join(many, lookup, keys, how)
 
 
-def as_of_join(events: DataFrame, history: DataFrame, day: str, into: str) -> DataFrame:
-    """Give each event, as the struct ``into``, its ticker's last history row dated up to ``day``.
+def as_of_join(events: DataFrame, history: DataFrame, key: str, date: str, until: Column) -> DataFrame:
+    """Give each event, as the struct ``known``, its key's last history row dated up to ``until``.
 
-    ``history`` has one row per ticker and date. Events are first reduced to their distinct tickers
-    and days, so the timeline of even the most requested ticker is bounded by the calendar.
+    ``history`` has one row per key and date. Events are first reduced to their distinct keys and
+    dates, so the timeline of even the most requested key is bounded by the calendar.
     """
-    asked = events.where(F.isnotnull(day)).select("ticker", day).distinct()
-    known = history.select("ticker", F.col("date").alias(day), F.struct("*").alias(into))
-    timeline = known.withColumn("_asked", F.lit(False)).unionByName(
-        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True
-    )
+    events = events.withColumn("_day", until)
+    asked = events.select(key, "_day", F.lit(True).alias("_asked")).dropna().distinct()
+    facts = history.select(key, F.col(date).alias("_day"), F.struct("*").alias("known"))
     so_far = (
-        Window.partitionBy("ticker")
-        .orderBy(day, "_asked")
+        Window.partitionBy(key)
+        .orderBy("_day", F.asc_nulls_first("_asked"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = timeline.withColumn(into, F.last(into, ignorenulls=True).over(so_far))
-    return salted_join(events, answers.where("_asked").drop("_asked"), ["ticker", day], "left")
+    answers = (
+        facts.unionByName(asked, allowMissingColumns=True)
+        .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+        .where("_asked")
+    )
+    return salted_join(events, answers, [key, "_day"], "left").drop("_day", "_asked")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName
-from barwright.operators.groups import measure_groups
-from barwright.operators.joins import lookup_join
-from barwright.sources.scratch import materialize
+from barwright.scaling.groups import measure_groups
+from barwright.scaling.joins import lookup_join
+from barwright.scaling.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
 WINDOW_ROWS = 250_000

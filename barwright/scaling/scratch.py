@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.sources.locations import Location
+from barwright.locations import Location
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -35,9 +35,11 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize rows and count, in the same pass, those that meet a condition."""
+def materialize_counting(
+    rows: DataFrame, where: Column | None = None, folder: Location | None = None
+) -> tuple[DataFrame, int]:
+    """Materialize rows and count, in the same pass, all of them or those that meet a condition."""
     seen = Observation()
     counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
-    stored = materialize(rows.observe(seen, counted))
+    stored = materialize(rows.observe(seen, counted), folder)
     return stored, seen.get["rows"]

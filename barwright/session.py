@@ -13,10 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -33,17 +29,16 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change one of the session's SQL settings for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, except those that the user has chosen."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if before is None:
+        for name in unset:
             spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

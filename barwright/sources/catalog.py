@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.sources.locations import Location
+from barwright.locations import Location
 
 
 def create_database(name: str, folder: Location) -> None:

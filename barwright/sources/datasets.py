@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.operators.groups import keep_one
-from barwright.sources.locations import Location
+from barwright.locations import Location
+from barwright.scaling.groups import keep_one
 
 _VERSION_NAME = re.compile(r"\d{8}-(full|changes)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

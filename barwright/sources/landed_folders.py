@@ -12,7 +12,7 @@ from barwright.functions.numeric import finite_or_null
 from barwright.functions.vendor_text import field_name
 from barwright.operators.bars import union_bars
 from barwright.schemas import BARS, PRICES
-from barwright.session import temporary_setting
+from barwright.session import default_settings
 from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files
 
 # Declaring the folder column as text keeps tickers such as 0700 from being read as numbers.
@@ -30,7 +30,7 @@ class LandedFolders:
 
     def __init__(self, spark: SparkSession, root: str):
         # By default Spark starts a task for every folder that it lists.
-        with temporary_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+        with default_settings(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
             self._files = spark.read.format("binaryFile").schema(_FILES).load(root)
         texts = self._with_suffix(".csv").withColumn("content", F.col("content").cast("string"))
         self._csv_lines = parse_vendor_files(texts)

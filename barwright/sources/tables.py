@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, read with its declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.schemas import INPUT_TABLES
@@ -12,3 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def ticker_list(spark: SparkSession, tickers: Sequence[str], universe_id: int = 0) -> DataFrame:
+    """A ``universes`` table that holds just one ordered list."""
+    rows = [(universe_id, position, ticker) for position, ticker in enumerate(tickers)]
+    return spark.createDataFrame(rows, INPUT_TABLES["universes"])

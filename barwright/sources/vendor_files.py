@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.vendor_text import field_names, finite_number, leading_date, whole_number
 from barwright.operators.bars import filter_lookback, filter_universe
-from barwright.operators.groups import keep_one, measure_groups, partition_for_work
+from barwright.scaling.groups import keep_one, measure_groups, partition_for_work
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 from barwright.settings import LOOKBACK_DAYS
 

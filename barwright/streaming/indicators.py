@@ -15,15 +15,15 @@ from pyspark.sql.types import ArrayType, BooleanType
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel, market_calendar, pack_returns
 from barwright.functions.series import DAILY
+from barwright.locations import Location
 from barwright.operators.bars import CLOSE_PRECEDENCE, daily_closes, filter_universe, union_bars
 from barwright.operators.feed import VERSION_ORDER, as_oldest_versions, keyed_deliveries
-from barwright.operators.groups import keep_one
 from barwright.operators.indicators import indicator_names, with_indicators, with_returns
 from barwright.operators.signals import rsi_alerts
+from barwright.scaling.groups import keep_one
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
 from barwright.settings import DAILY_INDICATORS
 from barwright.sources.datasets import KeyedDataset
-from barwright.sources.locations import Location
 from barwright.streaming.job import StreamJob
 
 _KEY = schema(ticker=TEXT, date=DATE)

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barwright.locations import Location
 from barwright.operators.bars import filter_universe
 from barwright.plans.feed import BarStore
 from barwright.schemas import BARS, INT, LONG, MOMENT, TEXT, schema
-from barwright.sources.locations import Location
-from barwright.sources.vendor_files import (
-    ACCEPTED,
-    accepted_lines,
-    parse_vendor_files,
-    rejected_lines,
-)
+from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files, rejected_lines
 from barwright.streaming.job import StreamJob
 
 _LINES = schema(*schema(file_id=LONG, line_no=INT, fetched_at=MOMENT), *BARS, line=TEXT, status=TEXT)

@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.scaling.scratch import scratch_folder
 from barwright.schemas import INPUT_TABLES
-from barwright.sources.scratch import scratch_folder
 from barwright.sources.tables import read_table, table_path
 
 

@@ -5,7 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barwright.sources.locations import Location
+from barwright.locations import Location
+from barwright.session import default_settings
+
+# State that no watermark trims belongs on disk, not on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -29,7 +39,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = self.writer(*streams).option("checkpointLocation", (self.root / "checkpoint").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.root.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -1,7 +1,7 @@
 """Streaming jobs that watch the live feed: candles, price alerts and delivery lag.
 
-Candles and lag count each delivery once, so their state store remembers every delivery's id. Run
-them with the RocksDB state store, which keeps that on disk.
+Candles and lag count each delivery once, however late its copy comes, so their state store keeps
+every delivery's id on disk.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.numeric import finite_or_null, percent_change, rounded
 from barwright.functions.times import floor_minutes, seconds_between
+from barwright.locations import Location
 from barwright.operators.bars import daily_closes, filter_universe, positive_closes
 from barwright.operators.feed import VERSION_ORDER, priced_deliveries
-from barwright.operators.joins import as_of_join
+from barwright.scaling.joins import as_of_join
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
 from barwright.sources.datasets import Dataset, KeyedDataset
-from barwright.sources.locations import Location
 from barwright.streaming.job import StreamJob
 
 _CANDLES = schema(
@@ -149,8 +149,9 @@ class PriceAlerts(StreamJob):
         move = rounded("move")
         direction = F.when(move >= self.percent, "up").when(move <= -self.percent, "down")
         return (
-            as_of_join(prices.withColumn("day_before", F.date_sub("date", 1)), closes, "day_before", "base")
-            .withColumns({"base_close": F.col("base.close"), "move": percent_change("close", "base.close")})
+            as_of_join(prices, closes, "ticker", "date", F.date_sub("date", 1))
+            .withColumn("base_close", F.col("known.close"))
+            .withColumn("move", percent_change("close", "base_close"))
             .withColumn("direction", direction)
             .where(F.isnotnull("direction"))
         )

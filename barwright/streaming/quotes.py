@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import floor_minutes, minutes
+from barwright.locations import Location
 from barwright.operators.feed import VERSION_ORDER, priced_deliveries
 from barwright.schemas import DATE, DOUBLE, LONG, MOMENT, TEXT, schema
 from barwright.sources.datasets import KeyedDataset
-from barwright.sources.locations import Location
 from barwright.streaming.job import StreamJob
 
 _SLOT = ["ticker", "date", "slot"]
 
-# A "price" event is a delivery. "since" and "until" are the two ends of a request's look-back.
-_EVENTS = schema(
-    ticker=TEXT, date=DATE, slot=MOMENT, kind=TEXT, id=LONG, at=MOMENT, close=DOUBLE, quoted_at=MOMENT
-)
-_ANSWERS = schema(
-    request_id=LONG, requested_at=MOMENT, ticker=TEXT, delivery_id=LONG, close=DOUBLE, quoted_at=MOMENT
-)
+_QUOTE = schema(delivery_id=LONG, close=DOUBLE, quoted_at=MOMENT)
+_ANSWERS = schema(*schema(request_id=LONG, requested_at=MOMENT, ticker=TEXT), *_QUOTE)
+
+# A "price" event is the best quote received at an instant. The "since" and "until" events are the
+# two ends of a request's look-back.
+_EVENT_KEY = schema(at=MOMENT, ticker=TEXT, date=DATE, slot=MOMENT, kind=TEXT, request_id=LONG)
+_EVENTS = schema(*_EVENT_KEY, *_QUOTE)
 
 
 class RequestQuotes(StreamJob):
@@ -39,20 +39,17 @@ class RequestQuotes(StreamJob):
             raise ValueError("lookback_minutes must divide a day evenly")
         super().__init__(root)
         self.lookback_minutes = lookback_minutes
-        self.events = KeyedDataset(root / "events", _EVENTS, [*_SLOT, "kind", "id"], ["at"])
+        self.events = KeyedDataset(root / "events", _EVENTS, _EVENT_KEY.names, VERSION_ORDER)
         self.answers = KeyedDataset(root / "answers", _ANSWERS, ["request_id"], VERSION_ORDER)
 
     def writer(self, requests: DataFrame, feed: DataFrame) -> DataStreamWriter:
-        prices = priced_deliveries(feed).selectExpr(
-            "ticker", "date", "'price' AS kind", "delivery_id AS id", "received_at AS at", "close", "quoted_at"
+        prices = priced_deliveries(feed).select(
+            "ticker", "date", F.lit("price").alias("kind"), F.col("received_at").alias("at"), *_QUOTE.names
         )
         asked = F.col("requested_at")
         ends = F.create_map(F.lit("since"), asked - minutes(self.lookback_minutes), F.lit("until"), asked)
         limits = requests.select(
-            "ticker",
-            asked.cast("date").alias("date"),
-            F.col("request_id").alias("id"),
-            F.explode(ends).alias("kind", "at"),
+            "ticker", asked.cast("date").alias("date"), F.explode(ends).alias("kind", "at"), "request_id"
         )
         events = prices.unionByName(limits, allowMissingColumns=True).withColumn(
             "slot", floor_minutes("at", self.lookback_minutes)
@@ -69,10 +66,10 @@ class RequestQuotes(StreamJob):
     def _partial_answers(self, asked: DataFrame, events: DataFrame) -> DataFrame:
         """The best price in its slot for each end of a look-back. Windows see one row per instant."""
         is_price, is_since = F.col("kind") == "price", F.col("kind") == "since"
-        price = F.when(is_price, F.struct("quoted_at", F.col("id").alias("delivery_id"), "close"))
+        price = F.when(is_price, F.struct(*VERSION_ORDER, "close"))
         in_slot = Window.partitionBy(*_SLOT)
         instants = (
-            events.groupBy(*_SLOT, "at")
+            events.groupBy("at", *_SLOT)
             .agg(F.max(price).alias("price"))
             .withColumns(
                 {
@@ -85,12 +82,7 @@ class RequestQuotes(StreamJob):
         return (
             asked.join(instants, [*_SLOT, "at"], "left")
             .withColumn("best", F.when(is_since, F.col("best_since")).otherwise(F.col("best_until")))
-            .select(
-                F.col("id").alias("request_id"),
-                (F.col("at") + lookback).alias("requested_at"),
-                "ticker",
-                "best.*",
-            )
+            .select("request_id", (F.col("at") + lookback).alias("requested_at"), "ticker", "best.*")
         )
 
     def result(self) -> DataFrame:

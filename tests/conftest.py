@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from barwright.locations import Location
 from barwright.plans.lake import Lake
 from barwright.session import build_session
-from barwright.sources.locations import Location
 from tests.odd_market import write_empty_market, write_odd_market
 
 

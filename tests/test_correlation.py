@@ -14,7 +14,7 @@ from barwright.correlation.panel import Panel
 from barwright.correlation.search import Banding, correlated_pairs
 from barwright.operators.bars import daily_closes
 from barwright.queries import correlations as queries
-from barwright.sources.scratch import materialize
+from barwright.scaling.scratch import materialize
 from barwright.sources.tables import read_table
 from tests import brute_force
 from tests.builders import bar, day, lists, rows_of, series, table

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.operators import graphs, joins, ranking
-from barwright.session import temporary_setting
+from barwright.scaling import graphs, joins, ranking
+from barwright.session import default_settings
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
@@ -44,7 +44,7 @@ def test_lookup_join_is_the_same_with_and_without_a_broadcast(skewed, labels, br
 def test_numbering_by_slices_equals_a_window(skewed):
     order = [F.desc_nulls_last("value"), "id"]
     spark = skewed.sparkSession
-    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ranking.number_rows(skewed, ["key"], order, window_rows=10)
     assert_same_rows(numbered, ranking.number_small_groups(skewed, ["key"], order))
 

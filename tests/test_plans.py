@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from barwright.operators.bars import as_series, daily_bars
 from barwright.operators.indicators import with_indicators
 from barwright.queries.listing import all_queries
-from barwright.session import temporary_setting
+from barwright.session import default_settings
 from barwright.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def plan_of(spark, capsys):
     """The plan that a DataFrame gets when no table is small enough to be broadcast by itself."""
 
     def explain(rows: DataFrame) -> str:
-        with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
             rows.select("*").explain()
         return capsys.readouterr().out
 

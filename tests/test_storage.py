@@ -1,15 +1,17 @@
 """Datasets, scratch space and the session helpers."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barwright.locations import Location
+from barwright.scaling.scratch import materialize_counting, scratch_folder
 from barwright.schemas import LONG, TEXT, schema
-from barwright.session import concurrently, temporary_setting
+from barwright.session import concurrently, default_settings
 from barwright.sources.datasets import Dataset, KeyedDataset, MissingDataset
-from barwright.sources.scratch import materialize_counting, scratch_folder
 from tests.builders import rows_of
 
 ROWS = schema(key=TEXT, version=LONG)
@@ -61,15 +63,24 @@ def test_small_files_are_never_overwritten(folder):
     assert (folder / "note").read_text() == "né"
 
 
-def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path):
-    with (
-        temporary_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
-        temporary_setting(spark, "spark.checkpoint.dir", str(tmp_path)),
-    ):
-        stored, even = materialize_counting(spark.range(5), F.col("id") % 2 == 0)
-        assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
-    assert (stored.count(), even) == (5, 3)
-    assert all(str(tmp_path) in file for file in stored.inputFiles())
+def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
+    stored, large = materialize_counting(spark.range(5), F.col("id") > 1)
+    shared = Location(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert (stored.count(), large) == (5, 3)
+    assert all(Location(spark, file).qualified().startswith(shared.qualified()) for file in stored.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
+def test_default_settings_yield_to_the_user_and_do_not_last(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
+    with default_settings(spark, {chosen: 3, unset: 3}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
+    assert spark.conf.get(unset, None) is None
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
