@@ -26,7 +26,7 @@ _SIGNATURE_WORDS = 8
 
 # Unrelated stocks share the market's moves and agree on about this share of the planes. Bands get
 # as many planes as it takes for a ticker to meet only some dozens of them.
-_CHANCE_AGREEMENT = 0.62
+_CHANCE_AGREEMENT = 0.58
 _CHANCE_MEETINGS = 60
 
 # A pair that also met in one of this many preceding bands has been reported there.

@@ -17,9 +17,7 @@ from barwright.schemas import BAR_KEY
 FEATURES = {
     "move": "tanh(daily_return / 3)",
     "move_in_deviations": "tanh(daily_return / volatility_30d / 2)",
-    "unchanged": "double(daily_return = 0)",
-    "previous_move": "tanh(zeroifnull(previous_return) / 3)",
-    "trend": "tanh(sharpe_ratio)",
+    "stale": "double(daily_return = 0 AND previous_return <=> 0)",
     "strength": "rsi / 50 - 1",
 }
 

@@ -20,9 +20,11 @@ _LARGEST_MOVE = 15.0
 _CORRELATION_DATES = 10
 
 _REGIMES = np.array(["calm", "turbulent"])
-_SIGNALS = ("market_return", "log_volatility", "correlation")
 _MAX_STEPS = 100
 
+# How much each signal counts as evidence. The correlation mostly repeats the day before's.
+_SIGNALS = {"market_return": 1.0, "log_volatility": 1.0, "correlation": 1 / _CORRELATION_DATES}
+
 
 def market_conditions(returns: DataFrame) -> DataFrame:
     """Per date: the mean return, the mean size of a move, and the recent mean correlation.
@@ -57,7 +59,7 @@ def market_regimes(returns: DataFrame, folder: Location) -> DataFrame:
     signals = np.column_stack([days[name].to_numpy() for name in _SIGNALS])
     # A date on which few tickers traded says little, and takes its regime from its neighbours.
     tickers = days["tickers"].to_numpy()
-    fit = _fit_regimes(signals, tickers / tickers.max(initial=1))
+    fit = _fit_regimes(signals, np.outer(tickers / tickers.max(initial=1), list(_SIGNALS.values())))
 
     parameters = {
         "regime": _REGIMES,
@@ -81,11 +83,11 @@ class _Fit:
     variances: np.ndarray
 
 
-def _fit_regimes(signals: np.ndarray, reliability: np.ndarray) -> _Fit:
+def _fit_regimes(signals: np.ndarray, evidence: np.ndarray) -> _Fit:
     """Expectation-maximisation with independent normal signals; a NaN signal carries no weight."""
-    weights = (reliability[:, None] * ~np.isnan(signals))[:, None]
+    weights = (evidence * ~np.isnan(signals))[:, None]
     values = np.nan_to_num(signals)[:, None]
-    volatility = _SIGNALS.index("log_volatility")
+    volatility = list(_SIGNALS).index("log_volatility")
 
     def moments(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shares = shares / np.maximum(shares.sum(axis=0), 1e-12)

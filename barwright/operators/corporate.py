@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import percent_change, snap_to_zero
+from barwright.functions.series import Series
 from barwright.operators.calendars import date_bitmaps
+from barwright.operators.indicators import with_indicators
 from barwright.scaling.graphs import follow_links
 from barwright.scaling.joins import salted_join
 from barwright.schemas import BAR_KEY
@@ -58,6 +60,12 @@ def adjusted_prices(closes: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_kpis(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """The seven indicators on adjusted closes, where a split is no crash and no burst of volatility."""
+    series = Series(price="adjusted_close", returns="adjusted_return")
+    return with_indicators(adjusted_prices(closes, actions).drop("close", "factor"), series=series)
+
+
 def follow_renames(listings: DataFrame, bars: DataFrame) -> DataFrame:
     """Each listed ticker's present symbol, and the dates of price history that this symbol inherits.
 

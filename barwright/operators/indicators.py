@@ -75,9 +75,10 @@ def with_rsi(
 def with_indicators(
     closes: DataFrame, settings: IndicatorSettings = DAILY_INDICATORS, series: Series = DAILY
 ) -> DataFrame:
-    """Add all seven indicators."""
+    """Add all seven indicators. Returns that the rows already have are used as they are."""
+    names = indicator_names(settings, series)
     finished = _with_sliding(_with_running(closes, series), settings, series)
-    return finished.select(*closes.columns, *indicator_names(settings, series))
+    return finished.select(*closes.drop(*names).columns, *names)
 
 
 def trailing_indicators(
@@ -92,7 +93,8 @@ def trailing_indicators(
     in_reach = F.lead("_wanted", settings.longest_frame - 1, True).over(DAILY.ordered)
     tail = marked.withColumn("_in_reach", in_reach).where("_in_reach")
     finished = _with_sliding(tail, settings, DAILY).where("_wanted")
-    return finished.select(*closes.columns, *indicator_names(settings))
+    names = indicator_names(settings)
+    return finished.select(*closes.drop(*names).columns, *names)
 
 
 def latest_indicators(
@@ -103,9 +105,8 @@ def latest_indicators(
 
 
 def _with_running(closes: DataFrame, series: Series) -> DataFrame:
-    return closes.withColumns(
-        {series.returns: fn.period_return(series), "max_drawdown": fn.drawdown(series)}
-    )
+    returns = {} if series.returns in closes.columns else {series.returns: fn.period_return(series)}
+    return closes.withColumns({**returns, "max_drawdown": fn.drawdown(series)})
 
 
 def _with_sliding(returns: DataFrame, settings: IndicatorSettings, series: Series) -> DataFrame:

@@ -193,3 +193,21 @@ def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes and returns adjusted backwards for splits and dividends."""
     actions = read_table(spark, data_dir, "corporate_actions")
     return corporate.adjusted_prices(_closes(spark, data_dir), actions)
+
+
+ADJUSTED_KPIS_SQL = f"""
+WITH returns AS (
+    SELECT ticker, date, adjusted_close AS close, adjusted_return AS daily_return,
+           NULL AS open, NULL AS high, NULL AS low, NULL AS volume
+    FROM ({ADJUSTED_PRICES_SQL})
+), {sql.INDICATORS}
+SELECT ticker, date, close AS adjusted_close, daily_return AS adjusted_return, ma7, ma30,
+       volatility_30d, sharpe_ratio, max_drawdown, rsi
+FROM kpis
+"""
+
+
+def adjusted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven indicators on closes adjusted for splits and dividends."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return corporate.adjusted_kpis(_closes(spark, data_dir), actions)

@@ -17,8 +17,10 @@ from barwright.sources.vendor_files import (
     accepted_lines,
     data_lines,
     downloaded_bars,
+    file_report,
     header_names,
     parse_vendor_files,
+    revised_closes,
 )
 
 SCAN_BARS_SQL = "SELECT date, open, high, low, close, volume, ticker FROM bars"
@@ -130,5 +132,35 @@ def ingest_bars(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF
     return downloaded_bars(files, read_table(spark, data_dir, "universes"), as_of)
 
 
+VENDOR_FILE_REPORT_SQL = f"""
+WITH {sql.VENDOR_LINES}
+SELECT file_id, ticker, fetched_at, count(date) AS bar_count, count(line_no) - count(date) AS rejected_lines,
+       min(date) AS first_date, max(date) AS last_date,
+       CASE WHEN bar_count = 0 THEN 'failed' WHEN rejected_lines > 0 THEN 'partial'
+            ELSE 'complete' END AS outcome
+FROM vendor_files LEFT JOIN lines USING (file_id, ticker, fetched_at) GROUP BY file_id, ticker, fetched_at
+"""
+
+
+def vendor_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars, rejected lines and dates in every vendor file, to tell which downloads to repeat."""
+    return file_report(read_table(spark, data_dir, "vendor_files"))
+
+
+REVISED_DOWNLOADS_SQL = f"""
+WITH {sql.VENDOR_LINES}
+SELECT ticker, date, count(*) AS line_count,
+       first(close ORDER BY fetched_at, file_id, line_no) AS first_close,
+       last(close ORDER BY fetched_at, file_id, line_no) AS final_close,
+       (final_close - first_close) / nullif(first_close, 0) * 100 AS change_pct
+FROM lines WHERE status = 'ok' GROUP BY ticker, date HAVING first_close IS DISTINCT FROM final_close
+"""
+
+
+def revised_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that a later download changed, which the extract otherwise takes over silently."""
+    return revised_closes(read_table(spark, data_dir, "vendor_files"))
+
+
 def _accepted(vendor_files: DataFrame) -> DataFrame:
     return accepted_lines(parse_vendor_files(vendor_files))

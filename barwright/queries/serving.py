@@ -14,7 +14,7 @@ from barwright.plans.lake import Lake
 from barwright.plans.refresh import load, replace_kpis
 from barwright.queries import sql
 from barwright.queries.defaults import BENCHMARK, HOUSE_LIST
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, ticker_list
 
 _KPIS = f"WITH {sql.KEPT_BARS}, {sql.KPIS}"
 _CORRELATIONS = f"WITH {sql.KEPT_BARS}, {sql.LISTED_CORRELATIONS}"
@@ -115,6 +115,28 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.correlation_matrix(correlations, read_table(spark, data_dir, "universes"))
 
 
+_MATRIX_COLUMNS = ", ".join(
+    f"if(ticker1 = '{ticker}', 1, max(correlation) FILTER (ticker2 = '{ticker}')) AS {ticker}"
+    for ticker in HOUSE_LIST
+)
+WIDE_CORRELATION_MATRIX_SQL = f"""
+WITH {sql.KEPT_BARS}, {sql.RETURNS},
+pairs AS (
+    SELECT *, unnest({list(HOUSE_LIST)}) AS ticker2 FROM (SELECT unnest({list(HOUSE_LIST)}) AS ticker1)
+), {sql.CORRELATIONS}
+SELECT ticker1 AS ticker, {_MATRIX_COLUMNS} FROM correlations GROUP BY ticker1
+"""
+
+
+def wide_correlation_matrix(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] = HOUSE_LIST
+) -> DataFrame:
+    """The heatmap of the given tickers as it is drawn: one row and one column for each, in order."""
+    chosen = ticker_list(spark, tickers)
+    panel = Panel.from_bars(read_table(spark, data_dir, "bars"), only=tickers)
+    return views.wide_correlation_matrix(pairwise_correlations(panel, chosen), chosen, universe_id=0)
+
+
 RANKED_CORRELATIONS_SQL = f"""{_CORRELATIONS}
 SELECT *, row_number() OVER (
     PARTITION BY universe_id ORDER BY round(correlation, 9) DESC NULLS LAST, ticker1, ticker2) AS position

@@ -84,7 +84,7 @@ returns AS (
     FROM kept WINDOW w AS ({BY_DATE})
 )"""
 
-KPIS = f"""{RETURNS},
+INDICATORS = f"""
 frames AS (
     SELECT *, avg(close) OVER (w ROWS 6 PRECEDING) AS ma7, avg(close) OVER last30 AS ma30,
            stddev_samp(daily_return) OVER last30
@@ -102,6 +102,8 @@ kpis AS (
     FROM frames
 )"""
 
+KPIS = f"{RETURNS}, {INDICATORS}"
+
 ZONES = f"""{KPIS},
 labelled AS (
     SELECT *, CASE WHEN round(rsi, 9) > 70 THEN 'overbought'

@@ -9,6 +9,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.numeric import percent_change
 from barwright.functions.vendor_text import field_names, finite_number, leading_date, whole_number
 from barwright.operators.bars import filter_lookback, filter_universe
 from barwright.scaling.groups import keep_one, measure_groups, partition_for_work
@@ -115,3 +116,40 @@ def downloaded_bars(
     tracked = partition_for_work(filter_universe(files, universes), key, sizes.total, files_per_task)
     lines = filter_lookback(accepted_lines(parse_vendor_files(tracked)), as_of, lookback_days)
     return keep_one(lines, BAR_KEY, DOWNLOAD_PRECEDENCE, columns=BARS.names)
+
+
+def file_report(files: DataFrame) -> DataFrame:
+    """What each download brought. Its ``outcome`` is ``complete``, ``partial`` or, without a bar, ``failed``."""
+    accepted = F.col("status") == ACCEPTED
+    contents = (
+        parse_vendor_files(files)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(accepted).alias("bar_count"),
+            F.count_if(~accepted).alias("rejected_lines"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    outcome = (
+        F.when(F.col("bar_count") == 0, "failed")
+        .when(F.col("rejected_lines") > 0, "partial")
+        .otherwise("complete")
+    )
+    return files.drop("content").join(contents, "file_id", "left").fillna(0).withColumn("outcome", outcome)
+
+
+def revised_closes(files: DataFrame) -> DataFrame:
+    """The bars whose close differs between their oldest and their newest download."""
+    age = F.struct(*DOWNLOAD_PRECEDENCE)
+    return (
+        accepted_lines(parse_vendor_files(files))
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min_by("close", age).alias("first_close"),
+            F.max_by("close", age).alias("final_close"),
+        )
+        .where("first_close IS DISTINCT FROM final_close")
+        .withColumn("change_pct", percent_change("final_close", "first_close"))
+    )
