@@ -101,6 +101,13 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder.path)
 
 
+def superseded_outputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old versions under the root of a feed or streaming job."""
+    for root in Location(spark, args.output).children():
+        for folder in Dataset(root).superseded():
+            print(folder.path)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the bars into accepted and quarantined rows."""
     inputs = _tables(spark, args, ["bars", "trading_days", "listings"])
@@ -143,6 +150,7 @@ COMMANDS = {
     transform: ["--data", "--lake", "--raw"],
     load: ["--lake", "--database"],
     superseded: ["--lake", "--database"],
+    superseded_outputs: ["--output"],
     validate: ["--data", "--output"],
     merge_feed: ["--data", "--output"],
     stream: ["job", "--data", "--landing", "--output", "--every", "--files-per-batch"],
@@ -154,7 +162,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, arguments in COMMANDS.items():
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, database=ARGUMENTS["--database"]["default"])
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])

@@ -1,4 +1,4 @@
-"""Exact ranks and medians within groups that may be too large for one task."""
+"""Exact ranks and medians within groups that may be too large for one task. Keys must not be null."""
 
 from collections.abc import Sequence
 
@@ -102,8 +102,7 @@ def exact_medians(
 
     Spark's ``median`` holds all of a group's values in one task. Here a quantile sketch first
     brackets the middle, with a margin above its guaranteed rank error. A second pass only counts
-    the values below the bracket, and orders the few within it. ``rows`` is read twice, and its keys
-    must not be null.
+    the values below the bracket, and orders the few within it. ``rows`` is read twice.
     """
     number = F.col(value)
     values = rows.select(*keys, value).where(number.isNotNull())

@@ -18,8 +18,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="barwright-")
-        context.setCheckpointDir(shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
+        shared = context.getCheckpointDir()
     return Location(spark, shared).temporary_child(f"barwright-{label}")
 
 

@@ -18,12 +18,17 @@ from pyspark.sql.types import StructType
 from barwright.locations import Location
 from barwright.scaling.groups import keep_one
 
-_VERSION_NAME = re.compile(r"\d{8}-(full|changes)")
+# A version holds all rows, one upsert, or all upserts since the last full version.
+_VERSION_NAME = re.compile(r"\d{8}-(full|changes|folded)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class MissingDataset(FileNotFoundError):
     """No write to the dataset has ever finished."""
 
@@ -34,6 +39,7 @@ class Dataset:
     def __init__(self, root: Location, schema: StructType | None = None):
         self.root = root
         self.schema = schema
+        # Knowing what it wrote saves a job to read the schema, and covers a write that left no files.
         self._last_written: dict[Location, StructType] = {}
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -56,19 +62,21 @@ class Dataset:
     def superseded(self) -> list[Location]:
         """Folders that the contents no longer depend on, for a retention job to remove."""
         live = self._live()
-        return [old for old in self._versions() if live and old.name < live[0].name]
+        return [old for old in self._versions() if live and old.name < live[-1].name and old not in live]
 
     def _versions(self) -> list[Location]:
         return [child for child in self.root.children() if _VERSION_NAME.fullmatch(child.name)]
 
     def _live(self) -> list[Location]:
-        """The last finished full version and the finished changes after it, oldest first."""
-        live = []
+        """The finished versions that make up the contents, oldest first."""
+        live, wanted = [], ("full", "folded", "changes")
         for version in reversed(self._versions()):
-            if (version / "_SUCCESS").exists():
+            if version.name.endswith(wanted) and (version / "_SUCCESS").exists():
                 live.insert(0, version)
                 if version.name.endswith("full"):
                     break
+                if version.name.endswith("folded"):
+                    wanted = ("full",)
         return live
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -79,9 +87,9 @@ class Dataset:
         self._last_written = {version: conformed.schema}
         return self._scan(version)
 
-    def _scan(self, version: Location) -> DataFrame:
-        reader, schema = self.root.spark.read, self.schema or self._last_written.get(version)
-        return (reader.schema(schema) if schema else reader).parquet(version.path)
+    def _scan(self, *versions: Location) -> DataFrame:
+        reader, schema = self.root.spark.read, self.schema or self._last_written.get(versions[0])
+        return (reader.schema(schema) if schema else reader).parquet(*(one.path for one in versions))
 
 
 class KeyedDataset(Dataset):
@@ -89,8 +97,8 @@ class KeyedDataset(Dataset):
 
     Corrections land anywhere in the history, so rewriting the files that they touch would mean
     rewriting most of the dataset for every batch. An upsert therefore writes only its own rows.
-    Reading lays them over the last full version, and they are folded into a new full version once
-    ``fold_after`` upserts have gathered.
+    Reading lays them over the last full version. After ``fold_after`` upserts they are folded into
+    one, and into a new full version only once they have reached a quarter of its size.
 
     Of two rows with one key, ``pick`` chooses by the ``precedence`` columns, which makes the order
     and repetition of upserts irrelevant. Without such columns the later upsert wins.
@@ -119,11 +127,15 @@ class KeyedDataset(Dataset):
         if self.precedence:
             rows = self._winners(rows)
         written = self._write(rows, "changes")
-        if len(self._live()) > self.fold_after:
-            self.replace(self.read())
+        oldest, *later = self._live()
+        if len(later) >= self.fold_after:
+            if oldest.name.endswith("full") and 4 * sum(map(Location.size, later)) < oldest.size():
+                self._write(self._merged(later), "folded")
+            else:
+                self.replace(self.read())
         return written
 
-    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
         """The current rows; none before the first write.
 
         ``narrow`` may select or repartition rows by their keys. It runs before versions are
@@ -135,22 +147,20 @@ class KeyedDataset(Dataset):
         if self.precedence:
             return self._winners(narrow(self.all_versions()))
         # Any upsert beats the oldest version, so that one, usually the largest, needs no comparing.
-        oldest, *later = map(self._scan, live)
-        replaced = reduce(DataFrame.union, later).select(*self.keys)
-        unchanged = narrow(oldest).join(replaced, list(self.keys), "left_anti")
+        oldest, *later = live
+        replaced = self._scan(*later).select(*self.keys)
+        unchanged = narrow(self._scan(oldest)).join(replaced, list(self.keys), "left_anti")
         return self._merged(later, narrow).unionByName(unchanged)
 
     def all_versions(self) -> DataFrame:
         """The current rows and any not yet folded away that they replace. This needs no shuffle."""
-        paths = [version.path for version in self._live()]
-        if not paths:
-            return self.root.spark.createDataFrame([], self.schema).limit(0)
-        return self.root.spark.read.schema(self.schema).parquet(*paths)
+        live = self._live()
+        return self._scan(*live) if live else self.root.spark.createDataFrame([], self.schema).limit(0)
 
-    def _merged(self, versions: list[DataFrame], narrow: Narrowing) -> DataFrame:
+    def _merged(self, versions: list[Location], narrow: Narrowing = _all_rows) -> DataFrame:
         if len(versions) == 1:
-            return narrow(versions[0])
-        numbered = (rows.withColumn("_version", F.lit(no)) for no, rows in enumerate(versions))
+            return narrow(self._scan(*versions))
+        numbered = (self._scan(one).withColumn("_version", F.lit(no)) for no, one in enumerate(versions))
         return self._winners(narrow(reduce(DataFrame.union, numbered)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:

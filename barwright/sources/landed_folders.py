@@ -15,8 +15,7 @@ from barwright.schemas import BARS, PRICES
 from barwright.session import default_settings
 from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files
 
-# Declaring the folder column as text keeps tickers such as 0700 from being read as numbers.
-_FILES = "path string, modificationTime timestamp, length bigint, content binary, ticker string"
+_TICKER_FOLDER = ".*/ticker=([^/]+)/"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -31,7 +30,7 @@ class LandedFolders:
     def __init__(self, spark: SparkSession, root: str):
         # By default Spark starts a task for every folder that it lists.
         with default_settings(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
-            self._files = spark.read.format("binaryFile").schema(_FILES).load(root)
+            self._files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
         texts = self._with_suffix(".csv").withColumn("content", F.col("content").cast("string"))
         self._csv_lines = parse_vendor_files(texts)
 
@@ -47,8 +46,11 @@ class LandedFolders:
         return rejected.select("path", "ticker", "line_no", "line", F.col("status").alias("reason"))
 
     def _with_suffix(self, suffix: str) -> DataFrame:
-        wanted = F.lower("_metadata.file_name").endswith(suffix)
-        return self._files.where(wanted).select("path", "ticker", "content")
+        # The ticker is taken as text, so that 0700 is no number. Folder names escape with %XX.
+        folder = F.regexp_extract("path", _TICKER_FOLDER, 1)
+        ticker = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder)
+        wanted = F.lower("_metadata.file_name").endswith(suffix) & (folder != "")
+        return self._files.where(wanted).select("path", ticker.alias("ticker"), "content")
 
 
 def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -119,7 +119,7 @@ def downloaded_bars(
 
 
 def file_report(files: DataFrame) -> DataFrame:
-    """What each download brought. Its ``outcome`` is ``complete``, ``partial`` or, without a bar, ``failed``."""
+    """What each download brought, and whether it is ``complete``, ``partial`` or ``failed``."""
     accepted = F.col("status") == ACCEPTED
     contents = (
         parse_vendor_files(files)

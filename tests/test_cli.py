@@ -7,6 +7,7 @@ import pytest
 from barwright.cli import main
 from barwright.plans.feed import BarStore
 from barwright.queries import feed, refresh, streams
+from barwright.sources.datasets import Dataset
 from barwright.sources.tables import table_path
 from barwright.streaming.monitors import FeedLag
 from tests.comparison import assert_same_rows, run_sql
@@ -38,25 +39,35 @@ def test_refresh_takes_a_lookback_and_lists_what_it_superseded(lake, odd_dir, ca
     assert old_raw.path in capsys.readouterr().out.splitlines()
 
 
+def test_old_versions_of_a_jobs_tables_are_listed(spark, folder, capsys):
+    for _ in range(2):
+        Dataset(folder / "alerts").replace(spark.range(1))
+    assert main(["superseded-outputs", "--output", folder.path]) == 0
+    assert capsys.readouterr().out == f"{folder.path}/alerts/00000001-full\n"
+
+
 def test_a_refused_layer_fails_the_command(lake, odd_dir):
     assert main(["check", "--lake", lake.root.path, "--raw", table_path(odd_dir, "bars")]) == 1
 
 
 def test_merge_feed_seeds_a_new_store(odd_dir, folder):
     assert main(["merge-feed", "--data", odd_dir, "--output", folder.path]) == 0
-    assert_same_rows(BarStore(folder).bars.read().drop("quoted_at"), run_sql(feed.UPSERT_FEED_BARS_SQL, odd_dir))
+    stored = BarStore(folder).bars.read().drop("quoted_at")
+    assert_same_rows(stored, run_sql(feed.UPSERT_FEED_BARS_SQL, odd_dir))
 
 
 def test_stream_catches_up_with_a_landing_folder(odd_dir, folder, tmp_path):
     (tmp_path / "bar_feed").mkdir()
     shutil.copy(table_path(odd_dir, "bar_feed"), tmp_path / "bar_feed")
-    assert main(["stream", "feed-lag", "--data", odd_dir, "--landing", str(tmp_path), "--output", folder.path]) == 0
+    folders = ["--data", odd_dir, "--landing", str(tmp_path), "--output", folder.path]
+    assert main(["stream", "feed-lag", *folders]) == 0
     assert_same_rows(FeedLag(folder).result(), run_sql(streams.STREAM_FEED_LAG_SQL, odd_dir))
 
 
 def test_query_takes_typed_parameters(spark, odd_dir, tmp_path):
     saved = str(tmp_path / "wide")
-    assert main(["query", "returns_pivot", "--data", odd_dir, "--set", "tickers=FLAT,TWIN", "--save", saved]) == 0
+    pivot = ["query", "returns_pivot", "--data", odd_dir]
+    assert main([*pivot, "--set", "tickers=FLAT,TWIN", "--save", saved]) == 0
     assert spark.read.parquet(saved).columns == ["date", "flat", "twin"]
     with pytest.raises(SystemExit, match="no parameter 'colour'"):
-        main(["query", "returns_pivot", "--data", odd_dir, "--set", "colour=red"])
+        main([*pivot, "--set", "colour=red"])

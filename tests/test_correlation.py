@@ -15,9 +15,9 @@ from barwright.correlation.search import Banding, correlated_pairs
 from barwright.operators.bars import daily_closes
 from barwright.queries import correlations as queries
 from barwright.scaling.scratch import materialize
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, ticker_list
 from tests import brute_force
-from tests.builders import bar, day, lists, rows_of, series, table
+from tests.builders import bar, day, rows_of, series, table
 from tests.comparison import assert_same_rows
 
 
@@ -26,7 +26,7 @@ def small(spark):
     """Three tickers, of which ZED has no bar on the third day, listed against the alphabet."""
     bars = series(ACME=[100, 110, 99, 99, 118.8], BOLT=[200, 190, 171, 162.45, 129.96])
     bars += [bar("ZED", day(no), close) for no, close in [(0, 50), (1, 45), (3, 54), (4, 51.3)]]
-    return Panel.from_bars(table(spark, "bars", bars)), table(spark, "universes", lists(["ACME", "ZED", "BOLT"]))
+    return Panel.from_bars(table(spark, "bars", bars)), ticker_list(spark, ["ACME", "ZED", "BOLT"])
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,8 @@ def odd(spark, odd_dir):
 
 def assert_has_rows(actual: DataFrame, expected: list[tuple]) -> None:
     found = actual.toArrow()
-    assert_same_rows(found, pa.Table.from_pylist([dict(zip(actual.columns, row)) for row in expected], found.schema))
+    named = [dict(zip(actual.columns, row)) for row in expected]
+    assert_same_rows(found, pa.Table.from_pylist(named, found.schema))
 
 
 def test_missing_returns_count_as_zero(small):
@@ -58,7 +59,7 @@ def test_common_dates_leave_missing_returns_out(small):
 
 def test_a_side_that_is_constant_on_the_common_dates_has_no_correlation(spark):
     bars = table(spark, "bars", series(STEADY=[27, 36, 48, 64, 10], SHORT=[5, 6, 4, 7]))
-    found = pairs.common_date_correlations(Panel.from_bars(bars), table(spark, "universes", lists(["STEADY", "SHORT"])))
+    found = pairs.common_date_correlations(Panel.from_bars(bars), ticker_list(spark, ["STEADY", "SHORT"]))
     assert rows_of(found, "common_dates", "covariance", "correlation") == [(3, 0.0, None)]
 
 

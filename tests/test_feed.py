@@ -26,7 +26,8 @@ def test_batch_order_and_replays_do_not_matter(spark, odd_dir, folder):
 def test_a_corrected_peak_updates_all_later_rows_once(spark, folder):
     store = KpiStore(folder)
     store.seed(table(spark, "bars", series(ACME=[50, 50, 200, *[50] * 60], BOLT=[1, 2, 3], CALM=[1, 2])))
-    corrections = [delivery(1, "ACME", day(2), 100, at(day(70), 9)), delivery(2, "BOLT", day(1), 2, at(day(70), 9))]
+    now = at(day(70), 9)
+    corrections = [delivery(1, "ACME", day(2), 100, now), delivery(2, "BOLT", day(1), 2, now)]
     feed = table(spark, "bar_feed", corrections)
 
     assert rows_of(store.apply(feed), "ticker", "date") == [("ACME", day(no)) for no in range(2, 63)]
@@ -42,7 +43,8 @@ def test_history_of_a_busy_bar_equals_that_from_a_window(spark, odd_dir):
 
 def test_returning_to_earlier_values_is_a_new_version(spark):
     polls = [(1, 10, 15), (2, 10, 16), (3, float("nan"), 17), (4, None, 17), (5, 10, 17)]
-    feed = table(spark, "bar_feed", [delivery(no, "ACME", day(0), close, at(day(0), hour)) for no, close, hour in polls])
+    deliveries = [delivery(no, "ACME", day(0), close, at(day(0), hour)) for no, close, hour in polls]
+    feed = table(spark, "bar_feed", deliveries)
     assert rows_of(version_history(feed), "version_no", "delivery_id", "close", "valid_to") == [
         (1, 1, 10, at(day(0), 17)),
         (2, 3, None, at(day(0), 17)),

@@ -116,8 +116,8 @@ def test_later_dates_never_change_earlier_rows(spark, odd_dir):
 def test_scaling_prices_changes_only_the_averages(spark, odd_dir):
     closes = daily_closes(read_table(spark, odd_dir, "bars"))
     scaled = closes.withColumn("close", F.col("close") * 4)
-    first, second = (indicators.with_indicators(rows).drop("close", "ma7", "ma30") for rows in (closes, scaled))
-    assert_same_rows(first, second)
+    first, second = map(indicators.with_indicators, (closes, scaled))
+    assert_same_rows(first.drop("close", "ma7", "ma30"), second.drop("close", "ma7", "ma30"))
 
 
 def test_smoothing_remembers_a_history_longer_than_one_batch(spark):

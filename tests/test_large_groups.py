@@ -20,7 +20,8 @@ def skewed(spark):
     keys = ["hot"] * 1_500 + [f"key{no}" for no in random.integers(0, 40, 1_500)] + ["one", "two", "two"]
     values = np.where(random.random(len(keys)) < 0.2, 0.0, random.normal(1, 2, len(keys)).round(2))
     rows = [*zip(keys, values.tolist()), ("hot", None), ("none", None)]
-    return spark.createDataFrame([(no, *row) for no, row in enumerate(rows)], "id long, key string, value double")
+    numbered = [(no, *row) for no, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "id long, key string, value double")
 
 
 @pytest.fixture(scope="module")
@@ -82,5 +83,6 @@ def test_components_are_named_after_their_smallest_node(spark, task_edges):
     nodes = [f"n{no:03}" for no in np.random.default_rng(2).permutation(120)]
     path, star = nodes[:80], nodes[80:]
     edges = [*zip(path, path[1:]), *((max(star), leaf) for leaf in star)]
-    found = graphs.connected_components(spark.createDataFrame(edges, "source string, target string"), task_edges)
-    assert rows_of(found) == sorted((node, min(part)) for part in (path, star) for node in part if node > min(part))
+    found = graphs.connected_components(spark.createDataFrame(edges, ["source", "target"]), task_edges)
+    expected = [(node, min(part)) for part in (path, star) for node in part if node > min(part)]
+    assert rows_of(found) == sorted(expected)

@@ -69,7 +69,7 @@ def test_direction_model_learns_nothing_from_the_test_period(spark, sample_dir,
     kpis = kpis_of(spark, sample_dir)
     direction.predict_next_direction(kpis, TEST_FROM, folder / "all")
     direction.predict_next_direction(kpis.where(F.col("date") < TEST_FROM), TEST_FROM, folder / "early")
-    first, second = (LogisticRegressionModel.load((folder / name / "model").path) for name in ("all", "early"))
+    first, second = (LogisticRegressionModel.load((run / "model").path) for run in folder.children())
     np.testing.assert_allclose(first.coefficients, second.coefficients, atol=1e-6)
 
 
@@ -90,7 +90,8 @@ def test_volatility_forecast_beats_repeating_today(spark, large_dir, folder):
 
 def test_models_fall_back_without_train_rows(spark, odd_dir):
     long_ago = datetime.date(2000, 1, 1)
-    assert rows_of(queries.predict_next_direction(spark, odd_dir, long_ago).select("p_up").distinct()) == [(0.5,)]
+    chances = queries.predict_next_direction(spark, odd_dir, long_ago)
+    assert set(rows_of(chances, "p_up")) == {(0.5,)}
     forecasts = queries.forecast_volatility(spark, odd_dir, long_ago).toArrow()
     assert len(forecasts) and forecasts["forecast"].equals(forecasts["volatility_30d"])
 
@@ -105,7 +106,8 @@ def test_models_give_usable_numbers_on_odd_rows(spark, odd_dir):
 def test_garch_fit_is_at_least_as_good_as_a_grid(spark, data_dir):
     returns = brute_force.returns(data_dir)
     fitted = queries.garch_volatility(spark, data_dir).collect()
-    assert {row.ticker for row in fitted} == set(returns.columns[(returns.count() >= 100) & (returns.nunique() > 1)])
+    eligible = (returns.count() >= 100) & (returns.nunique() > 1)
+    assert sorted(row.ticker for row in fitted) == list(returns.columns[eligible])
 
     grid = np.array([(alpha, beta) for alpha in range(10) for beta in range(10) if alpha + beta < 10]) / 10
     for row in fitted:
@@ -132,7 +134,8 @@ def test_segments_are_compact_and_numbered_from_calm_to_wild(spark, data_dir, fo
     assert centres.volatility.is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == rows.segment).mean() >= 0.99
     assert distances[rows.index, rows.segment - 1].sum() <= 0.6 * (points**2).to_numpy().sum()
-    np.testing.assert_allclose(np.array(rows_of(Dataset(folder / "centres").read()))[:, 2:], centres, atol=1e-9)
+    stored = Dataset(folder / "centres").read().orderBy("segment").select(*segments.AXES)
+    np.testing.assert_allclose(stored.collect(), centres, atol=1e-9)
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 5])
@@ -163,7 +166,8 @@ def test_three_series_have_no_factors(spark, folder):
 
 
 def test_every_member_contributes_the_same_risk(spark, data_dir):
-    weights = queries.risk_parity_weights(spark, data_dir).toPandas().set_index(["universe_id", "ticker"]).weight
+    found = queries.risk_parity_weights(spark, data_dir).toPandas()
+    weights = found.set_index(["universe_id", "ticker"]).weight
     by_list = brute_force.series_by_list(data_dir)
     assert len(weights) == sum(own.shape[1] for own in by_list.values())
     for universe_id, own in by_list.items():

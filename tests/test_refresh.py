@@ -25,7 +25,8 @@ def universes(spark):
 def files(spark):
     """Two downloads; the broken line is made up for the tests."""
     acme = vendor_file(1, "ACME", "Date,Close\n2024-01-01,10\n2024-01-02,11\nbroken\n2024-01-03,9")
-    return table(spark, "vendor_files", [acme, vendor_file(2, "BOLT", "Date,Close\n2024-01-02,5\n2024-01-03,6")])
+    bolt = vendor_file(2, "BOLT", "Date,Close\n2024-01-02,5\n2024-01-03,6")
+    return table(spark, "vendor_files", [acme, bolt])
 
 
 def test_refresh_publishes_both_tables_and_quarantines_bad_lines(files, universes, lake):
@@ -122,8 +123,8 @@ def test_load_refuses_to_replace_a_managed_table(spark, universes, lake):
 
 
 def test_validation_loses_no_row(spark, odd_dir, folder):
-    bars, calendar, listings = (read_table(spark, odd_dir, name) for name in ("bars", "trading_days", "listings"))
-    result = validate(bars, calendar, listings, Dataset(folder))
+    bars, *lookups = (read_table(spark, odd_dir, name) for name in ("bars", "trading_days", "listings"))
+    result = validate(bars, *lookups, Dataset(folder))
     assert_same_rows(result.accepted.union(result.quarantined.drop("reasons")), bars)
     reasons = [row.reasons for row in result.quarantined.collect()]
     assert result.faults == {fault: sum(fault in text for text in reasons) for fault in result.faults}

@@ -39,6 +39,8 @@ def test_pivot_takes_any_ticker_list(bars):
 
 def test_a_bar_is_shown_from_eight_on_the_next_day(spark, bars):
     moments = [at(day(1), 8, -1), at(day(1), 8), at(day(2), 8, -1), at(day(300), 0)]
-    requests = [{"request_id": no, "requested_at": moment, "ticker": "BRK.B"} for no, moment in enumerate(moments)]
+    requests = [
+        {"request_id": no, "requested_at": moment, "ticker": "BRK.B"} for no, moment in enumerate(moments)
+    ]
     answers = serving.answer_requests(table(spark, "page_requests", requests * 2), with_indicators(bars))
     assert rows_of(answers, "request_id", "close") == [(0, None), (1, 1), (2, 1), (3, 2)]

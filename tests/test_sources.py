@@ -9,9 +9,9 @@ import pytest
 from barwright.operators import bars as operators
 from barwright.plans.refresh import ingest_folders
 from barwright.schemas import BARS
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, ticker_list
 from barwright.sources.vendor_files import downloaded_bars, parse_vendor_files
-from tests.builders import at, day, lists, rows_of, series, table, vendor_file
+from tests.builders import at, day, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows
 
 
@@ -24,7 +24,7 @@ def parsed(spark, content: str, *columns: str) -> list[tuple]:
     "header",
     [
         "Date,Adj Close,Close,Volume",
-        "﻿DATE,ADJ CLOSE, CLOSE ,VOLUME\r",
+        "\ufeffDATE,ADJ CLOSE, CLOSE ,VOLUME\r",
         '"Date","Close, adjusted","Close","Volume"',
         "Open,Adj Close,Close,Volume",
         "Price,Adj Close,Close,Volume\nTicker,ACME,ACME,ACME\nDate,,,",
@@ -61,7 +61,7 @@ def test_the_newest_line_wins_whole(spark):
         vendor_file(3, "ACME", "Date,Close\n2024-01-03,4\n2024-01-03,3", fetched_day=99),
         vendor_file(4, "acme", "Date,Close\n2024-01-03,5"),
     ]
-    bars = downloaded_bars(table(spark, "vendor_files", files), table(spark, "universes", lists(["ACME"])), day(9))
+    bars = downloaded_bars(table(spark, "vendor_files", files), ticker_list(spark, ["ACME"]), day(9))
     assert rows_of(bars, "date", "open", "close") == [(day(0), 1, 1), (day(1), None, 2), (day(2), None, 3)]
 
 
@@ -84,7 +84,10 @@ def test_frames_with_different_headers_stack_into_bars(spark):
         operators.tag_ticker(operators.normalize_columns(frame), ticker) for ticker, frame in frames.items()
     )
     assert bars.schema.simpleString() == BARS.simpleString()
-    assert rows_of(bars, "ticker", "date", "close", "volume") == [("ACME", day(0), None, 7), ("BRK.B", day(1), 2, None)]
+    assert rows_of(bars, "ticker", "date", "close", "volume") == [
+        ("ACME", day(0), None, 7),
+        ("BRK.B", day(1), 2, None),
+    ]
     assert rows_of(operators.filter_universe(bars, ["BRK.B", "acme"]), "ticker") == [("BRK.B",)]
 
 
@@ -98,7 +101,8 @@ def test_landed_folders_name_the_ticker_exactly(lake, tmp_path):
     two_level = {"('Date', '')": nanoseconds, "('Close', 'BRK.B')": [float("nan")], "Volume": [6.5]}
     pq.write_table(pa.table(two_level), tmp_path / "ticker= BRK.B" / "history.parquet")
     tokyo_midnight = at(day(3), 0).replace(tzinfo=datetime.timezone(datetime.timedelta(hours=9)))
-    pq.write_table(pa.table({"Close": [4], "Date": [tokyo_midnight]}), tmp_path / "ticker=A%2FB" / "a.parquet")
+    zoned = {"Close": [4], "Date": [tokyo_midnight]}
+    pq.write_table(pa.table(zoned), tmp_path / "ticker=A%2FB" / "history.parquet")
 
     assert ingest_folders(str(tmp_path), lake) == 5
     assert rows_of(lake.raw.read(), "date", "ticker", "close", "volume") == [
@@ -108,4 +112,5 @@ def test_landed_folders_name_the_ticker_exactly(lake, tmp_path):
         (day(2), " BRK.B", None, 6),
         (day(3), "A/B", 4, None),
     ]
-    assert rows_of(lake.rejected_lines.read(), "ticker", "line", "reason") == [("0700", "broken", "bad_width")]
+    rejected = lake.rejected_lines.read()
+    assert rows_of(rejected, "ticker", "line", "reason") == [("0700", "broken", "bad_width")]

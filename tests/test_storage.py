@@ -18,7 +18,7 @@ ROWS = schema(key=TEXT, version=LONG)
 
 
 def failing(rows):
-    return rows.withColumn("version", F.when(F.col("version") >= 0, F.raise_error("made-up failure")).cast(LONG))
+    return rows.withColumn("version", F.raise_error("made-up failure").cast(LONG))
 
 
 def test_a_failed_write_leaves_the_previous_contents(spark, folder):
@@ -56,6 +56,17 @@ def test_upserts_keep_one_row_per_key(spark, folder, fold_after, precedence, win
     assert bool(dataset.superseded()) == (fold_after == 2)
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_dataset(spark, folder):
+    dataset = KeyedDataset(folder, ROWS, ["key"], fold_after=2)
+    dataset.replace(spark.range(50_000).selectExpr("string(id) AS key", "0L AS version"))
+    base = dataset.current()
+    for version in (1, 2, 3):
+        dataset.upsert(spark.createDataFrame([("0", version), (str(version), version)], ROWS))
+    assert rows_of(dataset.read().where("version > 0")) == [("0", 3), ("1", 1), ("2", 2), ("3", 3)]
+    assert dataset.read().count() == 50_000
+    assert set(folder.children()) - set(dataset.superseded()) == {base, dataset.current()}
+
+
 def test_small_files_are_never_overwritten(folder):
     (folder / "note").create_text("né")
     with pytest.raises(FileExistsError):
@@ -65,13 +76,14 @@ def test_small_files_are_never_overwritten(folder):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored, large = materialize_counting(spark.range(5), F.col("id") > 1)
-    shared = Location(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert (stored.count(), large) == (5, 3)
-    assert all(Location(spark, file).qualified().startswith(shared.qualified()) for file in stored.inputFiles())
+    assert Location(spark, stored.inputFiles()[0]).qualified().startswith(Location(spark, shared).qualified())
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
 

@@ -62,7 +62,10 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, odd_dir, folder):
 
 def test_rejected_lines_are_quarantined_with_their_reason(spark, folder, landing):
     # The broken lines are made up for the test.
-    files = [vendor_file(7, "ACME", "Date,Close\n2024-13-01,1\n2024-01-01,1"), vendor_file(8, "BOLT", "a\nb,c")]
+    files = [
+        vendor_file(7, "ACME", "Date,Close\n2024-13-01,1\n2024-01-01,1"),
+        vendor_file(8, "UNTRACKED", "Date,Close\nbroken"),
+    ]
     job = VendorFileIngest(folder, table(spark, "universes", lists(["ACME"], ["ACME"])))
     assert job.catch_up(landing.drop("vendor_files", files)).count() == 1
     assert rows_of(job.quarantine()) == [(7, "ACME", 2, "2024-13-01,1", "bad_date")]
