@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.locations import Location
@@ -173,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (stages.RawLayerRefused, MissingDataset) as problem:
+    except (stages.RawLayerRefused, MissingDataset, AnalysisException) as problem:
         log.error("%s", problem)
         return 1
     return 0

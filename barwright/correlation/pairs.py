@@ -28,6 +28,7 @@ from barwright.correlation.tiles import (
 )
 from barwright.functions.numeric import rounded
 from barwright.operators.bars import daily_closes, daily_returns
+from barwright.operators.indicators import with_returns
 from barwright.operators.market import with_listing
 from barwright.scaling.groups import top_per_group
 from barwright.scaling.ranking import exact_medians
@@ -161,10 +162,14 @@ def closest_peers(
 def most_traded_correlations(bars: DataFrame, count: int = 1_000) -> DataFrame:
     """The correlation of every pair among the ``count`` tickers with the greatest volume."""
     total_volume = F.zeroifnull(F.sum(F.col("volume").cast("decimal(20,0)"))).alias("volume")
-    volumes = daily_closes(bars).groupBy("ticker").agg(total_volume)
-    chosen = materialize(as_one_list(volumes.orderBy(F.desc("volume"), "ticker").limit(count)))
+    closes = daily_closes(bars)
+    most_traded = closes.groupBy("ticker").agg(total_volume).orderBy(F.desc("volume"), "ticker").limit(count)
+    chosen, calendar = concurrently(
+        bars.sparkSession, lambda: materialize(as_one_list(most_traded)), lambda: market_calendar(bars)
+    )
+    panel = Panel(pack_returns(with_returns(closes)), calendar)
     # Blocks of half the usual size keep several tasks busy with this single list.
-    pairs = pairwise_correlations(Panel.from_bars(bars, only=chosen), chosen, BLOCK_SIZE // 2)
+    pairs = pairwise_correlations(panel, chosen, BLOCK_SIZE // 2)
     return pairs.drop("universe_id")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barwright.operators.bars import daily_returns, filter_universe
+from barwright.operators.bars import daily_returns
 from barwright.schemas import DOUBLE, schema
 from barwright.session import concurrently
 
@@ -32,11 +32,10 @@ class Panel:
     calendar: np.ndarray
 
     @classmethod
-    def from_bars(cls, bars: DataFrame, only: DataFrame | Sequence[str] | None = None) -> Panel:
-        """From raw bars. ``only`` limits the series to some tickers; all bars make the calendar."""
-        wanted = bars if only is None else filter_universe(bars, only)
+    def from_bars(cls, bars: DataFrame) -> Panel:
+        """From raw bars, whose keys may repeat."""
         returns, calendar = concurrently(
-            bars.sparkSession, lambda: daily_returns(wanted), lambda: market_calendar(bars)
+            bars.sparkSession, lambda: daily_returns(bars), lambda: market_calendar(bars)
         )
         return cls(pack_returns(returns), calendar)
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.bars import filter_universe
 from barwright.scaling.groups import crowded_groups
 from barwright.scaling.joins import salted_join
 from barwright.session import concurrently
@@ -138,7 +139,8 @@ class Holdings:
     ):
         self.long_lists = crowded_groups(universes, ["universe_id"], block_size)
         members = list_members(universes)
-        packed = series.select("ticker", "days", "returns", *extra_columns)
+        # Where the lists are small, Spark moves this filter down to the scan of the bars.
+        packed = filter_universe(series.select("ticker", "days", "returns", *extra_columns), universes)
         joined, long_count = concurrently(
             universes.sparkSession,
             lambda: salted_join(members, packed, ["ticker"], how, LISTS_PER_SALT),

@@ -56,6 +56,8 @@ def filter_universe(rows: DataFrame, tracked: DataFrame | Sequence[str]) -> Data
 
 def filter_lookback(rows: DataFrame, as_of: datetime.date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep the ``days`` calendar days before ``as_of``, whose own session is not over yet."""
+    if days < 1:
+        raise ValueError(f"the look-back must be at least one day, not {days}")
     first = as_of - datetime.timedelta(days=days)
     return rows.where((F.col("date") >= first) & (F.col("date") < as_of))
 

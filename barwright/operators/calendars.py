@@ -3,7 +3,7 @@
 The calendar has one row per date whatever the size of the market, so it is always broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.series import DAILY
@@ -17,15 +17,22 @@ def with_calendar_flag(rows: DataFrame, trading_days: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(sessions), "date", "left").fillna(False, "on_calendar")
 
 
+def date_word() -> Column:
+    """The number of the 64-day stretch that holds a row's date."""
+    return F.shiftright(F.unix_date("date"), 6).alias("word")
+
+
 def date_bitmaps(bars: DataFrame) -> DataFrame:
-    """Each ticker's dates as the ``bits`` of one 64-day ``word`` per row, with its ``last_date``.
+    """Per ticker and ``date_word``: the dates as ``bits``, the ``last_date`` and the ``row_count``.
 
     Sets of dates can then be united and intersected with bitwise aggregates, on about a fortieth
     of the rows.
     """
-    word = F.shiftright(F.unix_date("date"), 6).alias("word")
-    bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
-    return bars.groupBy("ticker", word).agg(F.bit_or(bit).alias("bits"), F.max("date").alias("last_date"))
+    return bars.groupBy("ticker", date_word()).agg(
+        F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("bits"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("row_count"),
+    )
 
 
 def calendar_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.series import DAILY
 from barwright.functions.times import month_start
-from barwright.operators.calendars import date_bitmaps, with_calendar_flag
+from barwright.operators.calendars import date_bitmaps, date_word, with_calendar_flag
 from barwright.scaling.joins import lookup_join, salted_join
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS
 from barwright.settings import TOLERANCE
@@ -47,28 +47,28 @@ def schema_problems(bars: DataFrame) -> list[str]:
 def key_problems(bars: DataFrame) -> DataFrame:
     """The keys that are ``repeated`` exactly, ``conflicting`` in their values, or a ``null_key``.
 
-    Only the key columns of the whole layer are shuffled; values are compared for offenders alone.
+    A first pass finds the stretches in which a ticker has more rows than dates, and only their rows
+    are compared. So checking a sound layer shuffles next to nothing.
     """
     # As fields of a struct, nulls match each other in the join.
-    key = F.struct(*BAR_KEY).alias("key")
-    has_null = F.isnull("ticker") | F.isnull("date")
-    offenders = (
-        bars.groupBy(*BAR_KEY)
-        .agg(F.count("*").alias("row_count"))
-        .where((F.col("row_count") > 1) | has_null)
-        .select(key, "row_count")
+    suspects = (
+        date_bitmaps(bars)
+        .where("ticker IS NULL OR row_count IS DISTINCT FROM bit_count(bits)")
+        .select(F.struct("ticker", "word").alias("stretch"))
     )
+    has_null = F.isnull("ticker") | F.isnull("date")
     problem = (
         F.when(has_null, "null_key")
         .when(F.col("distinct_rows") == 1, "repeated")
         .otherwise("conflicting")
     )
     return (
-        lookup_join(bars.select("*", key), offenders, ["key"])
-        .drop("key")
-        .distinct()
-        .groupBy(*BAR_KEY, "row_count")
-        .agg(F.count("*").alias("distinct_rows"))
+        lookup_join(bars.withColumn("stretch", F.struct("ticker", date_word())), suspects, ["stretch"])
+        .groupBy(*bars.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*BAR_KEY)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where((F.col("row_count") > 1) | has_null)
         .withColumn("problem", problem)
     )
 

@@ -50,6 +50,11 @@ def test_a_refused_layer_fails_the_command(lake, odd_dir):
     assert main(["check", "--lake", lake.root.path, "--raw", table_path(odd_dir, "bars")]) == 1
 
 
+def test_a_missing_table_fails_the_command_with_its_path(lake, caplog):
+    assert main(["extract", "--data", (lake.root / "nowhere").path, "--lake", lake.root.path]) == 1
+    assert "nowhere/vendor_files.parquet" in caplog.text
+
+
 def test_merge_feed_seeds_a_new_store(odd_dir, folder):
     assert main(["merge-feed", "--data", odd_dir, "--output", folder.path]) == 0
     stored = BarStore(folder).bars.read().drop("quoted_at")

@@ -74,6 +74,8 @@ def test_a_ticker_with_many_files_changes_only_the_plan(spark, sample_dir):
 def test_lookback_includes_its_first_day_but_not_the_day_of_the_run(spark):
     bars = table(spark, "bars", series(ACME=range(6)))
     assert rows_of(operators.filter_lookback(bars, day(4), 3), "date") == [(day(1),), (day(2),), (day(3),)]
+    with pytest.raises(ValueError, match="at least one day"):
+        operators.filter_lookback(bars, day(4), 0)
 
 
 def test_frames_with_different_headers_stack_into_bars(spark):
