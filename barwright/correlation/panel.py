@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barwright.operators.bars import daily_returns
+from barwright.operators.bars import Tickers, daily_returns
 from barwright.schemas import DOUBLE, schema
 from barwright.session import concurrently
 
@@ -32,10 +32,10 @@ class Panel:
     calendar: np.ndarray
 
     @classmethod
-    def from_bars(cls, bars: DataFrame) -> Panel:
-        """From raw bars, whose keys may repeat."""
+    def from_bars(cls, bars: DataFrame, only: Tickers | None = None) -> Panel:
+        """From raw bars. ``only`` limits the series to some tickers; all bars make the calendar."""
         returns, calendar = concurrently(
-            bars.sparkSession, lambda: daily_returns(bars), lambda: market_calendar(bars)
+            bars.sparkSession, lambda: daily_returns(bars, only), lambda: market_calendar(bars)
         )
         return cls(pack_returns(returns), calendar)
 

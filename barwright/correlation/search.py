@@ -104,7 +104,7 @@ def _candidates(signatures: DataFrame, banding: Banding, bucket_block: int) -> D
         *(f"get(buckets, band - {back}) AS earlier{back}" for back in recent),
     )
     keys = ["band", "bucket"]
-    crowded = materialize(crowded_groups(entries, keys, bucket_block))
+    crowded = crowded_groups(entries, keys, bucket_block)
     tiled = copy_to_tiles(with_blocks(entries, keys, crowded, bucket_block))
     differing_bits = " + ".join(f"bit_count(low.word{no} ^ high.word{no})" for no in words)
     conditions = [

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import filter_universe
 from barwright.scaling.groups import crowded_groups
-from barwright.scaling.joins import salted_join
+from barwright.scaling.joins import lookup_join, salted_join
 from barwright.session import concurrently
 from barwright.settings import DECIMALS
 
@@ -45,7 +44,7 @@ def as_one_list(tickers: DataFrame) -> DataFrame:
 def with_blocks(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, size: int) -> DataFrame:
     """Add each ticker's ``block`` and its group's number of ``blocks``, from ``crowded_groups``."""
     counts = crowded.select(*keys, F.ceil(F.col("group_rows") / size).cast("int").alias("blocks"))
-    counted = rows.join(counts, list(keys), "left").fillna(1, "blocks")
+    counted = lookup_join(rows, counts, keys, "left").fillna(1, "blocks")
     return counted.withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks").cast("int"))
 
 
@@ -139,8 +138,8 @@ class Holdings:
     ):
         self.long_lists = crowded_groups(universes, ["universe_id"], block_size)
         members = list_members(universes)
-        # Where the lists are small, Spark moves this filter down to the scan of the bars.
-        packed = filter_universe(series.select("ticker", "days", "returns", *extra_columns), universes)
+        # Spark underrates the size of arrays; the hint keeps it from broadcasting the series.
+        packed = series.select("ticker", "days", "returns", *extra_columns).hint("merge")
         joined, long_count = concurrently(
             universes.sparkSession,
             lambda: salted_join(members, packed, ["ticker"], how, LISTS_PER_SALT),

@@ -22,8 +22,9 @@ _CORRELATION_DATES = 10
 _REGIMES = np.array(["calm", "turbulent"])
 _MAX_STEPS = 100
 
-# How much each signal counts as evidence. The correlation mostly repeats the day before's.
-_SIGNALS = {"market_return": 1.0, "log_volatility": 1.0, "correlation": 1 / _CORRELATION_DATES}
+# How much each signal counts as evidence. A market-wide move shows in both of the first two, and the
+# correlation mostly repeats the day before's. Counted in full, one wild day would make a regime.
+_SIGNALS = {"market_return": 0.5, "log_volatility": 0.5, "correlation": 1 / _CORRELATION_DATES}
 
 
 def market_conditions(returns: DataFrame) -> DataFrame:

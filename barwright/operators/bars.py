@@ -24,6 +24,9 @@ SERIES_ROWS = 10_000
 
 _ROWS_PER_TASK = 1_000_000
 
+# Some tickers, as a list or as a table with a ``ticker`` column.
+Tickers = DataFrame | Sequence[str]
+
 
 def normalize_columns(download: DataFrame) -> DataFrame:
     """Bring one ticker's download, with flat or two-level names, to the date and five values.
@@ -47,8 +50,8 @@ def union_bars(sources: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
 
 
-def filter_universe(rows: DataFrame, tracked: DataFrame | Sequence[str]) -> DataFrame:
-    """Keep the rows of tracked tickers, given as a list or as a table with a ``ticker`` column."""
+def filter_universe(rows: DataFrame, tracked: Tickers) -> DataFrame:
+    """Keep the rows of the tracked tickers."""
     if isinstance(tracked, DataFrame):
         return rows.join(tracked.select("ticker"), "ticker", "left_semi").select(*rows.columns)
     return rows.where(F.col("ticker").isin(list(tracked)))
@@ -69,16 +72,22 @@ def keep_fullest(bars: DataFrame, precedence: Sequence[str] = BAR_PRECEDENCE) ->
 
 
 def as_series(
-    bars: DataFrame, precedence: Sequence[str] = BAR_PRECEDENCE, series_rows: int = SERIES_ROWS
+    bars: DataFrame,
+    precedence: Sequence[str] = BAR_PRECEDENCE,
+    only: Tickers | None = None,
+    series_rows: int = SERIES_ROWS,
 ) -> DataFrame:
     """``keep_fullest``, partitioned by ticker and sorted by date for the windows that follow.
 
     The ticker column is counted first. Normally no ticker is large, and one shuffle serves both to
     drop the repeats and to run the windows. If one is, the repeats are aggregated away beforehand.
+    Tickers outside ``only`` are dropped after the count, which then needs no join, and before the shuffle.
     """
     sizes = measure_groups(bars, ["ticker"])
     if sizes.largest > series_rows:
         bars = keep_fullest(bars, precedence)
+    if only is not None:
+        bars = filter_universe(bars, only)
     fullest_last = Window.partitionBy("ticker").orderBy("date", *precedence)
     return (
         partition_for_work(bars, "ticker", sizes.total, _ROWS_PER_TASK)
@@ -93,9 +102,9 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     return as_series(bars).select(*BARS.names)
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
+def daily_closes(bars: DataFrame, only: Tickers | None = None) -> DataFrame:
     """One ``volume`` and ``close`` per ticker and date; the other prices are never read."""
-    return as_series(bars, CLOSE_PRECEDENCE)
+    return as_series(bars, CLOSE_PRECEDENCE, only)
 
 
 def ticker_closes(bars: DataFrame, ticker: str) -> DataFrame:
@@ -108,6 +117,6 @@ def positive_closes(closes: DataFrame) -> DataFrame:
     return closes.where(F.col("close") > 0)
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
+def daily_returns(bars: DataFrame, only: Tickers | None = None) -> DataFrame:
     """``daily_closes`` with each row's ``daily_return``."""
-    return daily_closes(bars).withColumn("daily_return", period_return())
+    return daily_closes(bars, only).withColumn("daily_return", period_return())

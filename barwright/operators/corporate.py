@@ -29,8 +29,9 @@ def adjusted_prices(closes: DataFrame, actions: DataFrame) -> DataFrame:
     forwards it gives each dividend the close before it; read backwards it gives each bar the
     product of all later multipliers. An action precedes the bar of its own ex-date.
     """
+    # A union of sides that are partitioned alike keeps that, so the closes are not shuffled again.
     timeline = closes.select(*BAR_KEY, "close").unionByName(
-        effective_actions(actions), allowMissingColumns=True
+        effective_actions(actions).repartition("ticker"), allowMissingColumns=True
     )
     by_ticker = Window.partitionBy("ticker")
     forwards = by_ticker.orderBy("date", F.asc_nulls_last("kind"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barwright.functions.series import DAILY
 from barwright.functions.times import last_published_day
 from barwright.operators.bars import CLOSE_PRECEDENCE, filter_universe, keep_fullest
-from barwright.operators.indicators import latest_indicators, with_returns
+from barwright.operators.indicators import with_returns
+from barwright.scaling.groups import keep_one
 from barwright.scaling.joins import as_of_join
 
 HEADLINE_FIGURES = ("date", "close", "daily_return", "sharpe_ratio", "volatility_30d", "max_drawdown")
@@ -29,9 +30,9 @@ def risk_series(kpis: DataFrame, ticker: str) -> DataFrame:
     return _of_ticker(kpis, ticker).select("date", "rsi", "volatility_30d", "max_drawdown")
 
 
-def latest_snapshot(closes: DataFrame) -> DataFrame:
-    """Every ticker's headline figures on its own last date."""
-    return latest_indicators(closes).select("ticker", *HEADLINE_FIGURES)
+def latest_snapshot(kpis: DataFrame) -> DataFrame:
+    """Every ticker's headline figures on its own last date, nulls included."""
+    return keep_one(kpis, ["ticker"], ["date"], columns=["ticker", *HEADLINE_FIGURES])
 
 
 def returns_pivot(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:

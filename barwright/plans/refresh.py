@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel
-from barwright.operators.bars import daily_bars
+from barwright.operators.bars import daily_bars, filter_universe
 from barwright.operators.indicators import with_indicators
 from barwright.operators.quality import key_problems, schema_problems
 from barwright.plans.journal import Journal
@@ -48,9 +48,8 @@ def extract(
     Lines that hold no bar are quarantined and do not stop the run.
     """
     bars = downloaded_bars(vendor_files, universes, as_of, lookback_days)
-    # Spark would move a semi join ahead of the parsing and shuffle whole files instead of a few lines.
-    tracked_lines = parse_vendor_files(vendor_files).join(universes.select("ticker").distinct(), "ticker")
-    return _replace_raw_layer(bars, rejected_lines(tracked_lines), lake)
+    rejected = filter_universe(rejected_lines(parse_vendor_files(vendor_files)), universes)
+    return _replace_raw_layer(bars, rejected, lake)
 
 
 def ingest_folders(landing: str, lake: Lake) -> int:

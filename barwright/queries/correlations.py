@@ -14,7 +14,8 @@ _BY_TICKER = f"{_RETURNS}, {sql.PAIRS_IN_TICKER_ORDER}, {sql.CORRELATIONS}"
 
 
 def _panel_and_lists(spark: SparkSession, data_dir: str) -> tuple[Panel, DataFrame]:
-    return Panel.from_bars(read_table(spark, data_dir, "bars")), read_table(spark, data_dir, "universes")
+    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
+    return Panel.from_bars(bars, only=universes), universes
 
 
 PAIRWISE_CORRELATIONS_SQL = f"WITH {sql.KEPT_BARS}, {sql.LISTED_CORRELATIONS} SELECT * FROM correlations"

@@ -52,8 +52,8 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per list, the weights at which every ticker contributes the same share of risk."""
-    panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
     universes = read_table(spark, data_dir, "universes")
+    panel = Panel.from_bars(read_table(spark, data_dir, "bars"), only=universes)
     return risk_parity.store_risk_parity(panel, universes, scratch_folder(spark, "weights"))
 
 

@@ -9,7 +9,7 @@ from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel
 from barwright.operators import serving
 from barwright.operators.bars import daily_closes, ticker_closes
-from barwright.operators.indicators import with_indicators
+from barwright.operators.indicators import latest_indicators, with_indicators
 from barwright.plans.lake import Lake
 from barwright.plans.refresh import load, replace_kpis
 from barwright.queries import sql
@@ -60,7 +60,7 @@ FROM kpis QUALIFY date = max(date) OVER (PARTITION BY ticker)
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's headline figures on its last day."""
-    return serving.latest_snapshot(daily_closes(read_table(spark, data_dir, "bars")))
+    return serving.latest_snapshot(latest_indicators(daily_closes(read_table(spark, data_dir, "bars"))))
 
 
 _PIVOT_COLUMNS = ", ".join(
@@ -133,7 +133,7 @@ def wide_correlation_matrix(
 ) -> DataFrame:
     """The heatmap of the given tickers as it is drawn: one row and one column for each, in order."""
     chosen = ticker_list(spark, tickers)
-    panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
+    panel = Panel.from_bars(read_table(spark, data_dir, "bars"), only=tickers)
     return views.wide_correlation_matrix(pairwise_correlations(panel, chosen), chosen, universe_id=0)
 
 
@@ -151,5 +151,5 @@ def ranked_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
-    return pairwise_correlations(panel, read_table(spark, data_dir, "universes"))
+    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
+    return pairwise_correlations(Panel.from_bars(bars, only=universes), universes)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +36,14 @@ def salted_join(
         crowded_groups(many, [fingerprint], rows_per_salt)
         .orderBy(F.desc("group_rows"))
         .limit(MAX_SALTED_KEYS)
-        .select("_fingerprint", F.ceil(F.col("group_rows") / rows_per_salt))
+        .select("_fingerprint", F.ceil(F.col("group_rows") / rows_per_salt).cast("int").alias("_salts"))
         .collect()
     )
     if not frequent:
         return many.join(one, list(keys), how)
 
-    salts = F.broadcast(many.sparkSession.createDataFrame(frequent, "_fingerprint long, _salts int"))
+    counts = pa.Table.from_pylist([key.asDict() for key in frequent])
+    salts = F.broadcast(many.sparkSession.createDataFrame(counts))
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
         joined = rows.select("*", fingerprint).join(salts, "_fingerprint", "left")
@@ -81,7 +83,8 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, date: str, until
     dates, so the timeline of even the most requested key is bounded by the calendar.
     """
     events = events.withColumn("_day", until)
-    asked = events.select(key, "_day", F.lit(True).alias("_asked")).dropna().distinct()
+    # If the history is already partitioned by the key, the union below then needs no shuffle.
+    asked = events.select(key, "_day").dropna().distinct().repartition(key).withColumn("_asked", F.lit(True))
     facts = history.select(key, F.col(date).alias("_day"), F.struct("*").alias("known"))
     so_far = (
         Window.partitionBy(key)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.schemas import INPUT_TABLES
@@ -18,5 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def ticker_list(spark: SparkSession, tickers: Sequence[str], universe_id: int = 0) -> DataFrame:
     """A ``universes`` table that holds just one ordered list."""
-    rows = [(universe_id, position, ticker) for position, ticker in enumerate(tickers)]
-    return spark.createDataFrame(rows, INPUT_TABLES["universes"])
+    # Rows given as Arrow become part of the plan, so the optimizer knows how few they are.
+    rows = {"universe_id": [universe_id] * len(tickers), "position": range(len(tickers)), "ticker": tickers}
+    return spark.createDataFrame(pa.table(rows), INPUT_TABLES["universes"])

@@ -78,3 +78,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of, name):
 @pytest.mark.parametrize("name", ["answer_page_requests", "adjusted_prices", "ranked_correlations"])
 def test_no_join_compares_all_rows_with_all(spark, sample_dir, plan_of, name):
     assert not re.search("Cartesian|Broadcast", plan_of(all_queries()[name](spark, sample_dir)))
+
+
+def test_small_lists_filter_the_scan_and_series_are_never_broadcast(spark, sample_dir, capsys):
+    all_queries()["correlations_common_dates"](spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Broadcast") > plan.index("REPARTITION") > plan.index("collect_list")

@@ -1,4 +1,6 @@
-"""Every query against its SQL definition."""
+"""Every query against its SQL definition, on dirty, sample and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,13 +10,31 @@ from tests.comparison import assert_same_rows, run_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, as futures.
+
+    On small tables a query spends most of its time being planned on one core, so several run at once.
+    """
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    cases = [(params["name"], params["market"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, market): pool.submit(run, name, request.getfixturevalue(market)) for name, market in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("market", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_definition(query)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(sql_definition(query), data_dir))
+def test_query_equals_its_sql(request, results, name, market):
+    expected = run_sql(sql_definition(QUERIES[name]), request.getfixturevalue(market))
+    assert_same_rows(results[name, market].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert all(row.row_count == 0 for row in rows)
+@pytest.mark.parametrize("market", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_definition(query)])
+def test_other_queries_give_no_rows_for_empty_tables(results, name, market):
+    assert len(results[name, market].result()) == 0

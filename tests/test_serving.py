@@ -21,7 +21,7 @@ def test_a_ticker_is_a_value_and_never_sql(bars):
 
 
 def test_a_null_on_the_last_row_stays_null(bars):
-    snapshot = serving.latest_snapshot(bars)
+    snapshot = serving.latest_snapshot(with_indicators(bars))
     assert ("O'HARA", day(2), None) in rows_of(snapshot, "ticker", "date", "close")
 
 
