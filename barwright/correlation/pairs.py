@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barwright.correlation.panel import (
     Panel,
+    bar_matrix,
     market_calendar,
     pack_returns,
     return_matrix,
@@ -89,6 +90,7 @@ def _common_date_sums(tile: Tile, returns: np.ndarray) -> tuple[np.ndarray, ...]
     across = square_across - sum_across**2 / divisor
     both = tile.products(values, values) - sum_down * sum_across / divisor
 
+    # The rare pairs with a side that is constant, or nearly so, are redone from their values.
     doubtful = (down < _CANCELLATION * square_down) | (across < _CANCELLATION * square_across)
     for cell in zip(*tile.cells(doubtful & (count > 1))):
         pair = returns[[tile.rows[cell[0]], tile.columns[cell[1]]]]
@@ -105,25 +107,25 @@ def quarterly_correlations(
     calendar = panel.calendar
     months = calendar.astype("datetime64[D]").astype("datetime64[M]")
     quarter_of_day = (months - months.astype(int) % 3).astype("datetime64[D]")
-    quarters, first_days = np.unique(quarter_of_day, return_index=True)
+    quarters = np.unique(quarter_of_day)
 
     def correlate(tile: Tile) -> pa.Table:
-        returns = return_matrix(tile.members, calendar, no_bar=np.inf)
+        returns, has_bar = return_matrix(tile.members, calendar), bar_matrix(tile.members, calendar)
         cells = tile.cells()
         first, second = tile.ends(cells)
-        shared = np.zeros((len(quarters), len(first)), dtype=bool)
-        values = np.zeros(shared.shape)
-        for no, part in zip(range(len(quarters)), np.split(returns, first_days[1:], axis=1)):
-            no_bar = np.isinf(part)
-            traded = ~no_bar.all(axis=1)
-            shared[no] = traded[first] & traded[second]
-            values[no] = tile.correlations(standardize(np.where(no_bar, 0.0, part))[0])[cells]
-        quarter_no, pair_no = np.nonzero(shared)
+        both_traded = np.zeros((len(quarters), len(first)), dtype=bool)
+        correlations = np.zeros(both_traded.shape)
+        for no, quarter in enumerate(quarters):
+            days = quarter_of_day == quarter
+            traded = has_bar[:, days].any(axis=1)
+            both_traded[no] = traded[first] & traded[second]
+            correlations[no] = tile.correlations(standardize(returns[:, days]).vectors)[cells]
+        quarter_no, pair_no = np.nonzero(both_traded)
         return (
             tile.pairs({})
             .take(pair_no)
             .append_column("quarter_start", pa.array(quarters[quarter_no]))
-            .append_column("correlation", pa.array(values[shared], from_pandas=True))
+            .append_column("correlation", pa.array(correlations[both_traded], from_pandas=True))
         )
 
     holdings = Holdings(universes, panel.series, block_size)
@@ -170,6 +172,7 @@ def most_traded_correlations(bars: DataFrame, count: int = 1_000) -> DataFrame:
 
 def sector_correlations(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The correlation of every pair of sectors, each represented by its median daily return."""
+    # From here on a sector plays the part of a ticker.
     returns = materialize(
         with_listing(daily_returns(bars), listings).select(
             F.col("sector").alias("ticker"), "date", "daily_return"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,31 +72,46 @@ def pack_returns(returns: DataFrame) -> DataFrame:
     )
 
 
-def return_matrix(rows: Rows, calendar: np.ndarray, no_bar: float = np.nan) -> np.ndarray:
-    """One row per series and one column per calendar day; a null return is NaN."""
-    matrix = np.full((len(rows), len(calendar)), no_bar)
-    owners = np.asarray(pc.list_parent_indices(rows["days"]))
-    columns = np.searchsorted(calendar, np.asarray(pc.list_flatten(rows["days"])))
-    matrix[owners, columns] = np.asarray(pc.list_flatten(rows["returns"]))
+def return_matrix(rows: Rows, calendar: np.ndarray) -> np.ndarray:
+    """One row per packed series and one column per calendar day, with NaN where there is no return."""
+    matrix = np.full((len(rows), len(calendar)), np.nan)
+    matrix[_cells_with_bars(rows, calendar)] = np.asarray(pc.list_flatten(rows["returns"]))
     return matrix
 
 
-def standardize(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows centred and scaled to length 1, so that their dot products are correlations.
+def bar_matrix(rows: Rows, calendar: np.ndarray) -> np.ndarray:
+    """Which cells of ``return_matrix`` have a bar, with or without a return."""
+    matrix = np.zeros((len(rows), len(calendar)), dtype=bool)
+    matrix[_cells_with_bars(rows, calendar)] = True
+    return matrix
 
-    NaN counts as 0, and a constant row comes out as NaN. The lengths before scaling come second.
-    """
+
+def _cells_with_bars(rows: Rows, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    days = rows["days"]
+    return np.asarray(pc.list_parent_indices(days)), calendar.searchsorted(np.asarray(pc.list_flatten(days)))
+
+
+class Standardized(NamedTuple):
+    """Centred rows as unit ``vectors``, whose dot products are correlations, and their ``lengths``."""
+
+    vectors: np.ndarray
+    lengths: np.ndarray
+
+
+def standardize(matrix: np.ndarray) -> Standardized:
+    """Centre and scale each row. NaN counts as 0, and a constant row comes out as NaN."""
     filled = np.where(np.isnan(matrix), 0.0, matrix)
     # Shifting by the first value makes a constant row exactly 0, which its rounded mean might not.
     shifted = filled - filled[:, :1]
     centred = shifted - shifted.sum(axis=1, keepdims=True) / max(matrix.shape[1], 1)
     lengths = np.linalg.norm(centred, axis=1)
     lengths[lengths == 0] = np.nan
-    return centred / lengths[:, None], lengths
+    return Standardized(centred / lengths[:, None], lengths)
 
 
 def unit_rows(rows: Rows, calendar: np.ndarray) -> np.ndarray:
-    return standardize(return_matrix(rows, calendar))[0]
+    """Packed series as the rows of a standardized matrix."""
+    return standardize(return_matrix(rows, calendar)).vectors
 
 
 def with_unit_vectors(rows: DataFrame, calendar: np.ndarray) -> DataFrame:

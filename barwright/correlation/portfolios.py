@@ -47,7 +47,27 @@ def portfolio_performance(
 def portfolio_diversification(
     panel: Panel, universes: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """How much less a list swings than its members do on average, and their mean correlation.
+    """How much less a list swings than its members do on average, and their mean correlation."""
+    combined = F.col("portfolio_volatility")
+    quotient = F.when(F.col("members") > 1, F.col("mean_volatility") / combined)
+    ratio = F.when(combined >= TOLERANCE, F.greatest(quotient, F.lit(1.0)))
+    return (
+        universes.select("universe_id")
+        .distinct()
+        .join(_list_risks(panel, universes, block_size), "universe_id", "left")
+        .select(
+            "universe_id",
+            F.zeroifnull("members").alias("members"),
+            "mean_volatility",
+            combined,
+            ratio.alias("diversification_ratio"),
+            clamp("mean_correlation", -1.0, 1.0).alias("mean_correlation"),
+        )
+    )
+
+
+def _list_risks(panel: Panel, universes: DataFrame, block_size: int) -> DataFrame:
+    """The volatilities and mean correlation of each list that has a non-constant member.
 
     No pair is ever formed: the variance of the sum of ``n`` series of deviation 1 is ``n`` plus the
     sum of all their mutual correlations.
@@ -71,28 +91,12 @@ def portfolio_diversification(
     )
     size = F.sum("members")
     mutual = padded_variance("scaled", length) - size
-    lists = days.groupBy("universe_id").agg(
+    return days.groupBy("universe_id").agg(
         size.cast("int").alias("members"),
         (F.sum("deviations") / size).alias("mean_volatility"),
         (F.sqrt(padded_variance("plain", length)) / size).alias("portfolio_volatility"),
         F.try_divide(mutual, size * (size - 1)).alias("mean_correlation"),
     )
-    combined = F.col("portfolio_volatility")
-    quotient = F.when(F.col("members") > 1, F.col("mean_volatility") / combined)
-    ratio = F.when(combined >= TOLERANCE, F.greatest(quotient, F.lit(1.0)))
-    return (
-        universes.select("universe_id")
-        .distinct()
-        .join(lists, "universe_id", "left")
-        .select(
-            "universe_id",
-            F.zeroifnull("members").alias("members"),
-            "mean_volatility",
-            combined,
-            ratio.alias("diversification_ratio"),
-            clamp("mean_correlation", -1.0, 1.0).alias("mean_correlation"),
-        )
-    )
 
 
 def _gathered(holdings: Holdings) -> DataFrame:

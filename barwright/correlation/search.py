@@ -115,7 +115,7 @@ def _candidates(signatures: DataFrame, banding: Banding, bucket_block: int) -> D
     return (
         tiled.where("block = low_block")
         .alias("low")
-        .hint("shuffle_hash")
+        .hint("merge")
         .join(tiled.where("block = high_block").alias("high"), [*keys, "low_block", "high_block"])
         .where(" AND ".join(conditions))
         .select(
@@ -141,13 +141,11 @@ def _confirmed(candidates: DataFrame, vectors: DataFrame, grid: int, threshold:
         return measured.filter(np.round(correlation, DECIMALS) >= threshold)
 
     down, across = (F.pmod(F.xxhash64(end), grid) for end in ("ticker1", "ticker2"))
+    # Each side computes the cell itself, because a cogroup cannot tell a shared column apart.
     placed = candidates.withColumn("cell", down * grid + across)
-    needed = (
-        candidates.select(
-            (down * grid + across).alias("cell"), F.explode(F.array("ticker1", "ticker2")).alias("ticker")
-        )
-        .distinct()
-        .join(vectors, "ticker")
+    ends = candidates.select(
+        (down * grid + across).alias("cell"), F.explode(F.array("ticker1", "ticker2")).alias("ticker")
     )
+    needed = ends.distinct().join(vectors, "ticker")
     cells = placed.groupBy("cell").cogroup(needed.groupBy("cell"))
     return cells.applyInArrow(check, "ticker1 string, ticker2 string, correlation double")

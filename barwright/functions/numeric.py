@@ -9,6 +9,7 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """The column of that name, or the given expression."""
     return F.col(value) if isinstance(value, str) else value
 
 

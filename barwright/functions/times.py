@@ -10,6 +10,7 @@ _MINUTES_TO_PUBLICATION = (24 + REFRESH_HOUR) * 60
 
 
 def minutes(count: Column | int) -> Column:
+    """An interval of so many minutes."""
     return F.make_dt_interval(mins=F.lit(count))
 
 
@@ -36,6 +37,7 @@ def last_published_day(moment: ColumnOrName) -> Column:
 
 
 def month_start(day: ColumnOrName) -> Column:
+    """The first day of a date's or timestamp's month, under that name."""
     return F.trunc(column(day).cast("date"), "month").alias("month_start")
 
 

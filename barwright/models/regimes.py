@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import clamp
 from barwright.locations import Location
+from barwright.settings import TOLERANCE
 from barwright.sources.datasets import Dataset
 
 # A move beyond this many percent is most likely a split or a bad tick, and counts as this much.
@@ -20,11 +21,14 @@ _LARGEST_MOVE = 15.0
 _CORRELATION_DATES = 10
 
 _REGIMES = np.array(["calm", "turbulent"])
+_FIRST_TRANSITIONS = np.array([[0.95, 0.05], [0.1, 0.9]])
 _MAX_STEPS = 100
+_CONVERGED = 1e-4
 
 # How much each signal counts as evidence. A market-wide move shows in both of the first two, and the
 # correlation mostly repeats the day before's. Counted in full, one wild day would make a regime.
 _SIGNALS = {"market_return": 0.5, "log_volatility": 0.5, "correlation": 1 / _CORRELATION_DATES}
+_VOLATILITY = list(_SIGNALS).index("log_volatility")
 
 
 def market_conditions(returns: DataFrame) -> DataFrame:
@@ -69,14 +73,21 @@ def market_regimes(returns: DataFrame, folder: Location) -> DataFrame:
         **{f"variance_{name}": fit.variances[:, no] for no, name in enumerate(_SIGNALS)},
     }
     Dataset(folder / "parameters").replace(spark.createDataFrame(pa.table(parameters)))
-    turbulent = fit.probabilities[:, 1]
-    labels = {"date": days["date"], "regime": _REGIMES[1 * (turbulent > 0.5)], "p_turbulent": turbulent}
+    labels = {
+        "date": days["date"],
+        "regime": _REGIMES[fit.probabilities.argmax(axis=1)],
+        "p_turbulent": fit.probabilities[:, 1],
+    }
     return conditions.join(spark.createDataFrame(pa.table(labels)), "date")
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """Arrays with the calm regime first."""
+    """A fitted model, with the calm regime first.
+
+    ``probabilities`` is by date and regime, ``transitions`` from regime to regime, and ``means`` and
+    ``variances`` by regime and signal.
+    """
 
     probabilities: np.ndarray
     transitions: np.ndarray
@@ -85,41 +96,47 @@ class _Fit:
 
 
 def _fit_regimes(signals: np.ndarray, evidence: np.ndarray) -> _Fit:
-    """Expectation-maximisation with independent normal signals; a NaN signal carries no weight."""
-    weights = (evidence * ~np.isnan(signals))[:, None]
-    values = np.nan_to_num(signals)[:, None]
-    volatility = list(_SIGNALS).index("log_volatility")
-
-    def moments(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shares = shares / np.maximum(shares.sum(axis=0), 1e-12)
-        means = (shares * values).sum(axis=0)
-        return means, (shares * (values - means) ** 2).sum(axis=0)
-
-    overall_means, overall_variances = moments(weights)
-    above_mean = (weights * (values - overall_means))[:, 0, volatility] > 1e-9
-    probabilities = np.eye(2)[1 * above_mean]
-    transitions = np.array([[0.95, 0.05], [0.1, 0.9]])
+    """Expectation-maximisation for normal signals, starting from a split at the mean volatility.
+
+    Both arguments are by date and signal. A NaN signal is no evidence.
+    """
+    # From here on the axes are date, regime and signal.
+    values, weights = np.nan_to_num(signals)[:, None], (evidence * ~np.isnan(signals))[:, None]
+    overall_means, overall_variances = _moments(values, weights)
+    is_wild = (weights * (values - overall_means))[:, 0, _VOLATILITY] > TOLERANCE
+    probabilities, transitions = np.column_stack([~is_wild, is_wild]).astype(float), _FIRST_TRANSITIONS
+    if not is_wild.any():
+        return _Fit(probabilities, transitions, *_moments(values, probabilities[:, :, None] * weights))
+
     for _ in range(_MAX_STEPS):
-        means, variances = moments(probabilities[:, :, None] * weights)
-        if not above_mean.any():
-            break
-        variances += 0.01 * overall_variances + 1e-12
+        means, variances = _moments(values, probabilities[:, :, None] * weights)
+        # Without a floor, a regime could shrink onto a single date.
+        variances += overall_variances / 100 + TOLERANCE
         misfit = (weights * (np.log(variances) + (values - means) ** 2 / variances)).sum(axis=2) / 2
+        likelihoods = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
         before = probabilities
-        probabilities, transitions = _smooth(np.exp(misfit.min(1, keepdims=True) - misfit), transitions)
-        if np.abs(probabilities - before).max() < 1e-4:
+        probabilities, transitions = _forward_backward(likelihoods, transitions)
+        if np.abs(probabilities - before).max() < _CONVERGED:
             break
-    order = np.argsort(means[:, volatility]) if above_mean.any() else np.arange(2)
-    return _Fit(probabilities[:, order], transitions[order][:, order], means[order], variances[order])
+    order = np.argsort(means[:, _VOLATILITY])
+    return _Fit(probabilities[:, order], transitions[np.ix_(order, order)], means[order], variances[order])
+
+
+def _moments(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted means and variances over the dates."""
+    shares = weights / np.maximum(weights.sum(axis=0), TOLERANCE)
+    means = (shares * values).sum(axis=0)
+    return means, (shares * (values - means) ** 2).sum(axis=0)
 
 
-def _smooth(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward-backward pass: each date's regime probabilities, and the re-estimated transitions."""
+def _forward_backward(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each date's regime probabilities given all dates, and the transitions that those imply."""
     forward, backward = likelihoods.copy(), np.ones(likelihoods.shape)
-    for day in range(1, len(forward)):
+    for day in range(1, len(likelihoods)):
         forward[day] *= forward[day - 1] @ transitions / forward[day - 1].sum()
-        ahead = likelihoods[-day] * backward[-day]
-        backward[-day - 1] = transitions @ ahead / ahead.sum()
+    for day in reversed(range(1, len(likelihoods))):
+        ahead = likelihoods[day] * backward[day]
+        backward[day - 1] = transitions @ ahead / ahead.sum()
     switches = forward[:-1, :, None] * transitions * (likelihoods * backward)[1:, None]
     # One imagined switch of each kind keeps every transition possible.
     counts = (switches / switches.sum(axis=(1, 2), keepdims=True)).sum(axis=0) + 1

@@ -1,8 +1,9 @@
 """Segments of tickers with similar volatility, reward and drawdown, found by k-means."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import sample_deviation
@@ -40,20 +41,7 @@ def risk_segments(returns: DataFrame, folder: Location, segments: int = 5) -> Da
     which is all that it takes to place a new ticker.
     """
     profiles = materialize(risk_profiles(returns))
-    raw = {axis: F.expr(formula) for axis, formula in AXES.items()}
-    moments = (
-        F.struct(
-            F.lit(axis).alias("axis"),
-            F.avg(value).alias("mean"),
-            sample_deviation(value).alias("deviation"),
-        )
-        for axis, value in raw.items()
-    )
-    scaling = Dataset(folder / "scaling").replace(profiles.select(F.inline(F.array(*moments))))
-    scaled = {
-        axis: F.zeroifnull((raw[axis] - mean) / deviation) if deviation else F.lit(0.0)
-        for axis, mean, deviation in scaling.collect()
-    }
+    scaled = _standardized_axes(profiles, Dataset(folder / "scaling"))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled.values())))
 
     possible = profiles.select(*scaled.values()).distinct().limit(segments).count()
@@ -61,23 +49,35 @@ def risk_segments(returns: DataFrame, folder: Location, segments: int = 5) -> Da
         segmented = points.withColumn("segment", F.lit(1))
     else:
         model = _fit(points, possible)
-        calmness = [centre[list(scaled).index("log_volatility")] for centre in model.clusterCenters()]
-        ranking = sorted(range(len(calmness)), key=calmness.__getitem__)
-        number = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")
+        calmest_first = np.argsort([log_volatility for log_volatility, *_ in model.clusterCenters()])
+        number = F.array_position(F.lit(calmest_first.tolist()), F.col("prediction")).cast("int")
         segmented = model.transform(points).withColumn("segment", number)
 
-    Dataset(folder / "centres").replace(
-        segmented.groupBy("segment").agg(
-            F.count("*").alias("tickers"), *(F.avg(value).alias(axis) for axis, value in scaled.items())
-        )
-    )
+    centres = (F.avg(value).alias(axis) for axis, value in scaled.items())
+    sizes = F.count("*").alias("tickers")
+    Dataset(folder / "centres").replace(segmented.groupBy("segment").agg(sizes, *centres))
     return segmented.select(*profiles.columns, "segment")
 
 
+def _standardized_axes(profiles: DataFrame, scaling: Dataset) -> dict[str, Column]:
+    """Store each axis' mean and deviation, and return its standardized value; 0 if it is constant."""
+    values = profiles.selectExpr(*(f"{formula} AS {axis}" for axis, formula in AXES.items()))
+    moments = (
+        values.unpivot([], list(AXES), "axis", "value")
+        .groupBy("axis")
+        .agg(F.avg("value").alias("mean"), sample_deviation("value").alias("deviation"))
+    )
+    scaled = dict.fromkeys(AXES, F.lit(0.0))
+    for axis, mean, deviation in scaling.replace(moments).where("deviation > 0").collect():
+        scaled[axis] = F.zeroifnull((F.expr(AXES[axis]) - mean) / deviation)
+    return scaled
+
+
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means to convergence, starting over if it leaves a cluster empty."""
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=attempt, initSteps=2 + 4 * attempt, maxIter=300, tol=1e-3).fit(points)
+        estimator = KMeans(k=clusters, seed=attempt, initSteps=2 + 4 * attempt, maxIter=300, tol=1e-3)
+        model = estimator.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model

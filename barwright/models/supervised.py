@@ -25,6 +25,7 @@ class Backtest:
 
 
 def with_feature_vector(examples: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named columns as the ``features`` vector that MLlib expects."""
     return examples.withColumn("features", array_to_vector(F.array(*names)))
 
 

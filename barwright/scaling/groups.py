@@ -10,12 +10,14 @@ from barwright.functions.numeric import ColumnOrName
 
 
 class GroupSizes(NamedTuple):
+    """The rows in a table's largest group, and in all of its groups."""
+
     largest: int
     total: int
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """The rows in the largest group and in all groups. This runs a job over the key columns."""
+    """Count the groups' rows. This runs a job over the key columns."""
     sizes = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     return GroupSizes(*(size or 0 for size in sizes))
 

@@ -11,6 +11,7 @@ from barwright.locations import Location
 
 
 def create_database(name: str, folder: Location) -> None:
+    """Create a database in the given folder, unless one of that name exists."""
     folder.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         {"name": name, "folder": folder.qualified()},

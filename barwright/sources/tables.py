@@ -9,11 +9,12 @@ from barwright.schemas import INPUT_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: ``<data_dir>/<name>.parquet``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read one of the ``INPUT_TABLES``."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 

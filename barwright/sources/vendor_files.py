@@ -88,6 +88,7 @@ def parse_vendor_files(files: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that hold a bar."""
     return lines.where(F.col("status") == ACCEPTED).drop("status", "line")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.numeric import finite_or_null, percent_change, rounded
+from barwright.functions.series import DAILY
 from barwright.functions.times import floor_minutes, seconds_between
 from barwright.locations import Location
-from barwright.operators.bars import daily_closes, filter_universe, positive_closes
+from barwright.operators.bars import daily_closes, positive_closes
 from barwright.operators.feed import VERSION_ORDER, priced_deliveries
 from barwright.scaling.joins import as_of_join
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
@@ -36,6 +37,7 @@ _LAG = schema(
     mean_lag=DOUBLE,
     max_lag=DOUBLE,
 )
+_BASE_CLOSES = schema(ticker=TEXT, date=DATE, close=DOUBLE, next_date=DATE)
 _PRICE_ALERTS = schema(
     ticker=TEXT,
     date=DATE,
@@ -129,7 +131,7 @@ class PriceAlerts(StreamJob):
         super().__init__(root)
         self.bars = bars
         self.percent = percent
-        self.base_closes = Dataset(root / "base_closes", schema(ticker=TEXT, date=DATE, close=DOUBLE))
+        self.base_closes = Dataset(root / "base_closes", _BASE_CLOSES)
         self.alerts = KeyedDataset(
             root / "alerts",
             _PRICE_ALERTS,
@@ -140,12 +142,15 @@ class PriceAlerts(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         if not self.base_closes.exists():
-            self.base_closes.replace(positive_closes(daily_closes(self.bars)))
+            closes = positive_closes(daily_closes(self.bars))
+            self.base_closes.replace(closes.withColumn("next_date", DAILY.following("date")))
         prices = priced_deliveries(feed).select(*BAR_KEY, "delivery_id", "received_at", "close")
         return prices.writeStream.foreachBatch(lambda batch, _: self.alerts.upsert(self._moves(batch)))
 
     def _moves(self, prices: DataFrame) -> DataFrame:
-        closes = filter_universe(self.base_closes.read(), prices.select("ticker").distinct())
+        # A close that was followed by another before a ticker's oldest price is nobody's base.
+        oldest = prices.groupBy("ticker").agg(F.min("date").alias("oldest"))
+        closes = self.base_closes.read().join(oldest, "ticker").where("(next_date < oldest) IS NOT TRUE")
         move = rounded("move")
         direction = F.when(move >= self.percent, "up").when(move <= -self.percent, "down")
         return (
