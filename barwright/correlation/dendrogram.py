@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import Panel, to_vectors, unit_rows, vector_matrix, with_unit_vectors
+from barwright.correlation.panel import (
+    Panel,
+    series_per_block,
+    to_vectors,
+    unit_rows,
+    unpacked_blocks,
+    vector_matrix,
+)
 from barwright.correlation.tiles import BLOCK_SIZE, Holdings, Tile, among_highest, map_tiles, with_blocks
 from barwright.functions.numeric import rounded
 from barwright.scaling.groups import crowded_groups
@@ -58,14 +65,18 @@ def correlation_dendrogram(
         merges = _greedy_merges(unit_rows(members, calendar), np.ones(len(members), dtype=int))
         return _merge_table(members, list(merges))
 
-    holdings = Holdings(universes, panel.moving().series, task_groups)
+    holdings = Holdings.of_panel(universes, panel.moving(), task_groups)
     merges = holdings.short().groupBy("universe_id").applyInArrow(cluster, _MERGE_COLUMNS)
     if not holdings.has_long_lists:
         return merges
-    groups = with_unit_vectors(holdings.long(), calendar).select(
-        "universe_id", "ticker", F.lit(1).alias("size"), "vector"
-    )
-    return merges.unionByName(_cluster_long_lists(materialize(groups), task_groups))
+
+    def as_groups(batches):
+        for members, (vectors, _) in unpacked_blocks(batches, calendar):
+            yield members.select(["universe_id", "ticker"]).append_column("vector", to_vectors(vectors))
+
+    layout = "universe_id bigint, ticker string, vector array<double>"
+    groups = materialize(holdings.long().mapInArrow(as_groups, layout).withColumn("size", F.lit(1)))
+    return merges.unionByName(_cluster_long_lists(groups, series_per_block(calendar, task_groups)))
 
 
 def _greedy_merges(vectors: np.ndarray, sizes: np.ndarray) -> Iterator[_Merge]:
@@ -108,7 +119,8 @@ def _cluster_long_lists(groups: DataFrame, task_groups: int) -> DataFrame:
     """
     passes = []
     for pass_no in count():
-        leaders = _ranked_by_best_pair(groups).where(F.col("position") <= task_groups + 1)
+        ranked = _ranked_by_best_pair(groups, min(BLOCK_SIZE, task_groups))
+        leaders = ranked.where(F.col("position") <= task_groups + 1)
         front = groups.join(leaders, ["universe_id", "ticker"]).withColumn(
             "is_bound", F.col("position") > task_groups
         )
@@ -125,13 +137,13 @@ def _cluster_long_lists(groups: DataFrame, task_groups: int) -> DataFrame:
     return numbered.withColumn("merge_no", F.col("position").cast("int")).select(*_MERGES.names)
 
 
-def _ranked_by_best_pair(groups: DataFrame) -> DataFrame:
+def _ranked_by_best_pair(groups: DataFrame, block_size: int) -> DataFrame:
     def nearest(tile: Tile) -> pa.Table:
         matrix = tile.correlations(vector_matrix(tile.members))
         return tile.pairs({"correlation": matrix}, among_highest(matrix, 1))
 
-    crowded = crowded_groups(groups, ["universe_id"], BLOCK_SIZE)
-    pairs = map_tiles(with_blocks(groups, ["universe_id"], crowded, BLOCK_SIZE), nearest)
+    crowded = crowded_groups(groups, ["universe_id"], block_size)
+    pairs = map_tiles(with_blocks(groups, ["universe_id"], crowded, block_size), nearest)
     merge_order = F.struct((-rounded("correlation")).alias("distance"), "ticker1", "ticker2")
     best = (
         pairs.withColumn("ticker", F.explode(F.array("ticker1", "ticker2")))

@@ -22,7 +22,7 @@ def correlation_clusters(
     task_edges: int = TASK_EDGES,
 ) -> DataFrame:
     """Group all listed tickers by chains of listed pairs correlated at ``threshold`` or more."""
-    holdings = Holdings(universes, panel.moving().series, block_size)
+    holdings = Holdings.of_panel(universes, panel.moving(), block_size)
     links = _tile_forests(holdings, panel.calendar, threshold).select("ticker1", "ticker2")
     components = connected_components(links.toDF("source", "target"), task_edges)
     clusters = materialize(
@@ -39,7 +39,7 @@ def correlation_spanning_tree(
     panel: Panel, universes: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each list, the strongest pairs that connect its tickers without forming a cycle."""
-    holdings = Holdings(universes, panel.moving().series, block_size)
+    holdings = Holdings.of_panel(universes, panel.moving(), block_size)
     forests = _tile_forests(holdings, panel.calendar, threshold=-1.0)
     if not holdings.has_long_lists:
         return forests

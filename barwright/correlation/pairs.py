@@ -48,7 +48,7 @@ def pairwise_correlations(
     def correlate(tile: Tile) -> pa.Table:
         return tile.pairs({"correlation": tile.correlations(unit_rows(tile.members, calendar))})
 
-    holdings = Holdings(universes, panel.series, block_size, "left")
+    holdings = Holdings.of_panel(universes, panel, block_size, "left")
     return map_tiles(holdings.rows, correlate, order=LIST_ORDER)
 
 
@@ -73,7 +73,7 @@ def common_date_correlations(
             }
         )
 
-    holdings = Holdings(universes, panel.series, block_size, "left")
+    holdings = Holdings.of_panel(universes, panel, block_size, "left")
     values = "common_dates bigint, covariance double, correlation double"
     return map_tiles(holdings.rows, correlate, values, LIST_ORDER)
 
@@ -128,7 +128,7 @@ def quarterly_correlations(
             .append_column("correlation", pa.array(correlations[both_traded], from_pandas=True))
         )
 
-    holdings = Holdings(universes, panel.series, block_size)
+    holdings = Holdings.of_panel(universes, panel, block_size)
     per_list = map_tiles(holdings.rows, correlate, "quarter_start date, correlation double")
     return _once_per_pair(per_list, "quarter_start")
 
@@ -147,7 +147,7 @@ def closest_peers(
         extreme = among_highest(matrix, count) | among_highest(-matrix, count)
         return tile.pairs({"correlation": matrix}, extreme)
 
-    pairs = map_tiles(Holdings(universes, panel.moving().series, block_size).rows, shortlist)
+    pairs = map_tiles(Holdings.of_panel(universes, panel.moving(), block_size).rows, shortlist)
     sides = F.create_map(F.lit("similar"), F.lit(-1), F.lit("diversifier"), F.lit(1))
     candidates = (
         both_ways(_once_per_pair(pairs))

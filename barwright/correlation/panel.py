@@ -11,14 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barwright.operators.bars import Tickers, daily_returns
-from barwright.schemas import DOUBLE, schema
+from barwright.scaling.scratch import materialize_counting
 from barwright.session import concurrently
 
 Rows = pa.Table | pa.RecordBatch
 
+# Unpacked, a series is as long as the calendar. A block of them takes at most 64 MB.
+_BLOCK_CELLS = 8_000_000
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -49,6 +51,11 @@ class Panel:
         """Without the constant series. As a first row has no return, those are all zeros."""
         return Panel(self.series.where("square_sum > 0"), self.calendar)
 
+    def stored(self) -> tuple[Panel, int]:
+        """The panel in shared storage, for jobs that read it repeatedly, and its number of series."""
+        series, tickers = materialize_counting(self.series)
+        return Panel(series, self.calendar), tickers
+
 
 def market_calendar(rows: DataFrame) -> np.ndarray:
     """The distinct dates of a table as ascending days since the epoch."""
@@ -100,13 +107,14 @@ class Standardized(NamedTuple):
 
 def standardize(matrix: np.ndarray) -> Standardized:
     """Centre and scale each row. NaN counts as 0, and a constant row comes out as NaN."""
-    filled = np.where(np.isnan(matrix), 0.0, matrix)
+    vectors = np.where(np.isnan(matrix), 0.0, matrix)
     # Shifting by the first value makes a constant row exactly 0, which its rounded mean might not.
-    shifted = filled - filled[:, :1]
-    centred = shifted - shifted.sum(axis=1, keepdims=True) / max(matrix.shape[1], 1)
-    lengths = np.linalg.norm(centred, axis=1)
+    vectors -= vectors[:, :1].copy()
+    vectors -= vectors.sum(axis=1, keepdims=True) / max(matrix.shape[1], 1)
+    lengths = np.sqrt(np.vecdot(vectors, vectors))
     lengths[lengths == 0] = np.nan
-    return Standardized(centred / lengths[:, None], lengths)
+    vectors /= lengths[:, None]
+    return Standardized(vectors, lengths)
 
 
 def unit_rows(rows: Rows, calendar: np.ndarray) -> np.ndarray:
@@ -114,18 +122,20 @@ def unit_rows(rows: Rows, calendar: np.ndarray) -> np.ndarray:
     return standardize(return_matrix(rows, calendar)).vectors
 
 
-def with_unit_vectors(rows: DataFrame, calendar: np.ndarray) -> DataFrame:
-    """Replace ``days`` and ``returns`` by the standardized ``vector`` and its former ``length``."""
-    kept = rows.drop("days", "returns").schema
-    names = kept.names
+def series_per_block(calendar: np.ndarray, at_most: int = _BLOCK_CELLS) -> int:
+    """How many series a task should unpack at once; fewer on a longer calendar."""
+    return min(at_most, max(_BLOCK_CELLS // max(len(calendar), 1), 2))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, lengths = standardize(return_matrix(batch, calendar))
-            columns = [*batch.select(names).columns, to_vectors(vectors), pa.array(lengths)]
-            yield pa.record_batch(columns, names=[*names, "vector", "length"])
 
-    return rows.mapInArrow(unpack, schema(*kept, vector=ArrayType(DOUBLE), length=DOUBLE))
+def unpacked_blocks(
+    batches: Iterator[pa.RecordBatch], calendar: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, Standardized]]:
+    """A task's packed series in blocks of bounded size, each with its standardized matrix."""
+    size = series_per_block(calendar)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            block = batch.slice(start, size)
+            yield block, standardize(return_matrix(block, calendar))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -139,15 +149,16 @@ def vector_matrix(rows: Rows) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
 
-def sum_over_vectors(vectors: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up ``term(block)`` over all blocks of a ``vector`` column; empty if there are no rows.
+def sum_over_series(panel: Panel, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``term(vectors)`` over all blocks of a panel, which must have at least one series.
 
     The term's shape must not depend on the block. Each task adds up its own blocks, and the rows of
     those sums are then added in parallel.
     """
+    calendar = panel.calendar
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(term(vector_matrix(batch)) for batch in batches)
+        total = sum(term(unpacked.vectors) for _, unpacked in unpacked_blocks(batches, calendar))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"row_no": np.arange(len(total)), "vector": to_vectors(total)})
 
@@ -156,6 +167,6 @@ def sum_over_vectors(vectors: DataFrame, term: Callable[[np.ndarray], np.ndarray
         return pa.table({"row_no": parts["row_no"][:1], "vector": to_vectors(total)})
 
     layout = "row_no bigint, vector array<double>"
-    partial_sums = vectors.select("vector").mapInArrow(per_task, layout)
+    partial_sums = panel.series.select("days", "returns").mapInArrow(per_task, layout)
     totals = partial_sums.groupBy("row_no").applyInArrow(per_row, layout).toArrow()
-    return vector_matrix(totals.sort_by("row_no")) if len(totals) else np.empty((0, 0))
+    return vector_matrix(totals.sort_by("row_no"))

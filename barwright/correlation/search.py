@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import Panel, to_vectors, vector_matrix, with_unit_vectors
-from barwright.correlation.tiles import copy_to_tiles, with_blocks
+from barwright.correlation.panel import Panel, series_per_block, to_vectors, unit_rows, unpacked_blocks
+from barwright.correlation.tiles import BLOCK_SIZE, copy_to_tiles, with_blocks
 from barwright.scaling.groups import crowded_groups
 from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.settings import DECIMALS
@@ -67,30 +67,30 @@ def correlated_pairs(
     A pair right at the threshold is missed with probability ``miss_rate``, a closer one with less.
     """
     eligible = panel.moving().series.where(F.col("return_count") >= min_returns)
-    vectors, tickers = materialize_counting(
-        with_unit_vectors(eligible.select("ticker", "days", "returns"), panel.calendar).drop("length")
-    )
+    panel, tickers = Panel(eligible.select("ticker", "days", "returns"), panel.calendar).stored()
     banding = Banding.choose(tickers, threshold, miss_rate)
-    signatures = materialize(_signatures(vectors, len(panel.calendar), banding, seed))
+    signatures = materialize(_signatures(panel, banding, seed))
     candidates, pairs = materialize_counting(_candidates(signatures, banding, bucket_block))
-    return _confirmed(candidates, vectors, math.isqrt(pairs // PAIRS_PER_CHECK) + 1, threshold)
+    return _confirmed(candidates, panel, math.isqrt(pairs // PAIRS_PER_CHECK) + 1, threshold)
 
 
-def _signatures(vectors: DataFrame, days: int, banding: Banding, seed: int) -> DataFrame:
-    bits = 64 * _SIGNATURE_WORDS
+def _signatures(panel: Panel, banding: Banding, seed: int) -> DataFrame:
+    """Each ticker's signature ``words``, and its bucket in each band."""
+    calendar, bits = panel.calendar, 64 * _SIGNATURE_WORDS
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).normal(size=(days, bits + banding.bands * banding.planes))
-        for batch in batches:
-            sides = vector_matrix(batch) @ planes > 0
+        shape = len(calendar), bits + banding.bands * banding.planes
+        planes = np.random.default_rng(seed).standard_normal(shape, dtype=np.float32)
+        for block, (vectors, _) in unpacked_blocks(batches, calendar):
+            sides = vectors.astype(np.float32) @ planes > 0
             words = np.packbits(sides[:, :bits], axis=1).view(np.int64)
-            by_band = sides[:, bits:].reshape(len(batch), banding.bands, banding.planes)
+            by_band = sides[:, bits:].reshape(len(block), banding.bands, banding.planes)
             buckets = by_band @ (1 << np.arange(banding.planes))
             yield pa.record_batch(
-                {"ticker": batch["ticker"], "words": to_vectors(words), "buckets": to_vectors(buckets)}
+                {"ticker": block["ticker"], "words": to_vectors(words), "buckets": to_vectors(buckets)}
             )
 
-    return vectors.mapInArrow(sign, "ticker string, words array<bigint>, buckets array<bigint>")
+    return panel.series.mapInArrow(sign, "ticker string, words array<bigint>, buckets array<bigint>")
 
 
 def _candidates(signatures: DataFrame, banding: Banding, bucket_block: int) -> DataFrame:
@@ -126,19 +126,20 @@ def _candidates(signatures: DataFrame, banding: Banding, bucket_block: int) -> D
     )
 
 
-def _confirmed(candidates: DataFrame, vectors: DataFrame, grid: int, threshold: float) -> DataFrame:
-    """Compute the candidates' correlations on a grid, sending a vector once per cell that needs it.
+def _confirmed(candidates: DataFrame, panel: Panel, grid: int, threshold: float) -> DataFrame:
+    """Compute the candidates' correlations on a grid, sending a series once per cell that needs it.
 
     A crowd of near copies makes many pairs of few tickers, so this moves far less than attaching
-    two vectors to every pair would.
+    two series to every pair would.
     """
+    calendar = panel.calendar
 
     def check(pairs, members):
-        matrix, tickers = vector_matrix(members), members["ticker"].combine_chunks()
-        first, second = (pc.index_in(pairs[end], tickers).to_numpy() for end in ("ticker1", "ticker2"))
-        correlation = np.clip(np.einsum("ij,ij->i", matrix[first], matrix[second]), -1.0, 1.0)
-        measured = pairs.select(["ticker1", "ticker2"]).append_column("correlation", [correlation])
-        return measured.filter(np.round(correlation, DECIMALS) >= threshold)
+        pairs = pairs.select(["ticker1", "ticker2"]).sort_by("ticker1")
+        pieces = pairs.to_batches(series_per_block(calendar, BLOCK_SIZE))
+        correlation = np.concatenate([_correlations(piece, members, calendar) for piece in pieces])
+        strong = np.round(correlation, DECIMALS) >= threshold
+        return pairs.append_column("correlation", [correlation]).filter(strong)
 
     down, across = (F.pmod(F.xxhash64(end), grid) for end in ("ticker1", "ticker2"))
     # Each side computes the cell itself, because a cogroup cannot tell a shared column apart.
@@ -146,6 +147,16 @@ def _confirmed(candidates: DataFrame, vectors: DataFrame, grid: int, threshold:
     ends = candidates.select(
         (down * grid + across).alias("cell"), F.explode(F.array("ticker1", "ticker2")).alias("ticker")
     )
-    needed = ends.distinct().join(vectors, "ticker")
+    needed = ends.distinct().join(panel.series, "ticker")
     cells = placed.groupBy("cell").cogroup(needed.groupBy("cell"))
     return cells.applyInArrow(check, "ticker1 string, ticker2 string, correlation double")
+
+
+def _correlations(pairs: pa.RecordBatch, members: pa.Table, calendar: np.ndarray) -> np.ndarray:
+    """The exact correlations of some pairs, unpacking each of their tickers once per side."""
+    first, second = (pairs[end].dictionary_encode() for end in ("ticker1", "ticker2"))
+    down, across = (
+        unit_rows(members.take(pc.index_in(side.dictionary, members["ticker"])), calendar)
+        for side in (first, second)
+    )
+    return np.clip((down @ across.T)[first.indices, second.indices], -1.0, 1.0)

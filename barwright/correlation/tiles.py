@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.correlation.panel import Panel, series_per_block
 from barwright.scaling.groups import crowded_groups
 from barwright.scaling.joins import lookup_join, salted_join
 from barwright.session import concurrently
@@ -151,6 +152,11 @@ class Holdings:
         else:
             self.rows = joined.withColumns({"blocks": F.lit(1), "block": F.lit(0)})
 
+    @classmethod
+    def of_panel(cls, universes: DataFrame, panel: Panel, block_size: int, how: str = "inner") -> Holdings:
+        """With blocks that a task can unpack, which on a very long calendar are smaller than asked."""
+        return cls(universes, panel.series, series_per_block(panel.calendar, block_size), how)
+
     def short(self) -> DataFrame:
         """The members of the lists that fit one block."""
         return self.rows.where("blocks = 1").select("universe_id", "ticker", "days", "returns")

@@ -10,20 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import Panel, sum_over_vectors, to_vectors, vector_matrix, with_unit_vectors
+from barwright.correlation.panel import Panel, sum_over_series, to_vectors, unpacked_blocks
 from barwright.locations import Location
-from barwright.scaling.scratch import materialize_counting
 from barwright.sources.datasets import Dataset
 
-# Up to four years of dates are solved in one pass. Longer calendars iterate on this many directions.
-MAX_DIRECTIONS = 1_024
+# Eight years of dates are solved in one pass. A longer calendar iterates on a few directions.
+ONE_PASS_DAYS = 2_048
+_DIRECTIONS = 64
 
 _MAX_PASSES = 100
 _CONVERGED = 1e-7
 
 
 def return_factors(
-    panel: Panel, folder: Location, factors: int = 3, max_directions: int = MAX_DIRECTIONS
+    panel: Panel, folder: Location, factors: int = 3, one_pass_days: int = ONE_PASS_DAYS
 ) -> DataFrame:
     """Each factor's unit-length ``score`` per date and the share of variance ``explained`` by it.
 
@@ -31,35 +31,35 @@ def return_factors(
     are no factors unless both tickers and dates outnumber them.
     """
     spark, calendar = panel.series.sparkSession, panel.calendar
-    series = panel.moving().series.select("ticker", "days", "returns")
-    vectors, tickers = materialize_counting(with_unit_vectors(series, calendar))
+    panel, tickers = panel.moving().stored()
     if min(tickers, len(calendar)) > factors:
-        scores = _leading_directions(vectors, len(calendar), factors, max_directions)
+        scores = _leading_directions(panel, factors, one_pass_days)
     else:
         scores = np.empty((len(calendar), 0))
 
     def project(batches):
-        for batch in batches:
-            loadings = to_vectors(vector_matrix(batch) @ scores)
-            yield pa.record_batch({"ticker": batch["ticker"], "by_factor": loadings})
+        for block, (vectors, _) in unpacked_blocks(batches, calendar):
+            yield pa.record_batch({"ticker": block["ticker"], "by_factor": to_vectors(vectors @ scores)})
 
-    projected = vectors.mapInArrow(project, "ticker string, by_factor array<double>")
+    projected = panel.series.mapInArrow(project, "ticker string, by_factor array<double>")
     loadings = Dataset(folder / "loadings").replace(_per_factor(projected, "loading"))
     explained = loadings.groupBy("factor_no").agg(F.avg(F.pow("loading", 2)).alias("explained"))
     by_date = pa.table({"date": calendar.astype("datetime64[D]"), "by_factor": to_vectors(scores)})
     return _per_factor(spark.createDataFrame(by_date), "score").join(explained, "factor_no")
 
 
-def _leading_directions(vectors: DataFrame, days: int, count: int, max_directions: int) -> np.ndarray:
+def _leading_directions(panel: Panel, count: int, one_pass_days: int) -> np.ndarray:
     """Subspace iteration. A basis that spans all days gives the exact answer in its first pass."""
-    image = np.random.default_rng(0).normal(size=(days, min(days, max_directions)))
+    days = len(panel.calendar)
+    width = days if days <= one_pass_days else min(days, count + _DIRECTIONS)
+    image = np.random.default_rng(0).normal(size=(days, width))
     strengths = np.zeros(count)
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(image).Q
-        image = sum_over_vectors(vectors, lambda block, basis=basis: block.T @ (block @ basis))
+        image = sum_over_series(panel, lambda block, basis=basis: block.T @ (block @ basis))
         values, rotation = np.linalg.eigh(basis.T @ image)
         before, strengths = strengths, values[::-1][:count]
-        if days <= max_directions or np.allclose(strengths, before, rtol=_CONVERGED):
+        if width == days or np.allclose(strengths, before, rtol=_CONVERGED):
             break
     directions = basis @ rotation[:, ::-1][:, :count]
     # A direction's sign is arbitrary; making its largest entry positive keeps reruns alike.

@@ -45,8 +45,11 @@ def fit_garch(returns: DataFrame, min_returns: int = 100) -> DataFrame:
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _TICKERS_AT_ONCE):
-            yield _fit(batch.slice(start, _TICKERS_AT_ONCE))
+        # Series are padded to the longest that they are fitted with, so unlike lengths are kept apart.
+        length_class = np.log2(pc.list_value_length(batch["returns"]).to_numpy()) // 3
+        for alike in (batch.filter(length_class == value) for value in np.unique(length_class)):
+            for start in range(0, len(alike), _TICKERS_AT_ONCE):
+                yield _fit(alike.slice(start, _TICKERS_AT_ONCE))
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:

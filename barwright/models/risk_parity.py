@@ -16,14 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import (
-    Panel,
-    return_matrix,
-    standardize,
-    sum_over_vectors,
-    vector_matrix,
-    with_unit_vectors,
-)
+from barwright.correlation.panel import Panel, return_matrix, standardize, sum_over_series, unpacked_blocks
 from barwright.correlation.tiles import Holdings
 from barwright.locations import Location
 from barwright.scaling.scratch import materialize, materialize_counting
@@ -34,7 +27,9 @@ log = logging.getLogger(__name__)
 # Shrinking correlations makes the answer unique even when members mirror each other.
 KEPT_CORRELATION = 0.9
 
-TASK_MEMBERS = 10_000
+# The most members of a list that one task solves.
+TASK_MEMBERS = 4_000
+
 MAX_STEPS = 200
 
 _CONVERGED = 1e-18
@@ -62,10 +57,10 @@ def risk_parity_weights(
     layout = "universe_id bigint, ticker string, weight double, converged boolean"
     parts = [holdings.short().groupBy("universe_id").applyInArrow(weigh, layout)]
     if holdings.has_long_lists:
-        members = materialize(with_unit_vectors(holdings.long(), calendar))
-        for long_list in holdings.long_lists.toLocalIterator():
-            own = members.where(F.col("universe_id") == long_list.universe_id)
-            parts.append(_weigh_long_list(own, len(calendar), max_steps))
+        members = materialize(holdings.long())
+        for (universe_id,) in members.select("universe_id").distinct().toLocalIterator():
+            own = Panel(members.where(F.col("universe_id") == universe_id), calendar)
+            parts.append(_weigh_long_list(own, max_steps))
     return reduce(DataFrame.union, parts)
 
 
@@ -84,17 +79,18 @@ def store_risk_parity(
     return weights.drop("converged")
 
 
-def _weigh_long_list(members: DataFrame, days: int, max_steps: int) -> DataFrame:
+def _weigh_long_list(members: Panel, max_steps: int) -> DataFrame:
+    calendar = members.calendar
     series, converged = _solve(
-        lambda trial: sum_over_vectors(members, partial(_member_sums, series=trial)), days, max_steps
+        lambda trial: sum_over_series(members, partial(_member_sums, series=trial)), len(calendar), max_steps
     )
 
     def weigh(batches):
-        for batch in batches:
-            weights = _exposures(vector_matrix(batch), series) / batch["length"].to_numpy()
-            yield batch.select(["universe_id", "ticker"]).append_column("weight", pa.array(weights))
+        for block, (vectors, lengths) in unpacked_blocks(batches, calendar):
+            weights = _exposures(vectors, series) / lengths
+            yield block.select(["universe_id", "ticker"]).append_column("weight", pa.array(weights))
 
-    unscaled = members.mapInArrow(weigh, "universe_id bigint, ticker string, weight double")
+    unscaled = members.series.mapInArrow(weigh, "universe_id bigint, ticker string, weight double")
     total = unscaled.agg(F.sum("weight")).first()[0]
     return unscaled.withColumns({"weight": F.col("weight") / total, "converged": F.lit(converged)})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from barwright.correlation import networks, pairs, portfolios, views
 from barwright.correlation.dendrogram import correlation_dendrogram
-from barwright.correlation.panel import Panel
+from barwright.correlation.panel import Panel, series_per_block
 from barwright.correlation.search import Banding, correlated_pairs
 from barwright.operators.bars import daily_closes
 from barwright.queries import correlations as queries
@@ -95,6 +95,17 @@ def test_cutting_lists_into_blocks_changes_nothing(odd, operator):
     assert_same_rows(operator(*odd, block_size=3), operator(*odd))
 
 
+def test_one_ancient_ticker_shrinks_the_blocks_and_changes_no_result(spark):
+    closes = pd.DataFrame(np.random.default_rng(5).uniform(90, 110, (40, 220))).add_prefix("T")
+    ancient = [bar("OLD", day(-no), 1.0) for no in range(1, 40_000)]
+    panel = Panel.from_bars(table(spark, "bars", series(**closes) + ancient))
+    assert series_per_block(panel.calendar) < closes.shape[1]
+
+    matrix = np.corrcoef(np.vstack([np.zeros((len(ancient), 220)), closes.pct_change().fillna(0)]).T)
+    expected = [(0, f"T{a}", f"T{b}", matrix[a, b]) for a, b in combinations(range(220), 2)]
+    assert_has_rows(pairs.pairwise_correlations(panel, ticker_list(spark, list(closes))), expected)
+
+
 def test_cutting_portfolios_into_blocks_changes_nothing(spark, odd_dir, odd):
     inputs = daily_closes(read_table(spark, odd_dir, "bars")), odd[1]
     assert_same_rows(portfolios.portfolio_performance(*inputs, 3), portfolios.portfolio_performance(*inputs))

@@ -16,7 +16,7 @@ from barwright.queries import models as queries
 from barwright.queries import sql
 from barwright.queries.defaults import TEST_FROM
 from barwright.sources.datasets import Dataset
-from barwright.sources.tables import read_table
+from barwright.sources.tables import read_table, ticker_list
 from tests import brute_force
 from tests.builders import rows_of, series, table
 from tests.comparison import assert_same_rows, run_sql
@@ -145,10 +145,10 @@ def test_few_distinct_tickers_get_a_segment_each(spark, folder, kinds):
     assert rows_of(segmented, "ticker", "segment") == [(f"T{no}", no % kinds + 1) for no in range(10)]
 
 
-@pytest.mark.parametrize("max_directions", [factors.MAX_DIRECTIONS, 40])
-def test_factors_are_the_leading_principal_components(spark, data_dir, folder, max_directions):
+@pytest.mark.parametrize("one_pass_days", [factors.ONE_PASS_DAYS, 40])
+def test_factors_are_the_leading_principal_components(spark, data_dir, folder, one_pass_days):
     panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
-    found = factors.return_factors(panel, folder, max_directions=max_directions).toPandas()
+    found = factors.return_factors(panel, folder, one_pass_days=one_pass_days).toPandas()
     moving = brute_force.moving_series(data_dir)
     scores = found.pivot(index="date", columns="factor_no", values="score")
     assert list(scores.index) == list(moving.index)
@@ -183,6 +183,12 @@ def test_weights_of_a_long_list_equal_those_from_one_task(spark, odd_dir):
     assert_same_rows(spread, risk_parity.risk_parity_weights(*inputs))
 
 
+def test_a_long_list_without_any_moving_member_has_no_weights(spark, odd_dir):
+    panel = Panel.from_bars(read_table(spark, odd_dir, "bars"))
+    idle = ticker_list(spark, ["FLAT", "MISSPELT", "SINGLE"])
+    assert risk_parity.risk_parity_weights(panel, idle, task_members=2).isEmpty()
+
+
 def test_lists_that_do_not_converge_are_reported(spark, odd_dir, folder, caplog):
     inputs = Panel.from_bars(read_table(spark, odd_dir, "bars")), read_table(spark, odd_dir, "universes")
     risk_parity.store_risk_parity(*inputs, folder, max_steps=1)
