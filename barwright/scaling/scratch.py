@@ -2,8 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barwright.locations import Location
 
@@ -38,8 +37,6 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
 def materialize_counting(
     rows: DataFrame, where: Column | None = None, folder: Location | None = None
 ) -> tuple[DataFrame, int]:
-    """Materialize rows and count, in the same pass, all of them or those that meet a condition."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
-    stored = materialize(rows.observe(seen, counted), folder)
-    return stored, seen.get["rows"]
+    """Materialize rows, and count all of them or those that meet a condition."""
+    stored = materialize(rows, folder)
+    return stored, (stored if where is None else stored.where(where)).count()
