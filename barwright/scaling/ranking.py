@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName
 from barwright.scaling.groups import measure_groups
-from barwright.scaling.joins import lookup_join
+from barwright.scaling.joins import lookup_join, salted_join
 from barwright.scaling.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
@@ -68,19 +68,33 @@ def number_large_groups(
     )
 
 
-def count_smaller(rows: DataFrame, keys: Sequence[str], value: Column, band: Column) -> DataFrame:
+def count_smaller(
+    rows: DataFrame, keys: Sequence[str], value: Column, band: Column, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """Add ``smaller``, the group's rows with a strictly smaller value, and ``group_rows``.
 
     ``band`` must be a non-null expression that never falls as the value rises. Each band of a group
-    is ranked by a task of its own, and only the bands' sizes are brought together.
+    is ranked by a task of its own, and only the bands' sizes are brought together. No band can
+    split a tie, so if one is crowded, the distinct values are ranked instead and joined back.
     """
-    banded = materialize(rows).withColumn("_slice", band)
-    within = Window.partitionBy(*keys, "_slice").orderBy(value)
-    offsets = _with_offsets(banded.groupBy(*keys, "_slice").agg(F.count("*").alias("_slice_rows")), keys)
+    banded = materialize(rows).withColumns({"_slice": band, "_level": value})
+    if measure_groups(banded, [*keys, "_slice"]).largest <= window_rows:
+        ranked = _rank_in_bands(banded.withColumn("_rows", F.lit(1)), keys)
+    else:
+        levels = banded.groupBy(*keys, "_slice", "_level").agg(F.count("*").alias("_rows"))
+        ranked = salted_join(banded, _rank_in_bands(levels, keys).drop("_slice"), [*keys, "_level"])
+    return ranked.select(*rows.columns, "smaller", "group_rows")
+
+
+def _rank_in_bands(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rank entries that each stand for ``_rows`` rows at one ``_level``."""
+    offsets = _with_offsets(levels.groupBy(*keys, "_slice").agg(F.sum("_rows").alias("_slice_rows")), keys)
+    # This frame takes in ties, so what it leaves of the band is strictly smaller.
+    downwards = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_level"))
     return (
-        banded.withColumn("_rank", F.rank().over(within))
+        levels.withColumn("_not_smaller", F.sum("_rows").over(downwards))
         .join(offsets, [*keys, "_slice"])
-        .select(*rows.columns, (F.col("_earlier") + F.col("_rank") - 1).alias("smaller"), "group_rows")
+        .withColumn("smaller", F.col("_earlier") + F.col("_slice_rows") - F.col("_not_smaller"))
     )
 
 

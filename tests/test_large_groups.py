@@ -50,12 +50,15 @@ def test_numbering_by_slices_equals_a_window(skewed):
     assert_same_rows(numbered, ranking.number_small_groups(skewed, ["key"], order))
 
 
-def test_ties_share_their_count_of_smaller_values(skewed):
+@pytest.mark.parametrize("window_rows", [10, ranking.WINDOW_ROWS])
+def test_ties_share_their_count_of_smaller_values(skewed, window_rows):
     rows = skewed.dropna()
     values = defaultdict(list)
     for row in rows.collect():
         values[row.key].append(row.value)
-    for row in ranking.count_smaller(rows, ["key"], F.col("value"), F.floor("value")).collect():
+    ranked = ranking.count_smaller(rows, ["key"], F.col("value"), F.floor("value"), window_rows).collect()
+    assert len(ranked) == rows.count()
+    for row in ranked:
         assert row.smaller == sum(other < row.value for other in values[row.key])
         assert row.group_rows == len(values[row.key])
 
