@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import ColumnOrName
 from barwright.scaling.groups import keep_one
+from barwright.scaling.joins import ROWS_PER_SALT, salted_join
 from barwright.scaling.scratch import materialize, materialize_counting
 
 # A graph that has shrunk to this many edges is finished by one task.
@@ -41,14 +42,15 @@ class DisjointSets:
         return first != second
 
 
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Follow each source's single link to the end of its chain.
 
     Returns ``source``, the final ``target`` and the ``hops`` to it; both are null if the chain runs
     into a loop. Every pass doubles the distance covered, and a pass that finishes no chain proves
-    that only loops are left.
+    that only loops are left. Finished chains are set aside, and the join is salted where many open
+    ones have reached the same node.
     """
-    paths = links.select(
+    paths = going = links.select(
         "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(True).alias("open")
     )
     extended = [
@@ -56,20 +58,21 @@ def follow_links(links: DataFrame) -> DataFrame:
         (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
         F.coalesce("next_open", F.lit(False)).alias("open"),
     ]
-    open_before = None
+    finished, open_before = paths.limit(0), None
     while True:
         onward = paths.toDF("target", "next_target", "next_hops", "next_open")
-        longer = paths.join(onward, "target", "left").select("source", *extended)
-        paths, still_open = materialize_counting(longer, F.col("open"))
+        longer = salted_join(going, onward, ["target"], "left", rows_per_salt).select("source", *extended)
+        advanced, still_open = materialize_counting(longer, F.col("open"))
+        paths = finished.union(advanced)
         if still_open in (0, open_before):
             break
-        open_before = still_open
+        going, finished, open_before = advanced.where("open"), paths.where("NOT open"), still_open
     ends = (F.when(~F.col("open"), F.col(name)).alias(name) for name in ("target", "hops"))
     return paths.select("source", *ends)
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Map each text ``node`` to its ``component``, named after its smallest node.
+    """Map each text or integer ``node`` to its ``component``, named after its smallest node.
 
     That smallest node has no row. Each pass hooks every node onto its smallest neighbour and
     contracts the resulting trees, until the remaining edges fit one task.
@@ -78,7 +81,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     downhill = edges.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
     edges, size = materialize_counting(downhill.where("source != target").distinct())
     if size <= task_edges:
-        return edges.coalesce(1).mapInArrow(_label_components, "node string, component string")
+        named = edges.toDF("node", "component")
+        return named.coalesce(1).mapInArrow(_label_components, named.schema) if size else named
 
     hooks = edges.groupBy("source").agg(F.min("target").alias("target"))
     trees = follow_links(hooks).select("source", "target").toDF("node", "component")
@@ -106,7 +110,7 @@ def spanning_forest(
 
 
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.select("node", "component").toDF(name, "_label"), name, "left")
+    labelled = salted_join(rows, components.select("node", "component").toDF(name, "_label"), [name], "left")
     return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
 
 
@@ -118,7 +122,7 @@ def _contract(edges: DataFrame, components: DataFrame) -> DataFrame:
 def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sets = DisjointSets()
     for edges in batches:
-        for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+        for source, target in zip(*edges.to_pydict().values()):
             sets.link(source, target)
     if nodes := list(sets.parents):
-        yield pa.record_batch({"node": nodes, "component": [sets.root(node) for node in nodes]})
+        yield pa.record_batch([nodes, [sets.root(node) for node in nodes]], edges.schema)
