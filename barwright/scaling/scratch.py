@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barwright.locations import Location
+from barwright.session import default_settings
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -17,8 +18,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return Location(spark, shared).temporary_child(f"barwright-{label}")
 
 
@@ -26,11 +26,13 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps also get column
-    pruning, and the optimizer gets the true size instead of an estimate.
+    pruning, the optimizer gets the true size instead of an estimate, and the shuffle files that led
+    to the rows are freed at once.
     """
     spark = rows.sparkSession
     path = ((folder or scratch_folder(spark, "step")) / "rows").path
-    rows.write.parquet(path)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
