@@ -14,26 +14,31 @@ from barwright.correlation.panel import Panel, sum_over_series, to_vectors, unpa
 from barwright.locations import Location
 from barwright.sources.datasets import Dataset
 
-# Eight years of dates are solved in one pass. A longer calendar iterates on a few directions.
-ONE_PASS_DAYS = 2_048
-_DIRECTIONS = 64
+# Directions that are improved together. The more there are, the fewer passes over the series it takes.
+DIRECTIONS = 512
+MAX_PASSES = 100
 
-_MAX_PASSES = 100
-_CONVERGED = 1e-7
+# The residual that a factor may keep, as a share of the first factor's strength.
+_RESIDUAL = 1e-6
+
+
+class NotConverged(ArithmeticError):
+    """The factors were still changing after the last pass."""
 
 
 def return_factors(
-    panel: Panel, folder: Location, factors: int = 3, one_pass_days: int = ONE_PASS_DAYS
+    panel: Panel, folder: Location, factors: int = 3, directions: int = DIRECTIONS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Each factor's unit-length ``score`` per date and the share of variance ``explained`` by it.
 
     Every ticker's ``loadings``, its correlations with the factors, are stored in ``folder``. There
-    are no factors unless both tickers and dates outnumber them.
+    are no factors unless both tickers and dates outnumber them. Rather than return inexact factors
+    after ``max_passes``, this raises ``NotConverged``.
     """
     spark, calendar = panel.series.sparkSession, panel.calendar
     panel, tickers = panel.moving().stored()
     if min(tickers, len(calendar)) > factors:
-        scores = _leading_directions(panel, factors, one_pass_days)
+        scores = _leading_directions(panel, factors, directions, max_passes)
     else:
         scores = np.empty((len(calendar), 0))
 
@@ -48,22 +53,20 @@ def return_factors(
     return _per_factor(spark.createDataFrame(by_date), "score").join(explained, "factor_no")
 
 
-def _leading_directions(panel: Panel, count: int, one_pass_days: int) -> np.ndarray:
-    """Subspace iteration. A basis that spans all days gives the exact answer in its first pass."""
+def _leading_directions(panel: Panel, count: int, directions: int, max_passes: int) -> np.ndarray:
+    """Subspace iteration, until each direction is an eigenvector up to a small residual."""
     days = len(panel.calendar)
-    width = days if days <= one_pass_days else min(days, count + _DIRECTIONS)
-    image = np.random.default_rng(0).normal(size=(days, width))
-    strengths = np.zeros(count)
-    for _ in range(_MAX_PASSES):
+    image = np.random.default_rng(0).normal(size=(days, min(days, max(directions, count))))
+    for _ in range(max_passes):
         basis = np.linalg.qr(image).Q
         image = sum_over_series(panel, lambda block, basis=basis: block.T @ (block @ basis))
         values, rotation = np.linalg.eigh(basis.T @ image)
-        before, strengths = strengths, values[::-1][:count]
-        if width == days or np.allclose(strengths, before, rtol=_CONVERGED):
-            break
-    directions = basis @ rotation[:, ::-1][:, :count]
-    # A direction's sign is arbitrary; making its largest entry positive keeps reruns alike.
-    return directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(count)])
+        strengths, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
+        leading = basis @ rotation
+        if np.linalg.norm(image @ rotation - leading * strengths, axis=0).max() <= _RESIDUAL * strengths[0]:
+            # A direction's sign is arbitrary; making its largest entry positive keeps reruns alike.
+            return leading * np.sign(leading[np.abs(leading).argmax(axis=0), np.arange(count)])
+    raise NotConverged(f"the factors did not converge in {max_passes} passes; allow more passes or directions")
 
 
 def _per_factor(rows: DataFrame, name: str) -> DataFrame:

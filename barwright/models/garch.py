@@ -5,6 +5,7 @@ and candidate parameters.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from barwright.functions.numeric import varies
 
 _FITTED = (
     "ticker string, return_count bigint, variance double, alpha double, beta double, loss double, "
-    "next_volatility double"
+    "next_volatility double, converged boolean"
 )
 
 # Starting points and search directions, as (alpha, beta).
@@ -24,14 +25,17 @@ _GRID = np.array([(alpha / 10, beta / 10) for alpha in range(10) for beta in ran
 _DIRECTIONS = np.array([(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)])
 
 _MAX_PERSISTENCE = 0.999
-_SEARCH_STEPS = 14
+MAX_STEPS = 200
+# The stride is halved whenever no move lowers the loss. Below this, the fit has converged.
+_LEAST_STRIDE = 0.005
 _TICKERS_AT_ONCE = 512
 
 
-def fit_garch(returns: DataFrame, min_returns: int = 100) -> DataFrame:
+def fit_garch(returns: DataFrame, min_returns: int = 100, max_steps: int = MAX_STEPS) -> DataFrame:
     """Fit every ticker that has enough varying returns, and forecast its next day's volatility.
 
     ``loss`` is the mean of ``ln(h) + e * e / h`` over the centred returns ``e`` and variances ``h``.
+    A ticker whose search is cut off after ``max_steps`` has not ``converged``.
     """
     in_order = F.sort_array(F.collect_list(F.struct("date", "daily_return")))["daily_return"]
     series = (
@@ -40,19 +44,19 @@ def fit_garch(returns: DataFrame, min_returns: int = 100) -> DataFrame:
         .agg(in_order.alias("returns"), varies("daily_return").alias("varies"))
         .where(F.col("varies") & (F.size("returns") >= min_returns))
     )
-    return series.mapInArrow(_fit_batches, _FITTED)
+    return series.mapInArrow(partial(_fit_batches, max_steps), _FITTED)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_batches(max_steps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Series are padded to the longest that they are fitted with, so unlike lengths are kept apart.
         length_class = np.log2(pc.list_value_length(batch["returns"]).to_numpy()) // 3
         for alike in (batch.filter(length_class == value) for value in np.unique(length_class)):
             for start in range(0, len(alike), _TICKERS_AT_ONCE):
-                yield _fit(alike.slice(start, _TICKERS_AT_ONCE))
+                yield _fit(alike.slice(start, _TICKERS_AT_ONCE), max_steps)
 
 
-def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
+def _fit(series: pa.RecordBatch, max_steps: int) -> pa.RecordBatch:
     """Take the best grid point and improve it by a pattern search, which never raises the loss."""
     counts = pc.list_value_length(series["returns"]).to_numpy().astype(np.int64)
     observed = np.arange(counts.max()) < counts[:, None]
@@ -61,17 +65,22 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     squares = np.where(observed, returns - (returns.sum(axis=1) / counts)[:, None], 0.0) ** 2
     variance = squares.sum(axis=1) / counts
 
-    tickers = np.arange(len(series))
+    squares /= variance[:, None]
+    going = np.arange(len(series))
     candidates = np.broadcast_to(_GRID, (len(series), *_GRID.shape))
-    stride = np.full(len(series), 0.05)
-    for _ in range(_SEARCH_STEPS):
-        losses, forecasts = _evaluate(squares / variance[:, None], observed, candidates)
-        best = losses.argmin(axis=1)
-        parameters = candidates[tickers, best]
-        stride[best == 0] /= 2
-        moved = np.maximum(parameters[:, None] + stride[:, None, None] * _DIRECTIONS, 0.0)
+    parameters, stride = np.zeros((len(series), 2)), np.full(len(series), 0.05)
+    loss, forecast = np.zeros((2, len(series)))
+    for _ in range(max_steps):
+        losses, forecasts = _evaluate(squares[going], observed[going], candidates)
+        best = np.arange(len(going)), losses.argmin(axis=1)
+        parameters[going], loss[going], forecast[going] = candidates[best], losses[best], forecasts[best]
+        stride[going[best[1] == 0]] /= 2
+        going = going[stride[going] >= _LEAST_STRIDE]
+        if not len(going):
+            break
+        moved = np.maximum(parameters[going, None] + stride[going, None, None] * _DIRECTIONS, 0.0)
         allowed = moved.sum(axis=2, keepdims=True) <= _MAX_PERSISTENCE
-        candidates = np.where(allowed, moved, parameters[:, None])
+        candidates = np.where(allowed, moved, parameters[going, None])
     return pa.record_batch(
         {
             "ticker": series["ticker"],
@@ -79,8 +88,9 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
             "variance": variance,
             "alpha": parameters[:, 0],
             "beta": parameters[:, 1],
-            "loss": losses[tickers, best] / counts + np.log(variance),
-            "next_volatility": np.sqrt(forecasts[tickers, best] * variance),
+            "loss": loss / counts + np.log(variance),
+            "next_volatility": np.sqrt(forecast * variance),
+            "converged": stride < _LEAST_STRIDE,
         }
     )
 

@@ -4,70 +4,84 @@ Spark condenses all tickers to a few figures per date. The model then sees one r
 input does not grow with the market.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import clamp
 from barwright.locations import Location
 from barwright.settings import TOLERANCE
 from barwright.sources.datasets import Dataset
 
-# A move beyond this many percent is most likely a split or a bad tick, and counts as this much.
-_LARGEST_MOVE = 15.0
+log = logging.getLogger(__name__)
+
 _CORRELATION_DATES = 10
 
 _REGIMES = np.array(["calm", "turbulent"])
 _FIRST_TRANSITIONS = np.array([[0.95, 0.05], [0.1, 0.9]])
-_MAX_STEPS = 100
+MAX_STEPS = 500
 _CONVERGED = 1e-4
 
 # How much each signal counts as evidence. A market-wide move shows in both of the first two, and the
 # correlation mostly repeats the day before's. Counted in full, one wild day would make a regime.
-_SIGNALS = {"market_return": 0.5, "log_volatility": 0.5, "correlation": 1 / _CORRELATION_DATES}
-_VOLATILITY = list(_SIGNALS).index("log_volatility")
+_SIGNALS = {"median_return": 0.5, "log_median_move": 0.5, "sign_correlation": 1 / _CORRELATION_DATES}
+_VOLATILITY = list(_SIGNALS).index("log_median_move")
 
 
 def market_conditions(returns: DataFrame) -> DataFrame:
-    """Per date: the mean return, the mean size of a move, and the recent mean correlation.
+    """Per date: the mean return, the mean size of a move as ``volatility``, and the recent mean correlation.
 
-    The square of a date's summed returns holds every pair's product, so the correlation needs no
-    pairs.
+    One split or mistyped close can dominate those, so each has a robust counterpart: the
+    ``median_return``, the ``median_move`` and the ``sign_correlation`` of ups and downs. The medians
+    come from a sketch, and are within a ten-thousandth of the date's tickers of the middle.
     """
-    move = clamp("daily_return", -_LARGEST_MOVE, _LARGEST_MOVE)
-    tickers, squares = F.count(move), F.sum(move * move)
+    move = F.col("daily_return")
+    tickers = F.count(move)
+
+    def products(values: Column) -> Column:
+        # The square of a date's sum holds every pair's product, so a correlation needs no pairs.
+        own = F.sum(values * values)
+        return F.struct(own.alias("own"), F.try_divide(F.pow(F.sum(values), 2) - own, tickers - 1).alias("mutual"))
+
+    def recently(name: str) -> Column:
+        # This window has no partition, but it sees only one row per date.
+        recent = Window.orderBy("date").rowsBetween(1 - _CORRELATION_DATES, Window.currentRow)
+        return F.try_divide(F.sum(f"{name}.mutual").over(recent), F.sum(f"{name}.own").over(recent))
+
     days = returns.groupBy("date").agg(
         tickers.alias("tickers"),
         F.avg(move).alias("market_return"),
         F.avg(F.abs(move)).alias("volatility"),
-        squares.alias("own"),
-        F.try_divide(F.pow(F.sum(move), 2) - squares, tickers - 1).alias("mutual"),
+        products(move).alias("correlation"),
+        F.percentile_approx(move, 0.5).alias("median_return"),
+        F.percentile_approx(F.abs(move), 0.5).alias("median_move"),
+        products(F.signum(move)).alias("sign_correlation"),
     )
-    # This window has no partition, but it sees only one row per date.
-    recent = Window.orderBy("date").rowsBetween(1 - _CORRELATION_DATES, Window.currentRow)
-    correlation = F.try_divide(F.sum("mutual").over(recent), F.sum("own").over(recent))
-    return days.withColumn("correlation", correlation).drop("own", "mutual")
+    return days.withColumns({name: recently(name) for name in ("correlation", "sign_correlation")})
 
 
-def market_regimes(returns: DataFrame, folder: Location) -> DataFrame:
+def market_regimes(returns: DataFrame, folder: Location, max_steps: int = MAX_STEPS) -> DataFrame:
     """``market_conditions`` with each date's ``regime`` and its probability of being turbulent.
 
-    Dates are labelled with hindsight. The ``conditions`` and each regime's fitted ``parameters``
-    are stored in ``folder``.
+    Dates are labelled with hindsight, from the robust figures. The ``conditions`` and each regime's
+    fitted ``parameters``, with whether the fit ``converged``, are stored in ``folder``.
     """
     spark = returns.sparkSession
     conditions = Dataset(folder / "conditions").replace(market_conditions(returns))
-    days = conditions.withColumn("log_volatility", F.log("volatility")).toArrow().sort_by("date")
+    days = conditions.withColumn("log_median_move", F.log("median_move")).toArrow().sort_by("date")
     signals = np.column_stack([days[name].to_numpy() for name in _SIGNALS])
     # A date on which few tickers traded says little, and takes its regime from its neighbours.
     tickers = days["tickers"].to_numpy()
-    fit = _fit_regimes(signals, np.outer(tickers / tickers.max(initial=1), list(_SIGNALS.values())))
+    fit = _fit_regimes(signals, np.outer(tickers / tickers.max(initial=1), list(_SIGNALS.values())), max_steps)
+    if not fit.converged:
+        log.warning("the regimes did not converge in %d steps", max_steps)
 
     parameters = {
         "regime": _REGIMES,
+        "converged": [fit.converged] * len(_REGIMES),
         "p_stay": fit.transitions.diagonal(),
         **{f"mean_{name}": fit.means[:, no] for no, name in enumerate(_SIGNALS)},
         **{f"variance_{name}": fit.variances[:, no] for no, name in enumerate(_SIGNALS)},
@@ -93,9 +107,10 @@ class _Fit:
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    converged: bool = True
 
 
-def _fit_regimes(signals: np.ndarray, evidence: np.ndarray) -> _Fit:
+def _fit_regimes(signals: np.ndarray, evidence: np.ndarray, max_steps: int) -> _Fit:
     """Expectation-maximisation for normal signals, starting from a split at the mean volatility.
 
     Both arguments are by date and signal. A NaN signal is no evidence.
@@ -108,7 +123,7 @@ def _fit_regimes(signals: np.ndarray, evidence: np.ndarray) -> _Fit:
     if not is_wild.any():
         return _Fit(probabilities, transitions, *_moments(values, probabilities[:, :, None] * weights))
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         means, variances = _moments(values, probabilities[:, :, None] * weights)
         # Without a floor, a regime could shrink onto a single date.
         variances += overall_variances / 100 + TOLERANCE
@@ -116,10 +131,10 @@ def _fit_regimes(signals: np.ndarray, evidence: np.ndarray) -> _Fit:
         likelihoods = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
         before = probabilities
         probabilities, transitions = _forward_backward(likelihoods, transitions)
-        if np.abs(probabilities - before).max() < _CONVERGED:
+        if converged := bool(np.abs(probabilities - before).max() < _CONVERGED):
             break
     order = np.argsort(means[:, _VOLATILITY])
-    return _Fit(probabilities[:, order], transitions[np.ix_(order, order)], means[order], variances[order])
+    return _Fit(probabilities[:, order], transitions[np.ix_(order, order)], means[order], variances[order], converged)
 
 
 def _moments(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """Segments of tickers with similar volatility, reward and drawdown, found by k-means."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,9 +14,12 @@ from barwright.operators.indicators import with_drawdown
 from barwright.scaling.scratch import materialize
 from barwright.sources.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
 # The coordinates of a ticker before they are standardized.
 AXES = {"log_volatility": "ln(volatility)", "reward": "reward", "worst_drawdown": "worst_drawdown"}
 
+MAX_STEPS = 300
 _ATTEMPTS = 5
 
 
@@ -34,11 +39,11 @@ def risk_profiles(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     )
 
 
-def risk_segments(returns: DataFrame, folder: Location, segments: int = 5) -> DataFrame:
+def risk_segments(returns: DataFrame, folder: Location, segments: int = 5, max_steps: int = MAX_STEPS) -> DataFrame:
     """``risk_profiles`` with a ``segment`` from 1, the calmest, upwards.
 
     The ``scaling`` of each axis and the segments' standardized ``centres`` are stored in ``folder``,
-    which is all that it takes to place a new ticker.
+    which is all that it takes to place a new ticker. The centres tell whether the fit ``converged``.
     """
     profiles = materialize(risk_profiles(returns))
     scaled = _standardized_axes(profiles, Dataset(folder / "scaling"))
@@ -46,16 +51,16 @@ def risk_segments(returns: DataFrame, folder: Location, segments: int = 5) -> Da
 
     possible = profiles.select(*scaled.values()).distinct().limit(segments).count()
     if possible < 2:
-        segmented = points.withColumn("segment", F.lit(1))
+        segmented, converged = points.withColumn("segment", F.lit(1)), True
     else:
-        model = _fit(points, possible)
+        model, converged = _fit(points, possible, max_steps)
         calmest_first = np.argsort([log_volatility for log_volatility, *_ in model.clusterCenters()])
         number = F.array_position(F.lit(calmest_first.tolist()), F.col("prediction")).cast("int")
         segmented = model.transform(points).withColumn("segment", number)
 
     centres = (F.avg(value).alias(axis) for axis, value in scaled.items())
-    sizes = F.count("*").alias("tickers")
-    Dataset(folder / "centres").replace(segmented.groupBy("segment").agg(sizes, *centres))
+    facts = F.count("*").alias("tickers"), F.lit(converged).alias("converged")
+    Dataset(folder / "centres").replace(segmented.groupBy("segment").agg(*facts, *centres))
     return segmented.select(*profiles.columns, "segment")
 
 
@@ -73,11 +78,12 @@ def _standardized_axes(profiles: DataFrame, scaling: Dataset) -> dict[str, Colum
     return scaled
 
 
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means to convergence, starting over if it leaves a cluster empty."""
+def _fit(points: DataFrame, clusters: int, max_steps: int) -> tuple[KMeansModel, bool]:
+    """Run k-means, starting over unless it settles with no cluster empty, and tell whether it did."""
     for attempt in range(_ATTEMPTS):
-        estimator = KMeans(k=clusters, seed=attempt, initSteps=2 + 4 * attempt, maxIter=300, tol=1e-3)
+        estimator = KMeans(k=clusters, seed=attempt, initSteps=2 + 4 * attempt, maxIter=max_steps, tol=1e-3)
         model = estimator.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        if model.summary.numIter < max_steps and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model, True
+    log.warning("the segments did not converge in %d attempts", _ATTEMPTS)
+    return model, False
