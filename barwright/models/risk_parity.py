@@ -7,18 +7,20 @@ closed form, so Newton's method runs on ``z``. Its size depends on the calendar
 needs are sums over members, which one task takes for a short list and the cluster for a long one.
 """
 
+import io
 import logging
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.correlation.panel import Panel, return_matrix, standardize, sum_over_series, unpacked_blocks
+from barwright.correlation.panel import Panel, return_matrix, series_per_block, standardize, unit_rows
 from barwright.correlation.tiles import Holdings
 from barwright.locations import Location
+from barwright.scaling.joins import lookup_join
 from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.sources.datasets import Dataset
 
@@ -27,12 +29,14 @@ log = logging.getLogger(__name__)
 # Shrinking correlations makes the answer unique even when members mirror each other.
 KEPT_CORRELATION = 0.9
 
-# The most members of a list that one task solves.
+# The most members of a list that one task solves; fewer on a long calendar.
 TASK_MEMBERS = 4_000
 
 MAX_STEPS = 200
 
 _CONVERGED = 1e-18
+_WEIGHTS = "universe_id bigint, ticker string, weight double, converged boolean"
+_SEARCHES = "universe_id bigint, search binary, converged boolean"
 
 
 def risk_parity_weights(
@@ -45,23 +49,17 @@ def risk_parity_weights(
         vectors, lengths = standardize(return_matrix(members, calendar))
         # Few members span few dimensions; these coordinates keep their dot products.
         vectors = np.linalg.qr(vectors.T, mode="r").T
-        series, converged = _solve(partial(_member_sums, vectors), vectors.shape[1], max_steps)
-        weights = _exposures(vectors, series) / lengths
-        return (
-            members.select(["universe_id", "ticker"])
-            .append_column("weight", [weights / weights.sum()])
-            .append_column("converged", pa.repeat(converged, len(members)))
-        )
+        search = NewtonSearch.start(vectors.shape[1], vectors.shape[1])
+        for _ in range(max_steps):
+            search = search.advance(search.member_sums(vectors))
+            if search.converged:
+                break
+        weights = _exposures(vectors, search.series) / lengths
+        return _weight_rows(members, weights / weights.sum(), search)
 
-    holdings = Holdings(universes, panel.moving().series, task_members)
-    layout = "universe_id bigint, ticker string, weight double, converged boolean"
-    parts = [holdings.short().groupBy("universe_id").applyInArrow(weigh, layout)]
-    if holdings.has_long_lists:
-        members = materialize(holdings.long())
-        for (universe_id,) in members.select("universe_id").distinct().toLocalIterator():
-            own = Panel(members.where(F.col("universe_id") == universe_id), calendar)
-            parts.append(_weigh_long_list(own, max_steps))
-    return reduce(DataFrame.union, parts)
+    holdings = Holdings.of_panel(universes, panel.moving(), task_members)
+    short = holdings.short().groupBy("universe_id").applyInArrow(weigh, _WEIGHTS)
+    return short.union(_weigh_long_lists(holdings, calendar, max_steps)) if holdings.has_long_lists else short
 
 
 def store_risk_parity(
@@ -79,48 +77,111 @@ def store_risk_parity(
     return weights.drop("converged")
 
 
-def _weigh_long_list(members: Panel, max_steps: int) -> DataFrame:
-    calendar = members.calendar
-    series, converged = _solve(
-        lambda trial: sum_over_series(members, partial(_member_sums, series=trial)), len(calendar), max_steps
-    )
+class NewtonSearch(NamedTuple):
+    """One list's search for the series that reproduces itself.
+
+    Curvature is measured along the columns of ``basis``. If they span all dates, every step is
+    Newton's. On a calendar too long for that, they turn towards the directions of most curvature,
+    and the others get a damped gradient step.
+    """
+
+    series: np.ndarray
+    residual: np.ndarray
+    step: np.ndarray
+    damping: float
+    basis: np.ndarray
+    converged: bool
+
+    @classmethod
+    def start(cls, size: int, directions: int) -> "NewtonSearch":
+        return cls(np.zeros(size), np.full(size, np.inf), np.zeros(size), 1.0, np.eye(size, directions), False)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "NewtonSearch":
+        return cls(*np.load(io.BytesIO(data)).values())
+
+    def to_bytes(self) -> bytes:
+        np.savez(data := io.BytesIO(), *self)
+        return data.getvalue()
+
+    def member_sums(self, vectors: np.ndarray) -> np.ndarray:
+        """The series that the exposures add up to after the next step, beside how it falls along the basis."""
+        exposures = _exposures(vectors, self.series + self.step)
+        sensitivity = KEPT_CORRELATION * exposures**2 / (1 + (1 - KEPT_CORRELATION) * exposures**2)
+        return vectors.T @ np.column_stack([exposures, sensitivity[:, None] * (vectors @ self.basis)])
+
+    def advance(self, sums: np.ndarray) -> "NewtonSearch":
+        """Take the step if it gets closer and halve it if not, given the ``member_sums`` of all members."""
+        series, damping, basis = self.series + self.step, 1.0, self.basis
+        residual = sums[:, 0] - series
+        if residual @ residual >= self.residual @ self.residual:
+            series, residual, damping = self.series, self.residual, self.damping / 2
+        along, curvature = basis.T @ residual, basis.T @ sums[:, 1:]
+        step = basis @ np.linalg.solve(np.eye(len(along)) + curvature, along)
+        if len(along) < len(series):
+            step += (residual - basis @ along) / (1 + np.linalg.eigvalsh(curvature)[0])
+            basis = np.linalg.qr(sums[:, 1:]).Q
+        if step @ residual <= _CONVERGED * (1 + series @ series):
+            return NewtonSearch(series + step, residual, step, damping, basis[:, :0], True)
+        return NewtonSearch(series, residual, damping * step, damping, basis, False)
+
+
+def _weigh_long_lists(holdings: Holdings, calendar: np.ndarray, max_steps: int) -> DataFrame:
+    """Advance all long lists together: each step is one job over the blocks of those still searching."""
+    size, directions = len(calendar), series_per_block(calendar, len(calendar))
+    members = materialize(holdings.rows.where("blocks > 1").select("universe_id", "block", "ticker", "days", "returns"))
+    blocks = members.select("universe_id", "block").distinct()
+
+    def search_in(rows):
+        data = rows["search"][0].as_py()
+        return NewtonSearch.from_bytes(data) if data else NewtonSearch.start(size, directions)
+
+    def per_block(searches, compute, layout):
+        wanted = members.join(searches, "universe_id", "left_semi").groupBy("universe_id", "block")
+        # Under new names, the two sides cannot be mistaken for each other.
+        copies = blocks.join(searches, "universe_id").toDF("list", "part", "search", "converged")
+        return wanted.cogroup(copies.groupBy("list", "part")).applyInArrow(compute, layout)
+
+    def sum_block(block, copy):
+        sums = search_in(copy).member_sums(unit_rows(block, calendar))
+        return pa.table({"universe_id": copy["list"], "search": copy["search"], "sums": [sums.tobytes()]})
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += sum(np.frombuffer(sums.as_buffer()) for sums in batch["sums"])
+        search = search_in(batch).advance(total.reshape(size, -1))
+        state = {"search": [search.to_bytes()], "converged": [search.converged]}
+        yield pa.record_batch({"universe_id": batch["universe_id"][:1], **state})
+
+    def weigh_block(block, copy):
+        search, (vectors, lengths) = search_in(copy), standardize(return_matrix(block, calendar))
+        return _weight_rows(block, _exposures(vectors, search.series) / lengths, search)
+
+    unstarted = blocks.selectExpr("universe_id", "X'' AS search", "false AS converged").distinct()
+    going, count = materialize_counting(unstarted)
+    finished = going.limit(0)
+    for _ in range(max_steps):
+        if not count:
+            break
+        sums = per_block(going, sum_block, "universe_id bigint, search binary, sums binary")
+        searches, count = materialize_counting(
+            sums.groupBy("universe_id").applyInArrow(advance, _SEARCHES), ~F.col("converged")
+        )
+        going, finished = searches.where("NOT converged"), finished.union(searches.where("converged"))
+
+    unscaled = materialize(per_block(finished.union(going), weigh_block, _WEIGHTS))
+    totals = unscaled.groupBy("universe_id").agg(F.sum("weight").alias("total"))
+    scaled = lookup_join(unscaled, totals, ["universe_id"]).withColumn("weight", F.col("weight") / F.col("total"))
+    return scaled.drop("total")
 
-    def weigh(batches):
-        for block, (vectors, lengths) in unpacked_blocks(batches, calendar):
-            weights = _exposures(vectors, series) / lengths
-            yield block.select(["universe_id", "ticker"]).append_column("weight", pa.array(weights))
 
-    unscaled = members.series.mapInArrow(weigh, "universe_id bigint, ticker string, weight double")
-    total = unscaled.agg(F.sum("weight")).first()[0]
-    return unscaled.withColumns({"weight": F.col("weight") / total, "converged": F.lit(converged)})
+def _weight_rows(members: pa.Table, weights: np.ndarray, search: NewtonSearch) -> pa.Table:
+    weighted = members.select(["universe_id", "ticker"]).append_column("weight", [weights])
+    return weighted.append_column("converged", pa.repeat(bool(search.converged), len(members)))
 
 
 def _exposures(vectors: np.ndarray, series: np.ndarray) -> np.ndarray:
     """The positive root of each member's quadratic, in a form that cancels no digits."""
     own = np.sqrt(1 - KEPT_CORRELATION)
     return np.exp(-np.arcsinh(KEPT_CORRELATION * (vectors @ series) / (2 * own))) / own
-
-
-def _member_sums(vectors: np.ndarray, series: np.ndarray) -> np.ndarray:
-    """The series that the members' exposures add up to, above how fast it falls as ``series`` rises."""
-    exposures = _exposures(vectors, series)
-    sensitivity = KEPT_CORRELATION * exposures**2 / (1 + (1 - KEPT_CORRELATION) * exposures**2)
-    return np.vstack([exposures @ vectors, (vectors.T * sensitivity) @ vectors])
-
-
-def _solve(
-    member_sums: Callable[[np.ndarray], np.ndarray], size: int, max_steps: int
-) -> tuple[np.ndarray, bool]:
-    """Find the series that reproduces itself, halving any Newton step that does not get closer."""
-    series, step, distance = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(max_steps):
-        sums = member_sums(series + step)
-        residual = sums[0] - (series + step)
-        if residual @ residual >= distance:
-            step = step / 2
-            continue
-        series, distance = series + step, residual @ residual
-        step = np.linalg.solve(np.eye(size) + sums[1:], residual)
-        if step @ residual <= _CONVERGED * (1 + series @ series):
-            return series + step, True
-    return series, False
