@@ -82,4 +82,6 @@ def predict_next_direction(kpis: DataFrame, test_from: datetime.date, folder: Lo
     """Fit, store, score and assess the direction model."""
     estimator = LogisticRegression(regParam=1e-3, tol=1e-5)
     examples = direction_examples(kpis, test_from)
-    return backtest(examples, list(FEATURES), estimator, score_direction, direction_quality, folder)
+    return backtest(
+        examples, list(FEATURES), estimator, LogisticRegressionModel, score_direction, direction_quality, folder
+    )

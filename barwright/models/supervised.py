@@ -33,22 +33,26 @@ def backtest(
     examples: DataFrame,
     features: Sequence[str],
     estimator: Estimator,
+    model_class: type[Model],
     score: Callable[[DataFrame, Model | None], DataFrame],
     assess: Callable[[DataFrame], DataFrame],
     folder: Location,
 ) -> Backtest:
-    """Fit ``estimator`` on the ``train`` split, and score all examples with the stored model.
+    """Score all examples with the model stored in ``folder``, and log and store how well it does.
 
-    ``folder`` must not hold a model yet. Without train rows none is stored and ``score`` gets None.
+    If the folder has no model yet, ``estimator`` is fitted on the ``train`` split and stored first.
+    Without train rows there is then no model, and ``score`` gets None.
     """
     is_train = F.col("split") == "train"
     examples, train_rows = materialize_counting(examples, is_train)
-    model = None
-    if train_rows:
-        fitted = estimator.fit(with_feature_vector(examples.where(is_train), features))
-        fitted.save((folder / "model").path)
-        model = type(fitted).load((folder / "model").path)
-    predictions = score(examples, model)
+    stored = folder / "model"
+    if stored.exists():
+        log.info("scoring with the model in %s", stored.path)
+    elif train_rows:
+        estimator.fit(with_feature_vector(examples.where(is_train), features)).save(stored.path)
+        log.info("fitted a model on %d rows, and stored it in %s", train_rows, stored.path)
+    predictions = score(examples, model_class.load(stored.path) if stored.exists() else None)
     quality = Dataset(folder / "quality").replace(assess(predictions))
-    log.info("fitted on %d rows; quality report under %s", train_rows, folder.path)
+    for split in sorted(quality.collect()):
+        log.info("quality: %s", split.asDict())
     return Backtest(predictions, quality)

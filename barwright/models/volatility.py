@@ -90,4 +90,4 @@ def forecast_volatility(kpis: DataFrame, test_from: datetime.date, folder: Locat
     """Fit, store, score and assess the volatility model. The fit is a single pass over the rows."""
     estimator = LinearRegression(solver="normal", regParam=1e-3)
     examples = volatility_examples(kpis, test_from)
-    return backtest(examples, FEATURES, estimator, score_volatility, forecast_errors, folder)
+    return backtest(examples, FEATURES, estimator, LinearRegressionModel, score_volatility, forecast_errors, folder)

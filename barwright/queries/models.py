@@ -1,11 +1,18 @@
-"""Queries that fit a model. What they learn is stored in a scratch folder."""
+"""Queries that fit a model.
+
+What they learn is stored in the folder ``output``, or without one in scratch space. The two
+forecasts score with the model that they find in that folder, and fit one only if there is none.
+"""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.correlation.panel import Panel
-from barwright.models import direction, factors, garch, regimes, risk_parity, segments, volatility
+from barwright.correlation.portfolios import portfolio_performance
+from barwright.locations import Location
+from barwright.models import direction, factors, garch, regimes, risk_parity, segments, simulation, volatility
 from barwright.operators.bars import daily_closes, daily_returns
 from barwright.operators.indicators import with_indicators
 from barwright.queries.defaults import TEST_FROM
@@ -13,51 +20,66 @@ from barwright.scaling.scratch import scratch_folder
 from barwright.sources.datasets import Dataset
 from barwright.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def predict_next_direction(
-    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM, output: str = ""
 ) -> DataFrame:
     """The learned chance that each ticker's next bar closes higher."""
     kpis = with_indicators(daily_closes(read_table(spark, data_dir, "bars")))
-    folder = scratch_folder(spark, "direction")
+    folder = _folder(spark, output)
     return direction.predict_next_direction(kpis, test_from, folder).predictions
 
 
 def forecast_volatility(
-    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM, output: str = ""
 ) -> DataFrame:
     """A learned forecast of each ticker's volatility over its next 30 bars."""
     kpis = with_indicators(daily_closes(read_table(spark, data_dir, "bars")))
-    folder = scratch_folder(spark, "volatility")
+    folder = _folder(spark, output)
     return volatility.forecast_volatility(kpis, test_from, folder).predictions
 
 
-def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Store each ticker's fitted GARCH parameters and next-day volatility, and return them."""
     fitted = garch.fit_garch(daily_returns(read_table(spark, data_dir, "bars")))
-    return Dataset(scratch_folder(spark, "garch")).replace(fitted)
+    stored = Dataset(_folder(spark, output) / "parameters").replace(fitted)
+    if unconverged := stored.where("NOT converged").count():
+        log.warning("the fits of %d tickers did not converge", unconverged)
+    return stored.drop("converged")
 
 
-def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_segments(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """All tickers in five segments of similar volatility, reward and drawdown."""
     returns = daily_returns(read_table(spark, data_dir, "bars"))
-    return segments.risk_segments(returns, scratch_folder(spark, "segments"))
+    return segments.risk_segments(returns, _folder(spark, output))
 
 
-def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_factors(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The three common factors that explain most of all tickers' co-movement."""
     panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
-    return factors.return_factors(panel, scratch_folder(spark, "factors"))
+    return factors.return_factors(panel, _folder(spark, output))
 
 
-def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_parity_weights(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Per list, the weights at which every ticker contributes the same share of risk."""
     universes = read_table(spark, data_dir, "universes")
     panel = Panel.from_bars(read_table(spark, data_dir, "bars"), only=universes)
-    return risk_parity.store_risk_parity(panel, universes, scratch_folder(spark, "weights"))
+    return risk_parity.store_risk_parity(panel, universes, _folder(spark, output))
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Every date labelled calm or turbulent by market-wide returns, volatility and correlation."""
     returns = daily_returns(read_table(spark, data_dir, "bars"))
-    return regimes.market_regimes(returns, scratch_folder(spark, "regimes"))
+    return regimes.market_regimes(returns, _folder(spark, output))
+
+
+def simulate_portfolio_risk(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each list's chance of a loss over the next 30 trading days, and its bad-case return and drawdown."""
+    closes = daily_closes(read_table(spark, data_dir, "bars"))
+    return simulation.simulate_risk(portfolio_performance(closes, read_table(spark, data_dir, "universes")), seed)
+
+
+def _folder(spark: SparkSession, output: str) -> Location:
+    return Location(spark, output) if output else scratch_folder(spark, "model")

@@ -1,6 +1,8 @@
 """Fitted models, by held-out accuracy or by the conditions that define their answer."""
 
 import datetime
+import logging
+import math
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from barwright.correlation.panel import Panel
-from barwright.models import direction, factors, regimes, risk_parity, segments, volatility
+from barwright.models import direction, factors, garch, regimes, risk_parity, segments, simulation, volatility
 from barwright.operators.bars import daily_closes, daily_returns
 from barwright.operators.indicators import with_indicators
 from barwright.queries import models as queries
@@ -18,7 +20,7 @@ from barwright.queries.defaults import TEST_FROM
 from barwright.sources.datasets import Dataset
 from barwright.sources.tables import read_table, ticker_list
 from tests import brute_force
-from tests.builders import rows_of, series, table
+from tests.builders import day, lists, rows_of, series, table
 from tests.comparison import assert_same_rows, run_sql
 
 DIRECTION_ROWS = f"""
@@ -145,10 +147,10 @@ def test_few_distinct_tickers_get_a_segment_each(spark, folder, kinds):
     assert rows_of(segmented, "ticker", "segment") == [(f"T{no}", no % kinds + 1) for no in range(10)]
 
 
-@pytest.mark.parametrize("one_pass_days", [factors.ONE_PASS_DAYS, 40])
-def test_factors_are_the_leading_principal_components(spark, data_dir, folder, one_pass_days):
+@pytest.mark.parametrize("directions", [factors.DIRECTIONS, 40])
+def test_factors_are_the_leading_principal_components(spark, data_dir, folder, directions):
     panel = Panel.from_bars(read_table(spark, data_dir, "bars"))
-    found = factors.return_factors(panel, folder, one_pass_days=one_pass_days).toPandas()
+    found = factors.return_factors(panel, folder, directions=directions).toPandas()
     moving = brute_force.moving_series(data_dir)
     scores = found.pivot(index="date", columns="factor_no", values="score")
     assert list(scores.index) == list(moving.index)
@@ -214,5 +216,68 @@ def test_every_date_gets_a_regime(spark, data_dir):
     days = queries.market_regimes(spark, data_dir).toPandas()
     assert sorted(days.date) == list(brute_force.returns(data_dir).index)
     assert days.p_turbulent.between(0, 1).all()
-    swing = days.groupby("regime").volatility.mean()
+    swing = days.groupby("regime").median_move.mean()
     assert swing["turbulent"] > swing["calm"]
+
+
+def test_market_figures_count_extreme_returns_in_full(spark):
+    returns = daily_returns(table(spark, "bars", series(A=[1, 100], B=[10, 11], C=[10, 9])))
+    figures = rows_of(regimes.market_conditions(returns), "date", "market_return", "volatility", "median_return")
+    assert figures[1][1:] == pytest.approx((3_300, 9_920 / 3, 10))
+
+
+def test_a_fit_that_is_cut_off_says_so(spark, odd_dir, folder):
+    bars = read_table(spark, odd_dir, "bars")
+    returns = daily_returns(bars)
+    assert set(rows_of(garch.fit_garch(returns, max_steps=1), "converged")) == {(False,)}
+    assert set(rows_of(garch.fit_garch(returns), "converged")) == {(True,)}
+    regimes.market_regimes(returns, folder, max_steps=1)
+    segments.risk_segments(returns, folder, max_steps=1)
+    assert not any(Dataset(folder / name).read().first().converged for name in ("parameters", "centres"))
+    with pytest.raises(factors.NotConverged):
+        factors.return_factors(Panel.from_bars(bars), folder, directions=4, max_passes=1)
+
+
+def test_a_model_kept_in_a_folder_scores_in_a_later_run(spark, odd_dir, folder, caplog):
+    caplog.set_level(logging.INFO, "barwright")
+    first = queries.forecast_volatility(spark, odd_dir, output=folder.path)
+    without_train_rows = queries.forecast_volatility(spark, odd_dir, datetime.date(2000, 1, 1), folder.path)
+    assert_same_rows(without_train_rows.drop("split"), first.drop("split"))
+    assert "model_error" in caplog.text
+
+
+def test_more_long_lists_take_no_more_jobs(spark, odd_dir):
+    panel, _ = Panel.from_bars(read_table(spark, odd_dir, "bars")).stored()
+
+    def jobs(count):
+        universes = table(spark, "universes", lists(*[["ACME", "XELDRU", "GAPPY"]] * count))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} long lists")
+        risk_parity.risk_parity_weights(panel, universes, task_members=2, max_steps=2)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} long lists"))
+
+    assert jobs(12) < 1.5 * jobs(1)
+
+
+def test_a_few_directions_of_curvature_find_the_same_series():
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(60, 300)) + random.normal(size=300)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    searches = [risk_parity.NewtonSearch.start(300, directions) for directions in (300, 10)]
+    for _ in range(risk_parity.MAX_STEPS):
+        searches = [one if one.converged else one.advance(one.member_sums(vectors)) for one in searches]
+    assert all(search.converged for search in searches)
+    np.testing.assert_allclose(*(search.series for search in searches), atol=1e-7)
+
+
+def test_simulated_risk_matches_the_binomial_odds_whatever_the_row_order(spark):
+    returns = {1: [10.0, -10.0] * 15, 2: [1.0] * 30, 3: [1.0] * 29}
+    rows = [(universe_id, day(no), change) for universe_id, own in returns.items() for no, change in enumerate(own)]
+    performance = spark.createDataFrame(rows, "universe_id long, date date, portfolio_return double")
+    coin, steady = found = rows_of(simulation.simulate_risk(performance))
+    assert found == rows_of(simulation.simulate_risk(performance.orderBy(F.desc("date"))))
+    assert steady == pytest.approx((2, 30, 100 * 1.01**30 - 100, 0, 0))
+    # Of all paths, 4.9% have at most 10 rises, and those with at most 15 end with a loss.
+    assert coin[2] in [pytest.approx(100 * 1.1**rises * 0.9 ** (30 - rises) - 100) for rises in (10, 11)]
+    assert coin[3] <= coin[2] + 1e-6
+    assert coin[4] == pytest.approx(sum(math.comb(30, rises) for rises in range(16)) / 2**30, abs=0.02)
