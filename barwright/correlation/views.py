@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from barwright.correlation.pairs import both_ways
 from barwright.correlation.tiles import list_members
+from barwright.functions.names import distinct_names
 from barwright.functions.numeric import rounded
 from barwright.scaling.groups import measure_groups
 from barwright.scaling.ranking import WINDOW_ROWS, number_large_groups, number_small_groups
 
-MAX_WIDE_COLUMNS = 2_000
-
 
 def ranked_correlations(
     correlations: DataFrame, universes: DataFrame, window_rows: int = WINDOW_ROWS
@@ -24,24 +23,36 @@ def ranked_correlations(
     return number(correlations, ["universe_id"], order).drop("group_rows")
 
 
+def list_axes(universes: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Each list's distinct tickers, numbered by ``row_no`` from 1 in list order."""
+    longest = measure_groups(universes, ["universe_id"]).largest
+    number = number_large_groups if longest > window_rows else number_small_groups
+    members = list_members(universes).withColumnRenamed("position", "listed_at")
+    numbered = number(members, ["universe_id"], ["listed_at"])
+    return numbered.select("universe_id", "ticker", F.col("position").cast("int").alias("row_no"))
+
+
 def correlation_matrix(
     correlations: DataFrame, universes: DataFrame, window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
     """Every list's symmetric matrix, one row per cell, with both axes numbered in list order."""
-    longest = measure_groups(universes, ["universe_id"]).largest
-    number = number_large_groups if longest > window_rows else number_small_groups
-    members = list_members(universes).withColumnRenamed("position", "listed_at")
-    axis = number(members, ["universe_id"], ["listed_at"]).select(
-        "universe_id", "ticker", F.col("position").cast("int")
-    )
-    mirrored = (
-        both_ways(correlations)
-        .join(axis.toDF("universe_id", "ticker1", "row_no"), ["universe_id", "ticker1"])
-        .join(axis.toDF("universe_id", "ticker2", "column_no"), ["universe_id", "ticker2"])
+    axes = list_axes(universes, window_rows)
+    return (
+        _cells(correlations, axes)
+        .join(axes.toDF("universe_id", "ticker1", "row_no"), ["universe_id", "ticker1"])
         .select("universe_id", "row_no", "column_no", "ticker1", "ticker2", "correlation")
     )
-    diagonal = axis.select("universe_id", "position", "position", "ticker", "ticker", F.lit(1.0))
-    return mirrored.union(diagonal)
+
+
+def with_heatmap_rows(members: DataFrame, correlations: DataFrame, axes: DataFrame) -> DataFrame:
+    """Give each list member its row of the matrix as the array ``heatmap_row``, which suits any length.
+
+    ``correlations`` must have every pair of the lists, if need be with a null value.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "correlation")))["correlation"]
+    cells = _cells(correlations, axes).withColumnRenamed("ticker1", "ticker")
+    rows = cells.groupBy("universe_id", "ticker").agg(in_order.alias("heatmap_row"))
+    return members.join(rows, ["universe_id", "ticker"])
 
 
 def wide_correlation_matrix(
@@ -49,15 +60,18 @@ def wide_correlation_matrix(
 ) -> DataFrame:
     """One list's matrix with a ``ticker`` column and one column per member, in list order."""
     wanted = F.col("universe_id") == universe_id
-    members = list_members(universes.where(wanted)).orderBy("position").take(MAX_WIDE_COLUMNS + 1)
-    if len(members) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"list {universe_id} is too long for the wide form; use correlation_matrix")
+    axes = list_axes(universes.where(wanted))
+    tickers = [member.ticker for member in sorted(axes.collect(), key=lambda member: member.row_no)]
     return (
-        correlation_matrix(correlations.where(wanted), universes.where(wanted))
-        .groupBy("row_no", "ticker1")
-        .pivot("column_no", list(range(1, len(members) + 1)))
-        .max("correlation")
+        with_heatmap_rows(axes, correlations.where(wanted), axes)
         .orderBy("row_no")
-        .drop("row_no")
-        .toDF("ticker", *(member.ticker for member in members))
+        .selectExpr("ticker", *(f"heatmap_row[{place}]" for place in range(len(tickers))))
+        .toDF(*distinct_names(["ticker", *tickers]))
     )
+
+
+def _cells(correlations: DataFrame, axes: DataFrame) -> DataFrame:
+    """Both orders of every pair, and the diagonal, with the number of the second ticker."""
+    columns = axes.toDF("universe_id", "ticker2", "column_no")
+    diagonal = columns.withColumns({"ticker1": F.col("ticker2"), "correlation": F.lit(1.0)})
+    return both_ways(correlations).join(columns, ["universe_id", "ticker2"]).unionByName(diagonal)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.names import distinct_names
 from barwright.functions.series import DAILY
 from barwright.functions.times import last_published_day
 from barwright.operators.bars import CLOSE_PRECEDENCE, filter_universe, keep_fullest
@@ -38,6 +39,7 @@ def latest_snapshot(kpis: DataFrame) -> DataFrame:
 def returns_pivot(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per market date and one lower-case column of returns per ticker, in the given order.
 
+    A name that is taken already gets a number, as in ``acme_2``.
     Only the given tickers' bars are shuffled; all others merely contribute their dates.
     """
     tickers = list(dict.fromkeys(tickers))
@@ -52,7 +54,7 @@ def returns_pivot(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
         .pivot("place", list(range(1, len(tickers) + 1)))
         .max("daily_return")
     )
-    return dates.join(wide, "date", "left").toDF("date", *(ticker.lower() for ticker in tickers))
+    return dates.join(wide, "date", "left").toDF(*distinct_names(["date", *map(str.lower, tickers)]))
 
 
 def answer_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
