@@ -13,6 +13,8 @@ from barwright.locations import Location
 from barwright.plans import refresh as stages
 from barwright.plans.feed import BarStore, monthly_batches
 from barwright.plans.lake import Lake
+from barwright.plans.published import PublishedLake
+from barwright.plans.snapshots import SnapshotTable
 from barwright.plans.validation import validate as validate_bars
 from barwright.queries.listing import all_queries
 from barwright.schemas import BARS
@@ -55,6 +57,9 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one batch"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query's parameter"},
     "--save": {"help": "new folder for the whole result; without it the first rows are shown"},
+    "--days": {"type": datetime.date.fromisoformat, "nargs": "+", "help": "by default all days with downloads"},
+    "ticker": {"help": "the ticker, exactly as it is written in the bars"},
+    "universe_id": {"type": int, "help": "the number of the list"},
     "job": {"choices": STREAMS},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -81,7 +86,7 @@ def ingest_folders(spark: SparkSession, args: argparse.Namespace) -> None:
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the raw layer's columns and keys."""
     lake = _lake(spark, args)
-    stages.check_raw_layer(spark.read.parquet(args.raw) if args.raw else lake.raw.read(), lake)
+    stages.check_raw_layer(Location(spark, args.raw) if args.raw else lake.raw.current(), lake)
 
 
 def transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,6 +101,27 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(dict(stages.load(_lake(spark, args)).collect()))
 
 
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve one ticker's indicator history from what a lake has published."""
+    _deliver(PublishedLake(Location(spark, args.lake)).ticker_history(args.ticker), args)
+
+
+def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve one list's correlation matrix from what a lake has published."""
+    _deliver(PublishedLake(Location(spark, args.lake)).heatmap(args.universe_id), args)
+
+
+def dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve every list's headline figures and heatmap from what a lake has published."""
+    _deliver(PublishedLake(Location(spark, args.lake)).dashboards(), args)
+
+
+def snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild past days' headline indicators from only the downloads known by then."""
+    inputs = _tables(spark, args, ["vendor_files", "universes"])
+    _print_counts({"snapshots": SnapshotTable(Location(spark, args.output)).rebuild(*inputs, args.days).count()})
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the lake's old versions, which a retention job may remove."""
     for folder in _lake(spark, args).superseded():
@@ -136,11 +162,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     function = all_queries()[args.name]
-    result = function(spark, args.data, **dict(_parameter(function, text) for text in args.set))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    _deliver(function(spark, args.data, **dict(_parameter(function, text) for text in args.set)), args)
 
 
 COMMANDS = {
@@ -150,6 +172,10 @@ COMMANDS = {
     check: ["--lake", "--raw"],
     transform: ["--data", "--lake", "--raw"],
     load: ["--lake", "--database"],
+    history: ["ticker", "--lake", "--save"],
+    heatmap: ["universe_id", "--lake", "--save"],
+    dashboards: ["--lake", "--save"],
+    snapshots: ["--data", "--output", "--days"],
     superseded: ["--lake", "--database"],
     superseded_outputs: ["--output"],
     validate: ["--data", "--output"],
@@ -193,6 +219,13 @@ def _as_of(args: argparse.Namespace) -> datetime.date:
     return args.as_of or datetime.datetime.now(datetime.UTC).date()
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
 def _print_counts(counts: dict[str, int]) -> None:
     for name, count in counts.items():
         print(f"{name}\t{count}")

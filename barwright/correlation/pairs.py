@@ -15,6 +15,7 @@ from barwright.correlation.panel import (
     market_calendar,
     pack_returns,
     return_matrix,
+    series_per_block,
     standardize,
     unit_rows,
 )
@@ -28,7 +29,8 @@ from barwright.correlation.tiles import (
     map_tiles,
 )
 from barwright.functions.numeric import rounded
-from barwright.operators.bars import daily_closes, daily_returns
+from barwright.operators.bars import daily_closes, daily_returns, filter_universe
+from barwright.operators.indicators import with_returns
 from barwright.operators.market import with_listing
 from barwright.scaling.groups import top_per_group
 from barwright.scaling.ranking import exact_medians
@@ -52,6 +54,24 @@ def pairwise_correlations(
     return map_tiles(holdings.rows, correlate, order=LIST_ORDER)
 
 
+def changed_correlations(
+    panel: Panel, universes: DataFrame, changed: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The rows of ``pairwise_correlations`` in which at least one of the ``changed`` tickers takes part."""
+    calendar = panel.calendar
+
+    def correlate(tile: Tile) -> pa.Table:
+        is_changed = tile.members["changed"].is_valid().to_numpy()
+        wanted = is_changed[tile.rows, None] | is_changed[tile.columns]
+        matrix = tile.correlations(unit_rows(tile.members, calendar)) if wanted.any() else np.zeros(wanted.shape)
+        return tile.pairs({"correlation": matrix}, wanted)
+
+    marks = changed.select("ticker", F.lit(True).alias("changed")).distinct()
+    marked = panel.series.join(marks, "ticker", "left")
+    holdings = Holdings(universes, marked, series_per_block(calendar, block_size), "left", ["changed"])
+    return map_tiles(holdings.rows, correlate, order=LIST_ORDER)
+
+
 def common_date_correlations(
     panel: Panel, universes: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -163,11 +183,12 @@ def closest_peers(
 def most_traded_correlations(bars: DataFrame, count: int = 1_000) -> DataFrame:
     """The correlation of every pair among the ``count`` tickers with the greatest volume."""
     total_volume = F.zeroifnull(F.sum(F.col("volume").cast("decimal(20,0)"))).alias("volume")
-    volumes = daily_closes(bars).groupBy("ticker").agg(total_volume)
+    closes, calendar = concurrently(bars.sparkSession, lambda: daily_closes(bars), lambda: market_calendar(bars))
+    volumes = closes.groupBy("ticker").agg(total_volume)
     chosen = materialize(as_one_list(volumes.orderBy(F.desc("volume"), "ticker").limit(count)))
+    panel = Panel(pack_returns(with_returns(filter_universe(closes, chosen))), calendar)
     # Blocks of half the usual size keep several tasks busy with this single list.
-    pairs = pairwise_correlations(Panel.from_bars(bars, only=chosen), chosen, BLOCK_SIZE // 2)
-    return pairs.drop("universe_id")
+    return pairwise_correlations(panel, chosen, BLOCK_SIZE // 2).drop("universe_id")
 
 
 def sector_correlations(bars: DataFrame, listings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import Tickers, daily_returns
+from barwright.operators.bars import Tickers, daily_returns, filter_universe
 from barwright.scaling.scratch import materialize_counting
 from barwright.session import concurrently
 
@@ -43,9 +43,9 @@ class Panel:
         return cls(pack_returns(returns), calendar)
 
     @classmethod
-    def from_returns(cls, returns: DataFrame) -> Panel:
-        """From stored rows that already have one ``daily_return`` per ticker and date."""
-        return cls(pack_returns(returns), market_calendar(returns))
+    def from_returns(cls, returns: DataFrame, only: Tickers | None = None) -> Panel:
+        """Like ``from_bars``, from stored rows that already have one ``daily_return`` per ticker and date."""
+        return cls(pack_returns(returns if only is None else filter_universe(returns, only)), market_calendar(returns))
 
     def moving(self) -> Panel:
         """Without the constant series. As a first row has no return, those are all zeros."""

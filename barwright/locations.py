@@ -39,6 +39,23 @@ class Location:
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names]
 
+    def descendants(self) -> list[Location]:
+        """All files and folders below this folder, each folder after its contents."""
+        system, path = self._resolve()
+        found = []
+        for status in system.listStatus(path):
+            child = self / status.getPath().getName()
+            found += [*child.descendants(), child] if status.isDirectory() else [child]
+        return found
+
+    def remove(self) -> int | None:
+        """Remove a file and return its size. A folder goes only if it is empty, and has no size."""
+        system, path = self._resolve()
+        size = self.size() if system.isFile(path) else None
+        if not self.children():
+            system.delete(path, False)
+        return size
+
     def size(self) -> int:
         """Bytes stored at and below the path."""
         system, path = self._resolve()

@@ -4,14 +4,13 @@ import datetime
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.indicators import period_return
-from barwright.functions.numeric import finite_or_null
-from barwright.functions.vendor_text import field_name
-from barwright.scaling.groups import measure_groups, partition_for_work
-from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
+from barwright.scaling.groups import crowded_groups, measure_groups, partition_for_work
+from barwright.scaling.joins import lookup_join
+from barwright.schemas import BAR_KEY, BARS
 from barwright.settings import LOOKBACK_DAYS
 
 # Volume grows during the session, so among rival bars the one with most volume is the most
@@ -28,23 +27,6 @@ _ROWS_PER_TASK = 1_000_000
 Tickers = DataFrame | Sequence[str]
 
 
-def normalize_columns(download: DataFrame) -> DataFrame:
-    """Bring one ticker's download, with flat or two-level names, to the date and five values.
-
-    Absent values become null columns, NaN becomes null, and other columns are dropped.
-    """
-    named = download.toDF(*map(field_name, download.columns))
-    names = ["date", *BAR_VALUES]
-    whole = named.withColumns({name: F.lit(None) for name in names if name not in named.columns})
-    typed = whole.select(*(F.col(name).try_cast(BARS[name].dataType) for name in names))
-    return typed.withColumns({name: finite_or_null(name) for name in PRICES})
-
-
-def tag_ticker(download: DataFrame, ticker: str) -> DataFrame:
-    """Record on every row which ticker a download belongs to."""
-    return download.withColumn("ticker", F.lit(ticker))
-
-
 def union_bars(sources: Iterable[DataFrame]) -> DataFrame:
     """Stack sources by column name, keeping repeats; a column that a source lacks is null there."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
@@ -57,12 +39,16 @@ def filter_universe(rows: DataFrame, tracked: Tickers) -> DataFrame:
     return rows.where(F.col("ticker").isin(list(tracked)))
 
 
-def filter_lookback(rows: DataFrame, as_of: datetime.date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Keep the ``days`` calendar days before ``as_of``, whose own session is not over yet."""
+def in_lookback(as_of: datetime.date, days: int = LOOKBACK_DAYS) -> Column:
+    """Whether ``date`` is among the ``days`` calendar days before ``as_of``, whose own session is not over yet."""
     if days < 1:
         raise ValueError(f"the look-back must be at least one day, not {days}")
-    first = as_of - datetime.timedelta(days=days)
-    return rows.where((F.col("date") >= first) & (F.col("date") < as_of))
+    return (F.col("date") >= as_of - datetime.timedelta(days=days)) & (F.col("date") < as_of)
+
+
+def filter_lookback(rows: DataFrame, as_of: datetime.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Keep the rows that are ``in_lookback``."""
+    return rows.where(in_lookback(as_of, days))
 
 
 def keep_fullest(bars: DataFrame, precedence: Sequence[str] = BAR_PRECEDENCE) -> DataFrame:
@@ -76,30 +62,38 @@ def as_series(
     precedence: Sequence[str] = BAR_PRECEDENCE,
     only: Tickers | None = None,
     series_rows: int = SERIES_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``keep_fullest``, partitioned by ticker and sorted by date for the windows that follow.
 
     The ticker column is counted first. Normally no ticker is large, and one shuffle serves both to
-    drop the repeats and to run the windows. If one is, the repeats are aggregated away beforehand.
-    Tickers outside ``only`` are dropped after the count, which then needs no join, and before the shuffle.
+    drop the repeats and to run the windows. The repeats of one that is are aggregated away
+    beforehand. A list in ``only`` narrows the scan; a table is joined after the count.
     """
+    if only is not None and not isinstance(only, DataFrame):
+        bars = filter_universe(bars, only)
     sizes = measure_groups(bars, ["ticker"])
     if sizes.largest > series_rows:
-        bars = keep_fullest(bars, precedence)
-    if only is not None:
+        marked = lookup_join(bars, crowded_groups(bars, ["ticker"], series_rows), ["ticker"], "left")
+        swollen = F.isnotnull("group_rows")
+        bars = keep_fullest(marked.where(swollen), precedence).union(marked.where(~swollen)[[*BAR_KEY, *precedence]])
+    if isinstance(only, DataFrame):
         bars = filter_universe(bars, only)
+    if partitions:
+        bars = bars.repartition(partitions, "ticker")
+    else:
+        bars = partition_for_work(bars, "ticker", sizes.total, _ROWS_PER_TASK)
     fullest_last = Window.partitionBy("ticker").orderBy("date", *precedence)
     return (
-        partition_for_work(bars, "ticker", sizes.total, _ROWS_PER_TASK)
-        .select(*BAR_KEY, *precedence, F.lead("date").over(fullest_last).alias("_next_date"))
+        bars.select(*BAR_KEY, *precedence, F.lead("date").over(fullest_last).alias("_next_date"))
         .where("_next_date IS DISTINCT FROM date")
         .drop("_next_date")
     )
 
 
-def daily_bars(bars: DataFrame) -> DataFrame:
+def daily_bars(bars: DataFrame, partitions: int | None = None) -> DataFrame:
     """One whole bar per ticker and date."""
-    return as_series(bars).select(*BARS.names)
+    return as_series(bars, partitions=partitions).select(*BARS.names)
 
 
 def daily_closes(bars: DataFrame, only: Tickers | None = None) -> DataFrame:

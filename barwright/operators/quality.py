@@ -1,10 +1,16 @@
 """Checks on the raw layer and on the indicators computed from it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from barwright.functions.series import DAILY
 from barwright.functions.times import month_start
+from barwright.locations import Location
 from barwright.operators.calendars import date_bitmaps, date_word, with_calendar_flag
 from barwright.scaling.joins import lookup_join, salted_join
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS
@@ -32,6 +38,9 @@ KPI_RANGES = {
     "rsi": (0, 100),
 }
 
+# For each type in the bars schema, a value that no bar has.
+_ABSENT = {"date": "DATE '9999-12-29'", "double": "-1.25E307", "bigint": "-9223372036854775783L", "string": "'\\0\\0'"}
+
 
 def schema_problems(bars: DataFrame) -> list[str]:
     """How a table's columns and types depart from the bars schema. Column order is free."""
@@ -44,6 +53,32 @@ def schema_problems(bars: DataFrame) -> list[str]:
     ]
 
 
+def stored_schema_problems(layer: Location) -> list[str]:
+    """``schema_problems`` of a Parquet layer as it is stored, over all of its files."""
+    try:
+        merged = layer.spark.read.parquet(layer.path, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+            raise
+        return ["the files give one column different types"]
+    if problems := schema_problems(merged):
+        return problems
+
+    # Merging hides a column that only some files lack. Spark fills it there with its declared default.
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in BARS}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": absent[field.name]}) for field in BARS]
+    is_absent = [f"{name} = {value}" for name, value in absent.items()]
+    incomplete = layer.spark.read.schema(StructType(marked)).parquet(layer.path).where(" OR ".join(is_absent))
+    files = incomplete.agg(*(F.min(F.when(F.expr(test), F.col("_metadata.file_name"))) for test in is_absent)).first()
+    return [f"{name}: missing from {file}" for name, file in zip(absent, files) if file]
+
+
+def schema_report(spark: SparkSession, problems: Sequence[str]) -> DataFrame:
+    """Problems with a layer's columns in the form of ``key_problems``, without any key."""
+    columns = "ticker string, date date, row_count bigint, distinct_rows bigint, problem string"
+    return spark.createDataFrame([(None, None, None, None, problem) for problem in problems], columns)
+
+
 def key_problems(bars: DataFrame) -> DataFrame:
     """The keys that are ``repeated`` exactly, ``conflicting`` in their values, or a ``null_key``.
 

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+from itertools import starmap
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.locations import Location
+from barwright.plans.published import published_versions
 from barwright.scaling.scratch import scratch_folder
 from barwright.schemas import BARS
 from barwright.sources.catalog import table_folder
 from barwright.sources.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
+
+class Freed(NamedTuple):
+    files: int
+    bytes: int
+
 
 class Lake:
     """The raw and clean layers, their reports, and the database that serves the clean layer."""
@@ -21,7 +35,7 @@ class Lake:
         self.raw = Dataset(root / "raw" / "bars", BARS)
         self.rejected_lines = Dataset(root / "raw" / "rejected_lines")
         self.key_report = Dataset(root / "raw" / "key_report")
-        self.kpis = Dataset(root / "clean" / "kpis")
+        self.kpis = Dataset(root / "clean" / "kpis", bucketed=True)
         self.correlations = Dataset(root / "clean" / "correlations")
 
     @classmethod
@@ -46,5 +60,38 @@ class Lake:
         """Old versions that no dataset or table reads any more, for a retention job to remove."""
         tables = filter(self.spark.catalog.tableExists, map(self.table_name, self.clean))
         served = {table_folder(self.spark, table).qualified() for table in tables}
-        datasets = (self.raw, self.rejected_lines, self.key_report, *self.clean.values())
-        return [old for data in datasets for old in data.superseded() if old.qualified() not in served]
+        served |= {version.qualified() for version in published_versions(self.root).values()}
+        return [old for data in self._datasets() for old in data.superseded() if old.qualified() not in served]
+
+    def reclaim(self) -> Freed:
+        """Free those superseded versions that were written through this very object.
+
+        Whatever an earlier process wrote stays, and is only listed by ``superseded``. DataFrames that
+        were made from a freed version can no longer be read.
+        """
+        unused = self.superseded()
+        sizes = [size for dataset in self._datasets() for size in dataset.reclaim(unused)]
+        log.info("freed %d files and %d bytes under %s", len(sizes), sum(sizes), self.root.path)
+        return Freed(len(sizes), sum(sizes))
+
+    def usage(self) -> DataFrame:
+        """Per large dataset: the rows that a reader gets, the rows in all its versions, and its dates."""
+
+        def measure(name: str, dataset: Dataset) -> DataFrame:
+            current = dataset.read()
+            stored = self.spark.read.schema(current.schema).parquet(*(version.path for version in dataset.versions()))
+            is_current = F.col("_metadata.file_path").rlike(f"/{dataset.current().name}/[^/]+$")
+            date = F.when(is_current, F.col("date")) if "date" in current.columns else F.lit(None).cast("date")
+            return stored.agg(
+                F.lit(name).alias("dataset"),
+                F.count_if(is_current).alias("row_count"),
+                F.count("*").alias("stored_rows"),
+                F.min(date).alias("first_date"),
+                F.max(date).alias("last_date"),
+            )
+
+        datasets = {"raw_bars": self.raw, "clean_kpis": self.kpis, "clean_correlations": self.correlations}
+        return reduce(DataFrame.union, starmap(measure, datasets.items()))
+
+    def _datasets(self) -> list[Dataset]:
+        return [self.raw, self.rejected_lines, self.key_report, *self.clean.values()]

@@ -9,19 +9,24 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel
-from barwright.operators.bars import daily_bars, filter_universe
+from barwright.locations import Location
+from barwright.operators.bars import daily_bars
 from barwright.operators.indicators import with_indicators
-from barwright.operators.quality import key_problems, schema_problems
+from barwright.operators.quality import key_problems, schema_problems, schema_report, stored_schema_problems
 from barwright.plans.journal import Journal
 from barwright.plans.lake import Lake
+from barwright.plans.published import record_publication
+from barwright.schemas import BARS
 from barwright.session import concurrently
 from barwright.settings import DAILY_INDICATORS, LOOKBACK_DAYS, IndicatorSettings
 from barwright.sources import catalog
-from barwright.sources.landed_folders import LandedFolders
-from barwright.sources.vendor_files import downloaded_bars, parse_vendor_files, rejected_lines
+from barwright.sources.datasets import bucket_count, default_buckets
+from barwright.sources.landed_folders import landed_lines
+from barwright.sources.vendor_files import ACCEPTED, accepted_lines, newest_lines, rejected_lines, tracked_lines
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +34,9 @@ STAGES = ("extract", "check", "kpis", "correlations", "load")
 
 
 class RawLayerRefused(ValueError):
-    """The raw layer must not be published. ``report`` lists the bad keys, if they are the cause."""
+    """The raw layer must not be published. ``report`` lists its bad keys or columns."""
 
-    def __init__(self, message: str, report: DataFrame | None = None):
+    def __init__(self, message: str, report: DataFrame):
         super().__init__(message)
         self.report = report
 
@@ -47,36 +52,50 @@ def extract(
 
     Lines that hold no bar are quarantined and do not stop the run.
     """
-    bars = downloaded_bars(vendor_files, universes, as_of, lookback_days)
-    rejected = filter_universe(rejected_lines(parse_vendor_files(vendor_files)), universes)
-    return _replace_raw_layer(bars, rejected, lake)
+    lines = newest_lines(tracked_lines(vendor_files, universes), as_of, lookback_days)
+    return _replace_raw_layer(lines, "file_id", lake)
 
 
 def ingest_folders(landing: str, lake: Lake) -> int:
-    """Replace the raw layer by all bars in per-ticker folders, as they are; return its row count."""
-    folders = LandedFolders(lake.spark, landing)
-    return _replace_raw_layer(folders.bars(), folders.rejected_lines(), lake)
+    """Replace the raw layer by all bars in per-ticker folders, as they are; return its row count.
 
-
-def _replace_raw_layer(bars: DataFrame, rejected: DataFrame, lake: Lake) -> int:
-    row_count, rejected_count = concurrently(
-        lake.spark,
-        lambda: lake.raw.replace(bars).count(),
-        lambda: lake.rejected_lines.replace(rejected).count(),
-    )
-    log.info("raw layer: %d bars written, %d lines quarantined", row_count, rejected_count)
+    Lines and whole files that cannot be read are quarantined.
+    """
+    return _replace_raw_layer(landed_lines(lake.spark, landing), "path", lake)
+
+
+def _replace_raw_layer(lines: DataFrame, file_column: str, lake: Lake) -> int:
+    """Write bars and quarantine from one parse, which is repeated only for the part that an executor loses."""
+    lines.persist()
+    try:
+        row_count, line_count = lines.agg(F.count_if(F.col("status") == ACCEPTED), F.count("*")).first()
+        concurrently(
+            lake.spark,
+            lambda: lake.raw.replace(accepted_lines(lines)),
+            lambda: lake.rejected_lines.replace(rejected_lines(lines, file_column)),
+        )
+    finally:
+        lines.unpersist()
+    log.info("raw layer: %d bars written, %d lines quarantined", row_count, line_count - row_count)
     return row_count
 
 
-def check_raw_layer(raw: DataFrame, lake: Lake) -> DataFrame:
-    """Write the key report and return it, empty. Raise ``RawLayerRefused`` unless the layer passes."""
-    if problems := schema_problems(raw):
-        raise RawLayerRefused(f"the raw layer has the wrong columns: {'; '.join(problems)}")
-    report = lake.key_report.replace(key_problems(raw))
+def check_raw_layer(raw: Location | DataFrame, lake: Lake) -> DataFrame:
+    """Write the key report, and return the layer's bars. Raise ``RawLayerRefused`` unless it passes.
+
+    Give a stored layer by its location. Its files are then checked as they are, whereas reading
+    them with the declared schema would turn a missing column into nulls.
+    """
+    is_stored = isinstance(raw, Location)
+    if problems := stored_schema_problems(raw) if is_stored else schema_problems(raw):
+        report = lake.key_report.replace(schema_report(lake.spark, problems))
+        raise RawLayerRefused(f"the raw layer has the wrong columns: {'; '.join(problems)}", report)
+    bars = lake.spark.read.schema(BARS).parquet(raw.path) if is_stored else raw
+    report = lake.key_report.replace(key_problems(bars))
     if not report.isEmpty():
         where = lake.key_report.current().path
         raise RawLayerRefused(f"the raw layer has null or repeated keys; see {where}", report)
-    return report
+    return bars
 
 
 def transform(
@@ -91,34 +110,47 @@ def transform(
     return lake.kpis.read()
 
 
-def replace_kpis(bars: DataFrame, lake: Lake, settings: IndicatorSettings = DAILY_INDICATORS) -> None:
-    """The first half of ``transform``."""
-    lake.kpis.replace(with_indicators(daily_bars(bars), settings))
+def replace_kpis(
+    bars: DataFrame, lake: Lake, settings: IndicatorSettings = DAILY_INDICATORS, checked: bool = False
+) -> None:
+    """The first half of ``transform``. Bars that have been ``checked`` are not searched for rivals again.
+
+    The one shuffle that the indicators need also forms the buckets in which they are stored.
+    """
+    buckets = default_buckets(lake.spark)
+    series = bars.select(*BARS.names).repartition(buckets, "ticker") if checked else daily_bars(bars, buckets)
+    lake.kpis.replace(with_indicators(series, settings))
 
 
-def replace_correlations(universes: DataFrame, lake: Lake) -> None:
-    """The second half of ``transform``, which reads its returns from what the first wrote."""
-    lake.correlations.replace(pairwise_correlations(Panel.from_returns(lake.kpis.read()), universes))
+def replace_correlations(universes: DataFrame, lake: Lake, panel: Panel | None = None) -> None:
+    """The second half of ``transform``, which by default reads its returns from what the first wrote.
+
+    The lists are stored with their correlations, so that the lake can be served on its own.
+    """
+    panel = panel or Panel.from_returns(lake.kpis.read(), only=universes)
+    lake.correlations.replace(pairwise_correlations(panel, universes), attachments={"lists": universes})
 
 
 def load(lake: Lake, tables: Sequence[str] = ("kpis", "correlations")) -> DataFrame:
     """Publish clean datasets as tables of the same names, and return the tables' row counts.
 
-    Everything that could stop any table is checked before the first is touched.
+    Everything that could stop any table is checked before the first is touched. The lake itself
+    records the publication too, for readers that do not share this catalog.
     """
     versions = {name: (lake.clean[name].current(), lake.clean[name].read().schema) for name in tables}
     for name in versions:
         catalog.require_replaceable(lake.spark, lake.table_name(name))
     catalog.create_database(lake.database, lake.root / "warehouse")
     for name, (folder, schema) in versions.items():
-        catalog.publish_table(lake.table_name(name), folder, schema)
+        catalog.publish_table(lake.table_name(name), folder, schema, bucket_count(folder))
+    record_publication(lake.root, {name: folder for name, (folder, _) in versions.items()})
     return catalog.row_counts({name: lake.table(name) for name in versions})
 
 
-def refresh_from_raw(raw: DataFrame, universes: DataFrame, lake: Lake) -> DataFrame:
+def refresh_from_raw(raw: Location | DataFrame, universes: DataFrame, lake: Lake) -> DataFrame:
     """Check, transform and load a raw layer made elsewhere; return the tables' row counts."""
-    check_raw_layer(raw, lake)
-    transform(raw, universes, lake)
+    replace_kpis(check_raw_layer(raw, lake), lake, checked=True)
+    replace_correlations(universes, lake)
     return load(lake)
 
 
@@ -139,8 +171,8 @@ def refresh(
     published: dict[str, int] = {}
     stages = {
         "extract": (lake.raw, lambda: extract(vendor_files, universes, lake, as_of, lookback_days)),
-        "check": (lake.key_report, lambda: check_raw_layer(lake.raw.read(), lake)),
-        "kpis": (lake.kpis, lambda: replace_kpis(lake.raw.read(), lake, settings)),
+        "check": (lake.key_report, lambda: check_raw_layer(lake.raw.current(), lake)),
+        "kpis": (lake.kpis, lambda: replace_kpis(lake.raw.read(), lake, settings, checked=True)),
         "correlations": (lake.correlations, lambda: replace_correlations(universes, lake)),
         "load": (None, lambda: published.update(load(lake).collect())),
     }

@@ -4,14 +4,16 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.locations import Location
 from barwright.operators.quality import compare_refreshes
 from barwright.plans import refresh as job
 from barwright.plans.lake import Lake
+from barwright.plans.snapshots import SnapshotTable
 from barwright.queries import sql
 from barwright.queries.defaults import AS_OF, HOUSE_LIST
 from barwright.settings import LOOKBACK_DAYS
 from barwright.sources.catalog import row_counts
-from barwright.sources.tables import read_table, ticker_list
+from barwright.sources.tables import read_table, table_path, ticker_list
 
 
 def _transformed_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -46,10 +48,10 @@ GROUP BY ticker, date HAVING sum(copies) > 1
 
 
 def refresh_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the bars to the refresh as its raw layer, and return the report on their keys."""
-    lake = Lake.scratch(spark)
+    """Offer the bars to the refresh as its raw layer, and return the report on their columns and keys."""
+    lake, bars = Lake.scratch(spark), Location(spark, table_path(data_dir, "bars"))
     try:
-        job.refresh_from_raw(read_table(spark, data_dir, "bars"), ticker_list(spark, HOUSE_LIST), lake)
+        job.refresh_from_raw(bars, ticker_list(spark, HOUSE_LIST), lake)
     except job.RawLayerRefused as refusal:
         return refusal.report
     return lake.key_report.read()
@@ -136,3 +138,47 @@ def refresh_next_day(spark: SparkSession, data_dir: str, as_of: datetime.date =
     before = lake.table("kpis")
     job.refresh(files, universes, lake, as_of + datetime.timedelta(days=1))
     return compare_refreshes(before, lake.table("kpis"))
+
+
+RECLAIM_LAKE_SPACE_SQL = f"""
+WITH {sql.VENDOR_LINES}, {sql.PAIRS_IN_LIST_ORDER},
+layer AS (
+    SELECT DISTINCT ticker, date FROM lines
+    WHERE ticker IN (SELECT ticker FROM universes) AND date BETWEEN DATE '2023-10-03' AND DATE '2025-10-01'
+)
+SELECT unnest(['raw_bars', 'clean_kpis']) AS dataset, count(*) AS row_count, count(*) AS stored_rows,
+       min(date) AS first_date, max(date) AS last_date
+FROM layer
+UNION ALL SELECT 'clean_correlations', count(*), count(*), NULL, NULL FROM pairs
+"""
+
+
+def reclaim_lake_space(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
+    """Refresh a new lake on two days in a row, free what the second run replaced, and measure the rest."""
+    files, universes, lake = _refresh_inputs(spark, data_dir)
+    for day in (as_of, as_of + datetime.timedelta(days=1)):
+        job.refresh(files, universes, lake, day)
+    lake.reclaim()
+    return lake.usage()
+
+
+POINT_IN_TIME_SNAPSHOTS_SQL = f"""
+WITH {sql.VENDOR_LINES},
+kept AS (
+    SELECT date, open, high, low, close, volume, {{'as_of': as_of, 'name': lines.ticker}} AS ticker
+    FROM lines JOIN (SELECT DISTINCT fetched_at::DATE AS as_of FROM vendor_files)
+        ON fetched_at::DATE <= as_of AND date >= as_of - 730 AND date < as_of
+    WHERE lines.ticker IN (SELECT ticker FROM universes)
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, lines.ticker, date ORDER BY fetched_at DESC, file_id DESC, line_no DESC) = 1
+), {sql.KPIS}
+SELECT k.ticker.as_of, k.ticker.name AS ticker, count(*) OVER (PARTITION BY k.ticker) AS bar_count, date, close,
+       daily_return, ma7, ma30, volatility_30d, sharpe_ratio, max_drawdown, rsi
+FROM kpis k QUALIFY date = max(date) OVER (PARTITION BY k.ticker)
+"""
+
+
+def point_in_time_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day with a download, each tracked ticker's latest indicators as they were known then."""
+    files, universes, lake = _refresh_inputs(spark, data_dir)
+    return SnapshotTable(lake.root).rebuild(files, universes)

@@ -11,7 +11,8 @@ from barwright.operators import serving
 from barwright.operators.bars import daily_closes, ticker_closes
 from barwright.operators.indicators import latest_indicators, with_indicators
 from barwright.plans.lake import Lake
-from barwright.plans.refresh import load, replace_kpis
+from barwright.plans.published import PublishedLake
+from barwright.plans.refresh import load, replace_correlations, replace_kpis, transform
 from barwright.queries import sql
 from barwright.queries.defaults import BENCHMARK, HOUSE_LIST
 from barwright.sources.tables import read_table, ticker_list
@@ -94,7 +95,8 @@ SCAN_CORRELATIONS_SQL = f"{_CORRELATIONS} SELECT * FROM correlations"
 def scan_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``correlations``, and read the table by its name."""
     lake = Lake.scratch(spark)
-    lake.correlations.replace(_correlations(spark, data_dir))
+    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
+    replace_correlations(universes, lake, Panel.from_bars(bars, only=universes))
     load(lake, ["correlations"])
     return lake.table("correlations")
 
@@ -146,10 +148,29 @@ FROM correlations
 
 def ranked_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's pairs, numbered from the most to the least correlated."""
-    universes = read_table(spark, data_dir, "universes")
-    return views.ranked_correlations(_correlations(spark, data_dir), universes)
+    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
+    correlations = pairwise_correlations(Panel.from_bars(bars, only=universes), universes)
+    return views.ranked_correlations(correlations, universes)
+
+
+SERVE_FROM_LAKE_SQL = f"""{_KPIS},
+headlines AS (
+    SELECT *, count(*) OVER (PARTITION BY ticker) AS history_rows
+    FROM kpis QUALIFY date = max(date) OVER (PARTITION BY ticker)
+),
+heatmaps AS (
+    SELECT universe_id, ticker1 AS ticker, row_no, list(correlation ORDER BY column_no) AS heatmap_row
+    FROM ({CORRELATION_MATRIX_SQL}) GROUP BY ALL
+)
+SELECT universe_id, ticker, row_no, coalesce(history_rows, 0) AS history_rows, date, close, daily_return,
+       sharpe_ratio, volatility_30d, max_drawdown, heatmap_row
+FROM heatmaps LEFT JOIN headlines USING (ticker)
+"""
 
 
-def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars, universes = (read_table(spark, data_dir, name) for name in ("bars", "universes"))
-    return pairwise_correlations(Panel.from_bars(bars, only=universes), universes)
+def serve_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a lake, then serve every list's headline figures and heatmap knowing only its location."""
+    lake = Lake.scratch(spark)
+    transform(read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "universes"), lake)
+    load(lake)
+    return PublishedLake(lake.root).dashboards()

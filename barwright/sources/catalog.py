@@ -24,29 +24,32 @@ def require_replaceable(spark: SparkSession, table: str) -> None:
         raise ValueError(f"{table} exists and is not an external table")
 
 
-def publish_table(table: str, folder: Location, schema: StructType) -> None:
+def publish_table(table: str, folder: Location, schema: StructType, buckets: int = 0) -> None:
     """Create or replace a table as a name for a finished Parquet folder.
 
-    No row is copied. While the columns stay the same, the switch is a single catalog update, so
-    readers see either the old rows or the new ones.
+    No row is copied. While the columns and ticker ``buckets`` stay the same, the switch is a single
+    catalog update, so readers see either the old rows or the new ones.
     """
-    spark = folder.spark
-    if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder",
-            {"table": table, "folder": folder.qualified()},
-        )
+    spark, names = folder.spark, {"table": table, "folder": folder.qualified()}
+    same_columns = spark.catalog.tableExists(table) and spark.table(table).schema == schema
+    if same_columns and int(_details(spark, table).get("Num Buckets", 0)) == buckets:
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", names)
         spark.catalog.refreshTable(table)
     else:
         require_replaceable(spark, table)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-        spark.catalog.createTable(table, folder.qualified(), "parquet", schema)
+        layout = f"CLUSTERED BY (ticker) INTO {buckets:d} BUCKETS" if buckets else ""
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", names)
+        spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet {layout} LOCATION :folder", names)
 
 
 def table_folder(spark: SparkSession, table: str) -> Location:
     """The folder that a published table reads."""
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
-    return Location(spark, details.where(F.col("col_name") == "Location").first()["data_type"])
+    return Location(spark, _details(spark, table)["Location"])
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    lines = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+    return {name: value for name, value, _ in lines}
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

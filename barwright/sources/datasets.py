@@ -1,17 +1,19 @@
 """Parquet datasets that readers never see half-written.
 
 Every write goes to a new numbered folder and counts only once Spark has left its ``_SUCCESS``
-marker there. Nothing is overwritten or deleted, so a job that dies leaves the previous contents
-readable, and a reader keeps the version that it started on. A dataset has one writer at a time.
+marker there. Nothing is overwritten, so a job that dies leaves the previous contents readable, and
+a reader keeps the version that it started on. A dataset has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +21,9 @@ from barwright.locations import Location
 from barwright.scaling.groups import keep_one
 
 # A version holds all rows, one upsert, or all upserts since the last full version.
-_VERSION_NAME = re.compile(r"\d{8}-(full|changes|folded)")
+_VERSION_NAME = re.compile(r"\d{8}-(?:(?P<buckets>\d+)buckets-)?(?:full|changes|folded)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SCHEMA_FILE = "_SCHEMA"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -33,18 +36,52 @@ class MissingDataset(FileNotFoundError):
     """No write to the dataset has ever finished."""
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition, so that rows already shuffled by ticker can be written as they are."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(version: Location) -> int:
+    """Into how many ticker buckets a version is cut; 0 if it is not."""
+    return int(_VERSION_NAME.fullmatch(version.name)["buckets"] or 0)
+
+
+def read_version(version: Location, schema: StructType | None = None, tickers: DataFrame | None = None) -> DataFrame:
+    """A version's rows. Given ``tickers``, buckets that hold none of them are left out unopened."""
+    reader = version.spark.read
+    if not schema and (version / _SCHEMA_FILE).exists():
+        schema = StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+    if tickers is not None and (buckets := bucket_count(version)):
+        numbers = tickers.select(F.pmod(F.hash("ticker"), F.lit(buckets))).distinct().collect()
+        # Spark ends the name of a bucket's files with its number.
+        endings = ",".join(f"{number:05d}" for (number,) in numbers) or "none"
+        reader = reader.option("pathGlobFilter", f"*_{{{endings}}}.c*")
+    return (reader.schema(schema) if schema else reader).parquet(version.path)
+
+
 class Dataset:
-    """A dataset that is replaced whole. Without a declared schema it is read as stored."""
+    """A dataset that is replaced whole. Without a declared schema it is read as stored.
+
+    A ``bucketed`` one keeps each ticker's rows together, in one of Spark's hash buckets.
+    """
 
-    def __init__(self, root: Location, schema: StructType | None = None):
+    def __init__(self, root: Location, schema: StructType | None = None, bucketed: bool = False):
         self.root = root
         self.schema = schema
-        # Knowing what it wrote saves a job to read the schema, and covers a write that left no files.
-        self._last_written: dict[Location, StructType] = {}
+        self.bucketed = bucketed
+        # What this object made in each version that it wrote. Nothing else is ever removed.
+        self._made: dict[Location, list[Location]] = {}
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), attachments: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the contents and return them as written.
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the contents and return them as written."""
-        return self._write(rows, "full", partition_by)
+        ``attachments`` are side tables that belong to this very version, kept in its folders ``_<name>``.
+        """
+        if self.bucketed and (partition_by or attachments):
+            raise ValueError("a bucketed dataset takes neither partitions nor attachments")
+        return self._write(rows, "full", partition_by, attachments)
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -57,20 +94,33 @@ class Dataset:
         return live[-1]
 
     def read(self) -> DataFrame:
-        return self._scan(self.current())
+        return read_version(self.current(), self.schema)
+
+    def versions(self) -> list[Location]:
+        """All version folders, oldest first, whether current, replaced or unfinished."""
+        return [child for child in self.root.children() if _VERSION_NAME.fullmatch(child.name)]
 
     def superseded(self) -> list[Location]:
         """Folders that the contents no longer depend on, for a retention job to remove."""
         live = self._live()
-        return [old for old in self._versions() if live and old.name < live[-1].name and old not in live]
+        return [old for old in self.versions() if live and old.name < live[-1].name and old not in live]
 
-    def _versions(self) -> list[Location]:
-        return [child for child in self.root.children() if _VERSION_NAME.fullmatch(child.name)]
+    def reclaim(self, unused: Collection[Location]) -> list[int]:
+        """Remove the superseded, ``unused`` versions that this very object wrote; return their files' sizes.
+
+        Versions from other runs stay, and so does any file that someone else has put into a version.
+        """
+        freed = []
+        for version in self.superseded():
+            if version in self._made and version in unused:
+                sizes = [made.remove() for made in [*self._made.pop(version), version]]
+                freed += [size for size in sizes if size is not None]
+        return freed
 
     def _live(self) -> list[Location]:
         """The finished versions that make up the contents, oldest first."""
         live, wanted = [], ("full", "folded", "changes")
-        for version in reversed(self._versions()):
+        for version in reversed(self.versions()):
             if version.name.endswith(wanted) and (version / "_SUCCESS").exists():
                 live.insert(0, version)
                 if version.name.endswith("full"):
@@ -79,17 +129,45 @@ class Dataset:
                     wanted = ("full",)
         return live
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        last = max((int(version.name.partition("-")[0]) for version in self._versions()), default=0)
-        version = self.root / f"{last + 1:08d}-{kind}"
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        attachments: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        number = max((int(version.name.partition("-")[0]) for version in self.versions()), default=0) + 1
         conformed = rows.to(self.schema) if self.schema else rows
-        conformed.write.option(_MARK_SUCCESS, True).partitionBy(*partition_by).parquet(version.path)
-        self._last_written = {version: conformed.schema}
-        return self._scan(version)
-
-    def _scan(self, *versions: Location) -> DataFrame:
-        reader, schema = self.root.spark.read, self.schema or self._last_written.get(versions[0])
-        return (reader.schema(schema) if schema else reader).parquet(*(one.path for one in versions))
+        # One upsert is too small to be worth a file per bucket.
+        if self.bucketed and kind != "changes":
+            version = self.root / f"{number:08d}-{default_buckets(rows.sparkSession)}buckets-{kind}"
+            _write_buckets(conformed, version)
+        else:
+            version = self.root / f"{number:08d}-{kind}"
+            for name, attached in (attachments or {}).items():
+                attached.write.parquet((version / f"_{name}" / "rows").path)
+            conformed.write.option(_MARK_SUCCESS, True).parquet(version.path, "append", list(partition_by))
+        if not self.schema:
+            # This saves readers a job, and covers a write that left no data file.
+            (version / _SCHEMA_FILE).create_text(conformed.schema.json())
+        self._note_written(version)
+        return read_version(version, conformed.schema)
+
+    def _note_written(self, version: Location) -> None:
+        self._made[version] = version.descendants()
+
+
+def read_attachment(version: Location, name: str, schema: StructType) -> DataFrame:
+    """A side table that was written with a version."""
+    return version.spark.read.schema(schema).parquet((version / f"_{name}" / "rows").path)
+
+
+def _write_buckets(rows: DataFrame, version: Location) -> None:
+    """Spark buckets only tables, so the folder is an external table while it is being written."""
+    buckets, table = bucket_count(version), f"barwright_writing_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker").sortBy("ticker")
+    writer.option(_MARK_SUCCESS, True).saveAsTable(table, "parquet", path=version.qualified())
+    rows.sparkSession.sql(f"DROP TABLE {table}")
 
 
 class KeyedDataset(Dataset):
@@ -112,8 +190,9 @@ class KeyedDataset(Dataset):
         precedence: Sequence[str] = (),
         pick: Callable[[Column, Column], Column] = F.max_by,
         fold_after: int = 16,
+        bucketed: bool = False,
     ):
-        super().__init__(root, schema)
+        super().__init__(root, schema, bucketed)
         self.keys = keys
         self.precedence = precedence
         self.pick = pick
@@ -126,7 +205,7 @@ class KeyedDataset(Dataset):
         """
         if self.precedence:
             rows = self._winners(rows)
-        written = self._write(rows, "changes")
+        written = self._write(rows, "changes" if self.exists() else "full")
         oldest, *later = self._live()
         if len(later) >= self.fold_after:
             if oldest.name.endswith("full") and 4 * sum(map(Location.size, later)) < oldest.size():
@@ -138,30 +217,43 @@ class KeyedDataset(Dataset):
     def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
         """The current rows; none before the first write.
 
-        ``narrow`` may select or repartition rows by their keys. It runs before versions are
-        compared, so that only the wanted keys are shuffled.
+        Only keys that occur in upserts are compared; all other rows of the oldest version, usually
+        the largest, pass by. ``narrow`` may select rows by their keys before that.
         """
         live = self._live()
         if len(live) < 2:
             return narrow(self.all_versions())
-        if self.precedence:
-            return self._winners(narrow(self.all_versions()))
-        # Any upsert beats the oldest version, so that one, usually the largest, needs no comparing.
         oldest, *later = live
-        replaced = self._scan(*later).select(*self.keys)
-        unchanged = narrow(self._scan(oldest)).join(replaced, list(self.keys), "left_anti")
+        base, changed = narrow(self._scan(oldest)), self._scan(*later).select(*self.keys)
+        unchanged, contested = (base.join(changed, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        if self.precedence:
+            return self._winners(narrow(self._scan(*later)).unionByName(contested)).unionByName(unchanged)
         return self._merged(later, narrow).unionByName(unchanged)
 
+    def read_tickers(self, tickers: DataFrame) -> DataFrame:
+        """The current rows of some tickers, partitioned by ticker. Other tickers' buckets stay closed."""
+        tickers = tickers.select("ticker")
+        versions = [read_version(version, self.schema, tickers) for version in self._live()] or [self._scan()]
+        return self._winners(_numbered(versions).join(tickers.distinct(), "ticker", "left_semi").repartition("ticker"))
+
     def all_versions(self) -> DataFrame:
         """The current rows and any not yet folded away that they replace. This needs no shuffle."""
-        live = self._live()
-        return self._scan(*live) if live else self.root.spark.createDataFrame([], self.schema).limit(0)
+        return self._scan(*self._live())
+
+    def _note_written(self, version: Location) -> None:
+        """Keep no record: a stream writes versions without end."""
+
+    def _scan(self, *versions: Location) -> DataFrame:
+        return self.root.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
     def _merged(self, versions: list[Location], narrow: Narrowing = _all_rows) -> DataFrame:
         if len(versions) == 1:
             return narrow(self._scan(*versions))
-        numbered = (self._scan(one).withColumn("_version", F.lit(no)) for no, one in enumerate(versions))
-        return self._winners(narrow(reduce(DataFrame.union, numbered)))
+        return self._winners(narrow(_numbered([self._scan(version) for version in versions])))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_one(rows, self.keys, self.precedence or ["_version"], self.pick, self.schema.names)
+
+
+def _numbered(versions: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("_version", F.lit(no)) for no, rows in enumerate(versions)))

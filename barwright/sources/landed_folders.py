@@ -7,73 +7,95 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright.functions.numeric import finite_or_null
 from barwright.functions.vendor_text import field_name
 from barwright.operators.bars import union_bars
-from barwright.schemas import BARS, PRICES
+from barwright.schemas import BARS, PRICES, TEXT, schema
 from barwright.session import default_settings
-from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files
+from barwright.sources.vendor_files import ACCEPTED, parse_vendor_files
 
 _TICKER_FOLDER = ".*/ticker=([^/]+)/"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
+# A quoted field without a comma in it. One with a comma is no number, and gets its line rejected.
+_QUOTED_FIELD = r'(?m)(?<=^|,)"([^",\r\n]*)"(?=,|$)'
 
-class LandedFolders:
-    """The downloads under one root. The root is listed once, when this object is made.
+_DECODED = schema(*BARS, path=TEXT, status=TEXT)
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar under a root, repeats kept, and everything else with the reason as its ``status``.
+
+    ``.parquet`` and ``.csv`` files are read, the latter also with ``.gz``, ``.bz2`` or ``.zst``. A whole
+    file is rejected as ``no_ticker_folder``, ``unknown_format`` or ``unreadable``. As always in Spark,
+    empty files and names that begin with a dot or an underscore are not data.
 
     Two-level Parquet columns carry the ticker in their names, so no single schema fits all files,
     and a scan per ticker would make the plan grow with the market. Instead the files are spread
     over tasks as they are, and each is decoded by its own header.
     """
+    # By default Spark starts a task for every folder that it lists.
+    with default_settings(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
+        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    # The ticker is taken as text, so that 0700 is no number. Folder names escape with %XX.
+    folder = F.nullif(F.regexp_extract("path", _TICKER_FOLDER, 1), F.lit(""))
+    ticker = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder).alias("ticker")
+    endings = "csv", rf"csv\.({'|'.join(_CODECS)})", "parquet"
+    kinds = [F.col("_metadata.file_name").rlike(rf"(?i)\.{ending}$") for ending in endings]
+    plain, compressed, parquet = (
+        files.where(kind & folder.isNotNull()).select("path", ticker, "content") for kind in kinds
+    )
 
-    def __init__(self, spark: SparkSession, root: str):
-        # By default Spark starts a task for every folder that it lists.
-        with default_settings(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
-            self._files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-        texts = self._with_suffix(".csv").withColumn("content", F.col("content").cast("string"))
-        self._csv_lines = parse_vendor_files(texts)
-
-    def bars(self) -> DataFrame:
-        """All readable bars, repeats kept, each with the ticker of its folder."""
-        decoded = self._with_suffix(".parquet").mapInArrow(_decode_parquet, BARS)
-        from_parquet = decoded.withColumns({name: finite_or_null(name) for name in PRICES})
-        return union_bars([accepted_lines(self._csv_lines), from_parquet]).select(*BARS.names)
+    inflated = compressed.mapInArrow(_decompress, "path string, ticker string, content binary")
+    unquoted = F.regexp_replace(F.col("content").cast("string"), _QUOTED_FIELD, "$1")
+    refusal = F.when(folder.isNull(), "no_ticker_folder").when(~(kinds[0] | kinds[1] | kinds[2]), "unknown_format")
+    return union_bars(
+        [
+            parse_vendor_files(plain.union(inflated).withColumn("content", unquoted)),
+            parquet.mapInArrow(_decode_parquet, _DECODED).withColumns({name: finite_or_null(name) for name in PRICES}),
+            inflated.where(F.isnull("content")).select("path", "ticker", F.lit("unreadable").alias("status")),
+            files.select("path", ticker, refusal.alias("status")).where(F.isnotnull("status")),
+        ]
+    )
 
-    def rejected_lines(self) -> DataFrame:
-        """The CSV lines that hold no bar, with their file and the reason."""
-        rejected = self._csv_lines.where(F.col("status") != ACCEPTED)
-        return rejected.select("path", "ticker", "line_no", "line", F.col("status").alias("reason"))
 
-    def _with_suffix(self, suffix: str) -> DataFrame:
-        # The ticker is taken as text, so that 0700 is no number. Folder names escape with %XX.
-        folder = F.regexp_extract("path", _TICKER_FOLDER, 1)
-        ticker = F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder)
-        wanted = F.lower("_metadata.file_name").endswith(suffix) & (folder != "")
-        return self._files.where(wanted).select("path", ticker.alias("ticker"), "content")
+def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files with their plain content, which is null for a damaged one."""
+    for files in batches:
+        for file in files.to_pylist():
+            codec = _CODECS[file["path"].rpartition(".")[2].lower()]
+            try:
+                content = pa.input_stream(pa.py_buffer(file["content"]), codec).read()
+            except OSError:
+                content = None
+            yield pa.RecordBatch.from_pylist([file | {"content": content}], files.schema)
 
 
 def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for ticker, content in zip(files["ticker"], files["content"]):
-            download = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            for rows in download.iter_batches(use_threads=False):
-                yield _as_bars(rows, ticker.as_py())
+        for path, ticker, content in zip(*files.columns):
+            source = {"ticker": ticker.as_py(), "path": path.as_py()}
+            try:
+                bars = _as_bars(pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False), source)
+            except (pa.ArrowException, OSError, KeyError):
+                bars = pa.Table.from_pylist([source | {"status": "unreadable"}], to_arrow_schema(_DECODED))
+            yield from bars.to_batches()
 
 
-def _as_bars(rows: pa.RecordBatch, ticker: str) -> pa.RecordBatch:
+def _as_bars(rows: pa.Table, source: dict[str, str]) -> pa.Table:
     fields = dict(zip(map(field_name, rows.schema.names), rows.columns))
-    if "date" not in fields:
-        raise ValueError(f"a Parquet download of {ticker!r} has no date column")
-    absent = pa.nulls(len(rows))
+    dates, absent = fields["date"].cast(pa.date32()), pa.nulls(len(rows))
     volume = fields.get("volume", absent)
     if pa.types.is_floating(volume.type):
         volume = pc.if_else(pc.is_finite(volume), pc.trunc(volume), None)
-    return pa.record_batch(
+    return pa.table(
         {
-            "date": fields["date"].cast(pa.date32()),
+            "date": dates,
             **{name: fields.get(name, absent).cast(pa.float64()) for name in PRICES},
             "volume": volume.cast(pa.int64()),
-            "ticker": pa.repeat(ticker, len(rows)),
+            **{name: pa.repeat(value, len(rows)) for name, value in (source | {"status": ACCEPTED}).items()},
         }
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import percent_change
 from barwright.functions.vendor_text import field_names, finite_number, leading_date, whole_number
-from barwright.operators.bars import filter_lookback, filter_universe
+from barwright.operators.bars import filter_universe, in_lookback
 from barwright.scaling.groups import keep_one, measure_groups, partition_for_work
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 from barwright.settings import LOOKBACK_DAYS
@@ -92,13 +92,34 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == ACCEPTED).drop("status", "line")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, file_column: str = "file_id") -> DataFrame:
     """The quarantine: each rejected line's text with its file and the reason."""
     return lines.where(F.col("status") != ACCEPTED).select(
-        "file_id", "ticker", "line_no", "line", F.col("status").alias("reason")
+        file_column, "ticker", "line_no", "line", F.col("status").alias("reason")
     )
 
 
+def tracked_lines(files: DataFrame, universes: DataFrame, files_per_task: int = FILES_PER_TASK) -> DataFrame:
+    """The parsed lines of the tracked tickers' files. Other files are dropped before they are split.
+
+    Normally one shuffle of the files by ticker serves both the lookup and any choice among a ticker's
+    lines. If some ticker has more files than one task should parse, the files are spread evenly
+    instead, and each task reduces its lines before they are shuffled.
+    """
+    sizes = measure_groups(files, ["ticker"])
+    key = "ticker" if sizes.largest <= files_per_task else "file_id"
+    return parse_vendor_files(partition_for_work(filter_universe(files, universes), key, sizes.total, files_per_task))
+
+
+def newest_lines(lines: DataFrame, as_of: datetime.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The newest accepted line for each ticker and date in the look-back, and all rejected lines."""
+    rejected = F.col("status") != ACCEPTED
+    wanted = lines.where(rejected | in_lookback(as_of, lookback_days)).withColumns(
+        {"_reject": F.when(rejected, F.struct("file_id", "line_no")), "line": F.when(rejected, F.col("line"))}
+    )
+    return keep_one(wanted, [*BAR_KEY, "_reject"], DOWNLOAD_PRECEDENCE, columns=lines.columns)
+
+
 def downloaded_bars(
     files: DataFrame,
     universes: DataFrame,
@@ -106,17 +127,9 @@ def downloaded_bars(
     lookback_days: int = LOOKBACK_DAYS,
     files_per_task: int = FILES_PER_TASK,
 ) -> DataFrame:
-    """One bar per tracked ticker and date in the look-back, whole from the newest line that has it.
-
-    Normally one shuffle of the files by ticker serves both the lookup and the choice among lines.
-    If some ticker has more files than one task should parse, the files are spread evenly instead,
-    and each task reduces its lines before they are shuffled.
-    """
-    sizes = measure_groups(files, ["ticker"])
-    key = "ticker" if sizes.largest <= files_per_task else "file_id"
-    tracked = partition_for_work(filter_universe(files, universes), key, sizes.total, files_per_task)
-    lines = filter_lookback(accepted_lines(parse_vendor_files(tracked)), as_of, lookback_days)
-    return keep_one(lines, BAR_KEY, DOWNLOAD_PRECEDENCE, columns=BARS.names)
+    """One bar per tracked ticker and date in the look-back, whole from the newest line that has it."""
+    lines = newest_lines(tracked_lines(files, universes, files_per_task), as_of, lookback_days)
+    return accepted_lines(lines).select(*BARS.names)
 
 
 def file_report(files: DataFrame) -> DataFrame:

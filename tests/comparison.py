@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barwright.schemas import INPUT_TABLES
@@ -22,11 +23,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert _layout(actual) == _layout(expected)
     assert len(actual) == len(expected)
     for name, kind in _layout(actual):
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_list(kind):
+            assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), f"lengths of {name}"
+            found, wanted, kind = pc.list_flatten(found), pc.list_flatten(wanted), kind.value_type
         if pa.types.is_floating(kind):
-            assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name}"
-            np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-10, err_msg=name)
+            assert found.is_null().equals(wanted.is_null()), f"nulls of {name}"
+            np.testing.assert_allclose(found, wanted, 1e-9, 1e-10, err_msg=name)
         else:
-            assert actual[name].equals(expected[name]), name
+            assert found.equals(wanted), name
 
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
@@ -36,4 +41,4 @@ def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(_layout(table), key=lambda column: pa.types.is_floating(column[1]))
-    return table.sort_by([(name, "ascending") for name, _ in exact_first])
+    return table.sort_by([(name, "ascending") for name, kind in exact_first if not pa.types.is_list(kind)])

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",

@@ -4,12 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators.bars import as_series, daily_bars
 from barwright.operators.indicators import with_indicators
+from barwright.plans.refresh import extract, refresh
+from barwright.queries.defaults import AS_OF
 from barwright.queries.listing import all_queries
+from barwright.schemas import LONG, schema
 from barwright.session import default_settings
+from barwright.sources.datasets import KeyedDataset
 from barwright.sources.tables import read_table
+from barwright.sources.vendor_files import newest_lines, tracked_lines
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -34,9 +41,12 @@ def test_all_indicators_share_one_shuffle_and_one_sort(spark, sample_dir, plan_o
     assert not re.search("Python|Arrow", plan)
 
 
-def test_a_swollen_ticker_is_aggregated_before_any_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(as_series(read_table(spark, sample_dir, "bars"), series_rows=100))
-    assert plan.rindex("partial_max") > plan.rindex("Exchange")
+def test_only_swollen_tickers_are_aggregated_and_before_any_shuffle(spark, sample_dir, plan_of):
+    bars = read_table(spark, sample_dir, "bars")
+    series = as_series(bars, series_rows=400)
+    above, below = plan_of(series).split("partial_max")
+    assert "Union" in above and shuffles(below) == 0
+    assert_same_rows(series, as_series(bars))
 
 
 @pytest.mark.parametrize(
@@ -84,3 +94,28 @@ def test_small_lists_filter_the_scan_and_series_are_never_broadcast(spark, sampl
     all_queries()["correlations_common_dates"](spark, sample_dir).explain()
     plan = capsys.readouterr().out
     assert plan.index("Broadcast") > plan.index("REPARTITION") > plan.index("collect_list")
+
+
+def test_extract_parses_the_tracked_downloads_once(spark, sample_dir, lake, plan_of):
+    files, universes = (read_table(spark, sample_dir, name) for name in ("vendor_files", "universes"))
+    plan = plan_of(newest_lines(tracked_lines(files, universes), AS_OF))
+    assert plan.count("content:string") == 1 and plan.index("LeftSemi") > plan.rindex("Generate")
+
+    seen = spark.sparkContext.accumulator(0)
+    watched = files.withColumn("content", F.arrow_udf(lambda texts: seen.add(len(texts)) or texts, "string")("content"))
+    extract(watched, universes, lake, AS_OF)
+    assert 0 < seen.value <= files.count()
+
+
+def test_a_checked_layer_is_not_measured_again(spark, odd_dir, lake, monkeypatch):
+    monkeypatch.delattr("barwright.operators.bars.measure_groups")
+    assert refresh(*(read_table(spark, odd_dir, name) for name in ("vendor_files", "universes")), lake, AS_OF)
+
+
+def test_only_the_keys_of_upserts_reach_the_aggregate(spark, folder, capsys):
+    dataset = KeyedDataset(folder, schema(key=LONG, version=LONG), ["key"], ["version"])
+    dataset.replace(spark.range(1_000).selectExpr("id AS key", "1L AS version"))
+    dataset.upsert(spark.range(3).selectExpr("id AS key", "id AS version"))
+    dataset.read().explain()
+    compared, passed = re.split(r"\n   \+- (?=.*LeftAnti)", capsys.readouterr().out)
+    assert "LeftSemi" in compared and not re.search(r"Aggregate|\bExchange", passed)

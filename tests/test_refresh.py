@@ -1,16 +1,19 @@
 """The daily refresh when things go wrong: refusals, failures and restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.cli import main
 from barwright.plans import refresh as job
 from barwright.plans.lake import Lake
 from barwright.plans.validation import validate
+from barwright.queries.refresh import refresh_key_check
 from barwright.settings import IndicatorSettings
 from barwright.sources import catalog
 from barwright.sources.datasets import Dataset, MissingDataset
 from barwright.sources.tables import read_table
-from tests.builders import bar, day, lists, rows_of, series, table, vendor_file
+from tests.builders import arrow_table, bar, day, lists, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows
 
 AS_OF = day(10)
@@ -94,6 +97,35 @@ def test_a_layer_with_the_wrong_columns_is_refused(spark, lake):
         job.check_raw_layer(wrong, lake)
 
 
+@pytest.mark.parametrize(
+    ("spoil", "good_files", "problem"),
+    [
+        (lambda rows: rows.rename_columns({"close": "adj_close"}), 0, "close: expected double, found none"),
+        (lambda rows: rows.rename_columns({"close": "adj_close"}), 1, "adj_close: expected no such column"),
+        (lambda rows: rows.drop_columns(["close", "ticker"]), 1, "close: missing from spoiled.parquet"),
+        (lambda rows: rows.set_column(4, "close", [["1"]]), 1, "different types"),
+    ],
+    ids=["renamed everywhere", "renamed once", "missing once", "retyped once"],
+)
+def test_stored_files_with_the_wrong_columns_are_refused(spark, lake, tmp_path, spoil, good_files, problem):
+    (layer := tmp_path / "bars.parquet").mkdir()
+    for no in range(good_files):
+        pq.write_table(arrow_table("bars", series(ACME=[1])), layer / f"{no}.parquet")
+    pq.write_table(spoil(arrow_table("bars", series(BOLT=[1]))), layer / "spoiled.parquet")
+    assert any(problem in row.problem for row in refresh_key_check(spark, str(tmp_path)).collect())
+    assert main(["check", "--lake", lake.root.path, "--raw", str(layer)]) == 1
+
+
+def test_a_restart_refuses_a_raw_layer_that_was_damaged_meanwhile(files, universes, lake):
+    job.refresh(files, universes, lake, AS_OF)
+    job.refresh(files, universes, lake, AS_OF, stop_after="extract")
+    table(lake.spark, "bars", series(NEW=[1])).drop("close").write.parquet(lake.raw.current().path, "append")
+    with pytest.raises(job.RawLayerRefused, match="close: missing"):
+        job.refresh(files, universes, lake, AS_OF)
+    assert main(["check", "--lake", lake.root.path]) == 1
+    assert lake.table("kpis").count() == 5
+
+
 def test_load_touches_no_table_if_a_dataset_is_missing(spark, universes, lake):
     job.refresh_from_raw(table(spark, "bars", series(ACME=[1, 2])), universes, lake)
     incomplete = Lake(lake.root / "other", lake.database)

@@ -1,6 +1,8 @@
 """Vendor downloads in all their forms. The broken files here are made up for the tests."""
 
+import bz2
 import datetime
+import gzip
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +10,6 @@ import pytest
 
 from barwright.operators import bars as operators
 from barwright.plans.refresh import ingest_folders
-from barwright.schemas import BARS
 from barwright.sources.tables import read_table, ticker_list
 from barwright.sources.vendor_files import downloaded_bars, parse_vendor_files
 from tests.builders import at, day, rows_of, series, table, vendor_file
@@ -78,14 +79,10 @@ def test_lookback_includes_its_first_day_but_not_the_day_of_the_run(spark):
         operators.filter_lookback(bars, day(4), 0)
 
 
-def test_frames_with_different_headers_stack_into_bars(spark):
-    flat = spark.createDataFrame([("2024-01-01", float("nan"), 7.0)], ["DATE", "Close", "Volume"])
-    two_level = spark.createDataFrame([(day(1), 2, 9)], ["('Date', '')", "('Close', 'BRK.B')", "Adj Close"])
-    frames = {"ACME": flat, "BRK.B": two_level}
-    bars = operators.union_bars(
-        operators.tag_ticker(operators.normalize_columns(frame), ticker) for ticker, frame in frames.items()
-    )
-    assert bars.schema.simpleString() == BARS.simpleString()
+def test_frames_with_different_columns_stack_by_name(spark):
+    first = spark.createDataFrame([("ACME", day(0), 7)], ["ticker", "date", "volume"])
+    second = spark.createDataFrame([(day(1), 2.0, "BRK.B")], ["date", "close", "ticker"])
+    bars = operators.union_bars([first, second])
     assert rows_of(bars, "ticker", "date", "close", "volume") == [
         ("ACME", day(0), None, 7),
         ("BRK.B", day(1), 2, None),
@@ -93,6 +90,28 @@ def test_frames_with_different_headers_stack_into_bars(spark):
     assert rows_of(operators.filter_universe(bars, ["BRK.B", "acme"]), "ticker") == [("BRK.B",)]
 
 
+def test_every_landed_file_is_read_or_quarantined(lake, tmp_path):
+    download = b'"Date","Close"\r\n"2024-01-01","3.5"\r\n2024-01-02,"1,5"'
+    files = {
+        "ticker=A/a.csv": download,
+        "ticker=B/b.csv.gz": gzip.compress(download),
+        "ticker=C/c.CSV.BZ2": bz2.compress(download),
+        "ticker=D/d.csv.gz": gzip.compress(download)[:20],
+        "ticker=E/e.parquet": download,
+        "stray.csv": download,
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    ingest_folders(str(tmp_path), lake)
+    assert rows_of(lake.raw.read(), "ticker", "close") == [(ticker, 3.5) for ticker in "ABC"]
+    assert rows_of(lake.rejected_lines.read(), "ticker", "reason") == [
+        (None, "no_ticker_folder"),
+        *((ticker, "bad_width") for ticker in "ABC"),
+        *((ticker, "unreadable") for ticker in "DE"),
+    ]
+
+
 def test_landed_folders_name_the_ticker_exactly(lake, tmp_path):
     for name in ("0700", " BRK.B", "A%2FB", "true"):
         (tmp_path / f"ticker={name}").mkdir()
@@ -115,4 +134,7 @@ def test_landed_folders_name_the_ticker_exactly(lake, tmp_path):
         (day(3), "A/B", 4, None),
     ]
     rejected = lake.rejected_lines.read()
-    assert rows_of(rejected, "ticker", "line", "reason") == [("0700", "broken", "bad_width")]
+    assert rows_of(rejected, "ticker", "line", "reason") == [
+        ("0700", None, "unknown_format"),
+        ("0700", "broken", "bad_width"),
+    ]

@@ -76,7 +76,7 @@ def test_small_files_are_never_overwritten(folder):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored, large = materialize_counting(spark.range(5), F.col("id") > 1)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert (stored.count(), large) == (5, 3)
     assert Location(spark, stored.inputFiles()[0]).qualified().startswith(Location(spark, shared).qualified())
 
