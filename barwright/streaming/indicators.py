@@ -1,9 +1,11 @@
 """Streaming jobs that keep indicators current over a stored history of closes.
 
 A late correction can change any later row, and streams have no row windows. So each batch is
-upserted into the history, and the batch operators run again on the tickers that it touched.
+upserted into the history, and the batch operators run again on the tickers that it touched. The
+stores are cut into ticker buckets, and a batch opens only those of its own tickers.
 """
 
+import json
 from abc import abstractmethod
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, BooleanType
 
-from barwright.correlation.pairs import pairwise_correlations
+from barwright.correlation.pairs import changed_correlations, pairwise_correlations
 from barwright.correlation.panel import Panel, market_calendar, pack_returns
 from barwright.functions.series import DAILY
 from barwright.locations import Location
@@ -21,7 +23,7 @@ from barwright.operators.feed import VERSION_ORDER, as_oldest_versions, keyed_de
 from barwright.operators.indicators import indicator_names, with_indicators, with_returns
 from barwright.operators.signals import rsi_alerts
 from barwright.scaling.groups import keep_one
-from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
+from barwright.schemas import BAR_KEY, DATE, DOUBLE, INT, LONG, MOMENT, TEXT, schema
 from barwright.settings import DAILY_INDICATORS
 from barwright.sources.datasets import KeyedDataset
 from barwright.streaming.job import StreamJob
@@ -35,27 +37,18 @@ _SNAPSHOT = schema(
     basis=ArrayType(_DELIVERED_CLOSES),
     recent_from=DATE,
 )
+_SERIES = schema(ticker=TEXT, days=ArrayType(INT), returns=ArrayType(DOUBLE))
 _CORRELATIONS = schema(universe_id=LONG, ticker1=TEXT, ticker2=TEXT, correlation=DOUBLE)
 _ALERTS = schema(*_KEY, action=TEXT, rsi=DOUBLE, standing=BooleanType())
 
 
-def _of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return filter_universe(rows, wanted.select("ticker").distinct())
-
-
-def _closes_of(history: KeyedDataset, wanted: DataFrame) -> DataFrame:
-    """The whole series of the wanted tickers, in one shuffle that later windows share."""
-    series = history.read(lambda rows: _of_tickers(rows, wanted).repartition("ticker"))
-    return series.select(*BAR_KEY, "close")
-
-
 class _FeedOnHistory(StreamJob):
     """A job that lays the feed's closes over a raw layer, which is stored at the first start."""
 
     def __init__(self, root: Location, bars: DataFrame):
         super().__init__(root)
         self.bars = bars
-        self.history = KeyedDataset(root / "history", _DELIVERED_CLOSES, BAR_KEY, VERSION_ORDER)
+        self.history = KeyedDataset(root / "history", _DELIVERED_CLOSES, BAR_KEY, VERSION_ORDER, bucketed=True)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         if not self.history.exists():
@@ -79,20 +72,16 @@ class KpiSnapshot(_FeedOnHistory):
 
     def __init__(self, root: Location, bars: DataFrame):
         super().__init__(root, bars)
-        self.snapshot = KeyedDataset(root / "snapshot", _SNAPSHOT, ["ticker"])
+        self.snapshot = KeyedDataset(root / "snapshot", _SNAPSHOT, ["ticker"], bucketed=True)
 
     def update(self, changed: DataFrame) -> None:
         if not self.snapshot.exists():
             self.snapshot.replace(_snapshot_of(self.history.all_versions()))
             return
-        stored = self.snapshot.read(lambda rows: _of_tickers(rows, changed))
+        stored = self.snapshot.read_tickers(changed)
         starts = stored.select("ticker", "recent_from")
         far_back = changed.join(starts, "ticker").where("date < recent_from")
-        versions = [
-            stored.select(F.inline("basis")),
-            changed,
-            _of_tickers(self.history.all_versions(), far_back),
-        ]
+        versions = [stored.select(F.inline("basis")), changed, self.history.read_tickers(far_back)]
         self.snapshot.upsert(_snapshot_of(union_bars(versions)))
 
     def result(self) -> DataFrame:
@@ -120,37 +109,50 @@ def _snapshot_of(versions: DataFrame) -> DataFrame:
 
 
 class LiveCorrelations(_FeedOnHistory):
-    """Keeps the correlation table of a fixed set of lists."""
+    """Keeps the correlation table of a fixed set of lists, with the calendar and the members' packed returns."""
 
     def __init__(self, root: Location, bars: DataFrame, universes: DataFrame):
         super().__init__(root, bars)
         self.universes = universes
+        self.series = KeyedDataset(root / "series", _SERIES, ["ticker"], bucketed=True)
         self.correlations = KeyedDataset(root / "correlations", _CORRELATIONS, _CORRELATIONS.names[:3])
+        self._calendars = root / "calendars"
 
     def update(self, changed: DataFrame) -> None:
-        """Redo the lists of the changed tickers, or all lists if the market has a new date.
+        """Redo the pairs of the changed tickers, or all pairs if the market has a new date.
 
-        A new date joins every series. The calendar only grows, so its length identifies it, and a
-        marker records each length for which all lists have been done.
+        A new date joins every series. A calendar is stored only once all pairs have been done for
+        it, so a batch that is repeated after a failure still finds its dates new.
         """
-        calendar = market_calendar(self.history.all_versions())
-        all_done = self.root / "calendars" / str(len(calendar))
-        if all_done.exists():
+        done = self._last_calendar()
+        if done is None:
+            calendar = market_calendar(self.history.all_versions())
+            self.series.replace(self._packed(self.universes))
+        else:
+            calendar = np.union1d(done, market_calendar(changed))
+            changed = self.series.upsert(self._packed(filter_universe(changed, self.universes)))
+
+        if done is None or len(calendar) > len(done):
+            self.correlations.replace(pairwise_correlations(Panel(self.series.read(), calendar), self.universes))
+            (self._calendars / f"{len(calendar):08d}.json").create_text(json.dumps(calendar.tolist()))
+        else:
             touched = filter_universe(self.universes, changed).select("universe_id")
             lists = self.universes.join(touched, "universe_id", "left_semi")
-            self.correlations.upsert(self._of_lists(lists, calendar))
-        else:
-            self.correlations.replace(self._of_lists(self.universes, calendar))
-            all_done.create_text("")
+            panel = Panel(self.series.read_tickers(lists), calendar)
+            self.correlations.upsert(changed_correlations(panel, lists, changed))
 
     def result(self) -> DataFrame:
         if self.correlations.exists():
             return self.correlations.read()
-        return self._of_lists(self.universes, market_calendar(self.history.all_versions()))
+        panel = Panel(self._packed(self.universes), market_calendar(self.history.all_versions()))
+        return pairwise_correlations(panel, self.universes)
+
+    def _packed(self, tickers: DataFrame) -> DataFrame:
+        return pack_returns(with_returns(self.history.read_tickers(tickers)))
 
-    def _of_lists(self, lists: DataFrame, calendar: np.ndarray) -> DataFrame:
-        series = pack_returns(with_returns(_closes_of(self.history, lists)))
-        return pairwise_correlations(Panel(series, calendar), lists)
+    def _last_calendar(self) -> np.ndarray | None:
+        stored = [file for file in self._calendars.children() if file.name.endswith(".json")]
+        return np.array(json.loads(stored[-1].read_text()), np.int32) if stored else None
 
 
 class RsiAlerts(StreamJob):
@@ -161,18 +163,25 @@ class RsiAlerts(StreamJob):
 
     def __init__(self, root: Location):
         super().__init__(root)
-        self.history = KeyedDataset(root / "history", _RAW_CLOSES, BAR_KEY, CLOSE_PRECEDENCE)
-        self.alerts = KeyedDataset(root / "alerts", _ALERTS, BAR_KEY)
+        self.history = KeyedDataset(root / "history", _RAW_CLOSES, BAR_KEY, CLOSE_PRECEDENCE, bucketed=True)
+        self.alerts = KeyedDataset(root / "alerts", _ALERTS, BAR_KEY, bucketed=True)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         closes = bars.select(*_RAW_CLOSES.names)
         return closes.writeStream.foreachBatch(lambda batch, _: self.update(self.history.upsert(batch)))
 
     def update(self, changed: DataFrame) -> None:
-        """Write the differences between the changed tickers' due alerts and their standing ones."""
-        alert = F.struct("action", "rsi")
-        due = rsi_alerts(_closes_of(self.history, changed)).select(*BAR_KEY, alert.alias("due"))
-        standing = filter_universe(self.result(), changed.select("ticker").distinct())
+        """Write the differences between the due and the standing alerts, from each ticker's first change on.
+
+        An alert compares two RSIs, so it needs only the closes of the frame before it and one more.
+        """
+        alert, is_affected = F.struct("action", "rsi"), F.col("date") >= F.col("first_change")
+        firsts = changed.groupBy("ticker").agg(F.min("date").alias("first_change"))
+        is_needed = F.lead(is_affected, DAILY_INDICATORS.rsi_rows + 1, True).over(DAILY.ordered)
+        closes = self.history.read_tickers(changed).join(firsts, "ticker").withColumn("needed", is_needed)
+        due = rsi_alerts(closes.where("needed")).join(firsts, "ticker").where(is_affected)
+        due = due.select(*BAR_KEY, alert.alias("due"))
+        standing = self.alerts.read_tickers(changed).join(firsts, "ticker").where(is_affected & F.col("standing"))
         self.alerts.upsert(
             due.join(standing.select(*BAR_KEY, alert.alias("raised")), BAR_KEY, "full")
             .where("due IS DISTINCT FROM raised")

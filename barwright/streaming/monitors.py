@@ -16,7 +16,7 @@ from barwright.operators.bars import daily_closes, positive_closes
 from barwright.operators.feed import VERSION_ORDER, priced_deliveries
 from barwright.scaling.joins import as_of_join
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
-from barwright.sources.datasets import Dataset, KeyedDataset
+from barwright.sources.datasets import Dataset, KeyedDataset, read_version
 from barwright.streaming.job import StreamJob
 
 _CANDLES = schema(
@@ -131,7 +131,8 @@ class PriceAlerts(StreamJob):
         super().__init__(root)
         self.bars = bars
         self.percent = percent
-        self.base_closes = Dataset(root / "base_closes", _BASE_CLOSES)
+        self.base_closes = Dataset(root / "base_closes", _BASE_CLOSES, bucketed=True)
+        self.last_closes = Dataset(root / "last_closes", _BASE_CLOSES, bucketed=True)
         self.alerts = KeyedDataset(
             root / "alerts",
             _PRICE_ALERTS,
@@ -141,16 +142,21 @@ class PriceAlerts(StreamJob):
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        if not self.base_closes.exists():
+        if not self.last_closes.exists():
             closes = positive_closes(daily_closes(self.bars))
-            self.base_closes.replace(closes.withColumn("next_date", DAILY.following("date")))
+            stored = self.base_closes.replace(closes.withColumn("next_date", DAILY.following("date")))
+            self.last_closes.replace(stored.where(F.isnull("next_date")))
         prices = priced_deliveries(feed).select(*BAR_KEY, "delivery_id", "received_at", "close")
         return prices.writeStream.foreachBatch(lambda batch, _: self.alerts.upsert(self._moves(batch)))
 
     def _moves(self, prices: DataFrame) -> DataFrame:
-        # A close that was followed by another before a ticker's oldest price is nobody's base.
+        """A live price has its ticker's last close as its base. Older closes are read only for late dates."""
         oldest = prices.groupBy("ticker").agg(F.min("date").alias("oldest"))
-        closes = self.base_closes.read().join(oldest, "ticker").where("(next_date < oldest) IS NOT TRUE")
+        last = read_version(self.last_closes.current(), _BASE_CLOSES, prices).join(oldest, "ticker")
+        late = last.where("oldest <= date").select("ticker", "oldest")
+        # A close that was followed by another before a ticker's oldest price is nobody's base.
+        older = read_version(self.base_closes.current(), _BASE_CLOSES, late).join(late, "ticker")
+        closes = last.unionByName(older.where("next_date >= oldest"))
         move = rounded("move")
         direction = F.when(move >= self.percent, "up").when(move <= -self.percent, "down")
         return (

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped, lose a commit, and resume."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,10 +10,10 @@ import pytest
 from barwright.cli import STREAMS
 from barwright.queries import streams
 from barwright.sources.tables import read_table, table_path
-from barwright.streaming.indicators import KpiSnapshot, RsiAlerts
-from barwright.streaming.ingest import VendorFileIngest
+from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAlerts
+from barwright.streaming.ingest import LatestBars, VendorFileIngest
 from barwright.streaming.inputs import replay_table, watch_folder
-from barwright.streaming.monitors import FeedLag
+from barwright.streaming.monitors import FeedLag, PriceAlerts
 from tests.builders import arrow_table, at, bar, day, delivery, lists, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows, run_sql
 
@@ -92,3 +93,57 @@ def test_snapshot_follows_new_bars_and_a_correction_of_an_old_peak(spark, folder
     for arrival, expected in steps:
         snapshot = job.catch_up(landing.drop("bar_feed", [arrival]))
         assert rows_of(snapshot, "date", "close", "max_drawdown") == [(day(0), 1, 0), expected]
+
+
+def test_a_stream_that_restarts_across_a_fold_keeps_the_latest_versions(folder, landing):
+    arrivals = [delivery(no, "ACME", day(no % 3), no, at(day(5), 20 - no)) for no in range(19)]
+    for part in (arrivals[:17], arrivals[17:]):
+        job, watched = LatestBars(folder), [landing.drop("bar_feed", [arrival]) for arrival in part]
+        stored = job.catch_up(watched[-1])
+        assert job.store.bars.superseded()
+        for commit in Path(folder.path, "checkpoint", "commits").glob("*16*"):
+            commit.unlink()
+    assert rows_of(stored, "date", "close") == [(day(0), 0), (day(1), 1), (day(2), 2)]
+
+
+@contextmanager
+def only_buckets_of(ticker, dataset):
+    """Damage, on purpose, every bucket of a dataset but the ticker's, so that opening one fails."""
+    (own,) = dataset.root.spark.sql("SELECT pmod(hash(?), 8)", [ticker]).first()
+    files = Path(dataset.root.path).glob("*8buckets-full/*.parquet")
+    others = {file: file.read_bytes() for file in files if f"_{own:05d}." not in file.name}
+    assert others
+    for file in others:
+        file.write_bytes(b"not to be opened")
+    yield
+    for file, content in others.items():
+        file.write_bytes(content)
+
+
+MARKET = series(**{ticker: [10, 12, 11, *[10 + len(ticker)] * 40] for ticker in ["ACME", "B", "CC", "DDD", "EEEEE"]})
+LISTS = lists(["B", "CC", "ACME"], ["B", "DDD"])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "more", "history", "output", "written"),
+    [
+        (KpiSnapshot, [], "history", "snapshot", [("ACME", day(42))]),
+        (LiveCorrelations, [LISTS], "history", "correlations", [(1, "B"), (1, "CC")]),
+        (PriceAlerts, [], "base_closes", "alerts", [("ACME", day(1))]),
+    ],
+    ids=["snapshot", "correlations", "price alerts"],
+)
+def test_an_old_correction_costs_only_its_ticker(spark, folder, landing, job_class, more, history, output, written):
+    job = job_class(folder, table(spark, "bars", MARKET), *(table(spark, "universes", rows) for rows in more))
+    job.catch_up(landing.drop("bar_feed", [delivery(1, "B", day(42), 11, at(day(43), 1))]))
+    with only_buckets_of("ACME", getattr(job, history)):
+        job.catch_up(landing.drop("bar_feed", [delivery(2, "ACME", day(1), 99, at(day(43), 2))]))
+    assert [row[:2] for row in rows_of(spark.read.parquet(getattr(job, output).current().path))] == written
+
+
+def test_a_new_bar_costs_only_its_tickers_alerts(spark, folder, landing):
+    job = RsiAlerts(folder)
+    job.catch_up(landing.drop("bars", MARKET))
+    with only_buckets_of("ACME", job.history), only_buckets_of("ACME", job.alerts):
+        job.catch_up(landing.drop("bars", [bar("ACME", day(43), 1)]))
+    assert rows_of(spark.read.parquet(job.alerts.current().path)) == [("ACME", day(43), "buy", 0, True)]
