@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import corporate, indicators, periods, smoothing
+from barwright.operators import corporate, indicators, periods, ranges, smoothing
 from barwright.operators.bars import daily_bars, daily_closes
 from barwright.queries import sql
 from barwright.schemas import BAR_KEY
@@ -211,3 +211,22 @@ def adjusted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven indicators on closes adjusted for splits and dividends."""
     actions = read_table(spark, data_dir, "corporate_actions")
     return corporate.adjusted_kpis(_closes(spark, data_dir), actions)
+
+
+RANGE_VOLUME_INDICATORS_SQL = f"""
+WITH {sql.KEPT_BARS},
+sound AS (
+    SELECT *, lag(close) OVER ({sql.BY_DATE}) AS previous
+    FROM kept WHERE 0 < low AND low <= close AND close <= high AND volume >= 0
+)
+SELECT ticker, date, avg(greatest(high, previous) - least(low, previous)) OVER last14 AS atr14,
+       100 * (close - min(low) OVER last14) / nullif(max(high) OVER last14 - min(low) OVER last14, 0) AS stochastic14,
+       sum((high + low + close) / 3 * volume) OVER last30 / nullif(sum(volume) OVER last30, 0) AS vwap30,
+       sum(coalesce(sign(close - previous), 0) * volume) OVER ({sql.BY_DATE})::BIGINT AS on_balance_volume
+FROM sound WINDOW last14 AS ({sql.BY_DATE} ROWS 13 PRECEDING), last30 AS ({sql.BY_DATE} ROWS 29 PRECEDING)
+"""
+
+
+def range_volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound bar's true range, stochastic oscillator, volume-weighted price and on-balance volume."""
+    return ranges.range_volume_indicators(daily_bars(read_table(spark, data_dir, "bars")))

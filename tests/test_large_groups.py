@@ -81,6 +81,21 @@ def test_long_chains_resolve_and_loops_do_not(spark):
     assert {source: (target, hops) for source, target, hops in ends.collect()} == expected
 
 
+def test_a_star_of_chains_is_salted_and_finished_ones_are_not_joined_again(spark, monkeypatch):
+    joined = []
+
+    def watched(many, *rest):
+        result = joins.salted_join(many, *rest)
+        joined.append((many.count(), "_salt" in result._jdf.queryExecution().analyzed().toString()))
+        return result
+
+    monkeypatch.setattr(graphs, "salted_join", watched)
+    star = spark.range(1, 301).selectExpr("id AS source", "if(id > 298, id - 1, 0) AS target")
+    ends = graphs.follow_links(star, rows_per_salt=50)
+    assert set(rows_of(ends, "target")) == {(0,)}
+    assert joined == [(300, True), (2, False)]
+
+
 @pytest.mark.parametrize("task_edges", [0, 10, 1_000])
 def test_components_are_named_after_their_smallest_node(spark, task_edges):
     nodes = [f"n{no:03}" for no in np.random.default_rng(2).permutation(120)]
