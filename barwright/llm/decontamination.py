@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import bounds_of, covered, owners, ranges, window_hashes
 from barwright.llm.bm25 import Bm25Index
+from barwright.llm.broadcasts import share
 from barwright.llm.text import Words, as_texts, documents, text_function
 
 # Passages have twice this many words and overlap by half, so each run of this many lies whole in one.
@@ -71,9 +72,9 @@ def leaks_in(text: Column, items: DataFrame, rule: LeakRule = LeakRule(), index_
     def search(matcher: Broadcast) -> Column:
         return text_function(lambda texts: matcher.value.leaks(texts), _LEAKS)(F.make_valid_utf8(text))
 
-    shares = (items.where(F.pmod(F.xxhash64("*"), F.lit(indexes)) == number) for number in range(indexes))
-    broadcast = items.sparkSession.sparkContext.broadcast
-    return F.sort_array(F.concat(*(search(broadcast(_Matcher(share.toArrow(), rule))) for share in shares)))
+    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(indexes)) == number) for number in range(indexes))
+    matchers = (share(items.sparkSession, _Matcher(block.toArrow(), rule)) for block in blocks)
+    return F.sort_array(F.concat(*map(search, matchers)))
 
 
 def find_leaks(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import bounds_of, owners, ranges
+from barwright.llm.broadcasts import share
 from barwright.llm.cutting_stock import Pattern, choose_patterns
 from barwright.llm.text import cut_bytes, documents, row_chunks
 from barwright.llm.tokens import DocumentEncoder
@@ -32,7 +33,7 @@ def cut_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = SEQ
     ``ids`` as little-endian unsigned 32-bit integers. An empty text is the end id alone. Repeated
     rows and null ids are encoded like any others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches):

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import GOLDEN_GAMMA, mix, slices_within
+from barwright.llm.broadcasts import share
 from barwright.llm.files import NewFile, RangeReader, require_unused
 from barwright.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from barwright.llm.text import CHUNK_BYTES, documents, row_chunks
@@ -82,7 +83,7 @@ class TokenStore:
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .mapInArrow(
-                partial(_write_shard, uri, docs.sparkSession.sparkContext.broadcast(encoder), encoder.id_type),
+                partial(_write_shard, uri, share(docs.sparkSession, encoder), encoder.id_type),
                 "doc_id long, shard int, offset long, n_tokens long, file string",
             )
         )
@@ -142,7 +143,7 @@ class TokenStore:
         and ``ids`` as little-endian unsigned 32-bit integers. Requests are sorted by index partition
         and then by place, so that every task reads few files, front to back.
         """
-        shared = keys.sparkSession.sparkContext.broadcast(self)
+        shared = share(keys.sparkSession, self)
         copy = F.coalesce(F.col("copy"), F.lit(0)) if "copy" in keys.columns else F.lit(0)
         located = materialize(
             keys.select(F.col("doc_id").cast("bigint"), copy.cast("bigint").alias("copy"))

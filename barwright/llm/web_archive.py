@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from barwright.llm.broadcasts import share
 from barwright.llm.capture_index import LINES_PER_BLOCK, IndexPart, IndexReader, sections_with, url_key, write_index
 from barwright.llm.files import NewFile, RangeReader, require_unused
 from barwright.llm.text import batches_of, rows_of
@@ -141,7 +142,7 @@ class WebArchive:
         The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` and the full ``payload``.
         A revisit looks up its response by a second search, so no join gathers the revisits of one page.
         """
-        parts = requests.sparkSession.sparkContext.broadcast(self.parts)
+        parts = share(requests.sparkSession, self.parts)
         nobody = F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("string").alias("url")
         found = self._search(requests.select("prefix").dropna().distinct().select("prefix", *nobody), parts)
         responses = self._read(found.where("record_type = 'response'"))
