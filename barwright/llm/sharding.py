@@ -38,7 +38,7 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard in the order of ``key``.
 
     Shards follow the key order, nulls first. Each differs from an equal share of ``size`` by no
-    more than one range: ``2 / ranges_per_shard`` of that share, or a single larger row. Rows with
+    more than one range: at most ``2 / ranges_per_shard`` of that share and one large row. Rows with
     one key are neighbours in their order of arrival, and are split like any others, however many
     they are. A size that is null or below 1 counts as 1. Columns named ``shard`` or ``slot`` are
     replaced.
@@ -62,8 +62,9 @@ def assign_shards(
         splitters += _draw_splitters(ranged, overfull, target, samples_per_range * attempt, seed=attempt)
         ordered = F.sort_array(_array_literal(splitters, place_type))
         ranged = stored.withColumn("range", _count_up_to(ordered, len(splitters), F.col("place")))
-        measured = sorted(ranged.groupBy("range").agg(F.count("*"), F.sum("size")).collect())
-        overfull = {number: weight for number, count, weight in measured if weight > 2 * target and count > 1}
+        measured = sorted(ranged.groupBy("range").agg(F.count("*"), F.sum("size"), F.max("size")).collect())
+        # No cut can relieve a range that is heavy only because of one row.
+        overfull = {number: load for number, _, load, largest in measured if load > target + max(largest, target)}
 
     shard_of, first_slot = _deal_ranges(measured, len(splitters) + 1, shards, total)
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("place"))
@@ -115,7 +116,7 @@ def _count_up_to(splitters: Column, count: int, place: Column) -> Column:
 def _deal_ranges(measured: list, ranges: int, shards: int, total: int) -> tuple[list[int], list[int]]:
     """Give each range to the shard in which its middle byte falls, and find its first slot there."""
     shard_of, first_slot, filled, before = [0] * ranges, [0] * ranges, [0] * shards, 0
-    for number, count, weight in measured:
+    for number, count, weight, _ in measured:
         shard = shard_of[number] = (2 * before + weight) * shards // (2 * total)
         first_slot[number] = filled[shard]
         filled[shard] += count
