@@ -19,7 +19,12 @@ from barwright.llm.broadcasts import share
 from barwright.llm.text import Words, as_texts, documents, text_function
 
 # Passages have twice this many words and overlap by half, so each run of this many lies whole in one.
-STRIDE_WORDS = 64
+STRIDE_WORDS = 32
+
+# Items are indexed in overlapping stretches, so that a passage which quotes only a part still scores high.
+ENTRY_WORDS = 14
+ENTRY_STRIDE = 5
+
 INDEX_BYTES = 32 * 2**20
 
 _LEAK = pa.struct(
@@ -32,19 +37,18 @@ _LEAKS = "array<struct<item_id long, score double, question_overlap double, answ
 class LeakRule:
     """When a document counts as containing an item.
 
-    A passage retrieves an item if it has ``min_score`` of the BM25 score that the item's own words
-    would get. The overlap of a question or answer is then the share of its words that lie in runs
-    of ``run_words`` found in or next to the retrieving passages; a shorter one must occur whole,
-    and an empty one has overlap 1. The item has leaked if both reach ``min_overlap``, or if one of
-    at least ``telling_words`` reaches ``telling_overlap`` alone. Case and punctuation never matter,
+    A passage retrieves an item if, for some stretch of it, it has ``min_score`` of the BM25 score
+    that the stretch's own words would get. The overlap of a question or answer is then the share of
+    its words that lie in runs of ``run_words`` found around the retrieving passages; a shorter one
+    must occur whole, and an empty one has overlap 1. The item has leaked if both overlaps reach
+    ``min_overlap``, or if ``telling_words`` of it occur in a row. Case and punctuation never matter,
     and an item of fewer than ``run_words`` words is no evidence of anything.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.6
     run_words: int = 4
     min_overlap: float = 0.5
     telling_words: int = 13
-    telling_overlap: float = 0.8
 
 
 def split_continuations(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -95,7 +99,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 class _Matcher:
-    """Some items, and an index with one entry for each stretch of them that fits a passage."""
+    """Some items, and an index with one entry for each of their stretches."""
 
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         items = items.sort_by([(name, "ascending") for name in items.column_names])
@@ -105,20 +109,20 @@ class _Matcher:
         self._words, self._bounds = words.hashes(), words.bounds
 
         sizes = np.diff(words.bounds[::2])
-        stretches = -(-sizes // STRIDE_WORDS) * (sizes >= rule.run_words)
-        item, number = owners(stretches), ranges(0, stretches)
-        first, stop = (words.bounds[2 * item] + sizes[item] * cut // stretches[item] for cut in (number, number + 1))
-        # Entries of like size have like weights, which keeps the maxima of their block tight.
-        order = np.argsort(stop - first, kind="stable")
-        self._item_of_entry = item[order]
-        self._index = Bm25Index.build(self._words[ranges(first[order], (stop - first)[order])], (stop - first)[order])
+        spare = np.maximum(sizes - ENTRY_WORDS, 0)
+        stretches = (-(-spare // ENTRY_STRIDE) + 1) * (sizes >= rule.run_words)
+        item = self._item_of_entry = owners(stretches)
+        firsts = words.bounds[2 * item] + np.minimum(ranges(0, stretches) * ENTRY_STRIDE, spare[item])
+        lengths = (sizes - spare)[item]
+        self._index = Bm25Index.build(self._words[ranges(firsts, lengths)], lengths)
 
     def leaks(self, texts: pa.LargeStringArray) -> pa.ListArray:
         words = Words.terms(texts)
         hashes = words.hashes()
         found = [[] for _ in range(len(texts))]
         for (text, item), scores in self._retrieve(words, hashes).items():
-            first, stop = max(min(scores) - 1, 0) * STRIDE_WORDS, (max(scores) + 3) * STRIDE_WORDS
+            reach = self._bounds[2 * item + 2] - self._bounds[2 * item]
+            first, stop = max(min(scores) * STRIDE_WORDS - reach, 0), (max(scores) + 2) * STRIDE_WORDS + reach
             nearby = hashes[words.bounds[text] : words.bounds[text + 1]][first:stop]
             if overlaps := self._verify(item, nearby):
                 found[text].append((self._item_ids[item], round(max(scores.values()), 9), *overlaps))
@@ -144,8 +148,7 @@ class _Matcher:
         rule = self._rule
         parts = [self._words[self._bounds[part] : self._bounds[part + 1]] for part in (2 * item, 2 * item + 1)]
         overlaps = [_overlap(part, nearby, rule.run_words) for part in parts]
-        telling = (overlap for part, overlap in zip(parts, overlaps) if len(part) >= rule.telling_words)
-        leaked = min(overlaps) >= rule.min_overlap or max(telling, default=0) >= rule.telling_overlap
+        leaked = min(overlaps) >= rule.min_overlap or len(_shared_runs(np.hstack(parts), nearby, rule.telling_words))
         return overlaps if leaked else None
 
 
@@ -153,5 +156,8 @@ def _overlap(part: np.ndarray, nearby: np.ndarray, run_words: int) -> float:
     width = min(run_words, len(part))
     if not width:
         return 1.0
-    shared = np.isin(window_hashes(part, width), window_hashes(nearby, width))
-    return float(covered(np.flatnonzero(shared), width, len(part)).mean())
+    return float(covered(_shared_runs(part, nearby, width), width, len(part)).mean())
+
+
+def _shared_runs(part: np.ndarray, nearby: np.ndarray, width: int) -> np.ndarray:
+    return np.flatnonzero(np.isin(window_hashes(part, width), window_hashes(nearby, width)))

@@ -60,6 +60,8 @@ def test_items_are_found_anywhere_and_through_light_edits(spark, index_bytes):
         (planted(ITEMS[20][1], 10), [20]),
         (planted(f"{whole[4]} {prose(300, 9)} {whole[3]} {whole[4]}", 10), [3, 4]),
         (planted(whole[30], 77), [30]),
+        *((planted(" ".join(whole[30].split()[at : at + 13]), at), [30]) for at in range(0, 487, 7)),
+        (planted(" ".join(whole[30].split()[40:52]), 10), []),
         (planted(whole[31], 10), [31]),
         (planted(whole[None], 10), [None]),
         (planted(" ".join(sorted(whole[25].split())), 10), []),
