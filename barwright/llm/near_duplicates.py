@@ -2,7 +2,8 @@
 
 PartEnum signatures send every document that could have a partner to a few neighbourhoods, such that
 similar documents always share one. Tasks compare the sets within a neighbourhood and report only
-the links that connect something new, so a crowd of copies never turns into pairs.
+the links that connect something new, so a crowd of copies never turns into pairs. Each document
+first visits just one neighbourhood; the others are opened only if that leaves their members apart.
 """
 
 import io
@@ -56,19 +57,19 @@ class JaccardJoin:
         """
         docs = documents(docs).select(row_key(), "text")
         signed = materialize(self._pivots(docs))
-        members = self._members(signed)
-        texts = materialize(docs.join(members.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]))
-
-        # Two independent deals tie the blocks of a large neighbourhood together in linear work.
-        deals = members.select("*", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("deal"))
-        block = F.pmod(F.xxhash64("deal", "row_key"), "blocks")
-        first = deals.select("row_key", F.col("doc_id").alias("label"), _tile("deal", block))
-        links = materialize(self._compare(first, texts))
+        candidates = self._candidates(signed)
+        # Both sides grow with the corpus, so they are joined the same way at every size.
+        texts = materialize(docs.join(candidates.drop("pivots").hint("merge"), "row_key").dropDuplicates(["row_key"]))
+
+        # Two independent deals tie the blocks of a large home together in linear work.
+        deals = texts.select("*", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("deal"))
+        tile = _tile("home", "deal", F.pmod(F.xxhash64("deal", "row_key"), "blocks"))
+        links = materialize(self._compare(deals.select(tile, F.col("doc_id").alias("label"), "text")))
         groups = materialize(connected_components(links))
 
-        rest, open_tiles = materialize_counting(self._remaining_tiles(members.where("blocks > 1"), groups))
+        rest, open_tiles = materialize_counting(self._remaining_tiles(_labelled(candidates, groups)))
         if open_tiles:
-            groups = connected_components(links.union(self._compare(rest, texts)))
+            groups = connected_components(links.union(self._compare(texts.join(rest.hint("merge"), "row_key"))))
         labelled = _labelled(signed.select("row_key.doc_id", "n_shingles"), groups)
         return labelled.withColumnRenamed("label", "component_id")
 
@@ -103,56 +104,61 @@ class JaccardJoin:
             .applyInArrow(_choose_pivots, f"{ROW_KEY}, n_shingles long, pivots array<long>")
         )
 
-    def _members(self, signed: DataFrame) -> DataFrame:
-        """The members of the neighbourhoods that have several, and how many ``blocks`` each needs."""
-        members = (
-            signed.select("row_key", "row_key.doc_id", "n_shingles", F.explode("pivots").alias("pivot"))
-            .where(F.col("doc_id").isNotNull())
+    def _candidates(self, signed: DataFrame) -> DataFrame:
+        """The rows that have a neighbourhood, with the first as their ``home``, and its number of ``blocks``."""
+        candidates = (
+            signed.select("*", "row_key.doc_id", F.array_min("pivots").alias("home"))
+            .dropna(subset=["doc_id", "home"])
             .distinct()
         )
-        sizes = members.groupBy("pivot").agg(F.count("*").alias("members"), self._blocks(F.lit(True)).alias("blocks"))
-        return materialize(salted_join(members, sizes.where("members > 1").drop("members"), ["pivot"]))
+        homes = candidates.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
+        return materialize(salted_join(candidates, homes, ["home"]))
 
-    def _remaining_tiles(self, members: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs of blocks that cover all members of a large neighbourhood not yet known to be connected.
+    def _remaining_tiles(self, candidates: DataFrame) -> DataFrame:
+        """Pairs of blocks that cover all neighbours who are neither connected nor known to have met.
 
-        The members of its largest group are settled, and need not meet each other. Every block of
-        the loose rest meets every other block.
+        In each neighbourhood, the members of the largest group are settled and need not meet each
+        other. Every block of the loose rest meets every other block.
         """
-        members = materialize(_labelled(members.drop("blocks"), groups))
-        sizes = members.groupBy("pivot", "label").count()
-        largest = sizes.groupBy("pivot").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-        members = salted_join(members, largest, ["pivot"])
-        loose = F.col("label") != F.col("largest")
+        met_at = F.when(F.col("blocks") == 1, F.col("home")).alias("met_at")
+        members = materialize(
+            candidates.select("row_key", "label", "n_shingles", met_at, F.explode("pivots").alias("pivot"))
+        )
+        sizes = members.groupBy("pivot", "label", "met_at").count()
+        all_met = (F.count("met_at") == F.count("*")) & (F.min("met_at") == F.max("met_at"))
+        is_open = (F.min("label") < F.max("label")) & ~all_met
+        largest = F.max_by("label", F.struct("count", "label"))
+        neighbourhoods = sizes.groupBy("pivot").agg(largest.alias("largest"), is_open.alias("open")).where("open")
+        members = materialize(salted_join(members, neighbourhoods, ["pivot"]))
+
+        loose, draw = F.col("label") != F.col("largest"), F.xxhash64("row_key")
         blocks = members.groupBy("pivot").agg(self._blocks(loose).alias("loose"), self._blocks(~loose).alias("settled"))
-        draw = F.xxhash64("row_key")
         block = F.when(loose, F.pmod(draw, "loose")).otherwise(F.col("loose") + F.pmod(draw, "settled"))
         partners = F.sequence(F.lit(0), F.col("loose") + F.when(loose, F.col("settled")).otherwise(0) - 1)
         return (
-            salted_join(members, blocks.where("loose > 0"), ["pivot"])
+            salted_join(members, blocks, ["pivot"])
             .select("row_key", "label", "pivot", block.alias("block"), F.explode(partners).alias("partner"))
             .where("block != partner")
-            .select("row_key", "label", _tile(F.least("block", "partner"), F.greatest("block", "partner")))
+            .select("row_key", "label", _tile("pivot", F.least("block", "partner"), F.greatest("block", "partner")))
         )
 
     def _blocks(self, counted: Column) -> Column:
         share = F.greatest(F.lit(1 / self.block_documents), F.col("n_shingles") / self.block_shingles)
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(1))).otherwise(0)))
 
-    def _compare(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    def _compare(self, tiles: DataFrame) -> DataFrame:
         """Links between the labels of each tile."""
         return (
-            tiles.join(texts, "row_key")
-            .select("tile", "label", "text")
+            tiles.select("tile", "label", "text")
             .repartition("tile")
             .sortWithinPartitions("tile", "label")
             .mapInArrow(partial(_link_tiles, self), "source long, target long")
         )
 
 
-def _tile(*within: Column | str) -> Column:
+def _tile(*coordinates: Column | str) -> Column:
     """A tile's number. Should two tiles get the same, they are merely compared together."""
-    return F.xxhash64("pivot", *within).alias("tile")
+    return F.xxhash64(*coordinates).alias("tile")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:

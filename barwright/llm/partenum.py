@@ -54,7 +54,7 @@ def sign(
 ) -> tuple[Roster, np.ndarray, np.ndarray]:
     """A chunk's roster, and the ascending buckets and tallies of its distinct signatures."""
     sizes = np.diff(bounds)
-    rows, bands = _visits(sizes, threshold)
+    rows, bands, differences = _visits(sizes, threshold)
     parts = np.array([_parts_in_band(band, threshold) for band in range(32)])[bands]
     part_bounds = bounds_of(parts)
 
@@ -82,7 +82,6 @@ def sign(
     leaders, holders = np.minimum.reduceat(visit, runs[:-1]), np.diff(runs)
     follows = visit != np.repeat(leaders, holders)
     strength = segment_sums(np.minimum(filled_cells, 2), part_bounds)
-    differences = sizes[rows] * (threshold.denominator - threshold.numerator) // threshold.numerator
     roster = Roster(
         rows,
         bands,
@@ -154,12 +153,18 @@ def choose_pivots(roster: Roster, buckets: np.ndarray, shared: np.ndarray) -> tu
     return rows, names[number]
 
 
-def _visits(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Each non-empty set in its own band, and in that of its smallest possible partner."""
-    smallest_partner = -(-sizes * threshold.numerator // threshold.denominator)
-    own, lower = (np.maximum(np.frexp(size)[1].astype(np.int64), LOWEST_BAND) for size in (sizes, smallest_partner))
+def _visits(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each non-empty set in its own band, and as a guest in that of its smallest possible partner.
+
+    Per visit: the row, the band, and the most features in which a partner met there can differ.
+    """
+    shared, whole = threshold.numerator, threshold.denominator
+    own, lower = (np.maximum(np.frexp(size)[1], np.int64(LOWEST_BAND)) for size in (sizes, -(-sizes * shared // whole)))
     at_home, guests = np.flatnonzero(sizes), np.flatnonzero(lower < own)
-    return np.concatenate([at_home, guests]), np.concatenate([own[at_home], lower[guests]])
+    rows = np.concatenate([at_home, guests])
+    largest_partner = np.concatenate([sizes[at_home] * whole // shared, 2 ** lower[guests] - 1])
+    differences = (sizes[rows] + largest_partner) * (whole - shared) // (whole + shared)
+    return rows, np.concatenate([own[at_home], lower[guests]]), differences
 
 
 def _parts_in_band(band: int, threshold: Fraction) -> int:
