@@ -72,8 +72,8 @@ def test_wide_matrix_follows_list_order(odd):
     panel, universes = odd
     correlations = pairs.pairwise_correlations(panel, universes)
     wide = views.wide_correlation_matrix(correlations, universes, 1).toArrow().to_pandas().set_index("ticker")
-    assert list(wide.index) == list(wide.columns)
-    assert list(wide.columns[:5]) == ["QZVORA", "XELDRU", "ACME", "BRK.B", "acme"]
+    assert list(wide.index) == [name.removesuffix("_2") for name in wide.columns]
+    assert list(wide.columns[:5]) == ["QZVORA", "XELDRU", "ACME", "BRK.B", "acme_2"]
     np.testing.assert_array_equal(wide, wide.T)
     np.testing.assert_array_equal(np.diag(wide), 1.0)
     assert wide.loc["MISSPELT"].count() == 1
