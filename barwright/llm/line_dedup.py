@@ -36,7 +36,8 @@ def drop_common_lines(
         .select(row_key(), "text")
         .mapInArrow(partial(_hash_lines, min_characters), f"{ROW_KEY}, position int, line binary")
     )
-    common = (
+    # Stored, this side gets a shuffle of its own, which lets Spark split the lines too rare to be salted.
+    common = materialize(
         lines.select("line", "row_key.doc_id")
         .distinct()
         .groupBy("line")
