@@ -25,7 +25,7 @@ from barwright.llm.arrays import run_bounds
 from barwright.llm.shingles import shingle_sets, spanning_links
 from barwright.llm.text import ROW_KEY, batches_of, cut_bytes, documents, flat_bytes, row_chunks, row_key
 from barwright.scaling.graphs import connected_components
-from barwright.scaling.joins import salted_join
+from barwright.scaling.joins import lookup_join
 from barwright.scaling.scratch import materialize, materialize_counting
 
 
@@ -112,7 +112,7 @@ class JaccardJoin:
             .distinct()
         )
         homes = candidates.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
-        return materialize(salted_join(candidates, homes, ["home"]))
+        return materialize(lookup_join(candidates, homes, ["home"]))
 
     def _remaining_tiles(self, candidates: DataFrame) -> DataFrame:
         """Pairs of blocks that cover all neighbours who are neither connected nor known to have met.
@@ -129,14 +129,14 @@ class JaccardJoin:
         is_open = (F.min("label") < F.max("label")) & ~all_met
         largest = F.max_by("label", F.struct("count", "label"))
         neighbourhoods = sizes.groupBy("pivot").agg(largest.alias("largest"), is_open.alias("open")).where("open")
-        members = materialize(salted_join(members, neighbourhoods, ["pivot"]))
+        members = materialize(lookup_join(members, neighbourhoods, ["pivot"]))
 
         loose, draw = F.col("label") != F.col("largest"), F.xxhash64("row_key")
         blocks = members.groupBy("pivot").agg(self._blocks(loose).alias("loose"), self._blocks(~loose).alias("settled"))
         block = F.when(loose, F.pmod(draw, "loose")).otherwise(F.col("loose") + F.pmod(draw, "settled"))
         partners = F.sequence(F.lit(0), F.col("loose") + F.when(loose, F.col("settled")).otherwise(0) - 1)
         return (
-            salted_join(members, blocks, ["pivot"])
+            lookup_join(members, blocks, ["pivot"])
             .select("row_key", "label", "pivot", block.alias("block"), F.explode(partners).alias("partner"))
             .where("block != partner")
             .select("row_key", "label", _tile("pivot", F.least("block", "partner"), F.greatest("block", "partner")))
