@@ -25,6 +25,7 @@ from barwright.llm.arrays import run_bounds
 from barwright.llm.shingles import shingle_sets, spanning_links
 from barwright.llm.text import ROW_KEY, batches_of, cut_bytes, documents, flat_bytes, row_chunks, row_key
 from barwright.scaling.graphs import connected_components
+from barwright.scaling.groups import keep_one
 from barwright.scaling.joins import lookup_join
 from barwright.scaling.scratch import materialize, materialize_counting
 
@@ -118,8 +119,11 @@ class JaccardJoin:
         """Pairs of blocks that cover all neighbours who are neither connected nor known to have met.
 
         In each neighbourhood, the members of the largest group are settled and need not meet each
-        other. Every block of the loose rest meets every other block.
+        other. Every block of the loose rest meets every other block. Of a group's exact copies, one
+        stands for all.
         """
+        hashed = candidates.select("*", "row_key.text_hash")
+        candidates = keep_one(hashed, ["label", "text_hash"], ["doc_id"], F.min_by)
         met_at = F.when(F.col("blocks") == 1, F.col("home")).alias("met_at")
         members = materialize(
             candidates.select("row_key", "label", "n_shingles", met_at, F.explode("pivots").alias("pivot"))

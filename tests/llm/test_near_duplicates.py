@@ -85,6 +85,16 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark):
     assert Counter(map(tuple, join.components(docs_of(spark, rows)).collect())) == plain_components(rows, join)
 
 
+def test_two_crowds_that_just_miss_each_other_are_not_compared_copy_by_copy(spark, monkeypatch):
+    compared, compare = [], JaccardJoin._compare
+    monkeypatch.setattr(JaccardJoin, "_compare", lambda *call: compared.append(call[1].count()) or compare(*call))
+    passage = prose(100, 2)
+    rows = [(no, f"{passage} {prose(17, no % 2)}") for no in range(400)]
+    found = JaccardJoin(block_documents=20).components(docs_of(spark, rows)).collect()
+    assert all(row.component_id == row.doc_id % 2 for row in found)
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(100, 1)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, None)]
