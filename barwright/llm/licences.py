@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.licence_templates import DECOYS, OPENINGS, TEMPLATES
@@ -89,12 +89,14 @@ class LicenceScanner:
         """
         found = F.col("probability") >= min_probability
         confirmed = (F.col("template_share") >= min_template_share).alias("confirmed")
-        finding = F.struct("paragraph", "family", "probability", "template_share", confirmed)
+        probability = F.round("probability", 6).alias("probability")
+        finding = F.struct("paragraph", "family", probability, "template_share", confirmed)
         proven = F.filter("findings", lambda finding: finding.confirmed)
         best = F.array_max(F.transform(proven, lambda finding: F.struct(finding.probability, finding.family)))
         return (
             self._classify_paragraphs(docs)
             .where(found | (F.col("paragraph") == 0))
+            .withColumn("template_share", F.when(found, self._template_share()))
             .groupBy("row_key", "copies")
             .agg(F.sort_array(F.collect_list(F.when(found, finding))).alias("findings"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -108,49 +110,56 @@ class LicenceScanner:
         )
 
     def _classify_paragraphs(self, docs: DataFrame) -> DataFrame:
-        """Each paragraph's likeliest ``family``, with its ``probability`` and best ``template_share``.
+        """Each paragraph's ``features`` and likeliest ``family``, with its ``probability``."""
+        by_family = _constant(list(zip(*self.weights.values())), "array<array<double>>")
+        log_odds = F.transform(by_family, lambda own: F.aggregate("features", F.lit(0.0), lambda z, at: z + own[at]))
+        top = F.col("top")
+        rivals = F.aggregate("log_odds", F.exp(-top), lambda total, own: total + F.exp(own - top))
+        return (
+            self._features(docs)
+            # Coming from a generator, the odds are computed once and not again for each use.
+            .withColumn("log_odds", F.explode(F.array(log_odds)))
+            .withColumn("top", F.array_max("log_odds"))
+            .withColumn("family", F.element_at(F.lit(self.families), F.array_position("log_odds", top).cast("int")))
+            .withColumn("probability", 1 / rivals)
+        )
+
+    def _features(self, docs: DataFrame) -> DataFrame:
+        """The numbers of the model's n-grams in each paragraph, and how many ``copies`` its row has.
 
-        N-grams meet the broadcast model and are summed where they are read, so only one row per
-        paragraph is shuffled. Identical rows add up, and the intercept's hits count these ``copies``.
+        Words meet the broadcast model where they are read, and only a known word looks at the next
+        one. Every paragraph begins with an empty word, which stands for the intercept.
         """
-        pairs = [(family, _pairs(text)) for family, wordings in self.templates.items() for text in wordings]
-        model = [
-            {"gram": gram, "weights": weights, "templates": [gram in own for _, own in pairs]}
-            for gram, weights in self.weights.items()
-        ]
-        columns = "gram string, weights array<double>, templates array<boolean>"
-        table = _constant_table(docs.sparkSession, model, columns)
-        words = F.col("words")
-        with_next = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
-        grams = F.concat(F.lit([""]), words, with_next)
-        sums = (
+        entries = {gram: {"word": gram, "single": no, "followers": {}} for no, gram in enumerate(self.weights)}
+        for pair in [gram for gram in entries if " " in gram]:
+            first, second = pair.split(" ")
+            entries[first]["followers"][second] = entries.pop(pair)["single"]
+        columns = "word string, single int, followers map<string, int>"
+        known = F.broadcast(_constant_table(docs.sparkSession, list(entries.values()), columns))
+
+        with_next = F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))
+        features = F.sort_array(F.concat(F.collect_set("single"), F.collect_set("pair")))
+        return (
             _paragraphs(docs)
-            .withColumn("words", F.split(F.lower("text"), _BETWEEN_WORDS))
-            .select("row_key.*", "paragraph", F.explode(F.array_distinct(grams)).alias("gram"))
-            .join(F.broadcast(table), "gram")
-            .groupBy("doc_id", "text_hash", "paragraph")
-            .agg(
-                F.count_if(F.col("gram") == "").alias("copies"),
-                F.array(*(F.sum(F.col("weights")[at]) for at in range(len(self.families)))).alias("sums"),
-                F.array(*(F.count_if(F.col("templates")[at]) for at in range(len(pairs)))).alias("hits"),
-            )
-        )
-        shares = [
-            F.array_max(F.array(*(F.col("hits")[at] / len(own) for at, (of, own) in enumerate(pairs) if of == family)))
-            for family in self.families
-        ]
-        top, copies = F.col("top"), F.col("copies")
-        rivals = F.aggregate("sums", F.exp(-top / copies), lambda total, own: total + F.exp((own - top) / copies))
-        winner = F.array_position("sums", top).cast("int") - 1
-        return sums.withColumn("top", F.array_max("sums")).select(
-            F.struct("doc_id", "text_hash").alias("row_key"),
-            "copies",
-            "paragraph",
-            F.lit(self.families)[winner].alias("family"),
-            F.round(1 / rivals, 6).alias("probability"),
-            F.round(F.array(*shares)[winner] / F.col("copies"), 6).alias("template_share"),
+            .withColumn("word", F.split(F.concat(F.lit(" "), F.lower("text")), _BETWEEN_WORDS))
+            .select("row_key", "paragraph", F.posexplode(with_next).alias("place", "words"))
+            .select("row_key", "paragraph", "place", "words.*")
+            .join(known, "word")
+            .select("row_key", "paragraph", "place", "single", F.try_element_at("followers", "next").alias("pair"))
+            .groupBy("row_key", "paragraph")
+            .agg(F.count_if(F.col("place") == 0).alias("copies"), features.alias("features"))
         )
 
+    def _template_share(self) -> Column:
+        """The greatest share of the word pairs of one template of its ``family`` that a paragraph has."""
+        number = {gram: no for no, gram in enumerate(self.weights)}
+        pairs = {
+            family: [sorted(map(number.get, _pairs(text))) for text in wordings]
+            for family, wordings in self.templates.items()
+        }
+        own = _constant(pairs, "map<string, array<array<int>>>")[F.col("family")]
+        return F.array_max(F.transform(own, lambda each: F.size(F.array_intersect(each, "features")) / F.size(each)))
+
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("text", _BETWEEN_PARAGRAPHS))
@@ -213,6 +222,10 @@ def _grams(text: str) -> set[str]:
     return {*_words(text), *_pairs(text)}
 
 
+def _constant(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """Rows as a constant of the plan, which unlike ``createDataFrame`` starts no Python worker."""
-    return spark.sql(f"SELECT inline(from_json(:rows, 'array<struct<{columns}>>'))", args={"rows": json.dumps(rows)})
+    return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<struct<{columns}>>")))

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -48,7 +49,8 @@ def test_unseen_wordings_are_recognised_alone_and_deep_in_a_text(spark, scanner)
 
 
 def test_a_prediction_without_a_template_is_not_confirmed(spark, scanner):
-    text = f"{prose(5, 1)}\n\nReleased under the MIT License.\nAll rights reserved.\nOn the Mozilla Public License"
+    jumbled = " ".join(sorted(re.findall(r"\w+", " ".join(TEMPLATES["mpl"]))))
+    text = f"{prose(5, 1)}\n\nReleased under the MIT License.\nAll rights reserved.\n{jumbled}"
     (row,) = scanner.scan(docs_of(spark, [(1, text)])).collect()
     assert row.families == ["mit", "proprietary"]
     verdicts = [(finding.family, finding.confirmed) for finding in row.findings]
