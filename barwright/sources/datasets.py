@@ -165,7 +165,7 @@ def read_attachment(version: Location, name: str, schema: StructType) -> DataFra
 def _write_buckets(rows: DataFrame, version: Location) -> None:
     """Spark buckets only tables, so the folder is an external table while it is being written."""
     buckets, table = bucket_count(version), f"barwright_writing_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker").sortBy("ticker")
+    writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker")
     writer.option(_MARK_SUCCESS, True).saveAsTable(table, "parquet", path=version.qualified())
     rows.sparkSession.sql(f"DROP TABLE {table}")
 

@@ -112,12 +112,12 @@ def tracked_lines(files: DataFrame, universes: DataFrame, files_per_task: int =
 
 
 def newest_lines(lines: DataFrame, as_of: datetime.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The newest accepted line for each ticker and date in the look-back, and all rejected lines."""
+    """The newest bar for each ticker and date in the look-back, and all rejected lines with their place."""
     rejected = F.col("status") != ACCEPTED
-    wanted = lines.where(rejected | in_lookback(as_of, lookback_days)).withColumns(
-        {"_reject": F.when(rejected, F.struct("file_id", "line_no")), "line": F.when(rejected, F.col("line"))}
-    )
-    return keep_one(wanted, [*BAR_KEY, "_reject"], DOWNLOAD_PRECEDENCE, columns=lines.columns)
+    reject = F.when(rejected, F.struct("file_id", "line_no", "line", "status")).alias("_reject")
+    wanted = lines.where(rejected | in_lookback(as_of, lookback_days)).select("*", reject)
+    newest = keep_one(wanted, [*BAR_KEY, "_reject"], DOWNLOAD_PRECEDENCE, columns=[*BARS.names, "_reject"])
+    return newest.select(*BARS.names, "_reject.*").fillna(ACCEPTED, "status")
 
 
 def downloaded_bars(
