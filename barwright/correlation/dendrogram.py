@@ -22,9 +22,9 @@ from barwright.correlation.panel import (
     unpacked_blocks,
     vector_matrix,
 )
-from barwright.correlation.tiles import BLOCK_SIZE, Holdings, Tile, among_highest, map_tiles, with_blocks
+from barwright.correlation.tiles import BLOCK_SIZE, Holdings, Tile, among_highest, map_tiles
 from barwright.functions.numeric import rounded
-from barwright.scaling.groups import crowded_groups
+from barwright.scaling.joins import lookup_join
 from barwright.scaling.ranking import number_rows
 from barwright.scaling.scratch import materialize, materialize_counting
 from barwright.settings import DECIMALS
@@ -32,6 +32,10 @@ from barwright.settings import DECIMALS
 # The most groups that one task merges; their similarity matrix takes 128 MB.
 TASK_GROUPS = 4_000
 
+_GROUP_KEY = ["universe_id", "ticker"]
+# Pairs of this type sort in the order in which they would be merged.
+_PAIR = "struct<distance double, ticker1 string, ticker2 string>"
+
 _MERGES = pa.schema(
     {
         "universe_id": pa.int64(),
@@ -115,15 +119,15 @@ def _cluster_long_lists(groups: DataFrame, task_groups: int) -> DataFrame:
 
     Each pass ranks the groups by their best pair and gives the first ``task_groups`` to one task.
     No pair that involves another group can become better than the next group's best, so the task
-    may merge until it reaches that pair.
+    may merge until it reaches that pair. A group keeps its ``best_pair`` until either side of it merges.
     """
-    passes = []
+    groups, passes = groups.withColumn("best_pair", F.lit(None).cast(_PAIR)), []
     for pass_no in count():
-        ranked = _ranked_by_best_pair(groups, min(BLOCK_SIZE, task_groups))
+        best = _best_pairs(groups, min(BLOCK_SIZE, task_groups))
+        ranked = number_rows(best, ["universe_id"], ["best_pair", "ticker"])
+        groups = groups.drop("best_pair")
         leaders = ranked.where(F.col("position") <= task_groups + 1)
-        front = groups.join(leaders, ["universe_id", "ticker"]).withColumn(
-            "is_bound", F.col("position") > task_groups
-        )
+        front = groups.join(leaders, _GROUP_KEY).withColumn("is_bound", F.col("position") > task_groups)
         merges, merged = materialize_counting(
             front.groupBy("universe_id").applyInArrow(
                 _merge_front, f"{_MERGE_COLUMNS}, vector array<double>"
@@ -132,25 +136,43 @@ def _cluster_long_lists(groups: DataFrame, task_groups: int) -> DataFrame:
         passes.append(merges.drop("vector").withColumn("pass_no", F.lit(pass_no)))
         if not merged:
             break
-        groups = materialize(_after_merges(groups, merges))
+        # The last group of a finished list has no pair, and so drops out here.
+        paired = groups.join(ranked.select(*_GROUP_KEY, "best_pair"), _GROUP_KEY)
+        groups = materialize(_after_merges(paired, merges))
     numbered = number_rows(reduce(DataFrame.union, passes), ["universe_id"], ["pass_no", "merge_no"])
     return numbered.withColumn("merge_no", F.col("position").cast("int")).select(*_MERGES.names)
 
 
-def _ranked_by_best_pair(groups: DataFrame, block_size: int) -> DataFrame:
+def _best_pairs(groups: DataFrame, block_size: int) -> DataFrame:
+    """Every group's ``best_pair``. Two groups that both still know theirs are not compared again."""
+
     def nearest(tile: Tile) -> pa.Table:
         matrix = tile.correlations(vector_matrix(tile.members))
         return tile.pairs({"correlation": matrix}, among_highest(matrix, 1))
 
-    crowded = crowded_groups(groups, ["universe_id"], block_size)
-    pairs = map_tiles(with_blocks(groups, ["universe_id"], crowded, block_size), nearest)
-    merge_order = F.struct((-rounded("correlation")).alias("distance"), "ticker1", "ticker2")
-    best = (
-        pairs.withColumn("ticker", F.explode(F.array("ticker1", "ticker2")))
-        .groupBy("universe_id", "ticker")
-        .agg(F.min(merge_order).alias("best_pair"))
+    found = map_tiles(_searching_first(groups, block_size), nearest).select(
+        "universe_id",
+        F.explode(F.array("ticker1", "ticker2")).alias("ticker"),
+        F.struct((-rounded("correlation")).alias("distance"), "ticker1", "ticker2").alias("best_pair"),
+    )
+    known = groups.select(*found.columns).where(F.isnotnull("best_pair"))
+    return found.union(known).groupBy(*_GROUP_KEY).agg(F.min("best_pair").alias("best_pair"))
+
+
+def _searching_first(groups: DataFrame, block_size: int) -> DataFrame:
+    """Put the groups without a best pair in a list's first blocks, which are the only ``blocks`` the others meet."""
+    is_searching, draw = F.isnull("best_pair"), F.xxhash64("ticker")
+    counts = groups.groupBy("universe_id").agg(
+        F.ceil(F.count_if(is_searching) / block_size).alias("searching"),
+        F.ceil(F.count_if(~is_searching) / block_size).alias("settled"),
+    )
+    searching, settled = F.col("searching"), F.col("settled")
+    return lookup_join(groups, counts.where(searching > 0), ["universe_id"]).select(
+        *_GROUP_KEY,
+        "vector",
+        F.when(is_searching, F.pmod(draw, searching)).otherwise(searching + F.pmod(draw, settled)).alias("block"),
+        F.when(is_searching, searching + settled).otherwise(searching).alias("blocks"),
     )
-    return number_rows(best, ["universe_id"], ["best_pair", "ticker"])
 
 
 def _merge_front(front):
@@ -174,9 +196,19 @@ def _merge_front(front):
 
 
 def _after_merges(groups: DataFrame, merges: DataFrame) -> DataFrame:
-    keys = ["universe_id", "ticker"]
+    """The groups that are left. Those that grew, or whose best partner merged, have no ``best_pair``."""
     grown = merges.groupBy("universe_id", F.col("name1").alias("ticker")).agg(
         F.max("merged_size").alias("size"), F.max_by("vector", "merged_size").alias("vector")
     )
     absorbed = merges.select("universe_id", F.col("name2").alias("ticker"))
-    return groups.join(grown, keys, "left_anti").unionByName(grown).join(absorbed, keys, "left_anti")
+    changed = grown.select(*_GROUP_KEY).union(absorbed).distinct()
+
+    pair = F.col("best_pair")
+    partner = F.when(pair["ticker1"] == F.col("ticker"), pair["ticker2"]).otherwise(pair["ticker1"])
+    others = groups.join(changed, _GROUP_KEY, "left_anti").withColumn("partner", partner)
+    # One group that follows the market can be the best partner of most of its list.
+    lost = changed.toDF("universe_id", "partner").withColumn("lost", F.lit(True))
+    others = lookup_join(others, lost, ["universe_id", "partner"], "left").select(
+        *grown.columns, F.when(F.isnull("lost"), pair).alias("best_pair")
+    )
+    return others.unionByName(grown.join(absorbed, _GROUP_KEY, "left_anti"), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Correlations and what is built on them, against hand-worked values and brute force."""
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from barwright.correlation import networks, pairs, portfolios, views
+from barwright.correlation import dendrogram, networks, pairs, portfolios, tiles, views
 from barwright.correlation.dendrogram import correlation_dendrogram
 from barwright.correlation.panel import Panel, series_per_block
 from barwright.correlation.search import Banding, correlated_pairs
@@ -134,6 +135,27 @@ def test_dendrogram_in_passes_keeps_the_order_of_merges(odd):
     assert_same_rows(correlation_dendrogram(*odd, task_groups=5), correlation_dendrogram(*odd))
 
 
+def test_a_later_dendrogram_pass_compares_only_what_the_merges_touched(spark, monkeypatch):
+    compared = []
+
+    def watched(blocked, compute):
+        every_pair = tiles.map_tiles(blocked, lambda tile: tile.pairs({"correlation": tile.products(ones, ones)}))
+        compared.append(every_pair.count())
+        return tiles.map_tiles(blocked, compute)
+
+    # Eight pairs of twins, each less alike than the one before; the first pass merges four of them.
+    random, ones = np.random.default_rng(4), np.ones((16, 1))
+    steps = random.normal(0, 0.01, (200, 8)).repeat(2, axis=1)
+    steps[:, 1::2] += random.normal(0, 0.001, (200, 8)) * np.arange(1, 9)
+    closes = pd.DataFrame(100 * np.exp(steps.cumsum(axis=0))).add_prefix("T")
+    panel = Panel.from_bars(table(spark, "bars", series(**closes.to_dict("list"))))
+    market = Panel(materialize(panel.series), panel.calendar), ticker_list(spark, list(closes))
+
+    monkeypatch.setattr(dendrogram, "map_tiles", watched)
+    assert_same_rows(correlation_dendrogram(*market, task_groups=8), correlation_dendrogram(*market))
+    assert compared[:2] == [comb(16, 2), comb(12, 2) - comb(8, 2)]
+
+
 def test_search_finds_the_markets_correlated_pairs(spark, large_dir):
     enough = brute_force.returns(large_dir).count().loc[lambda count: count >= 30].index
     moving = brute_force.moving_series(large_dir).filter(enough)
