@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -83,12 +84,15 @@ class Location:
         if not system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
-    def temporary_child(self, label: str) -> Location:
-        """Make a new, uniquely named folder in this one, which goes when the application ends."""
+    def temporary_child(self, label: str, owner: ExitStack | None = None) -> Location:
+        """Make a new, uniquely named folder in this one. It goes when its ``owner`` closes or the application ends."""
         child = self / f"{label}-{uuid.uuid4().hex}"
         system, path = child._resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
+        if owner:
+            owner.callback(system.cancelDeleteOnExit, path)
+            owner.callback(system.delete, path, True)
         return child
 
     def _resolve(self):

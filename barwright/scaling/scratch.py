@@ -1,15 +1,32 @@
 """Working storage in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barwright.locations import Location
 from barwright.session import default_settings
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends, even by an error.
+
+    Whatever must outlast the block has to be written to a folder from outside it. Scopes nest, and
+    jobs that run side by side in their own threads do not share them.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder that every executor can reach and that lasts as long as the application.
+    """A new folder that every executor can reach and that lasts as long as its scope or the application.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
@@ -19,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return Location(spark, shared).temporary_child(f"barwright-{label}")
+    return Location(spark, shared).temporary_child(f"barwright-{label}", _scope.get())
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:

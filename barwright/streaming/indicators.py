@@ -26,7 +26,7 @@ from barwright.scaling.groups import keep_one
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, INT, LONG, MOMENT, TEXT, schema
 from barwright.settings import DAILY_INDICATORS
 from barwright.sources.datasets import KeyedDataset
-from barwright.streaming.job import StreamJob
+from barwright.streaming.job import StreamJob, each_batch
 
 _KEY = schema(ticker=TEXT, date=DATE)
 _DELIVERED_CLOSES = schema(*_KEY, close=DOUBLE, quoted_at=MOMENT, delivery_id=LONG)
@@ -54,9 +54,7 @@ class _FeedOnHistory(StreamJob):
         if not self.history.exists():
             self.history.replace(as_oldest_versions(daily_closes(self.bars)))
         deliveries = keyed_deliveries(feed).select(*_DELIVERED_CLOSES.names)
-        return deliveries.writeStream.foreachBatch(
-            lambda batch, _: self.update(self.history.upsert(batch))
-        )
+        return each_batch(deliveries, lambda batch: self.update(self.history.upsert(batch)))
 
     @abstractmethod
     def update(self, changed: DataFrame) -> None:
@@ -168,7 +166,7 @@ class RsiAlerts(StreamJob):
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         closes = bars.select(*_RAW_CLOSES.names)
-        return closes.writeStream.foreachBatch(lambda batch, _: self.update(self.history.upsert(batch)))
+        return each_batch(closes, lambda batch: self.update(self.history.upsert(batch)))
 
     def update(self, changed: DataFrame) -> None:
         """Write the differences between the due and the standing alerts, from each ticker's first change on.

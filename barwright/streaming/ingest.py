@@ -9,7 +9,7 @@ from barwright.operators.bars import filter_universe
 from barwright.plans.feed import BarStore
 from barwright.schemas import BARS, INT, LONG, MOMENT, TEXT, schema
 from barwright.sources.vendor_files import ACCEPTED, accepted_lines, parse_vendor_files, rejected_lines
-from barwright.streaming.job import StreamJob
+from barwright.streaming.job import StreamJob, each_batch
 
 _LINES = schema(*schema(file_id=LONG, line_no=INT, fetched_at=MOMENT), *BARS, line=TEXT, status=TEXT)
 
@@ -54,7 +54,7 @@ class LatestBars(StreamJob):
         self.store = BarStore(root)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(lambda batch, _: self.store.merge(batch))
+        return each_batch(feed, self.store.merge)
 
     def result(self) -> DataFrame:
         return self.store.bars.read()

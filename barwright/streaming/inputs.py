@@ -21,9 +21,14 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     A batch consists of whole files, so a table with too few is first copied into smaller ones.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if _file_count(table) < batches:
         folder = (scratch_folder(spark, "replay") / name).path
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
-    return watch_folder(spark, folder, name, math.ceil(len(table.inputFiles()) / batches))
+    return watch_folder(spark, folder, name, math.ceil(_file_count(table) / batches))
+
+
+def _file_count(table: DataFrame) -> int:
+    """Counted in Spark's own listing; ``inputFiles`` would copy every name into Python."""
+    return len(table._jdf.inputFiles())

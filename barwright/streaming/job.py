@@ -1,11 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barwright.locations import Location
+from barwright.scaling.scratch import scratch_scope
 from barwright.session import default_settings
 
 # State that no watermark trims belongs on disk, not on the executors' heaps.
@@ -18,6 +20,16 @@ _STATE_ON_DISK = {
 }
 
 
+def each_batch(stream: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """A sink that stores each batch and then frees its scratch space, so that a stream can run without end."""
+
+    def run(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            store(batch)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one root folder.
 

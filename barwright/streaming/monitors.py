@@ -17,7 +17,7 @@ from barwright.operators.feed import VERSION_ORDER, priced_deliveries
 from barwright.scaling.joins import as_of_join
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MOMENT, TEXT, schema
 from barwright.sources.datasets import Dataset, KeyedDataset, read_version
-from barwright.streaming.job import StreamJob
+from barwright.streaming.job import StreamJob, each_batch
 
 _CANDLES = schema(
     ticker=TEXT,
@@ -52,7 +52,7 @@ _PRICE_ALERTS = schema(
 
 def _upserting(aggregate: DataFrame, table: KeyedDataset) -> DataStreamWriter:
     """Store the rows of a streaming aggregate that each batch changes."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    return each_batch(aggregate, table.upsert).outputMode("update")
 
 
 class IntradayCandles(StreamJob):
@@ -147,7 +147,7 @@ class PriceAlerts(StreamJob):
             stored = self.base_closes.replace(closes.withColumn("next_date", DAILY.following("date")))
             self.last_closes.replace(stored.where(F.isnull("next_date")))
         prices = priced_deliveries(feed).select(*BAR_KEY, "delivery_id", "received_at", "close")
-        return prices.writeStream.foreachBatch(lambda batch, _: self.alerts.upsert(self._moves(batch)))
+        return each_batch(prices, lambda batch: self.alerts.upsert(self._moves(batch)))
 
     def _moves(self, prices: DataFrame) -> DataFrame:
         """A live price has its ticker's last close as its base. Older closes are read only for late dates."""

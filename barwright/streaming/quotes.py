@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from barwright.functions.times import floor_minutes, minutes
 from barwright.locations import Location
 from barwright.operators.feed import VERSION_ORDER, priced_deliveries
+from barwright.scaling.joins import lookup_join
 from barwright.schemas import DATE, DOUBLE, LONG, MOMENT, TEXT, schema
 from barwright.sources.datasets import KeyedDataset
-from barwright.streaming.job import StreamJob
+from barwright.streaming.job import StreamJob, each_batch
 
 _SLOT = ["ticker", "date", "slot"]
 
@@ -54,7 +55,7 @@ class RequestQuotes(StreamJob):
         events = prices.unionByName(limits, allowMissingColumns=True).withColumn(
             "slot", floor_minutes("at", self.lookback_minutes)
         )
-        return events.writeStream.foreachBatch(lambda batch, _: self.update(self.events.upsert(batch)))
+        return each_batch(events, lambda batch: self.update(self.events.upsert(batch)))
 
     def update(self, arrived: DataFrame) -> None:
         """Answer again in the slots that the new events fall in; each request keeps its best answer."""
@@ -90,6 +91,7 @@ class RequestQuotes(StreamJob):
 
 
 def _in_slots_of(events: DataFrame, others: DataFrame) -> DataFrame:
+    """The events that share a slot with any of the others. A busy slot is not gathered in one task."""
     # As fields of a struct, null tickers match too, so that their requests get an empty answer.
-    slot = F.struct(*_SLOT)
-    return events.join(others.select(slot.alias("wanted")).distinct(), slot == F.col("wanted"), "left_semi")
+    slot = F.struct(*_SLOT).alias("wanted")
+    return lookup_join(events.select("*", slot), others.select(slot).distinct(), ["wanted"]).drop("wanted")

@@ -1,5 +1,6 @@
 """Datasets, scratch space and the session helpers."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barwright.locations import Location
-from barwright.scaling.scratch import materialize_counting, scratch_folder
+from barwright.scaling.scratch import materialize, materialize_counting, scratch_folder, scratch_scope
 from barwright.schemas import LONG, TEXT, schema
 from barwright.session import concurrently, default_settings
 from barwright.sources.datasets import Dataset, KeyedDataset, MissingDataset
@@ -100,3 +101,24 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_scope_frees_only_the_scratch_folders_made_inside_it(spark):
+    lasting = scratch_folder(spark, "lasting")
+    with scratch_scope():
+        outer = scratch_folder(spark, "outer")
+        with scratch_scope():
+            (inner,) = concurrently(spark, lambda: scratch_folder(spark, "inner"))
+            result = materialize(materialize(spark.range(3), inner), lasting)
+        assert outer.exists() and not inner.exists()
+        with ThreadPoolExecutor(1) as other_job:
+            foreign = other_job.submit(scratch_folder, spark, "foreign").result()
+    assert not outer.exists() and foreign.exists()
+    assert result.count() == 3
+
+
+def test_a_scope_is_freed_and_left_after_an_error(spark):
+    with pytest.raises(KeyError), scratch_scope():
+        abandoned = scratch_folder(spark, "abandoned")
+        raise KeyError
+    assert not abandoned.exists() and scratch_folder(spark, "later").exists()

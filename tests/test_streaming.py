@@ -14,6 +14,7 @@ from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAle
 from barwright.streaming.ingest import LatestBars, VendorFileIngest
 from barwright.streaming.inputs import replay_table, watch_folder
 from barwright.streaming.monitors import FeedLag, PriceAlerts
+from barwright.streaming.quotes import RequestQuotes
 from tests.builders import arrow_table, at, bar, day, delivery, lists, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows, run_sql
 
@@ -61,6 +62,14 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, odd_dir, folder):
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 4
 
 
+def test_batches_leave_no_scratch_folders_behind(spark, odd_dir, folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    inputs = [replay_table(spark, odd_dir, name, batches=2) for name in ("page_requests", "bar_feed")]
+    before = set(shared.iterdir())
+    assert not RequestQuotes(folder).catch_up(*inputs).isEmpty()
+    assert set(shared.iterdir()) == before
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, folder, landing):
     # The broken lines are made up for the test.
     files = [
