@@ -10,7 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from barwright.locations import Location
 from barwright.session import default_settings
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+class _Scopes:
+    """Remembers the ``innermost`` open scope of each thread."""
+
+    def __init__(self) -> None:
+        self.innermost: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+    def __reduce__(self) -> tuple:
+        """Code goes to tasks with the globals that it names, so this arrives there without open scopes."""
+        return type(self), ()
+
+
+_scopes = _Scopes()
 
 
 @contextmanager
@@ -21,7 +33,7 @@ def scratch_scope() -> Iterator[None]:
     jobs that run side by side in their own threads do not share them.
     """
     with ExitStack() as folders:
-        folders.callback(_scope.reset, _scope.set(folders))
+        folders.callback(_scopes.innermost.reset, _scopes.innermost.set(folders))
         yield
 
 
@@ -36,7 +48,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return Location(spark, shared).temporary_child(f"barwright-{label}", _scope.get())
+    return Location(spark, shared).temporary_child(f"barwright-{label}", _scopes.innermost.get())
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:

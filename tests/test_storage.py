@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -122,3 +123,8 @@ def test_a_scope_is_freed_and_left_after_an_error(spark):
         abandoned = scratch_folder(spark, "abandoned")
         raise KeyError
     assert not abandoned.exists() and scratch_folder(spark, "later").exists()
+
+
+def test_code_that_uses_scratch_space_can_be_sent_to_tasks():
+    with scratch_scope():
+        assert callable(cloudpickle.loads(cloudpickle.dumps(materialize)))
