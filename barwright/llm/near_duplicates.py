@@ -57,7 +57,7 @@ class JaccardJoin:
         links and a null component. Shingles are compared by 64-bit hashes.
         """
         docs = documents(docs).select(row_key(), "text")
-        signed = materialize(self._pivots(docs))
+        signed = materialize(self.neighbourhoods(docs))
         candidates = self._candidates(signed)
         # Both sides grow with the corpus, so they are joined the same way at every size.
         texts = materialize(docs.join(candidates.drop("pivots").hint("merge"), "row_key").dropDuplicates(["row_key"]))
@@ -85,8 +85,8 @@ class JaccardJoin:
         kept = rows.join(firsts, "doc_id").withColumn("place", place).where("place = 1")
         return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
-    def _pivots(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``n_shingles`` and the ``pivots`` that name its neighbourhoods.
+    def neighbourhoods(self, docs: DataFrame) -> DataFrame:
+        """Per row of ``row_key`` and ``text``: its ``n_shingles`` and the ``pivots`` that name its neighbourhoods.
 
         Signatures travel as one packed row per chunk of documents and bucket: to their buckets to
         be counted, and the shared ones back to their chunks.
@@ -112,7 +112,7 @@ class JaccardJoin:
             .dropna(subset=["doc_id", "home"])
             .distinct()
         )
-        homes = candidates.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
+        homes = candidates.groupBy("home").agg(self.blocks_for(F.lit(True)).alias("blocks"))
         return materialize(lookup_join(candidates, homes, ["home"]))
 
     def _remaining_tiles(self, candidates: DataFrame) -> DataFrame:
@@ -136,7 +136,9 @@ class JaccardJoin:
         members = materialize(lookup_join(members, neighbourhoods, ["pivot"]))
 
         loose, draw = F.col("label") != F.col("largest"), F.xxhash64("row_key")
-        blocks = members.groupBy("pivot").agg(self._blocks(loose).alias("loose"), self._blocks(~loose).alias("settled"))
+        blocks = members.groupBy("pivot").agg(
+            self.blocks_for(loose).alias("loose"), self.blocks_for(~loose).alias("settled")
+        )
         block = F.when(loose, F.pmod(draw, "loose")).otherwise(F.col("loose") + F.pmod(draw, "settled"))
         partners = F.sequence(F.lit(0), F.col("loose") + F.when(loose, F.col("settled")).otherwise(0) - 1)
         return (
@@ -146,7 +148,8 @@ class JaccardJoin:
             .select("row_key", "label", _tile("pivot", F.least("block", "partner"), F.greatest("block", "partner")))
         )
 
-    def _blocks(self, counted: Column) -> Column:
+    def blocks_for(self, counted: Column) -> Column:
+        """An aggregate: how many blocks the ``counted`` members of a neighbourhood need."""
         share = F.greatest(F.lit(1 / self.block_documents), F.col("n_shingles") / self.block_shingles)
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(1))).otherwise(0)))
 

@@ -30,22 +30,34 @@ def shingle_sets(texts: pa.LargeStringArray, width: int) -> tuple[np.ndarray, np
     return hashes[is_new[:-1]], bounds_of(segment_sums(is_new[:-1], bounds))
 
 
-def are_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
-    """Whether the Jaccard similarity of two ascending, non-empty sets reaches the threshold."""
-    shared = np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
-    return shared * threshold.denominator >= threshold.numerator * (len(first) + len(second) - shared)
+def jaccard(first: np.ndarray, second: np.ndarray) -> Fraction:
+    """The exact Jaccard similarity of two ascending, non-empty sets."""
+    shared = int(np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first))
+    return Fraction(shared, len(first) + len(second) - shared)
+
+
+class SetFilter:
+    """Rules out most dissimilar pairs by bitmaps, whose distance never exceeds that of their sets."""
+
+    def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction) -> None:
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._bitmaps = _parity_bitmaps(sets, self._sizes)
+        shared, whole = threshold.as_integer_ratio()
+        self._slack, self._scale = whole - shared, whole + shared
+
+    def possible_partners(self, member: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets, by number, that may reach the threshold with the member."""
+        apart = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[member]).sum(axis=1, dtype=np.int64)
+        return others[apart * self._scale <= self._slack * (self._sizes[others] + self._sizes[member])]
 
 
 def spanning_links(labels: np.ndarray, sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:
     """Just enough pairs of labels to connect all that similar sets connect.
 
     Sets with one label count as connected already. The search spreads from each set to those not
-    yet reached, so a crowd of copies costs one comparison each. Bitmaps, whose distance never
-    exceeds that of their sets, rule out most other pairs before they are compared.
+    yet reached, so a crowd of copies costs one comparison each.
     """
-    sizes = np.array([len(shingles) for shingles in sets])
-    bitmaps = _parity_bitmaps(sets, sizes)
-    slack, scale = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
+    bitmaps = SetFilter(sets, threshold)
     waiting = np.ones(len(sets), bool)
 
     def reach(member: int) -> list[int]:
@@ -57,9 +69,8 @@ def spanning_links(labels: np.ndarray, sets: Sequence[np.ndarray], threshold: Fr
         frontier = reach(seed) if waiting[seed] else []
         while frontier and len(others := np.flatnonzero(waiting)):
             member = frontier.pop()
-            apart = np.bitwise_count(bitmaps[others] ^ bitmaps[member]).sum(axis=1, dtype=np.int64)
-            for other in others[apart * scale <= slack * (sizes[others] + sizes[member])]:
-                if waiting[other] and are_similar(sets[member], sets[other], threshold):
+            for other in bitmaps.possible_partners(member, others):
+                if waiting[other] and jaccard(sets[member], sets[other]) >= threshold:
                     yield int(labels[seed]), int(labels[other])
                     frontier += reach(other)
 
