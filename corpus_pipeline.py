@@ -5,6 +5,9 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 were given, treat a null text as empty, and give no rows for an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,10 @@ from barwright.llm.decontamination import drop_contaminated, split_continuations
 from barwright.llm.line_dedup import drop_common_lines
 from barwright.llm.near_duplicates import JaccardJoin
 from barwright.llm.queries import fit_quality_classifier, packing_plan, read_corpus_table
-from barwright.scaling.scratch import materialize
+from barwright.llm.stages import StageResult, run_stages
+from barwright.locations import Location
+from barwright.scaling.scratch import scratch_folder
+from barwright.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +62,26 @@ STAGES = [
 ]
 
 
+def prepare(spark: SparkSession, data_dir: str, folder: Location) -> list[StageResult]:
+    """Apply all stages to ``documents``, keeping each result as Parquet in ``folder``. A second call resumes."""
+    return run_stages(STAGES, read_corpus_table(spark, data_dir, "documents"), data_dir, folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of a new run in the shared checkpoint folder."""
+    return prepare(spark, sf_dir, scratch_folder(spark, "corpus"))[-1].rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the rows and seconds of each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of the input tables, each named <table>.parquet")
+    parser.add_argument("output", help="folder for the results of the stages")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for stage in prepare(spark, args.data, Location(spark, args.output)):
+        print(f"{stage.name}\t{stage.row_count}\t{stage.seconds:.1f}")
+
+
+if __name__ == "__main__":
+    main()

@@ -31,6 +31,11 @@ def test_only_the_clean_documents_are_packed(spark, corpus_dir):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()) == list(range(60))
 
 
+def test_the_command_reports_what_each_stage_kept(spark, corpus_dir, tmp_path, capsys):
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    assert [int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()] == [63, 63, 61, 60, 60]
+
+
 def test_stages_keep_all_columns_of_odd_rows(spark, corpus_dir):
     docs = docs_of(spark, CLEAN + odd_rows()).withColumns({"n_chars": F.lit(-1), "n_dropped": F.lit("own")})
     docs = materialize(docs)
