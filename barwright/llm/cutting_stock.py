@@ -57,7 +57,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     # A minute, uneven surplus breaks ties between leaving patterns, which rules out cycling.
     surplus = np.random.default_rng(0).uniform(1e-5, 1e-4, len(widths))
     basis, uses = _greedy_basis(widths, demand + surplus, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = _invert(basis)
     lower_bound = widths @ demand / capacity
     while True:
         prices = inverse.sum(axis=0)
@@ -70,10 +70,8 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
             room = np.where(direction > 1e-7, uses / np.maximum(direction, 1e-7), np.inf)
             leaving = room.argmin()
             uses = np.maximum(uses - room[leaving] * direction, 0)
-            pivot_row = inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-13)
-            inverse[moved] -= np.outer(direction[moved], pivot_row)
-            basis[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, room[leaving]
+            _pivot(inverse, direction, leaving)
+            basis[leaving], uses[leaving] = entering, room[leaving]
 
 
 def price_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -101,6 +99,29 @@ def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
     return basis, uses
 
 
+def _invert(basis: np.ndarray) -> np.ndarray:
+    """The inverse of the matrix whose columns are the patterns, by pivoting them in one at a time.
+
+    ``np.linalg.inv`` can hang in a process that has forked, as one that launched Spark has.
+    """
+    inverse, free, places = np.eye(len(basis)), np.ones(len(basis), bool), []
+    for pattern in basis:
+        direction = inverse @ pattern
+        place = (np.abs(direction) * free).argmax()
+        _pivot(inverse, direction, place)
+        free[place] = False
+        places.append(place)
+    return inverse[places]
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse in place for a pattern that enters in ``direction``."""
+    pivot_row = inverse[leaving] / direction[leaving]
+    moved = np.flatnonzero(np.abs(direction) > 1e-13)
+    inverse[moved] -= np.outer(direction[moved], pivot_row)
+    inverse[leaving] = pivot_row
+
+
 def _profitable(offers: np.ndarray, inverse: np.ndarray) -> Iterator[np.ndarray]:
     """The best offer at the current prices, again after each pivot that the caller makes."""
     for _ in range(_PIVOTS_PER_PRICING):

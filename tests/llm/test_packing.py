@@ -1,5 +1,8 @@
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -36,6 +39,17 @@ def test_any_histogram_is_met_exactly_in_few_bins(scale):
     assert bins_used(demand, 128) <= 1.001 * sum(width * count for width, count in demand.items()) / 128 + 2
 
 
+def test_patterns_are_found_in_a_fresh_process_that_has_forked():
+    script = """
+import os
+from barwright.llm.cutting_stock import choose_patterns
+if not os.fork():
+    os._exit(0)
+choose_patterns(dict.fromkeys(range(1, 513), 100), 512)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
+
+
 def test_pricing_finds_the_most_valuable_pattern():
     widths, prices = np.array([3, 5, 7, 11]), np.array([0.11, -0.2, 0.33, 0.5])
     feasible = [counts for counts in product(range(8), repeat=4) if widths @ counts <= 23]
