@@ -1,8 +1,10 @@
 """A BM25 inverted index of short entries, searched by block-max WAND for many queries at once.
 
 Blocks are ranges of entry numbers, the same in every posting list (Ding and Suel; Dimopoulos,
-Nepomnyachiy and Suel). A block whose maxima cannot add up to the threshold is skipped unread. In
-the others, the cursors of a query's terms move from pivot to pivot, and only pivots are scored.
+Nepomnyachiy and Suel). An entry's commonest words cannot reach the threshold by themselves, so only
+its rarer ones lead a query to its block. The cursors of all the query's terms then jump there, and
+the long lists of common words are never walked. A block whose maxima cannot add up to the threshold
+is skipped unread. In the others, the cursors move from pivot to pivot, and only pivots are scored.
 """
 
 from collections.abc import Iterator
@@ -11,33 +13,44 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from barwright.llm.arrays import bounds_of, owners, ranges, run_bounds, segment_sums, slices_within
+from barwright.llm.arrays import owners, ranges, run_bounds, segment_sums, slices_within
 
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 8
 
+# An entry's commonest words, up to this share of the threshold, lead nowhere. It changes no result.
+TRAILING_SHARE = 0.6
+
 _CURSORS_AT_ONCE = 2**17
+_BLOCK_BITS = 28
+_PULL_BITS = 16
+_FULL_PULL = 2 ** (_PULL_BITS - 1)
 
 
 @dataclass(frozen=True)
 class Bm25Index:
     """Posting lists, each a run of blocks. Scores are shares of what an entry scores for its own words.
 
-    A term's blocks lie between its ``term_bounds``. Each has its number, a bit mask of the entries
-    that hold the term, their highest weight, and the place of their first weight in ``weights``.
+    The ascending ``keys`` each name a term and a block. With a key go a bit mask of the entries that
+    hold the term, their highest weight, and the place of their first weight in ``weights``.
+
+    A term's ``leads`` lie between its ``lead_bounds``. Each names a block and the term's pull there:
+    the most that it gives to an entry, as a share of what that entry needs from its rarer words.
     """
 
+    threshold: float
     terms: pd.Index
-    term_bounds: np.ndarray
-    blocks: np.ndarray
+    keys: np.ndarray
     masks: np.ndarray
     maxima: np.ndarray
     first_weights: np.ndarray
     weights: np.ndarray
+    leads: np.ndarray
+    lead_bounds: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, sizes: np.ndarray) -> "Bm25Index":
-        """Index entries that are given as the hashes of their words, ``sizes[i]`` for entry ``i``."""
+    def build(cls, words: np.ndarray, sizes: np.ndarray, threshold: float) -> "Bm25Index":
+        """Index entries, given as the hashes of their words and their ``sizes``, for a positive threshold."""
         entries = max(len(sizes), 1)
         terms, term = np.unique(words, return_inverse=True)
         postings, frequency = np.unique(term * entries + owners(sizes), return_counts=True)
@@ -49,54 +62,81 @@ class Bm25Index:
         weights = weights / np.bincount(entry, weights)[entry]
 
         block, bit = np.divmod(entry, BLOCK_ENTRIES)
-        firsts = run_bounds(term * entries + block)[:-1]
+        keys = term << _BLOCK_BITS | block
+        firsts = run_bounds(keys)[:-1]
+        pulls = np.maximum.reduceat(_pulls(entry, holders, weights, threshold), firsts)
+        leading = firsts[pulls > 0]
         return cls(
+            threshold,
             pd.Index(terms),
-            np.searchsorted(term[firsts], np.arange(len(terms) + 1)),
-            block[firsts],
+            keys[firsts],
             np.bitwise_or.reduceat(1 << bit, firsts).astype(np.int16),
             np.maximum.reduceat(weights, firsts),
             firsts,
             weights,
+            block[leading] << _PULL_BITS | pulls[pulls > 0],
+            np.searchsorted(term[leading], np.arange(len(terms) + 1)),
         )
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every query and entry whose score reaches the positive threshold, with that score.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every query and entry whose score reaches the threshold, with that score.
 
         Query ``queries[i]`` has the term numbered ``terms[i]``; repeats count once.
         """
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[run_bounds(pairs)[:-1]]
         terms, bounds = pairs & 0xFFFFFFFF, run_bounds(pairs >> 32)
-        names, lengths = pairs[bounds[:-1]] >> 32, np.diff(self.term_bounds)[terms]
-        block_count = self.blocks.max(initial=0) + 1
-        cursor_counts = segment_sums(lengths, bounds)
-        for some in slices_within(cursor_counts + block_count, _CURSORS_AT_ONCE):
+        names, sizes = pairs[bounds[:-1]] >> 32, np.diff(bounds)
+        for query, block in self.promising_blocks(terms, bounds):
+            lanes = owners(sizes[query])
+            wanted = terms[ranges(bounds[query], sizes[query])] << _BLOCK_BITS | block[lanes]
+            cursors = np.searchsorted(self.keys, wanted)
+            present = self.keys.take(cursors, mode="clip") == wanted
+            lanes, cursors = lanes[present], cursors[present]
+            live = (np.bincount(lanes, self.maxima[cursors]) >= self.threshold - 1e-9)[lanes]
+            for lane, place, score in self._wand(lanes[live], len(query), cursors[live]):
+                yield int(names[query[lane]]), int(block[lane] * BLOCK_ENTRIES + place), float(score)
+
+    def promising_blocks(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries and the blocks in which their distinct terms add up to a full pull, in bounded batches."""
+        starts = self.lead_bounds[terms]
+        lengths = self.lead_bounds[terms + 1] - starts
+        lead_counts, sizes = segment_sums(lengths, bounds), np.diff(bounds)
+        for some in slices_within(lead_counts + 1, _CURSORS_AT_ONCE):
             asked = slice(bounds[some.start], bounds[some.stop])
-            cursors = ranges(self.term_bounds[terms[asked]], lengths[asked])
-            cells = owners(cursor_counts[some]) * block_count + self.blocks[cursors]
-            is_live = np.bincount(cells, self.maxima[cursors]) >= threshold - 1e-9
-            live, entering = np.flatnonzero(is_live), np.flatnonzero(is_live[cells])
-            lanes = bounds_of(is_live)[cells[entering]]
-            for lane, place, score in self._wand(lanes, len(live), cursors[entering], threshold):
-                query, block = divmod(live[lane], block_count)
-                yield int(names[some.start + query]), int(block * BLOCK_ENTRIES + place), float(score)
-
-    def _wand(self, lanes: np.ndarray, lane_count: int, cursors: np.ndarray, threshold: float) -> Iterator[tuple]:
+            leads = self.leads[ranges(starts[asked], lengths[asked])]
+            leads = np.sort(owners(lead_counts[some]) << (_BLOCK_BITS + _PULL_BITS) | leads)
+            cells, pulls = leads >> _PULL_BITS, leads & (2**_PULL_BITS - 1)
+            firsts = run_bounds(cells)[:-1]
+            query, block = np.divmod(cells[firsts[np.add.reduceat(pulls, firsts) >= _FULL_PULL]], 2**_BLOCK_BITS)
+            query += some.start
+            yield from ((query[few], block[few]) for few in slices_within(sizes[query], _CURSORS_AT_ONCE))
+
+    def _wand(self, lanes: np.ndarray, lane_count: int, cursors: np.ndarray) -> Iterator[tuple]:
         """Run WAND in all lanes in step. A lane is one query in one block, with a cursor per term."""
         unread = self.masks[cursors]
         while len(cursors):
             at = np.bitwise_count((unread & -unread) - 1)
             waiting = np.bincount(lanes * BLOCK_ENTRIES + at, self.maxima[cursors], lane_count * BLOCK_ENTRIES)
             # The pivot is the first entry at which the cursors not yet past it could reach the threshold.
-            pivots = (waiting.reshape(lane_count, -1).cumsum(axis=1) < threshold - 1e-9).sum(axis=1)
+            pivots = (waiting.reshape(lane_count, -1).cumsum(axis=1) < self.threshold - 1e-9).sum(axis=1)
             pivot_bit = (1 << pivots).astype(np.int16)[lanes]
             hit = np.flatnonzero(unread & pivot_bit)
             skipped = np.bitwise_count(self.masks[cursors[hit]] & pivot_bit[hit] - 1)
             scores = np.bincount(lanes[hit], self.weights[self.first_weights[cursors[hit]] + skipped])
-            found = np.flatnonzero(scores >= threshold)
+            found = np.flatnonzero(scores >= self.threshold)
             yield from zip(found, pivots[found], scores[found])
 
             unread = unread & -2 * pivot_bit
             going = np.flatnonzero(unread)
             lanes, cursors, unread = lanes[going], cursors[going], unread[going]
+
+
+def _pulls(entry: np.ndarray, holders: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
+    """Each posting's pull, rounded up so that no entry is missed; 0 for an entry's commonest words."""
+    commonest_first = np.lexsort((-holders, entry))
+    so_far = np.empty(len(weights))
+    so_far[commonest_first] = pd.Series(weights[commonest_first]).groupby(entry[commonest_first]).cumsum()
+    trailing = so_far <= TRAILING_SHARE * threshold
+    needed = threshold - np.bincount(entry, weights * trailing)[entry]
+    return np.where(trailing, 0, (np.minimum(weights / needed, 1) * _FULL_PULL).astype(np.int64) + 1)

@@ -114,7 +114,7 @@ class _Matcher:
         item = self._item_of_entry = owners(stretches)
         firsts = words.bounds[2 * item] + np.minimum(ranges(0, stretches) * ENTRY_STRIDE, spare[item])
         lengths = (sizes - spare)[item]
-        self._index = Bm25Index.build(self._words[ranges(firsts, lengths)], lengths)
+        self._index = Bm25Index.build(self._words[ranges(firsts, lengths)], lengths, rule.min_score)
 
     def leaks(self, texts: pa.LargeStringArray) -> pa.ListArray:
         words = Words.terms(texts)
@@ -138,7 +138,7 @@ class _Matcher:
         stride = (known - words.bounds[text]) // STRIDE_WORDS
         queries = np.concatenate([firsts[text] + (stride - back).clip(0, passages[text] - 1) for back in (0, 1)])
         retrieved = defaultdict(dict)
-        for query, entry, score in self._index.search(queries, np.tile(terms[known], 2), self._rule.min_score):
+        for query, entry, score in self._index.search(queries, np.tile(terms[known], 2)):
             scores, passage = retrieved[text_of[query], self._item_of_entry[entry]], query - firsts[text_of[query]]
             scores[passage] = max(score, scores.get(passage, 0))
         return retrieved
@@ -160,4 +160,5 @@ def _overlap(part: np.ndarray, nearby: np.ndarray, run_words: int) -> float:
 
 
 def _shared_runs(part: np.ndarray, nearby: np.ndarray, width: int) -> np.ndarray:
-    return np.flatnonzero(np.isin(window_hashes(part, width), window_hashes(nearby, width)))
+    own, found = window_hashes(part, width), np.sort(window_hashes(nearby, width))
+    return np.flatnonzero(found.searchsorted(own, "right") > found.searchsorted(own))

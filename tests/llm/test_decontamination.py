@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from barwright.llm.bm25 import Bm25Index
+from barwright.llm.bm25 import BLOCK_ENTRIES, Bm25Index
 from barwright.llm.decontamination import INDEX_BYTES, drop_contaminated, find_leaks, split_continuations
 from tests.llm.corpus import docs_of, edited, odd_rows, prose
 
@@ -41,13 +41,22 @@ def test_wand_retrieves_what_scoring_everything_does(threshold):
         scores = (sum(weights.get(word, 0) for word in set(query)) / sum(weights.values()) for query in queries)
         expected |= {(query, number): score for query, score in enumerate(scores) if score >= threshold}
 
-    index = Bm25Index.build(np.concatenate(entries), np.array(list(map(len, entries))))
+    index = Bm25Index.build(np.concatenate(entries), np.array(list(map(len, entries))), threshold)
     terms = index.terms.get_indexer(np.concatenate(queries))
     asking = np.repeat(np.arange(90), list(map(len, queries)))
-    found = index.search(asking[terms >= 0], terms[terms >= 0], threshold)
+    found = index.search(asking[terms >= 0], terms[terms >= 0])
     assert expected and {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
 
 
+def test_common_words_count_in_the_score_but_lead_to_no_block():
+    common, rare = np.tile(np.arange(6), (4_000, 1)), np.arange(6, 32_006).reshape(4_000, 8)
+    index = Bm25Index.build(np.hstack([common, rare]).ravel(), np.full(4_000, 14), 0.6)
+    terms = np.concatenate([common[0], rare[1_234], rare[::100, 0]])
+    ((_, blocks),) = index.promising_blocks(terms, np.array([0, len(terms)]))
+    assert blocks.tolist() == [1_234 // BLOCK_ENTRIES]
+    assert list(index.search(np.zeros_like(terms), terms)) == [(0, 1_234, pytest.approx(1, abs=1e-12))]
+
+
 @pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 4_000])
 def test_items_are_found_anywhere_and_through_light_edits(spark, index_bytes):
     whole = {item_id: f"{question or ''} {answer or ''}" for item_id, question, answer in ITEMS}
