@@ -6,6 +6,7 @@ verified word for word, against the item's question and against its answer.
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from barwright.llm.arrays import bounds_of, covered, owners, ranges, window_hashes
 from barwright.llm.bm25 import Bm25Index
 from barwright.llm.broadcasts import share
-from barwright.llm.text import Words, as_texts, documents, text_function
+from barwright.llm.text import Words, as_texts, documents, row_key, text_function
+from barwright.scaling.scratch import materialize
 
 # Passages have twice this many words and overlap by half, so each run of this many lies whole in one.
 STRIDE_WORDS = 32
@@ -62,40 +64,53 @@ def split_continuations(benchmark: DataFrame, answer_share: float = 0.25) -> Dat
     )
 
 
-def leaks_in(text: Column, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES) -> Column:
-    """The items that a text contains, ordered by ``item_id``, each with its score and overlaps.
+def find_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """Per row: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in order of ``item_id``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; nulls are empty and repeated rows count
-    once. They are measured, and broadcast as one index per ``index_bytes`` of text.
-    """
-    parts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    indexes = size // index_bytes + 1
-
-    def search(matcher: Broadcast) -> Column:
-        return text_function(lambda texts: matcher.value.leaks(texts), _LEAKS)(F.make_valid_utf8(text))
+    once. Every row is judged alone, whatever its id. A null or empty text is clean, and so is every
+    text if there are no items.
 
-    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(indexes)) == number) for number in range(indexes))
-    matchers = (share(items.sparkSession, _Matcher(block.toArrow(), rule)) for block in blocks)
-    return F.sort_array(F.concat(*map(search, matchers)))
+    The items are measured first. Up to ``index_bytes`` of them are one broadcast index, and nothing
+    is shuffled. More are searched in one pass over the corpus per index, so no task holds two.
+    """
+    found = _with_leaks(documents(docs), items, rule, index_bytes)
+    return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
-def find_leaks(
+def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``; without a shuffle.
-
-    Every row is judged alone, whatever its id. A null or empty text is clean, and so is every text
-    if there are no items.
-    """
-    found = documents(docs).select("doc_id", leaks_in(F.col("text"), items, rule, index_bytes).alias("leaks"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    """The rows, unchanged, that ``find_leaks`` finds clean."""
+    return _with_leaks(docs, items, rule, index_bytes).where(F.size("leaks") == 0).select("row.*")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, unchanged, that ``find_leaks`` finds clean."""
-    return docs.where(F.size(leaks_in(F.col("text"), items, rule)) == 0)
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
+    """Each ``row`` as a struct, beside the ``leaks`` in its text."""
+    parts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
+    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    indexes, row = size // index_bytes + 1, F.struct("*").alias("row")
+    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(indexes)) == number) for number in range(indexes))
+    matchers = (share(items.sparkSession, _Matcher(block.toArrow(), rule)) for block in blocks)
+    if indexes == 1:
+        return docs.select(row, _search(next(matchers)).alias("leaks"))
+
+    passes = []
+    for matcher in matchers:
+        passes.append(materialize(docs.select(row_key(), F.explode(_search(matcher)).alias("leak"))))
+        matcher.destroy()
+    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
+    hits = materialize(reduce(DataFrame.union, passes).groupBy("row_key").agg(leaks))
+    joined = docs.select(row, row_key()).join(hits, "row_key", "left")
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _search(matcher: Broadcast) -> Column:
+    leaks = text_function(lambda texts: matcher.value.leaks(texts), _LEAKS)(F.make_valid_utf8("text"))
+    return F.sort_array(F.array_distinct(leaks))
 
 
 class _Matcher:

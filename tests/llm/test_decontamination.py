@@ -6,6 +6,7 @@ import pytest
 
 from barwright.llm.bm25 import BLOCK_ENTRIES, Bm25Index
 from barwright.llm.decontamination import INDEX_BYTES, drop_contaminated, find_leaks, split_continuations
+from barwright.scaling.scratch import materialize
 from tests.llm.corpus import docs_of, edited, odd_rows, prose
 
 ITEM_COLUMNS = "item_id long, question string, answer string"
@@ -84,16 +85,34 @@ def test_items_are_found_anywhere_and_through_light_edits(spark, index_bytes):
     assert leaked == {no: item_ids for no, (_, item_ids) in enumerate(cases) if item_ids}
 
 
-def test_clean_rows_stay_unchanged(spark):
+@pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 200])
+def test_clean_rows_stay_unchanged(spark, index_bytes):
     item = prose(40, 500)
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, " ")], "item_id long, text string")
     rows = [(1, planted(item, 20)), (1, prose(90, 3)), (None, None), (None, None)]
     docs = docs_of(spark, rows)
-    clean = drop_contaminated(docs, split_continuations(benchmark))
+    clean = drop_contaminated(docs, split_continuations(benchmark), index_bytes=index_bytes)
     assert clean.dtypes == docs.dtypes
     assert Counter(row[:2] for row in clean.collect()) == Counter(rows[1:])
 
 
+def test_a_large_benchmark_is_searched_one_index_at_a_time(spark, monkeypatch):
+    searches_per_job = []
+
+    def observed(rows):
+        searches_per_job.append(rows._jdf.queryExecution().optimizedPlan().toString().count("apply("))
+        return materialize(rows)
+
+    monkeypatch.setattr("barwright.llm.decontamination.materialize", observed)
+    everything = " ".join(f"{question} {answer}" for _, question, answer in ITEMS[:30])
+    docs = docs_of(spark, [(1, everything), (1, everything), (2, prose(80, 2))])
+    items = spark.createDataFrame(ITEMS, ITEM_COLUMNS)
+    in_passes = sorted(find_leaks(docs, items, index_bytes=6_000).collect())
+    assert searches_per_job == [1, 1, 0]
+    assert in_passes == sorted(find_leaks(docs, items).collect())
+    assert [len(row.leaks) for row in in_passes] == [30, 30, 0]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(docs_of(spark, []), spark.createDataFrame(ITEMS, ITEM_COLUMNS)).isEmpty()
     assert drop_contaminated(docs_of(spark, [(1, prose(9, 1))]), spark.createDataFrame([], ITEM_COLUMNS)).count() == 1
