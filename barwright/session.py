@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the 100 that Spark keeps, and streams would compile theirs anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
