@@ -17,7 +17,7 @@ from barwright.llm.line_dedup import MIN_CHARACTERS, MIN_DOCUMENTS, drop_common_
 from barwright.llm.near_duplicates import JaccardJoin
 from barwright.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_documents, pack_pieces
 from barwright.llm.quality_classifier import ACCEPT_SCORE, QualityClassifier
-from barwright.llm.sharding import assign_shards, write_shards
+from barwright.llm.sharding import write_shards
 from barwright.llm.similar_pairs import similar_pairs
 from barwright.llm.token_store import TokenStore
 from barwright.llm.tokens import DocumentEncoder
@@ -94,7 +94,7 @@ def licences(docs: DataFrame, output: Location, args: argparse.Namespace) -> Non
 def shard(docs: DataFrame, output: Location, args: argparse.Namespace) -> None:
     """Write the documents in shuffled order as shards of nearly equal bytes."""
     order = F.struct(F.xxhash64("doc_id").alias("draw"), "doc_id")
-    write_shards(assign_shards(docs, args.shards, order, F.octet_length("text")), output)
+    write_shards(docs, output, args.shards, order, F.octet_length("text"))
 
 
 def tokenize(docs: DataFrame, output: Location, args: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType
 
 from barwright.locations import Location
 from barwright.scaling.scratch import materialize
@@ -42,6 +42,9 @@ def assign_shards(
     one key are neighbours in their order of arrival, and are split like any others, however many
     they are. A size that is null or below 1 counts as 1. Columns named ``shard`` or ``slot`` are
     replaced.
+
+    The rows are shuffled once. Each task gets a run of ranges, so the tasks too follow the key order
+    and are of nearly equal size.
     """
     stored = materialize(
         rows.select(
@@ -66,17 +69,24 @@ def assign_shards(
         # No cut can relieve a range that is heavy only because of one row.
         overfull = {number: load for number, _, load, largest in measured if load > target + max(largest, target)}
 
-    shard_of, first_slot = _deal_ranges(measured, len(splitters) + 1, shards, total)
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy("place"))
+    ranges = len(splitters) + 1
+    tasks = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE_BYTES), ranges)
+    shard_of, first_slot = _deal_ranges(measured, ranges, shards, total)
+    task_of, _ = _deal_ranges(measured, ranges, tasks, total)
+    ranged = ranged.withColumn("task", _array_literal(task_of, IntegerType())[F.col("range")])
+    in_range = F.row_number().over(Window.partitionBy("task", "range").orderBy("place"))
     shard = _array_literal(shard_of, LongType())[F.col("range")].cast("int")
     slot = _array_literal(first_slot, LongType())[F.col("range")] + in_range - 1
     placed = F.col("row").withField("shard", shard).withField("slot", slot)
-    return ranged.select(placed.alias("row")).select("row.*")
+    return ranged.repartitionById(tasks, "task").select(placed.alias("row")).select("row.*")
+
 
+def write_shards(rows: DataFrame, folder: Location, shards: int, key: Column, size: Column) -> None:
+    """Write the result of ``assign_shards`` as new folders ``shard=<n>``, without a further shuffle.
 
-def write_shards(sharded: DataFrame, folder: Location) -> None:
-    """Write a new folder ``shard=<n>`` per shard. Its files, in order of name, hold its rows in slot order."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    A shard's files, in order of name, hold its rows in slot order.
+    """
+    ordered = assign_shards(rows, shards, key, size).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder.path)
 
 

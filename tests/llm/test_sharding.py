@@ -38,10 +38,18 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
 
 def test_written_shards_hold_their_rows_in_key_order(spark, folder, tmp_path):
     rows = spark.range(400).withColumn("at", F.timestamp_micros(-F.col("id")))
-    write_shards(assign_shards(rows, 4, F.col("at"), F.lit(1)), folder / "shards")
+    write_shards(rows, folder / "shards", 4, F.col("at"), F.lit(1))
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
     assert [no for file in files for no in pq.read_table(file)["id"].to_pylist()] == list(range(299, 199, -1))
 
 
+def test_one_shuffle_leaves_even_tasks_in_key_order(spark):
+    sharded = assign_shards(spark.range(8_000), 2, -F.col("id"), F.lit(1))
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = [task for _, task in sorted(sharded.select(-F.col("id"), F.spark_partition_id()).collect())]
+    assert tasks == sorted(tasks)
+    assert list(Counter(tasks).values()) == pytest.approx([1_000] * 8, rel=0.1)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert assign_shards(docs_of(spark, []), 16, F.col("doc_id"), F.lit(1)).isEmpty()
