@@ -234,7 +234,9 @@ class KeyedDataset(Dataset):
         """The current rows of some tickers, partitioned by ticker. Other tickers' buckets stay closed."""
         tickers = tickers.select("ticker")
         versions = [read_version(version, self.schema, tickers) for version in self._live()] or [self._scan()]
-        return self._winners(_numbered(versions).join(tickers.distinct(), "ticker", "left_semi").repartition("ticker"))
+        # Not a semi join: Spark would run that per version, take their union for partitioned by ticker
+        # and drop the shuffle, although the union can lose that partitioning while the query runs.
+        return self._winners(_numbered(versions).join(tickers.distinct(), "ticker").repartition("ticker"))
 
     def all_versions(self) -> DataFrame:
         """The current rows and any not yet folded away that they replace. This needs no shuffle."""

@@ -9,6 +9,7 @@ import pytest
 
 from barwright.cli import STREAMS
 from barwright.queries import streams
+from barwright.session import default_settings
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAlerts
 from barwright.streaming.ingest import LatestBars, VendorFileIngest
@@ -104,6 +105,17 @@ def test_snapshot_follows_new_bars_and_a_correction_of_an_old_peak(spark, folder
         assert rows_of(snapshot, "date", "close", "max_drawdown") == [(day(0), 1, 0), expected]
 
 
+def test_snapshot_takes_corrections_of_more_tickers_than_can_be_broadcast(spark, folder, landing):
+    tickers = [f"T{no:02d}" for no in range(20)]
+    job = KpiSnapshot(folder, table(spark, "bars", series(**dict.fromkeys(tickers, [100, 800, *[50] * 40]))))
+    for batch, peak in enumerate([500, 400, 200]):
+        moment = at(day(50), batch)
+        corrections = [delivery(100 * batch + no, ticker, day(1), peak, moment) for no, ticker in enumerate(tickers)]
+        feed = landing.drop("bar_feed", corrections)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(job.catch_up(feed), "ticker", "max_drawdown") == [(ticker, -75) for ticker in tickers]
+
+
 def test_a_stream_that_restarts_across_a_fold_keeps_the_latest_versions(folder, landing):
     arrivals = [delivery(no, "ACME", day(no % 3), no, at(day(5), 20 - no)) for no in range(19)]
     for part in (arrivals[:17], arrivals[17:]):
