@@ -61,8 +61,15 @@ class Series:
 
     def run_start(self, value: ColumnOrName) -> Column:
         """The time at which the current stretch of equal values began."""
+        return self._at_run_start(value, F.col(self.time))
+
+    def run_rows(self, value: ColumnOrName) -> Column:
+        """How many rows the current stretch of equal values has so far."""
+        return self.row_number() - self._at_run_start(value, self.row_number()) + 1
+
+    def _at_run_start(self, value: ColumnOrName, mark: Column) -> Column:
         continues = column(value) == self.previous(value)
-        return self.latest(F.when(continues, None).otherwise(F.col(self.time)))
+        return self.latest(F.when(continues, None).otherwise(mark))
 
 
 DAILY = Series()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.indicators import period_return
-from barwright.scaling.groups import crowded_groups, measure_groups, partition_for_work
+from barwright.scaling.groups import crowded_groups, measure_groups, partition_by_rows
 from barwright.scaling.joins import lookup_join
 from barwright.schemas import BAR_KEY, BARS
 from barwright.settings import LOOKBACK_DAYS
@@ -82,7 +82,7 @@ def as_series(
     if partitions:
         bars = bars.repartition(partitions, "ticker")
     else:
-        bars = partition_for_work(bars, "ticker", sizes.total, _ROWS_PER_TASK)
+        bars = partition_by_rows(bars, "ticker", sizes.total, _ROWS_PER_TASK)
     fullest_last = Window.partitionBy("ticker").orderBy("date", *precedence)
     return (
         bars.select(*BAR_KEY, *precedence, F.lead("date").over(fullest_last).alias("_next_date"))

@@ -127,19 +127,21 @@ def fault_counts(quarantine: DataFrame) -> DataFrame:
 
 
 def stale_price_runs(closes: DataFrame, min_rows: int = 5) -> DataFrame:
-    """The stretches of at least ``min_rows`` rows over which a ticker's close does not move."""
-    marked = closes.withColumns({"start_date": DAILY.run_start("close"), "last": DAILY.among_last()})
-    return (
-        marked.where(F.isnotnull("close"))
-        .groupBy("ticker", "start_date")
-        .agg(
-            F.max("date").alias("end_date"),
-            F.count("*").cast("int").alias("row_count"),
-            F.max("close").alias("close"),
-            F.max("last").alias("ongoing"),
-        )
-        .where(F.col("row_count") >= min_rows)
+    """The stretches of at least ``min_rows`` rows over which a ticker's close does not move.
+
+    Each is read off its last row. Nearly every row starts a run, so grouping by run would hold them all.
+    """
+    runs_so_far = closes.select(
+        "ticker",
+        DAILY.run_start("close").alias("start_date"),
+        F.col("date").alias("end_date"),
+        DAILY.run_rows("close").alias("row_count"),
+        "close",
+        DAILY.among_last().alias("ongoing"),
+        DAILY.following("close").alias("next_close"),
     )
+    ends_run = F.isnotnull("close") & ~F.col("close").eqNullSafe(F.col("next_close"))
+    return runs_so_far.where(ends_run & (F.col("row_count") >= min_rows)).drop("next_close")
 
 
 def universe_coverage(universes: DataFrame, bars: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Measuring groups and reducing them without gathering a whole group in one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -32,6 +33,17 @@ def partition_for_work(rows: DataFrame, key: str, total: int, rows_per_task: int
     return rows.repartition(cores, key) if total < cores * rows_per_task else rows.repartition(key)
 
 
+def partition_by_rows(rows: DataFrame, key: str, total: int, rows_per_task: int) -> DataFrame:
+    """``partition_for_work`` for narrow rows, of which a task sized by compressed bytes would get many millions.
+
+    A large input gets the session's shuffle partitions, never merged, or more if they would exceed ``rows_per_task``.
+    """
+    spark = rows.sparkSession
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(cores if needed <= cores else max(needed, configured), key)
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The keys and ``group_rows`` of the groups with more than ``limit`` rows."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.scaling import graphs, joins, ranking
+from barwright.scaling import graphs, groups, joins, ranking
 from barwright.session import default_settings
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
@@ -104,3 +104,11 @@ def test_components_are_named_after_their_smallest_node(spark, task_edges):
     found = graphs.connected_components(spark.createDataFrame(edges, ["source", "target"]), task_edges)
     expected = [(node, min(part)) for part in (path, star) for node in part if node > min(part)]
     assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, tasks_per_core):
+    total = 1_000 * tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = groups.partition_by_rows(spark.range(total), "id", total, rows_per_task=1_000)
+    sizes = groups.measure_groups(rows.withColumn("task", F.spark_partition_id()), ["task"])
+    assert sizes.total == total and sizes.largest < 1_200

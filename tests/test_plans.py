@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.bars import as_series, daily_bars
 from barwright.operators.indicators import with_indicators
+from barwright.operators.quality import stale_price_runs
 from barwright.plans.refresh import extract, refresh
 from barwright.queries.defaults import AS_OF
 from barwright.queries.listing import all_queries
@@ -16,6 +17,7 @@ from barwright.session import default_settings
 from barwright.sources.datasets import KeyedDataset
 from barwright.sources.tables import read_table
 from barwright.sources.vendor_files import newest_lines, tracked_lines
+from tests.builders import day, rows_of, series, table
 from tests.comparison import assert_same_rows
 
 
@@ -73,6 +75,17 @@ def test_query_needs_one_shuffle(spark, sample_dir, plan_of, name):
     assert shuffles(plan_of(all_queries()[name](spark, sample_dir))) == 1
 
 
+def test_stale_runs_are_found_without_a_table_of_all_runs(spark, plan_of):
+    closes = series(ACME=[1, 1, 2, 2, 2, None, None, None, 2, 2, 2, 2], BOLT=[2, 2, 2, 3])
+    runs = stale_price_runs(daily_bars(table(spark, "bars", closes)), min_rows=3)
+    assert "Aggregate" not in plan_of(runs)
+    assert rows_of(runs) == [
+        ("ACME", day(2), day(4), 3, 2, False),
+        ("ACME", day(8), day(11), 4, 2, True),
+        ("BOLT", day(0), day(2), 3, 2, False),
+    ]
+
+
 def test_one_tickers_chart_reads_only_its_closes(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["price_trend"](spark, sample_dir))
     assert "EqualTo(ticker,QZVORA)" in plan
