@@ -21,7 +21,7 @@ CLOSE_PRECEDENCE = BAR_PRECEDENCE[:2]
 # Forty years of sessions. A ticker with more rows than this is probably swollen by repeats.
 SERIES_ROWS = 10_000
 
-_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 # Some tickers, as a list or as a table with a ``ticker`` column.
 Tickers = DataFrame | Sequence[str]
@@ -82,7 +82,7 @@ def as_series(
     if partitions:
         bars = bars.repartition(partitions, "ticker")
     else:
-        bars = partition_by_rows(bars, "ticker", sizes.total, _ROWS_PER_TASK)
+        bars = partition_by_rows(bars, "ticker", sizes.total, ROWS_PER_TASK)
     fullest_last = Window.partitionBy("ticker").orderBy("date", *precedence)
     return (
         bars.select(*BAR_KEY, *precedence, F.lead("date").over(fullest_last).alias("_next_date"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import finite_or_null, percent_change
 from barwright.functions.series import DAILY
 from barwright.functions.times import published_at
-from barwright.operators.bars import filter_universe, keep_fullest
+from barwright.operators.bars import ROWS_PER_TASK, keep_fullest
 from barwright.operators.indicators import trailing_indicators
-from barwright.scaling.groups import crowded_groups, keep_one
+from barwright.scaling.groups import crowded_groups, keep_one, partition_by_rows
+from barwright.scaling.joins import with_horizon
 from barwright.scaling.ranking import WINDOW_ROWS, number_large_groups
 from barwright.scaling.scratch import materialize_counting
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, LONG, MOMENT, PRICES, schema
@@ -153,14 +154,17 @@ def affected_kpis(kpis: DataFrame, feed: DataFrame) -> DataFrame:
     All later rows count as affected, since a corrected peak moves drawdowns without end. A feed
     that has already been applied affects nothing.
     """
-    touched = filter_universe(kpis, feed.select("ticker").distinct())
-    stored = touched.select(*BARS.names, F.lit(False).alias("delivered"))
+    touched = with_horizon(kpis, keyed_deliveries(feed), "ticker", "date").where(F.isnotnull("horizon"))
+    # Earlier rows are neither compared nor returned, so only their closes need to be shuffled.
+    reached = F.col("date") >= F.col("horizon")
+    trimmed = touched.withColumns({name: F.when(reached, F.col(name)) for name in BAR_VALUES if name != "close"})
+    stored = trimmed.select(*BARS.names, F.lit(False).alias("delivered"))
     delivered = latest_versions(feed).select(*BARS.names, F.lit(True).alias("delivered"))
     # A delivered bar comes directly after the stored one that it replaces.
     in_order = Window.partitionBy("ticker").orderBy("date", "delivered")
     bar = F.struct("date", *BAR_VALUES)
     merged = (
-        stored.union(delivered)
+        partition_by_rows(stored.union(delivered), "ticker", stored.count() + feed.count(), ROWS_PER_TASK)
         .withColumns(
             {
                 "replaced": F.lead("date").over(in_order).eqNullSafe(F.col("date")),

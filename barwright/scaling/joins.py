@@ -76,6 +76,17 @@ def lookup_join(
     return salted_join(many, lookup, keys, how)
 
 
+def with_horizon(rows: DataFrame, changes: DataFrame, key: str, date: str, slots: int = BROADCAST_ROWS) -> DataFrame:
+    """Add a ``horizon`` before which the row's key has no ``changes``; where it is null, the key has none.
+
+    ``rows`` is never shuffled. Keys are hashed to ``slots``, which bounds the broadcast, and those
+    that share one get the earliest of their dates.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot")
+    horizons = changes.groupBy(slot).agg(F.min(date).alias("horizon"))
+    return rows.select("*", slot).join(F.broadcast(horizons), "_slot", "left").drop("_slot")
+
+
 def as_of_join(events: DataFrame, history: DataFrame, key: str, date: str, until: Column) -> DataFrame:
     """Give each event, as the struct ``known``, its key's last history row dated up to ``until``.
 

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from barwright.locations import Location
 from barwright.scaling.groups import keep_one
+from barwright.scaling.joins import with_horizon
+from barwright.schemas import BAR_KEY
 
 # A version holds all rows, one upsert, or all upserts since the last full version.
 _VERSION_NAME = re.compile(r"\d{8}-(?:(?P<buckets>\d+)buckets-)?(?:full|changes|folded)")
@@ -218,17 +220,21 @@ class KeyedDataset(Dataset):
         """The current rows; none before the first write.
 
         Only keys that occur in upserts are compared; all other rows of the oldest version, usually
-        the largest, pass by. ``narrow`` may select rows by their keys before that.
+        the largest, pass by. Of daily series, the rows before a ticker's first upserted date are not
+        even shuffled to find that out. ``narrow`` may select rows by their keys beforehand.
         """
         live = self._live()
         if len(live) < 2:
             return narrow(self.all_versions())
         oldest, *later = live
-        base, changed = narrow(self._scan(oldest)), self._scan(*later).select(*self.keys)
-        unchanged, contested = (base.join(changed, list(self.keys), how) for how in ("left_anti", "left_semi"))
-        if self.precedence:
-            return self._winners(narrow(self._scan(*later)).unionByName(contested)).unionByName(unchanged)
-        return self._merged(later, narrow).unionByName(unchanged)
+        base = narrow(self._scan(oldest))
+        if not set(BAR_KEY) <= set(self.keys):
+            return self._overlaid(base, later, narrow)
+        marked = with_horizon(base, self._scan(*later), "ticker", "date")
+        heads = marked.where("(date >= horizon) IS NOT TRUE").drop("horizon")
+        # No date changes here. Tying it to the horizon keeps Spark from moving the joins by key ahead of the cut.
+        tails = marked.where("date >= horizon").withColumn("date", F.greatest("date", "horizon")).drop("horizon")
+        return self._overlaid(tails, later, narrow).unionByName(heads)
 
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """The current rows of some tickers, partitioned by ticker. Other tickers' buckets stay closed."""
@@ -248,6 +254,13 @@ class KeyedDataset(Dataset):
     def _scan(self, *versions: Location) -> DataFrame:
         return self.root.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
+    def _overlaid(self, base: DataFrame, later: list[Location], narrow: Narrowing) -> DataFrame:
+        changed = self._scan(*later).select(*self.keys)
+        unchanged, contested = (base.join(changed, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        if self.precedence:
+            return self._winners(narrow(self._scan(*later)).unionByName(contested)).unionByName(unchanged)
+        return self._merged(later, narrow).unionByName(unchanged)
+
     def _merged(self, versions: list[Location], narrow: Narrowing = _all_rows) -> DataFrame:
         if len(versions) == 1:
             return narrow(self._scan(*versions))

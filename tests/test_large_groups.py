@@ -112,3 +112,10 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, tasks_per_core):
     rows = groups.partition_by_rows(spark.range(total), "id", total, rows_per_task=1_000)
     sizes = groups.measure_groups(rows.withColumn("task", F.spark_partition_id()), ["task"])
     assert sizes.total == total and sizes.largest < 1_200
+
+
+@pytest.mark.parametrize(("slots", "expected"), [(joins.BROADCAST_ROWS, [5, 2, None]), (1, [2, 2, 2])])
+def test_a_horizon_is_never_after_its_keys_first_change(spark, slots, expected):
+    rows = spark.createDataFrame([("a",), ("b",), ("c",)], "key string")
+    changes = spark.createDataFrame([("a", 7), ("a", 5), ("b", 2), ("b", None)], "key string, day int")
+    assert rows_of(joins.with_horizon(rows, changes, "key", "day", slots)) == list(zip("abc", expected))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import as_series, daily_bars
+from barwright.operators.feed import affected_kpis
 from barwright.operators.indicators import with_indicators
 from barwright.operators.quality import stale_price_runs
+from barwright.plans.feed import KpiStore
 from barwright.plans.refresh import extract, refresh
 from barwright.queries.defaults import AS_OF
 from barwright.queries.listing import all_queries
@@ -17,7 +19,7 @@ from barwright.session import default_settings
 from barwright.sources.datasets import KeyedDataset
 from barwright.sources.tables import read_table
 from barwright.sources.vendor_files import newest_lines, tracked_lines
-from tests.builders import day, rows_of, series, table
+from tests.builders import at, day, delivery, rows_of, series, table
 from tests.comparison import assert_same_rows
 
 
@@ -132,3 +134,17 @@ def test_only_the_keys_of_upserts_reach_the_aggregate(spark, folder, capsys):
     dataset.read().explain()
     compared, passed = re.split(r"\n   \+- (?=.*LeftAnti)", capsys.readouterr().out)
     assert "LeftSemi" in compared and not re.search(r"Aggregate|\bExchange", passed)
+
+
+def test_a_feed_update_shuffles_no_early_rows_for_a_join(spark, folder, plan_of):
+    store = KpiStore(folder)
+    store.seed(table(spark, "bars", series(ACME=[1, 2, 3, 4], BOLT=[5, 6])))
+    feed = table(spark, "bar_feed", [delivery(1, "ACME", day(2), 9, at(day(5), 9))])
+    assert "SortMergeJoin" not in plan_of(affected_kpis(store.kpis.read(), feed))
+
+    store.apply(feed)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        steps = re.findall(r"BroadcastHashJoin|\bExchange|-full", plan_of(store.kpis.read()))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "-full"} == {"BroadcastHashJoin"}
+    recomputed = with_indicators(daily_bars(table(spark, "bars", series(ACME=[1, 2, 9, 4], BOLT=[5, 6]))))
+    assert_same_rows(store.kpis.read(), recomputed)
