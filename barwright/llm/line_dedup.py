@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import owners
-from barwright.llm.text import ROW_KEY, WHITESPACE, documents, row_chunks, row_key, split_lines
+from barwright.llm.text import (
+    ROW_KEY,
+    WHITESPACE,
+    documents,
+    releases_memory,
+    row_chunks,
+    row_key,
+    small_batches,
+    split_lines,
+)
 from barwright.scaling.joins import salted_join
 from barwright.scaling.scratch import materialize
 
@@ -31,11 +40,12 @@ def drop_common_lines(
     Every row is returned with all its columns, ``text`` being the lines that stay. ``n_lines`` and
     ``n_dropped`` are added, or replaced if present. A null or empty text is one empty line.
     """
-    lines = materialize(
-        documents(docs)
-        .select(row_key(), "text")
-        .mapInArrow(partial(_hash_lines, min_characters), f"{ROW_KEY}, position int, line binary")
-    )
+    with small_batches(docs.sparkSession):
+        lines = materialize(
+            documents(docs)
+            .select(row_key(), "text")
+            .mapInArrow(partial(_hash_lines, min_characters), f"{ROW_KEY}, position int, line binary")
+        )
     # Stored, this side gets a shuffle of its own, which lets Spark split the lines too rare to be salted.
     common = materialize(
         lines.select("line", "row_key.doc_id")
@@ -72,6 +82,7 @@ def drop_common_lines(
     )
 
 
+@releases_memory
 def _hash_lines(min_characters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per line that is long enough, with a 128-bit hash of its normal form."""
     for rows, texts in row_chunks(batches):

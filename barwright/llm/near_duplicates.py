@@ -17,16 +17,26 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm import partenum
 from barwright.llm.arrays import run_bounds
 from barwright.llm.shingles import shingle_sets, spanning_links
-from barwright.llm.text import ROW_KEY, batches_of, cut_bytes, documents, flat_bytes, row_chunks, row_key
+from barwright.llm.text import (
+    ROW_KEY,
+    batches_of,
+    cut_bytes,
+    documents,
+    flat_bytes,
+    releases_memory,
+    row_chunks,
+    row_key,
+    small_batches,
+)
 from barwright.scaling.graphs import connected_components
-from barwright.scaling.groups import keep_one
-from barwright.scaling.joins import lookup_join
+from barwright.scaling.groups import keep_one, top_per_group
+from barwright.scaling.joins import key_set, lookup_join
 from barwright.scaling.scratch import materialize, materialize_counting
 
 
@@ -57,7 +67,8 @@ class JaccardJoin:
         links and a null component. Shingles are compared by 64-bit hashes.
         """
         docs = documents(docs).select(row_key(), "text")
-        signed = materialize(self.neighbourhoods(docs))
+        with small_batches(docs.sparkSession):
+            signed = materialize(self.neighbourhoods(docs))
         candidates = self._candidates(signed)
         # Both sides grow with the corpus, so they are joined the same way at every size.
         texts = materialize(docs.join(candidates.drop("pivots").hint("merge"), "row_key").dropDuplicates(["row_key"]))
@@ -65,7 +76,7 @@ class JaccardJoin:
         # Two independent deals tie the blocks of a large home together in linear work.
         deals = texts.select("*", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("deal"))
         tile = _tile("home", "deal", F.pmod(F.xxhash64("deal", "row_key"), "blocks"))
-        links = materialize(self._compare(deals.select(tile, F.col("doc_id").alias("label"), "text")))
+        links = self._compare(deals.select(tile, F.col("doc_id").alias("label"), "text"))
         groups = materialize(connected_components(links))
 
         rest, open_tiles = materialize_counting(self._remaining_tiles(_labelled(candidates, groups)))
@@ -77,12 +88,17 @@ class JaccardJoin:
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each group, unchanged, and all rows without an id.
 
-        If that id is on several rows, the one with the least text stays.
+        If that id is on several rows, the one with the least text stays. Only such rows are sorted;
+        all others are kept or dropped by their id alone.
         """
-        firsts = self.components(docs).where("doc_id = component_id").select("doc_id").distinct()
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-        kept = rows.join(firsts, "doc_id").withColumn("place", place).where("place = 1")
+        is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
+        ids = self.components(docs).where("doc_id IS NOT NULL").groupBy("doc_id", is_first).count()
+        with_surplus, repeated_firsts = materialize_counting(ids.where("NOT is_first OR count > 1"), F.col("is_first"))
+        rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+        kept = rows.join(key_set(with_surplus, "doc_id"), "doc_id", "left_anti").select("row")
+        if repeated_firsts:
+            rivals = rows.join(key_set(with_surplus.where("is_first"), "doc_id"), "doc_id", "left_semi")
+            kept = kept.union(top_per_group(rivals, ["doc_id"], ["row.text"], 1).select("row"))
         return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
     def neighbourhoods(self, docs: DataFrame) -> DataFrame:
@@ -154,13 +170,14 @@ class JaccardJoin:
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(1))).otherwise(0)))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
-        """Links between the labels of each tile."""
-        return (
-            tiles.select("tile", "label", "text")
-            .repartition("tile")
-            .sortWithinPartitions("tile", "label")
-            .mapInArrow(partial(_link_tiles, self), "source long, target long")
-        )
+        """The stored links between the labels of each tile."""
+        with small_batches(tiles.sparkSession):
+            return materialize(
+                tiles.select("tile", "label", "text")
+                .repartition("tile")
+                .sortWithinPartitions("tile", "label")
+                .mapInArrow(partial(_link_tiles, self), "source long, target long")
+            )
 
 
 def _tile(*coordinates: Column | str) -> Column:
@@ -173,6 +190,7 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("label"))
 
 
+@releases_memory
 def _sign_chunks(join: JaccardJoin, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, (rows, texts) in enumerate(row_chunks(batches)):
         chunk = TaskContext.get().partitionId() << 20 | number
@@ -222,6 +240,7 @@ def _unpack(rows: pa.Table, origin: str, kind: np.dtype) -> tuple[np.ndarray, np
     return np.repeat(rows[origin].to_numpy(), counts), entries
 
 
+@releases_memory
 def _link_tiles(join: JaccardJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple[int, int, np.ndarray]]:
         for rows, texts in row_chunks(batches):

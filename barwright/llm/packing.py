@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barwright.llm.arrays import bounds_of, owners, ranges
 from barwright.llm.broadcasts import share
 from barwright.llm.cutting_stock import Pattern, choose_patterns
-from barwright.llm.text import cut_bytes, documents, row_chunks
+from barwright.llm.text import cut_bytes, documents, releases_memory, row_chunks, small_batches
 from barwright.llm.tokens import DocumentEncoder
 from barwright.scaling.ranking import number_large_groups
 from barwright.scaling.scratch import materialize
@@ -35,6 +35,7 @@ def cut_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = SEQ
     """
     shared = share(docs.sparkSession, encoder)
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches):
             ids, bounds = shared.value.encode(texts)
@@ -62,8 +63,9 @@ def pack_pieces(
     pieces are ranked by ``doc_id`` and ``start``; repeated pieces each get a place.
     """
     classes = min(classes, capacity)
-    carried = pieces.drop("sequence_id", "offset")
-    stored = materialize(carried.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")))
+    carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(carried.withColumn("serial", F.monotonically_increasing_id()))
     sizes = stored.select("serial", "piece.doc_id", "piece.start", "piece.length").withColumn(
         "width", F.expr(f"(length * {classes} + {capacity - 1}) div {capacity}")
     )

@@ -1,23 +1,29 @@
 """Bytes, lines and words of the texts that one task holds, without a Python loop over them."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import GOLDEN_GAMMA, covered, mix, slices_within
+from barwright.session import default_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 # Tasks work through their texts in chunks, so memory follows the longest text and not the partition.
 CHUNK_BYTES = 2 * 2**20
 CHUNK_ROWS = 2**14
+BATCH_BYTES = 2 * CHUNK_BYTES
 
 ROW_KEY = "row_key struct<doc_id long, text_hash long>"
 
@@ -42,6 +48,33 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs run in a block send texts to Python a few chunks at a time.
+
+    By default a batch has up to 64 MB, and its copies lie outside the heap, where Spark cannot spill them.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
+
+def release_memory() -> None:
+    """Give what Arrow and NumPy have freed back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    # Arrow does not reach the C heap, where glibc keeps freed pages until it is asked for them.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def releases_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Have a task function call ``release_memory`` once it has ended and holds no arrays any more."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator[pa.RecordBatch]:
+        yield from task(*arguments)
+        release_memory()
+
+    return run
+
+
 def as_texts(values: pa.Array | pa.ChunkedArray | list) -> pa.LargeStringArray:
     """The array type that the functions here expect, with nulls made empty."""
     values = pa.array(values, pa.large_string()) if isinstance(values, list) else values
@@ -88,7 +121,9 @@ def text_function(compute: Callable[[pa.LargeStringArray], pa.Array], result_typ
     """Turn a function of a chunk of texts into a function of a text column."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts) for _, texts in text_chunks(values)])
+        results = pa.concat_arrays([compute(texts) for _, texts in text_chunks(values)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)
 

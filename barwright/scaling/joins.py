@@ -76,6 +76,16 @@ def lookup_join(
     return salted_join(many, lookup, keys, how)
 
 
+def key_set(stored: DataFrame, key: str) -> DataFrame:
+    """The unique, fixed-width ``key`` of stored rows, for a semi or anti join that never sorts the other side.
+
+    The keys are counted first. If they are few they are broadcast, and the other side is not shuffled
+    either; otherwise each task holds its own share of them while the rows stream past.
+    """
+    keys = stored.select(key)
+    return keys.hint("broadcast" if keys.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def with_horizon(rows: DataFrame, changes: DataFrame, key: str, date: str, slots: int = BROADCAST_ROWS) -> DataFrame:
     """Add a ``horizon`` before which the row's key has no ``changes``; where it is null, the key has none.
 

@@ -9,7 +9,10 @@ import pytest
 from barwright.llm import partenum
 from barwright.llm.arrays import bounds_of
 from barwright.llm.near_duplicates import JaccardJoin
+from barwright.scaling import joins
 from barwright.scaling.graphs import DisjointSets
+from barwright.scaling.scratch import materialize
+from barwright.session import default_settings
 from tests.llm.corpus import ascii_lower, docs_of, edited, odd_rows, prose, words_of
 
 
@@ -104,5 +107,23 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(rows[2:])
 
 
+@pytest.mark.parametrize("few_copies", [True, False])
+def test_dropping_copies_sorts_no_texts_and_shuffles_none_for_a_few(spark, monkeypatch, few_copies):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10 if few_copies else 9)
+    docs = materialize(docs_of(spark, [(no, prose(30, no % 20)) for no in range(30)]))
+    kept = JaccardJoin().keep_first(docs)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
+    assert ("Exchange hashpartitioning" not in plan) == few_copies
+
+
+def test_a_repeated_id_keeps_its_least_text_only_if_it_leads_its_group(spark):
+    rows = [(1, "b"), (1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, None), (None, "a"), (None, "a")]
+    kept = JaccardJoin().keep_first(docs_of(spark, rows))
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(1, "a"), (3, None), (None, "a"), (None, "a")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin().components(docs_of(spark, [])).isEmpty()
