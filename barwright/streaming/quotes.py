stream_request_quotes: find the slots to answer once per batch

Symptom: Each batch searched the stored events for its requests two or three times, so 3.2 million input rows cost 38 million rows read.
Evidence: The join of the requests with all of a batch's slots (about 760,000) ran twice per batch, and each scan for requests also read most of the stored prices.
Fix: One aggregate over the batch's time span finds the slots with both a request and a new event, and that one lookup serves requests and prices. Events are written by kind, so a scan for requests skips the prices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 872 s, shuffle 5.10 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5905 -> 5194 s, shuffle 47.69 -> 42.88 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 17.08 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1055 -> 914 s, shuffle 4.80 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -6,7 +6,7 @@ request's look-back is then the head of its own slot plus the tail of the slot b
 part is answered by a running maximum within one slot.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,6 +28,9 @@ _ANSWERS = schema(*schema(request_id=LONG, requested_at=MOMENT, ticker=TEXT), *_
 _EVENT_KEY = schema(at=MOMENT, ticker=TEXT, date=DATE, slot=MOMENT, kind=TEXT, request_id=LONG)
 _EVENTS = schema(*_EVENT_KEY, *_QUOTE)
 
+# An upsert writes its rows in key order. With the kind first, a scan for requests skips the pages of prices.
+_KEY_ORDER = ["kind", "at", *_SLOT, "request_id"]
+
 
 class RequestQuotes(StreamJob):
     """Answers every request at once, and improves the answer if a better price turns up later.
@@ -40,7 +43,7 @@ class RequestQuotes(StreamJob):
             raise ValueError("lookback_minutes must divide a day evenly")
         super().__init__(root)
         self.lookback_minutes = lookback_minutes
-        self.events = KeyedDataset(root / "events", _EVENTS, _EVENT_KEY.names, VERSION_ORDER)
+        self.events = KeyedDataset(root / "events", _EVENTS, _KEY_ORDER, VERSION_ORDER)
         self.answers = KeyedDataset(root / "answers", _ANSWERS, ["request_id"], VERSION_ORDER)
 
     def writer(self, requests: DataFrame, feed: DataFrame) -> DataStreamWriter:
@@ -59,10 +62,10 @@ class RequestQuotes(StreamJob):
 
     def update(self, arrived: DataFrame) -> None:
         """Answer again in the slots that the new events fall in; each request keeps its best answer."""
-        first, last = arrived.agg(F.min("date"), F.max("date")).first()
-        recent = self.events.all_versions().where(F.col("date").between(first, last))
-        asked = _in_slots_of(recent.where(F.col("kind") != "price"), arrived)
-        self.answers.upsert(self._partial_answers(asked, _in_slots_of(recent, asked)))
+        recent = self.events.all_versions().where(_within_span_of(arrived))
+        is_request = F.col("kind") != "price"
+        events = _in_slots_of(recent, _common_slots(recent.where(is_request), arrived))
+        self.answers.upsert(self._partial_answers(events.where(is_request), events))
 
     def _partial_answers(self, asked: DataFrame, events: DataFrame) -> DataFrame:
         """The best price in its slot for each end of a look-back. Windows see one row per instant."""
@@ -90,8 +93,22 @@ class RequestQuotes(StreamJob):
         return self.answers.read()
 
 
-def _in_slots_of(events: DataFrame, others: DataFrame) -> DataFrame:
-    """The events that share a slot with any of the others. A busy slot is not gathered in one task."""
+def _within_span_of(events: DataFrame) -> Column:
+    """Whether a row's date and slot lie between the least and the greatest among the events."""
+    # The slots travel as text, since a timestamp from Python would be read in a time zone.
+    span = events.agg(F.min("date"), F.max("date"), F.min("slot").cast(TEXT), F.max("slot").cast(TEXT))
+    first, last, *slots = span.first()
+    return F.col("date").between(first, last) & F.col("slot").between(*(F.lit(slot).cast(MOMENT) for slot in slots))
+
+
+def _common_slots(asked: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The slots that occur in both tables, each once. A busy slot shrinks to a row per task before the shuffle."""
+    sides = asked.select(*_SLOT, F.lit(True).alias("asked")).union(arrived.select(*_SLOT, F.lit(False)))
+    return sides.groupBy(*_SLOT).agg((F.min("asked") != F.max("asked")).alias("in_both")).where("in_both")[_SLOT]
+
+
+def _in_slots_of(events: DataFrame, slots: DataFrame) -> DataFrame:
+    """The events that fall in any of the distinct ``slots``. A busy slot is not gathered in one task."""
     # As fields of a struct, null tickers match too, so that their requests get an empty answer.
     slot = F.struct(*_SLOT).alias("wanted")
-    return lookup_join(events.select("*", slot), others.select(slot).distinct(), ["wanted"]).drop("wanted")
+    return lookup_join(events.select("*", slot), slots.select(slot), ["wanted"]).drop("wanted")

@@ -9,6 +9,7 @@ import pytest
 
 from barwright.cli import STREAMS
 from barwright.queries import streams
+from barwright.scaling import joins
 from barwright.session import default_settings
 from barwright.sources.tables import read_table, table_path
 from barwright.streaming.indicators import KpiSnapshot, LiveCorrelations, RsiAlerts
@@ -18,6 +19,7 @@ from barwright.streaming.monitors import FeedLag, PriceAlerts
 from barwright.streaming.quotes import RequestQuotes
 from tests.builders import arrow_table, at, bar, day, delivery, lists, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows, run_sql
+from tests.counters import rows_read
 
 
 class Landing:
@@ -71,6 +73,52 @@ def test_batches_leave_no_scratch_folders_behind(spark, odd_dir, folder):
     assert set(shared.iterdir()) == before
 
 
+def page_request(request_id: int, ticker: str | None, requested_at) -> dict:
+    return {"request_id": request_id, "ticker": ticker, "requested_at": requested_at}
+
+
+def test_finding_a_batchs_requests_does_not_read_the_stored_prices(spark, folder, landing):
+    prices = [delivery(no, f"T{no % 500}", day(0), no, at(day(0), 9, no / 10)) for no in range(100_000)]
+    job, feed = RequestQuotes(folder), landing.drop("bar_feed", prices)
+    with default_settings(spark, {"parquet.page.row.count.limit": 500}):
+        job.catch_up(landing.drop("page_requests", [page_request(1, "T0", at(day(0), 10))]), feed)
+        requests = [page_request(no, "T1", at(day(0), 9, 10 * no)) for no in range(2, 1_000)]
+        again = landing.drop("page_requests", requests), landing.drop("bar_feed", prices)
+        read = rows_read(spark, lambda: job.catch_up(*again))
+
+    # The batch is read to store it, for its span and for its slots; both batches once for the answers.
+    assert 5 * len(prices) <= read < 5.5 * len(prices)
+    assert rows_of(job.result().where("request_id IN (1, 360)"), "request_id", "close") == [(1, 36_000), (360, 35_501)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few slots", "many slots"])
+def test_odd_requests_and_late_prices_keep_their_answers(folder, landing, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    # The repeated and incomplete rows are made up for the test.
+    requests = [
+        *[page_request(1, "ACME", at(day(1), 0, 60))] * 2,
+        page_request(2, None, at(day(1), 10)),
+        page_request(3, "ACME", None),
+        page_request(4, "BOLT", at(day(1), 10)),
+    ]
+    late = [
+        *[delivery(1, "ACME", day(1), 5, at(day(0), 23.9))] * 2,
+        delivery(2, None, day(1), 6, at(day(1), 10)),
+        delivery(3, "BOLT", day(1), None, at(day(1), 10)),
+        delivery(4, "BOLT", day(1), 7, None),
+        delivery(5, "BOLT", day(0), 8, at(day(1), 10)),
+    ]
+    batches = [
+        (requests, [], [(1, None), (2, None), (4, None)]),
+        ([], [], [(1, None), (2, None), (4, None)]),
+        ([], late, [(1, 5), (2, None), (4, None)]),
+        ([page_request(5, "ACME", at(day(1), 0))], [], [(1, 5), (2, None), (4, None), (5, 5)]),
+    ]
+    for asked, prices, expected in batches:
+        answers = RequestQuotes(folder).catch_up(landing.drop("page_requests", asked), landing.drop("bar_feed", prices))
+        assert rows_of(answers, "request_id", "close") == expected
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, folder, landing):
     # The broken lines are made up for the test.
     files = [
