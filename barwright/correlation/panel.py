@@ -43,9 +43,13 @@ class Panel:
         return cls(pack_returns(returns), calendar)
 
     @classmethod
-    def from_returns(cls, returns: DataFrame, only: Tickers | None = None) -> Panel:
-        """Like ``from_bars``, from stored rows that already have one ``daily_return`` per ticker and date."""
-        return cls(pack_returns(returns if only is None else filter_universe(returns, only)), market_calendar(returns))
+    def from_returns(cls, returns: DataFrame, only: Tickers | None = None, dates: DataFrame | None = None) -> Panel:
+        """Like ``from_bars``, from stored rows that already have one ``daily_return`` per ticker and date.
+
+        Given a table of just their ``dates``, the rows are not read a second time for the calendar.
+        """
+        series = pack_returns(returns if only is None else filter_universe(returns, only))
+        return cls(series, market_calendar(returns if dates is None else dates))
 
     def moving(self) -> Panel:
         """Without the constant series. As a first row has no return, those are all zeros."""

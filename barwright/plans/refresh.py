@@ -6,10 +6,10 @@ its layers whole. ``plans.feed`` has the incremental jobs for a history that is
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwright.correlation.pairs import pairwise_correlations
 from barwright.correlation.panel import Panel
@@ -47,13 +47,15 @@ def extract(
     lake: Lake,
     as_of: datetime.date,
     lookback_days: int = LOOKBACK_DAYS,
+    note_dates: Callable[[DataFrame], object] | None = None,
 ) -> int:
     """Replace the raw layer by the tracked tickers' bars in the look-back; return its row count.
 
-    Lines that hold no bar are quarantined and do not stop the run.
+    Lines that hold no bar are quarantined and do not stop the run. ``note_dates`` is given the
+    distinct dates of the new layer, which are found while its rows are counted.
     """
     lines = newest_lines(tracked_lines(vendor_files, universes), as_of, lookback_days)
-    return _replace_raw_layer(lines, "file_id", lake)
+    return _replace_raw_layer(lines, "file_id", lake, note_dates)
 
 
 def ingest_folders(landing: str, lake: Lake) -> int:
@@ -64,11 +66,13 @@ def ingest_folders(landing: str, lake: Lake) -> int:
     return _replace_raw_layer(landed_lines(lake.spark, landing), "path", lake)
 
 
-def _replace_raw_layer(lines: DataFrame, file_column: str, lake: Lake) -> int:
+def _replace_raw_layer(
+    lines: DataFrame, file_column: str, lake: Lake, note_dates: Callable[[DataFrame], object] | None = None
+) -> int:
     """Write bars and quarantine from one parse, which is repeated only for the part that an executor loses."""
     lines.persist()
     try:
-        row_count, line_count = lines.agg(F.count_if(F.col("status") == ACCEPTED), F.count("*")).first()
+        counts = lines.groupBy("status", "date").count().toArrow()
         concurrently(
             lake.spark,
             lambda: lake.raw.replace(accepted_lines(lines)),
@@ -76,6 +80,10 @@ def _replace_raw_layer(lines: DataFrame, file_column: str, lake: Lake) -> int:
         )
     finally:
         lines.unpersist()
+    accepted = counts.filter(pc.equal(counts["status"], ACCEPTED))
+    row_count, line_count = (sum(part["count"].to_pylist()) for part in (accepted, counts))
+    if note_dates:
+        note_dates(lake.spark.createDataFrame(accepted.select(["date"])).coalesce(1))
     log.info("raw layer: %d bars written, %d lines quarantined", row_count, line_count - row_count)
     return row_count
 
@@ -169,11 +177,18 @@ def refresh(
     was stopped continues after its last finished stage, whereas a completed run starts afresh.
     """
     published: dict[str, int] = {}
+    dates: list[DataFrame] = []
+
+    def correlate() -> None:
+        # Bars extracted in this very call have known dates and only listed tickers. After a restart neither is sure.
+        panel = Panel.from_returns(lake.kpis.read(), dates=dates[0]) if dates else None
+        replace_correlations(universes, lake, panel)
+
     stages = {
-        "extract": (lake.raw, lambda: extract(vendor_files, universes, lake, as_of, lookback_days)),
+        "extract": (lake.raw, lambda: extract(vendor_files, universes, lake, as_of, lookback_days, dates.append)),
         "check": (lake.key_report, lambda: check_raw_layer(lake.raw.current(), lake)),
         "kpis": (lake.kpis, lambda: replace_kpis(lake.raw.read(), lake, settings, checked=True)),
-        "correlations": (lake.correlations, lambda: replace_correlations(universes, lake)),
+        "correlations": (lake.correlations, correlate),
         "load": (None, lambda: published.update(load(lake).collect())),
     }
     journal = Journal.open(

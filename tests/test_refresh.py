@@ -15,6 +15,7 @@ from barwright.sources.datasets import Dataset, MissingDataset
 from barwright.sources.tables import read_table
 from tests.builders import arrow_table, bar, day, lists, rows_of, series, table, vendor_file
 from tests.comparison import assert_same_rows
+from tests.counters import rows_read
 
 AS_OF = day(10)
 
@@ -44,6 +45,34 @@ def test_refresh_publishes_both_tables_and_quarantines_bad_lines(files, universe
         assert_same_rows(lake.table(name), rows)
 
 
+def test_a_refresh_does_not_read_its_bars_again_for_their_dates(spark, lake):
+    content = "Date,Close" + "".join(f"\n{day(-no)},{no + 1}" for no in range(500))
+    files = table(spark, "vendor_files", [vendor_file(no, ticker, content) for no, ticker in enumerate("ABCD")])
+    read = rows_read(spark, lambda: job.refresh(files, table(spark, "universes", lists("ABCD")), lake, AS_OF))
+    # Once each for the key check, the indicators, the correlations and the published row count.
+    assert 4 * 2_000 <= read < 4.5 * 2_000
+
+
+@pytest.mark.parametrize("as_of", [AS_OF, day(-1)], ids=["some bars", "no bars"])
+def test_odd_downloads_give_the_same_tables_with_and_without_a_restart(spark, lake, as_of):
+    # The broken lines and incomplete files are made up for the test.
+    acme = "Date,Close\n2020-01-01,3\n2024-01-01,10\n2024-01-02,11\n2024-01-03,9\n2024-01-04,1,1\n2024-01-06,\n,7"
+    downloads = [
+        *[vendor_file(1, "ACME", acme)] * 2,
+        vendor_file(2, "BOLT", "Date,Close\n2024-01-02,5\n2024-01-03,6\n2024-01-05,9\n2024-02-01,1"),
+        vendor_file(3, "BOLT", None),
+        vendor_file(4, "UNLISTED", "Date,Close\n2024-01-07,1"),
+        vendor_file(5, None, "Date,Close\n2024-01-08,1"),
+    ]
+    inputs = table(spark, "vendor_files", downloads), table(spark, "universes", lists(["ACME", "BOLT", "ACME", None]))
+    restarted = Lake.scratch(spark)
+    job.refresh(*inputs, restarted, as_of, stop_after="extract")
+    expected = {"kpis": 7 if as_of == AS_OF else 0, "correlations": 3}
+    assert job.refresh(*inputs, lake, as_of) == job.refresh(*inputs, restarted, as_of) == expected
+    assert_same_rows(lake.table("correlations"), restarted.table("correlations"))
+    assert job.extract(*inputs, lake, as_of) == expected["kpis"]
+
+
 def test_a_restart_continues_after_the_last_finished_stage(files, universes, lake, monkeypatch):
     def die_while_writing(panel, lists):
         return lists.select(F.raise_error("made-up failure").cast("double").alias("correlation"))
