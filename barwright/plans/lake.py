@@ -7,18 +7,34 @@ from functools import reduce
 from itertools import starmap
 from typing import NamedTuple
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from barwright.locations import Location
 from barwright.plans.published import published_versions
 from barwright.scaling.scratch import scratch_folder
-from barwright.schemas import BARS
+from barwright.schemas import BARS, DATE, LONG, TEXT, schema
+from barwright.session import side_session
 from barwright.sources.catalog import table_folder
 from barwright.sources.datasets import Dataset
 
 log = logging.getLogger(__name__)
 
+# With these, Spark takes count, min and max from Parquet footers. Only its newer file reader can.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+_USAGE = schema(
+    StructField("dataset", TEXT, nullable=False),
+    StructField("row_count", LONG, nullable=False),
+    StructField("stored_rows", LONG, nullable=False),
+    first_date=DATE,
+    last_date=DATE,
+)
+
 
 class Freed(NamedTuple):
     files: int
@@ -75,20 +91,27 @@ class Lake:
         return Freed(len(sizes), sum(sizes))
 
     def usage(self) -> DataFrame:
-        """Per large dataset: the rows that a reader gets, the rows in all its versions, and its dates."""
+        """Per large dataset: the rows that a reader gets, the rows in all its versions, and its dates.
 
+        They are measured at once, from the files' footers. Rows are read only if a footer has no range of dates.
+        """
+        try:
+            measured = self._measure(side_session(self.spark, _FROM_FOOTERS)).collect()
+        except (Py4JJavaError, PySparkException):
+            log.warning("the footers under %s do not tell its usage, so its rows are read", self.root.path)
+            measured = self._measure(self.spark).collect()
+        # Taken from footers, the count of an empty dataset is null.
+        usage = [(name, rows or 0, (rows or 0) + other_rows, *dates) for name, rows, other_rows, *dates in measured]
+        return self.spark.createDataFrame(pa.table(list(zip(*usage)), _USAGE.names), _USAGE)
+
+    def _measure(self, spark: SparkSession) -> DataFrame:
         def measure(name: str, dataset: Dataset) -> DataFrame:
-            current = dataset.read()
-            stored = self.spark.read.schema(current.schema).parquet(*(version.path for version in dataset.versions()))
-            is_current = F.col("_metadata.file_path").rlike(f"/{dataset.current().name}/[^/]+$")
-            date = F.when(is_current, F.col("date")) if "date" in current.columns else F.lit(None).cast("date")
-            return stored.agg(
-                F.lit(name).alias("dataset"),
-                F.count_if(is_current).alias("row_count"),
-                F.count("*").alias("stored_rows"),
-                F.min(date).alias("first_date"),
-                F.max(date).alias("last_date"),
-            )
+            current, columns = dataset.current(), dataset.read().schema
+            reader = spark.read.schema(columns)
+            others = [version.path for version in dataset.versions() if version != current]
+            other_rows = reader.parquet(*others).count() if others else 0
+            dates = [F.min("date"), F.max("date")] if "date" in columns.names else [F.lit(None), F.lit(None)]
+            return reader.parquet(current.path).agg(F.lit(name), F.count("*"), F.lit(other_rows), *dates)
 
         datasets = {"raw_bars": self.raw, "clean_kpis": self.kpis, "clean_correlations": self.correlations}
         return reduce(DataFrame.union, starmap(measure, datasets.items()))

@@ -45,6 +45,14 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) ->
             spark.conf.unset(name)
 
 
+def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session like the given one, for SQL settings that must not reach jobs running beside it."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **overrides}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -12,7 +12,8 @@ from barwright.plans.published import PublishedLake
 from barwright.plans.snapshots import SnapshotTable, snapshots_as_of
 from barwright.sources.datasets import MissingDataset
 from barwright.sources.tables import ticker_list
-from tests.builders import day, lists, rows_of, series, table, vendor_file
+from tests.builders import bar, day, lists, rows_of, series, table, vendor_file
+from tests.counters import rows_read
 
 
 def publish(lake, **closes):
@@ -91,6 +92,40 @@ def test_reclaiming_frees_only_replaced_files_of_this_run(lake):
     assert lake.table("kpis").count() == lake.table("correlations").count() == 3
 
 
+def store_everywhere(lake, bars):
+    rows = table(lake.spark, "bars", bars)
+    lake.raw.replace(rows)
+    lake.kpis.replace(rows)
+    lake.correlations.replace(rows.select("ticker"), attachments={"lists": rows})
+
+
+def test_usage_is_measured_without_reading_the_rows(spark, lake):
+    store_everywhere(lake, series(ACME=[1] * 500, BOLT=[1] * 500))
+    settings = spark.conf.getAll
+    assert rows_read(spark, lambda: lake.usage().collect()) < 100
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("versions", "counts", "dates"),
+    [
+        ([series(ACME=[1, 2, 3]), [bar(None, day(1), None)] * 2], (2, 5), (day(1), day(1))),
+        ([series(ACME=[1, 2]), []], (0, 2), (None, None)),
+        ([[], series(ACME=[1, 2])], (2, 2), (day(0), day(1))),
+        ([[bar("ACME", None, 1), bar("BOLT", day(3), 1)]], (2, 2), (day(3), day(3))),
+    ],
+    ids=["repeated null keys", "empty now", "empty before", "null date"],
+)
+def test_usage_counts_all_versions_and_dates_the_current_one(lake, versions, counts, dates):
+    for bars in versions:
+        store_everywhere(lake, bars)
+    assert rows_of(lake.usage()) == [
+        ("clean_correlations", *counts, None, None),
+        ("clean_kpis", *counts, *dates),
+        ("raw_bars", *counts, *dates),
+    ]
+
+
 def test_a_snapshot_knows_no_later_download_and_forgets_an_old_peak(spark):
     lines = "".join(f"\n{day(no)},{close}" for no, close in enumerate([200, *[100] * 39]))
     files = [vendor_file(1, "A", f"Date,Close{lines}", 40), vendor_file(2, "A", f"Date,Close\n{day(39)},90", 42)]
